@@ -9,7 +9,7 @@ PAGE_FOLDER = "/pages"
 
 # `\z` rather than `$`, which would also match before a final line break.
 _INDEXED_ENDING = r"_([0-9]{1,9})_[^_/]+\.jpg\z"
-_WHOLE_NAME = r"\A([^_]+)_([0-9]{1,9})_([^_]+)\.jpg\z"
+_USUAL_STEM = r"\A[^_]+_[0-9]{1,9}_[^_]+(?=\.jpg\z)"
 
 
 def stable_id(kind: str, *parts: Column | str) -> Column:
@@ -35,5 +35,5 @@ def page_index(path: Column | str = "storage_path") -> Column:
 
 def name_parts(path: Column | str = "storage_path") -> dict[str, Column]:
     """`note_id`, `page_index` and `photo_id` from a file name; all null unless the whole name has the usual form."""
-    note, index, photo = (F.nullif(F.regexp_extract(file_name(path), _WHOLE_NAME, n), F.lit("")) for n in (1, 2, 3))
-    return {"note_id": note, "page_index": index.cast("int"), "photo_id": photo}
+    parts = F.split(F.regexp_substr(file_name(path), F.lit(_USUAL_STEM)), "_")
+    return {"note_id": parts[0], "page_index": parts[1].cast("int"), "photo_id": parts[2]}

@@ -31,7 +31,8 @@ def contains_term(field: Column | str, term: str | None) -> Column:
     pattern = f"%{cleaned}%"
     if "\\" in re.sub(_ESCAPE, "", pattern):
         raise InvalidTermError(f"a backslash must be followed by %, _ or another backslash: {term!r}")
-    return F.like(F.lower(field), F.lower(F.lit(pattern)))
+    lowered = F.lower(F.lit(pattern))
+    return matches(F.lower(field), plain_text(lowered), pattern_regex(lowered))
 
 
 def term_pattern(term: Column | str) -> Column:
@@ -45,9 +46,26 @@ def is_valid_pattern(pattern: Column | str) -> Column:
     return ~F.regexp_replace(pattern, _ESCAPE, "").contains("\\")
 
 
-def matches_pattern(lowered_field: Column, pattern: Column) -> Column:
-    """Whether a lower-cased field matches a valid result of `term_pattern`."""
-    return (pattern == "") | F.like(lowered_field, pattern)
+def plain_text(pattern: Column | str) -> Column:
+    """The text between the outer wildcards of a pattern that has no others and no escapes; else null."""
+    return F.regexp_substr(pattern, F.lit(r"(?<=\A%)[^\\%_]++(?=%\z)"))
+
+
+def pattern_regex(pattern: Column | str) -> Column:
+    """A regular expression that means the same as a valid pattern.
+
+    LIKE itself backtracks, so that one term with half a dozen `%` can take hours
+    on a pasted remark. Here each part is matched at its first place, for good.
+    """
+    regex = F.regexp_replace(pattern, r"[\p{Punct}&&[^\\%_]]", r"\\$0")
+    for wildcard, replacement in (("_", "."), ("%", ")(?>.*?")):
+        regex = F.regexp_replace(regex, rf"\G((?:[^\\{wildcard}]++|\\.)*+){wildcard}", f"$1{replacement}")
+    return F.concat(F.lit(r"(?s)\A(?>"), regex, F.lit(r"\z)"))
+
+
+def matches(lowered_field: Column, plain: Column, regex: Column) -> Column:
+    """Whether a lower-cased field matches a pattern, given its `plain_text` and its `pattern_regex`."""
+    return F.when(plain.isNotNull(), F.contains(lowered_field, plain)).otherwise(F.rlike(lowered_field, regex))
 
 
 def literal_runs(pattern: Column | str) -> Column:

@@ -30,6 +30,8 @@ _RESULT_COLUMNS = {
 _DOSSIER_INDEX = "supplier_name string, received_year int, archive string, file_name string, n_entries bigint"
 
 VOLUME_BYTES = 2 * 2**30
+# An entry counts for at least this much, which bounds the directory that a volume's writer keeps in memory.
+_MIN_ENTRY_BYTES = 32 * 2**10
 
 
 def export_search_results(
@@ -77,7 +79,8 @@ def export_dossiers(
             .join(sizes, "storage_path")
             .select("archive", "supplier_name", "received_year", "note_id", "page_no", "storage_path", "n_bytes")
         )
-        placed = with_preceding(pages, ["archive"], F.struct("note_id", "page_no"), offset=total(F.col("n_bytes")))
+        size = F.greatest("n_bytes", F.lit(_MIN_ENTRY_BYTES))
+        placed = with_preceding(pages, ["archive"], F.struct("note_id", "page_no"), offset=total(size))
         volume = F.floor(F.col("offset") / volume_bytes) + 1
         suffix = F.when(volume == 1, ".zip").otherwise(F.format_string(".part%d.zip", volume))
         entries = materialize(

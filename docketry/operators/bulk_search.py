@@ -2,7 +2,7 @@
 
 A note can only match if its texts contain every literal piece of the search's
 terms. Each distinct search is therefore anchored at its rarest piece, an
-equi-join finds the texts that hold that piece, and LIKE decides on those alone.
+equi-join finds the texts that hold that piece, and the terms are tried on those alone.
 Notes with equal texts are reduced first, to a count or to their newest few, so
 a supplier with a third of all notes costs a search no more than any other.
 """
@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.terms import is_valid_pattern, literal_runs, matches_pattern, term_pattern
+from docketry.functions import terms
 from docketry.operators.pages import with_page_count
 from docketry.operators.search import RESULT_LIMIT, latest_notes_by
 from docketry.sources.scratch import materialize
@@ -22,6 +22,8 @@ from docketry.sources.tables import spread
 
 # A literal run is cut into pieces of the greatest of these lengths that it reaches.
 _PIECE_LENGTHS = [1, 2, 3, 4, 6, 8, 12]
+# Rarity is estimated in steps of this many notes. Any piece is a correct anchor, so that only affects speed.
+_RARITY_STEP = 10
 
 _SEARCH = ["supplier_pattern", "number_pattern"]
 _TEXTS = ["supplier", "number"]
@@ -57,8 +59,8 @@ def count_search_results(requests: DataFrame, notes: DataFrame, limit: int = RES
 
 
 def _with_patterns(requests: DataFrame) -> DataFrame:
-    patterns = requests.select("request_id", *(term_pattern(f"{box}_term").alias(f"{box}_pattern") for box in _TEXTS))
-    return patterns.withColumn("valid", is_valid_pattern("supplier_pattern") & is_valid_pattern("number_pattern"))
+    patterns = requests.select("request_id", *(terms.term_pattern(f"{box}_term").alias(f"{box}_pattern") for box in _TEXTS))
+    return patterns.withColumn("valid", terms.is_valid_pattern("supplier_pattern") & terms.is_valid_pattern("number_pattern"))
 
 
 def _matches(
@@ -82,26 +84,38 @@ def _matches(
         F.explode(F.array_distinct(F.array(*(_key(F.lit(box), box) for box in _TEXTS)))).alias("text_key"),
     )
     reduced = spread(materialize(by_supplier.unionByName(by_both, allowMissingColumns=True)))
-    supplier_matches, number_matches = (matches_pattern(F.col(box), F.col(f"{box}_pattern")) for box in _TEXTS)
+    supplier_matches, number_matches = (
+        (F.col(f"{box}_pattern") == "") | terms.matches(F.col(box), F.col(f"{box}_plain"), F.col(f"{box}_regex"))
+        for box in _TEXTS
+    )
     return reduced.join(candidates, ["by_number", "text_key"]).where(supplier_matches & number_matches)
 
 
 def _candidates(searches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each search with the keys of the texts that hold its rarest piece."""
+    """Each search, ready to be tried, with the keys of the texts that hold its rarest piece."""
     wanted = materialize(_wanted_pieces(searches))
-    held = _held_pieces(texts)
-    rarity = held.join(wanted, "piece", "left_semi").groupBy("piece").agg(F.sum("count").alias("n_notes"))
+    distinct = spread(materialize(_distinct_texts(texts)))
+    rarity = (
+        _held_pieces(distinct.where(F.rand(0) * _RARITY_STEP < F.col("count")))
+        .join(wanted, "piece", "left_semi")
+        .groupBy("piece")
+        .agg(F.sum(F.greatest("count", F.lit(_RARITY_STEP))).alias("n_notes"))
+    )
     anchors = (
         wanted.join(materialize(rarity), "piece", "left")
         .groupBy(*_SEARCH)
-        .agg(F.min_by("piece", F.coalesce("n_notes", F.lit(0))).alias("piece"))
+        .agg(F.min_by("piece", F.struct(F.coalesce("n_notes", F.lit(0)), -F.col("length"))).alias("piece"))
+        .withColumn("by_number", F.col("number_pattern") != "")
     )
-    found = held.join(materialize(anchors), "piece").select(*_SEARCH, "text_key").distinct()
-    return materialize(found.withColumn("by_number", F.col("number_pattern") != ""))
+    for box in _TEXTS:
+        plain = terms.plain_text(f"{box}_pattern")
+        regex = F.when(plain.isNull(), terms.pattern_regex(f"{box}_pattern"))
+        anchors = anchors.withColumns({f"{box}_plain": plain, f"{box}_regex": regex})
+    return materialize(_held_pieces(distinct).join(materialize(anchors), "piece").drop("piece", "count").distinct())
 
 
 def _key(box: Column | str, text: Column | str) -> Column:
-    # A hash collision only adds a candidate, which LIKE then turns down.
+    # A hash collision only adds a candidate, which the terms then turn down.
     return F.xxhash64(box, text)
 
 
@@ -121,14 +135,17 @@ def _wanted_pieces(searches: DataFrame) -> DataFrame:
     boxes = F.create_map(*(part for box in _TEXTS for part in (F.lit(box), F.col(f"{box}_pattern"))))
     runs = (
         searches.select("*", F.explode(boxes).alias("box", "pattern"))
-        .withColumn("text", F.explode(literal_runs("pattern")))
-        .withColumn("length", F.array_max(F.filter(F.lit(_PIECE_LENGTHS), lambda n: n <= F.length("text"))))
+        .withColumn("text", F.explode(terms.literal_runs("pattern")))
+        .withColumn("length", F.greatest(*(F.when(F.length("text") >= n, n) for n in _PIECE_LENGTHS)))
     )
-    return _pieces(runs, *_SEARCH).unionByName(searches.select("*", _empty_piece()))
+    return _pieces(runs, *_SEARCH, "length").unionByName(searches.select("*", F.lit(0).alias("length"), _empty_piece()))
 
 
-def _held_pieces(texts: DataFrame) -> DataFrame:
+def _distinct_texts(texts: DataFrame) -> DataFrame:
     counted = texts.unpivot([], _TEXTS, "box", "text").groupBy("box", "text").count()
-    distinct = spread(materialize(counted)).withColumn("text_key", _key("box", "text"))
+    return counted.withColumn("text_key", _key("box", "text"))
+
+
+def _held_pieces(distinct: DataFrame) -> DataFrame:
     pieces = _pieces(distinct.withColumn("length", F.explode(F.lit(_PIECE_LENGTHS))), "text_key", "count")
     return pieces.unionByName(distinct.where("box = 'supplier'").select("text_key", "count", _empty_piece()))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.times import utc_date
 from docketry.operators.submissions import MISSING_FIELDS, NO_PAGES, OK, validate_submissions
+from docketry.sources.scratch import materialize
 
 
 def _sums(*columns: str) -> list[Column]:
@@ -52,21 +53,22 @@ def daily_intake(submissions: DataFrame) -> DataFrame:
         .distinct()
     )
     status = F.col("status")
-    busy_days = forms.groupBy("day").agg(
-        *(F.count_if(status == outcome).alias(f"n_{outcome}") for outcome in (OK, MISSING_FIELDS, NO_PAGES)),
-        F.sum(F.when(status == OK, F.col("n_pages")).otherwise(0)).alias("n_pages"),
+    counts = [f"n_{outcome}" for outcome in (OK, MISSING_FIELDS, NO_PAGES)]
+    busy_days = materialize(
+        forms.groupBy("day").agg(
+            *(F.count_if(status == name.removeprefix("n_")).alias(name) for name in counts),
+            F.sum(F.when(status == OK, F.col("n_pages"))).alias("n_pages"),
+            F.count("*").alias("n_all"),
+        )
     )
-    # From here on there is one row per calendar day, however many submissions there are.
-    until = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day")
-    own_day = F.col("intake_day") == F.col("day")
-    days = (
-        busy_days.withColumn("until", until)
-        .withColumn("intake_day", F.explode(F.sequence("day", "until")))
-        .select("intake_day", *(F.when(own_day, F.col(n)).otherwise(0).alias(n) for n in busy_days.columns[1:]))
+    calendar = busy_days.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(F.explode("days").alias("day"))
+    weeks = (
+        busy_days.withColumn("day", F.explode(F.sequence("day", F.date_add("day", 6))))
+        .groupBy("day")
+        .agg((F.sum(F.col("n_all") - F.col("n_ok")) / F.sum("n_all")).alias("refusal_rate_7d"))
     )
-    week = Window.orderBy("intake_day").rowsBetween(-6, 0)
-    refused = F.sum(F.col("n_missing_fields") + F.col("n_no_pages")).over(week)
-    return days.withColumn("refusal_rate_7d", F.try_divide(refused, refused + F.sum("n_ok").over(week)))
+    days = calendar.join(busy_days, "day", "left").join(weeks, "day", "left").fillna(0, [*counts, "n_pages"])
+    return days.select(F.col("day").alias("intake_day"), *counts, "n_pages", "refusal_rate_7d")
 
 
 def entry_delays(notes: DataFrame) -> DataFrame:

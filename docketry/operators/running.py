@@ -1,27 +1,27 @@
 """Running aggregates and row numbers over groups of any size.
 
 A window sends each group to one task, which does not do for a shared terminal
-that holds a third of all clicks. Here a sample finds the large groups and cuts
-them into slices of consecutive rows. The window runs within each slice, and
-the totals of a group's earlier slices are joined in. The sample only decides
-where the cuts lie; it has no effect on the result.
+that holds a third of all clicks. Here a sample finds the large groups. They are
+range-partitioned into slices of consecutive rows, the window runs within each
+slice, and the totals of the group's earlier slices are joined in. All other
+groups take a plain window. The sample only picks the route, never the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-# A slice holds about this many rows, or more where that would take over MAX_CUTS cuts.
-SLICE_ROWS = 2_000
-MAX_CUTS = 20_000
-# A group that would get fewer cuts than this is left in one piece.
-MIN_CUTS = 8
+from docketry.sources.scratch import materialize
+
+# Groups of about this many rows or more are sliced.
+LARGE_GROUP_ROWS = 20_000
+# Any group beyond this many of the largest holds less than that fraction of the rows.
+_MAX_LARGE_GROUPS = 2_000
+_SAMPLES_PER_LARGE_GROUP = 40
 
 
 class Running(NamedTuple):
@@ -50,30 +50,18 @@ def highest(value: Column) -> Running:
 def with_preceding(rows: DataFrame, group: Sequence[str], order: Column, **columns: Running) -> DataFrame:
     """Add columns that aggregate the rows which come before each row in its group.
 
-    `order` sorts ascending and should leave no ties. It and the group columns
-    must be made of strings, whole numbers, dates or booleans. The rows are read
-    several times, so pass a stored table rather than a costly plan.
+    `order` sorts ascending and should leave no ties. The rows are read several
+    times, so pass a stored table rather than a costly plan.
     """
-    cuts = _cuts(rows, group, order)
-    if cuts is None:
-        before = _before(group, order)
-        return rows.withColumns({name: c.merge(c.aggregate(c.value).over(before), F.lit(None)) for name, c in columns.items()})
-
-    sliced = rows.withColumns({"_group": _group_key(group), "_slice": _slice_no(_position(group, order), cuts)})
-    before = _before([*group, "_slice"], order)
-    within = sliced.withColumns({name: c.aggregate(c.value).over(before) for name, c in columns.items()})
-
-    # Only the two groups at the edges of a slice reach beyond it, so there are at most 2 * MAX_CUTS of these rows.
-    edges = [F.get(cuts, F.col("_slice") - side)["group"] for side in (1, 0)]
-    earlier = _before(["_group"], F.col("_slice"))
-    carried = (
-        sliced.where(F.col("_group").isin(edges))
-        .groupBy("_group", "_slice")
-        .agg(*(c.aggregate(c.value).alias(name) for name, c in columns.items()))
-        .select("_group", "_slice", *(c.aggregate(F.col(n)).over(earlier).alias(f"_{n}") for n, c in columns.items()))
+    if not group:
+        return _in_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order, columns).drop("_all")
+    large = _large_groups(rows, group)
+    if not large:
+        return _in_one_piece(rows, group, order, columns)
+    is_large = F.xxhash64(*group).isin(large)
+    return _in_one_piece(rows.where(~is_large), group, order, columns).unionByName(
+        _in_slices(rows.where(is_large), group, order, columns)
     )
-    merged = (c.merge(F.col(name), F.col(f"_{name}")).alias(name) for name, c in columns.items())
-    return within.join(F.broadcast(carried), ["_group", "_slice"], "left").select(*rows.columns, *merged)
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Column, name: str, start: int = 1) -> DataFrame:
@@ -81,43 +69,35 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Column, name: str,
     return with_preceding(rows, group, order, **{name: total(F.lit(1))}).withColumn(name, F.col(name) + start)
 
 
-def _before(partition: Sequence[str], order: Column):
-    return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def _large_groups(rows: DataFrame, group: Sequence[str]) -> list[int]:
+    """The hashes of the largest groups."""
+    sample = rows.select(*group).sample(min(1.0, _SAMPLES_PER_LARGE_GROUP / LARGE_GROUP_ROWS), seed=0)
+    sizes = sample.groupBy(F.xxhash64(*group).alias("hash")).count()
+    large = sizes.where(F.col("count") >= min(_SAMPLES_PER_LARGE_GROUP, LARGE_GROUP_ROWS))
+    return [row.hash for row in large.orderBy(F.desc("count")).head(_MAX_LARGE_GROUPS)]
 
 
-def _group_key(group: Sequence[str]) -> Column:
-    return F.struct(*group) if group else F.lit(0)
+def _before(partition: Sequence[str], order: Column | str) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _position(group: Sequence[str], order: Column) -> Column:
-    return F.struct(_group_key(group).alias("group"), order.alias("order"))
+def _in_one_piece(rows: DataFrame, group: Sequence[str], order: Column, columns: dict[str, Running]) -> DataFrame:
+    before, nothing = _before(group, order), F.lit(None)
+    return rows.withColumns({name: c.merge(c.aggregate(c.value).over(before), nothing) for name, c in columns.items()})
 
 
-def _cuts(rows: DataFrame, group: Sequence[str], order: Column) -> Column | None:
-    """A constant, sorted array of the positions at which large groups are cut; None if no group is large."""
-    n_rows = rows.count()
-    if n_rows < MIN_CUTS * SLICE_ROWS:
-        return None
-    positions = rows.select(_position(group, order).alias("position"))
-    sample = (
-        positions.sample(min(1 / SLICE_ROWS, 0.9 * MAX_CUTS / n_rows), seed=0)
-        .orderBy("position")
-        .limit(MAX_CUTS)
-        .select(F.col("position.group"), F.to_json("position").alias("json"))
-        .collect()
-    )
-    per_group = ([row.json for row in run] for _, run in groupby(sample, lambda row: row.group))
-    cuts = [cut for run in per_group if len(run) >= MIN_CUTS for cut in run]
-    if not cuts:
-        return None
-    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema["position"].dataType))
-
-
-def _slice_no(position: Column, cuts: Column) -> Column:
-    """How many cuts lie at or before the position, by binary search."""
-    strides = F.lit([2**bit for bit in reversed(range(MAX_CUTS.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed),
+def _in_slices(rows: DataFrame, group: Sequence[str], order: Column, columns: dict[str, Running]) -> DataFrame:
+    n_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Range boundaries differ from one evaluation to the next, so the slices are fixed by writing them down.
+    sliced = materialize(rows.repartitionByRange(*group, order).withColumn("_slice", F.spark_partition_id()))
+    within = _in_one_piece(sliced.repartitionById(n_slices, "_slice"), [*group, "_slice"], order, columns)
+
+    # Groups are consecutive, so this has fewer than n_slices + _MAX_LARGE_GROUPS rows.
+    totals = sliced.groupBy(*group, "_slice").agg(*(c.aggregate(c.value).alias(name) for name, c in columns.items()))
+    carried = totals.select(
+        F.struct(*group, "_slice").alias("_place"),
+        *(c.aggregate(F.col(name)).over(_before(group, "_slice")).alias(f"_{name}") for name, c in columns.items()),
     )
+    merged = (c.merge(F.col(name), F.col(f"_{name}")).alias(name) for name, c in columns.items())
+    placed = within.withColumn("_place", F.struct(*group, "_slice"))
+    return placed.join(F.broadcast(carried), "_place", "left").select(*rows.columns, *merged)

@@ -76,7 +76,7 @@ def _find(
     if _is_short(limit):
         few = hits.toArrow()
         own = pages.attachments_for_notes(attachments, few["note_id"].to_pylist())
-        return notes.sparkSession.createDataFrame(few, hits.schema), own
+        return notes.sparkSession.createDataFrame(few, hits.schema).coalesce(1), own
     hits = materialize(hits)
     return hits, pages.attachments_for_notes(attachments, hits)
 

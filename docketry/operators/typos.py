@@ -16,7 +16,7 @@ differently. If the differences touch or overlap, the two gaps are adjacent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.sources.scratch import materialize
@@ -24,7 +24,8 @@ from docketry.sources.tables import spread
 
 MAX_EDITS = 2
 
-_STENCIL = ["head", "middle", "tail"]
+# Two hashes of head, middle and tail.
+_STENCIL = ["stencil", "stencil_check"]
 
 
 def typo_pairs(names: DataFrame) -> DataFrame:
@@ -54,16 +55,19 @@ def _measured(pairs: DataFrame) -> DataFrame:
 
 
 def _shared_stencils(names: DataFrame) -> DataFrame:
-    """Each name with those of its stencils that another name has too."""
-    names = spread(materialize(names.select("name")))
-    stencils = _stencils(spread(materialize(_with_forks(names))))
-    shared = stencils.groupBy(*_STENCIL).agg((F.min("name_key") < F.max("name_key")).alias("shared")).where("shared")
-    return materialize(stencils.join(materialize(shared), _STENCIL, "left_semi").drop("name_key").distinct())
+    """Each name with those of its stencils that another name has too.
+
+    The names of one stencil differ in two characters only, so the alphabet bounds their number.
+    """
+    names = materialize(names.select("name", F.xxhash64("name").alias("name_key")))
+    stencils = _stencils(spread(materialize(_with_forks(spread(names)))))
+    same = Window.partitionBy("stencil")
+    shared = stencils.withColumn("shared", F.min("name_key").over(same) < F.max("name_key").over(same)).where("shared")
+    return materialize(shared.distinct().join(names, "name_key").select("name", *_STENCIL))
 
 
 def _with_forks(names: DataFrame) -> DataFrame:
     """Add `heads` and `tails`: the lengths of the name's beginnings and endings at which another name branches off."""
-    names = names.withColumn("name_key", F.xxhash64("name"))
     steps = (
         names.select("name_key", F.posexplode(F.array("name", F.reverse("name"))).alias("side", "text"))
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.length("text"))))
@@ -75,34 +79,24 @@ def _with_forks(names: DataFrame) -> DataFrame:
             "xxhash64(substr(text, depth + 1, 1)) AS next",
         )
     )
-    forks = steps.groupBy("stem").agg((F.min("next") != F.max("next")).alias("forks")).where("forks")
-    depths = (
-        steps.join(materialize(forks), "stem", "left_semi")
-        .groupBy("name_key")
-        .agg(
-            F.collect_set(F.when(F.col("side") == 0, F.col("depth"))).alias("heads"),
-            F.collect_set(F.when(F.col("side") == 1, F.col("depth"))).alias("tails"),
-        )
-    )
-    return names.join(depths, "name_key")
+    forks = steps.groupBy("stem").agg((F.min("next") < F.max("next")).alias("forks")).where("forks")
+    heads, tails = (F.collect_set(F.when(F.col("side") == side, F.col("depth"))) for side in (0, 1))
+    depths = steps.join(materialize(forks), "stem", "left_semi").groupBy("name_key")
+    return names.join(depths.agg(heads.alias("heads"), tails.alias("tails")), "name_key")
 
 
 def _stencils(forked: DataFrame) -> DataFrame:
-    adjacent_gaps = F.array(*(F.col("rest") - width for width in range(MAX_EDITS + 1)))
-    gap_widths = F.lit([0, 1])
+    """`name_key` and the hashes of each stencil. The middle runs from offset `start` up to `stop`."""
+    adjacent_gaps = F.array(*(F.col("size") - F.col("n_head") - width for width in range(MAX_EDITS + 1)))
     return (
-        forked.withColumn("n_head", F.explode("heads"))
-        .withColumn("rest", F.length("name") - F.col("n_head"))
+        forked.withColumn("size", F.length("name"))
+        .withColumn("n_head", F.explode("heads"))
+        .withColumn("head", F.expr("xxhash64(left(name, n_head))"))
         .withColumn("n_tail", F.explode(F.array_union("tails", adjacent_gaps)))
-        .withColumn("first_gap", F.explode(gap_widths))
-        .withColumn("second_gap", F.explode(gap_widths))
-        .withColumn("n_middle", F.expr("rest - first_gap - second_gap - n_tail"))
-        .where("n_tail >= 0 AND n_middle >= 0")
-        .selectExpr(
-            "name",
-            "name_key",
-            "xxhash64(left(name, n_head)) AS head",
-            "xxhash64(substr(name, n_head + first_gap + 1, n_middle)) AS middle",
-            "xxhash64(right(name, n_tail)) AS tail",
-        )
+        .withColumn("tail", F.expr("xxhash64(right(name, n_tail))"))
+        .withColumn("start", F.expr("explode(array(n_head, n_head + 1))"))
+        .withColumn("stop", F.expr("explode(array(size - n_tail, size - n_tail - 1))"))
+        .where("n_tail >= 0 AND start <= stop")
+        .withColumn("middle", F.expr("xxhash64(substr(name, start + 1, stop - start))"))
+        .selectExpr("name_key", "xxhash64(head, middle, tail) AS stencil", "xxhash64(0, tail, middle, head) AS stencil_check")
     )

@@ -5,3 +5,26 @@ also an example of their use. Those that write do so in a new scratch folder.
 Where SQL can state the result, a DuckDB query beside the function does; the
 tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_TOPICS = ("search", "pages", "ingest", "captures", "corrections", "upkeep", "reports", "predictions")
+
+
+def find_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every plan by its name."""
+    modules = (importlib.import_module(f"{__name__}.{topic}") for topic in _TOPICS)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import zipfile
 from collections.abc import Iterator
 from itertools import groupby
@@ -49,7 +50,7 @@ def read_archives(files: DataFrame, folder: Location) -> DataFrame:
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         filesystem, base = open_filesystem(folder_uri)
         for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
-            with filesystem.open_input_file(f"{base}/{name}") as file, zipfile.ZipFile(file) as archive:
+            with filesystem.open_input_file(f"{base}/{name}") as file, zipfile.ZipFile(io.BufferedReader(file)) as archive:
                 for entry in archive.infolist():
                     yield {"file_name": name, "entry_name": entry.filename, "content": archive.read(entry)}
 

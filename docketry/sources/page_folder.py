@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from docketry.functions.paths import PAGE_FOLDER, file_name
-from docketry.functions.photos import or_empty
+from docketry.functions.photos import n_bytes, or_empty
 from docketry.sources.scratch import materialize
 from docketry.sources.storage import Location, below, exists, open_filesystem, qualify, staging_area
 from docketry.sources.tables import no_rows
@@ -87,12 +87,12 @@ def checksum_notes(attachments: DataFrame, root: Location) -> DataFrame:
         filesystem, base = open_filesystem(root_uri)
         rows = (row for batch in batches for row in batch.to_pylist())
         for note_id, pages in groupby(rows, itemgetter("note_id")):
-            digest, n_pages, n_bytes = hashlib.sha256(), 0, 0
+            digest, count, size = hashlib.sha256(), 0, 0
             for page in pages:
                 content = _read(filesystem, base, page["storage_path"])
                 digest.update(content)
-                n_pages, n_bytes = n_pages + 1, n_bytes + len(content)
-            yield {"note_id": note_id, "n_pages": n_pages, "n_bytes": n_bytes, "pages_sha256": digest.hexdigest()}
+                count, size = count + 1, size + len(content)
+            yield {"note_id": note_id, "n_pages": count, "n_bytes": size, "pages_sha256": digest.hexdigest()}
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         notes = checksums(batches)
@@ -121,6 +121,33 @@ def read_page_files(spark: SparkSession, root: Location, names: str = "*.jpg") -
     return _as_page_files(spark.read.load(folder, "binaryFile", _BINARY_FILES, pathGlobFilter=names))
 
 
+def page_file_sizes(attachments: DataFrame, root: Location) -> DataFrame:
+    """`storage_path` and `n_bytes` of the files in `<root>/pages`, for an audit.
+
+    Spark's listing leaves out empty and hidden files, so listed paths that it
+    lacks are looked up by name. Such a file that nothing lists goes unseen.
+    """
+    visible = read_page_files(attachments.sparkSession, root, names="*").select("storage_path", "n_bytes")
+    unseen = attachments.select("storage_path").distinct().join(visible, "storage_path", "left_anti")
+    hidden = load_page_files(unseen, root).where("content IS NOT NULL").select("storage_path", n_bytes())
+    return visible.unionByName(hidden)
+
+
+def read_page_images(spark: SparkSession, root: Location) -> DataFrame:
+    """The files of `<root>/pages` that Spark can decode: `storage_path`, `width`, `height` and 8-bit `pixels`."""
+    folder = qualify(spark, root) + PAGE_FOLDER
+    if not exists(folder):
+        return no_rows(spark, "storage_path string, width int, height int, pixels binary")
+    # The origin is a URI, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace(file_name("image.origin"), F.lit("+"), F.lit("%2B")))
+    return spark.read.load(folder, "image", dropInvalid=True).select(
+        F.concat(F.lit(f"{PAGE_FOLDER}/"), name).alias("storage_path"),
+        "image.width",
+        "image.height",
+        F.col("image.data").alias("pixels"),
+    )
+
+
 def stream_page_files(spark: SparkSession, root: Location, files_per_batch: int = 100_000) -> DataFrame:
     """`read_page_files` as a stream. A file that lands with an old modification time is still picked up."""
     options = {"pathGlobFilter": "*.jpg", "maxFilesPerTrigger": files_per_batch, "maxFileAge": "365000d"}

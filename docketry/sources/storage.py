@@ -64,7 +64,7 @@ class WholeFileWriter:
     def create(self, relative: str) -> Iterator[NativeFile]:
         """A stream that replaces the file once the block ends without an error."""
         target = below(self._base, relative)
-        with self._filesystem.open_output_stream(self._staged, compression=None) as file:
+        with self._filesystem.open_output_stream(self._staged, compression=None, buffer_size=2**16) as file:
             yield file
         if (folder := posixpath.dirname(target)) not in self._folders:
             self._filesystem.create_dir(folder)

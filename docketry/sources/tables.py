@@ -32,10 +32,11 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than the cluster has cores, ahead of costly work per row.
+    """Deal out a scan of a few files to all cores, ahead of costly work per row.
 
-    A large input already has enough splits and is left alone, so this never
-    shuffles more than one split per core.
+    A large input keeps every core busy as it is and is left alone, so this
+    never shuffles more than two splits per core.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    is_narrow = scan.rdd.getNumPartitions() <= 2 * cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if is_narrow else scan
