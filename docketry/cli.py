@@ -9,10 +9,11 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docketry.functions.photos import n_bytes
 from docketry.functions.terms import InvalidTermError
 from docketry.jobs import corrections, exports, ingest, maintenance
 from docketry.operators.audit import audit_store
-from docketry.operators.search import RESULT_LIMIT, search_notes
+from docketry.operators.search import RESULT_LIMIT, load_result_pages, search_notes, search_pages
 from docketry.plans import find_plans
 from docketry.session import build_session
 from docketry.sources.page_folder import load_page_files, page_file_sizes, write_page_files
@@ -71,6 +72,14 @@ def _search(spark: SparkSession, args: Arguments) -> DataFrame:
     return hits.select("hit_no", "note_id", "note_number", "supplier_name", "received_on", "n_pages", "paths")
 
 
+def _photos(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load the photos of a search's results, and report those that are unavailable."""
+    store = Store(spark, args.store)
+    wanted = search_pages(store.notes(), store.attachments(), args.supplier, args.number, args.limit)
+    files = load_page_files(wanted.select("storage_path").distinct(), store.root)
+    return load_result_pages(wanted, files, "content" if args.out else n_bytes())
+
+
 def _export_results(spark: SparkSession, args: Arguments) -> None:
     """Write all notes that match the terms as CSV files."""
     store = Store(spark, args.store)
@@ -147,7 +156,8 @@ def _parser() -> argparse.ArgumentParser:
     renaming.add_argument("requests", help="Parquet file or folder")
     renaming.add_argument("--batch", help="merge as a batch with this label instead of rewriting the table")
     command("merge-spellings", _merge_spellings, store, result)
-    command("search", _search, store, terms, result).add_argument("--limit", type=int, default=RESULT_LIMIT)
+    for name, run in (("search", _search), ("photos", _photos)):
+        command(name, run, store, terms, result).add_argument("--limit", type=int, default=RESULT_LIMIT)
     command("export-results", _export_results, store, terms).add_argument("folder", help="new folder for the files")
     command("export-dossiers", _export_dossiers, store).add_argument("folder", help="folder for the archives")
     command("audit", _audit, store, result)

@@ -48,7 +48,7 @@ def ingest_submissions(
     warning on its attachment row.
     """
     with scratch_scope():
-        forms = submissions.review_submissions(rows, today)
+        forms = materialize(submissions.review_submissions(rows, today))
         pages = submissions.explode_pages(submissions.accepted(submissions.validate_submissions(spread(rows))))
         _store(forms, pages, store, now, checker, stop_after)
 
@@ -77,9 +77,9 @@ def store_saves(
 ) -> None:
     """Store a result of `captures.saved_pages`. `photos` has the `content` by `session_id` and `seq`."""
     with scratch_scope():
-        saved_pages = saved_pages.select(captures.save_submission_id(), "*")
+        saved_pages = materialize(saved_pages.select(captures.save_submission_id(), "*"))
         forms = submissions.normalize_submissions(saved_pages.where("page_index = 0"), today)
-        places = materialize(saved_pages.selectExpr("submission_id", "page_index", "session_id", "add_seq AS seq"))
+        places = saved_pages.selectExpr("submission_id", "page_index", "session_id", "add_seq AS seq")
         pages = spread(photos.select("session_id", "seq", "content")).join(places, ["session_id", "seq"])
         _store(forms.withColumn("status", F.lit(submissions.OK)), pages, store, now, checker)
 
@@ -93,7 +93,6 @@ def _store(
     stop_after: Step | None = None,
 ) -> None:
     """`forms` has one validated row per submission. `pages` has those of the accepted ones, and may repeat rows."""
-    forms = materialize(forms.select("submission_id", "status", "note_number", "supplier_name", "received_on"))
     if store.has_receipts():
         finished = materialize(store.receipts().select("submission_id").join(forms, "submission_id", "left_semi"))
         forms, pages = (rows.join(finished, "submission_id", "left_anti") for rows in (forms, pages))
@@ -114,5 +113,5 @@ def _store(
     attachments = written.groupBy("photo_id", "note_id", "storage_path", "page_index").agg(
         F.max("check_warning").alias("check_warning")
     )
-    store.append_attachments(materialize(attachments))
+    store.append_attachments(attachments)
     store.append_receipts(notes.withColumn("note_id", F.when(F.col("status") == submissions.OK, F.col("note_id"))))

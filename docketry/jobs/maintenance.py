@@ -35,7 +35,7 @@ def recover_unlisted_files(files: DataFrame, store: Store) -> DataFrame:
 
 
 def compact_store(store: Store) -> None:
-    """Rewrite both tables into one folder per entry month, in few, large files sorted by note.
+    """Rewrite notes and attachment rows into one folder per entry month, in few, large files sorted by note.
 
     Attachment rows follow their note. Files are cut by ranges of month and id,
     so a busy month is written by many tasks, and a lookup by id skips most
@@ -49,3 +49,5 @@ def compact_store(store: Store) -> None:
     store.replace_attachments(
         attachments.fillna(UNKNOWN_MONTH, "entry_month").orderBy("entry_month", "note_id", "photo_id")
     )
+    if store.has_receipts():
+        store.replace_receipts(store.receipts().hint("rebalance"))

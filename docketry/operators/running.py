@@ -87,9 +87,9 @@ def _in_one_piece(rows: DataFrame, group: Sequence[str], order: Column, columns:
 
 
 def _in_slices(rows: DataFrame, group: Sequence[str], order: Column, columns: dict[str, Running]) -> DataFrame:
-    n_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range boundaries differ from one evaluation to the next, so the slices are fixed by writing them down.
     sliced = materialize(rows.repartitionByRange(*group, order).withColumn("_slice", F.spark_partition_id()))
+    n_slices = max(len(sliced.inputFiles()), 1)
     within = _in_one_piece(sliced.repartitionById(n_slices, "_slice"), [*group, "_slice"], order, columns)
 
     # Groups are consecutive, so this has fewer than n_slices + _MAX_LARGE_GROUPS rows.

@@ -86,9 +86,9 @@ FROM {SUBMITTED_PAGES_SQL} WHERE status = 'ok'
 """
 
 
-def ingest_report(store: Store) -> DataFrame:
-    """Every submission's status with, if it was stored, its note and what `checksum_notes` reads back of its files."""
-    stored = store.notes().join(checksum_notes(store.attachments(), store.root), "note_id")
+def ingest_report(store: Store, files_per_note: DataFrame) -> DataFrame:
+    """Every submission's status with, if it was stored, its note and the given facts about the note's files."""
+    stored = store.notes().join(files_per_note, "note_id", "left")
     return store.receipts().drop("note_id").join(stored, "submission_id", "left")
 
 
@@ -96,7 +96,10 @@ def ingest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all submissions into an empty store, and report what became of each."""
     store = new_store(spark, data_dir)
     ingest.ingest_submissions(read_table(spark, data_dir, "submissions"), store, today=RUN_DATE)
-    return ingest_report(store).select("submission_id", "status", "note_id", *_FORM, "entered_at", "n_pages", "n_bytes")
+    files = load_page_files(spread(store.attachments().select("note_id", "storage_path")), store.root)
+    sizes = files.groupBy("note_id").agg(F.count("*").alias("n_pages"), F.sum(n_bytes()).alias("n_bytes"))
+    report = ingest_report(store, sizes)
+    return report.select("submission_id", "status", "note_id", *_FORM, "entered_at", "n_pages", "n_bytes")
 
 
 def _provenance() -> list[Column]:

@@ -20,6 +20,12 @@ from docketry.sources.storage import Location, below, exists, open_filesystem, q
 from docketry.sources.tables import no_rows
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# Hadoop's usual local file system looks for a checksum file beside each file, and fails if the name has a colon.
+_FOLDER_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+    "ignoreMissingFiles": True,
+}
 
 
 def _read(filesystem: fs.FileSystem, base: str, storage_path: str) -> bytes:
@@ -118,7 +124,7 @@ def read_page_files(spark: SparkSession, root: Location, names: str = "*.jpg") -
     folder = qualify(spark, root) + PAGE_FOLDER
     if not exists(folder):
         return _as_page_files(no_rows(spark, _BINARY_FILES))
-    return _as_page_files(spark.read.load(folder, "binaryFile", _BINARY_FILES, pathGlobFilter=names))
+    return _as_page_files(spark.read.load(folder, "binaryFile", _BINARY_FILES, pathGlobFilter=names, **_FOLDER_OPTIONS))
 
 
 def page_file_sizes(attachments: DataFrame, root: Location) -> DataFrame:
@@ -140,7 +146,7 @@ def read_page_images(spark: SparkSession, root: Location) -> DataFrame:
         return no_rows(spark, "storage_path string, width int, height int, pixels binary")
     # The origin is a URI, in which a plus sign stands for itself.
     name = F.url_decode(F.replace(file_name("image.origin"), F.lit("+"), F.lit("%2B")))
-    return spark.read.load(folder, "image", dropInvalid=True).select(
+    return spark.read.load(folder, "image", dropInvalid=True, **_FOLDER_OPTIONS).select(
         F.concat(F.lit(f"{PAGE_FOLDER}/"), name).alias("storage_path"),
         "image.width",
         "image.height",
@@ -152,7 +158,7 @@ def stream_page_files(spark: SparkSession, root: Location, files_per_batch: int
     """`read_page_files` as a stream. A file that lands with an old modification time is still picked up."""
     options = {"pathGlobFilter": "*.jpg", "maxFilesPerTrigger": files_per_batch, "maxFileAge": "365000d"}
     folder = qualify(spark, root) + PAGE_FOLDER
-    return _as_page_files(spark.readStream.load(folder, "binaryFile", _BINARY_FILES, **options))
+    return _as_page_files(spark.readStream.load(folder, "binaryFile", _BINARY_FILES, **options, **_FOLDER_OPTIONS))
 
 
 def _as_page_files(files: DataFrame) -> DataFrame:

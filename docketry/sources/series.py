@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import uuid
+from functools import cached_property
 from typing import NamedTuple
 
 from pyarrow import fs
@@ -30,13 +32,16 @@ class FolderSeries:
     them for a table that grows by batches. There may be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, location: Location, schema: str, partition_by: tuple[str, ...] = ()):
+    def __init__(self, spark: SparkSession, location: Location, schema: str):
         self._spark = spark
         self._uri = qualify(spark, location)
         self._schema = schema
-        self._partition_by = partition_by
         self._written_here: set[Folder] = set()
 
+    @cached_property
+    def _nothing(self) -> DataFrame:
+        return no_rows(self._spark, self._schema)
+
     def _folders(self) -> list[Folder]:
         filesystem, path = open_filesystem(self._uri)
         entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
@@ -59,7 +64,7 @@ class FolderSeries:
     def read(self, *folders: Folder | None) -> DataFrame:
         """The rows of the given folders."""
         uris = [folder.uri for folder in folders if folder]
-        return self._spark.read.schema(self._schema).parquet(*uris) if uris else no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*uris) if uris else self._nothing
 
     def read_latest(self) -> DataFrame:
         """The rows of the newest finished folder."""
@@ -73,7 +78,7 @@ class FolderSeries:
         """Write a new folder that readers do not see yet."""
         revision = max((folder.revision + 1 for folder in self._folders() if folder.step == step), default=0)
         folder = Folder(step, revision, f"{self._uri}/{step:08d}.{revision:03d}")
-        self._save(rows, folder, "errorifexists")
+        self._save(rows, folder)
         self._written_here.add(folder)
         return folder
 
@@ -91,14 +96,6 @@ class FolderSeries:
         if not self.has_reached(step):
             self.write(rows, step)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add files to the newest finished folder, or start the first one."""
-        latest = self.latest()
-        if latest:
-            self._save(rows, latest, "append")
-        else:
-            self.write(rows, 0)
-
     def discard(self, *folders: Folder) -> None:
         """Remove those of the folders that this object wrote. Folders of earlier runs are never removed."""
         for folder in self._written_here.intersection(folders):
@@ -110,7 +107,36 @@ class FolderSeries:
         """Discard all but the two newest finished folders; a reader may still be on the older one."""
         self.discard(*self.published()[:-2])
 
-    def _save(self, rows: DataFrame, folder: Folder, mode: str) -> None:
-        template = no_rows(self._spark, self._schema)
-        conformed = template.unionByName(rows, allowMissingColumns=True).select(template.columns)
-        conformed.write.mode(mode).partitionBy(*self._partition_by).parquet(folder.uri)
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The columns of the schema, null where the rows lack one."""
+        return self._nothing.unionByName(rows, allowMissingColumns=True).select(self._nothing.columns)
+
+    def _save(self, rows: DataFrame, folder: Folder) -> None:
+        self._conformed(rows).write.parquet(folder.uri)
+
+
+class VersionedTable(FolderSeries):
+    """A table whose latest folder is its current version, to which rows can also be appended.
+
+    Every write goes to a subfolder `load=<id>` of its own. Spark's append mode
+    would share a folder, and commit whatever a killed job had left in it.
+    """
+
+    def __init__(self, spark: SparkSession, location: Location, schema: str, *partition_by: str):
+        super().__init__(spark, location, schema)
+        self._partition_by = partition_by
+
+    def read(self, *folders: Folder | None) -> DataFrame:
+        """The rows of one version."""
+        return super().read(*folders).drop("load")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to the current version, or start the first one."""
+        latest = self.latest()
+        if latest:
+            self._save(rows, latest)
+        else:
+            self.write(rows, 0)
+
+    def _save(self, rows: DataFrame, folder: Folder) -> None:
+        self._conformed(rows).write.partitionBy(*self._partition_by).parquet(f"{folder.uri}/load={uuid.uuid4()}")

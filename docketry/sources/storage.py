@@ -53,9 +53,16 @@ class WholeFileWriter:
 
     def __init__(self, root_uri: str, staging_name: str):
         self._filesystem, self._base = open_filesystem(root_uri)
-        self._staged = f"{self._base}/{staging_name}/{uuid.uuid4().hex}"
+        # A folder per task, as tasks that share one would queue for its lock.
+        self._staged = f"{self._base}/{staging_name}/{uuid.uuid4().hex}/file"
         self._folders: set[str] = set()
 
+    def _in_existing_folder(self, path: str) -> str:
+        if (folder := posixpath.dirname(path)) not in self._folders:
+            self._filesystem.create_dir(folder)
+            self._folders.add(folder)
+        return path
+
     def size(self, relative: str) -> int | None:
         """The size of the file that is there now; None if there is none."""
         return self._filesystem.get_file_info(below(self._base, relative)).size
@@ -63,13 +70,10 @@ class WholeFileWriter:
     @contextmanager
     def create(self, relative: str) -> Iterator[NativeFile]:
         """A stream that replaces the file once the block ends without an error."""
-        target = below(self._base, relative)
-        with self._filesystem.open_output_stream(self._staged, compression=None, buffer_size=2**16) as file:
+        target, staged = below(self._base, relative), self._in_existing_folder(self._staged)
+        with self._filesystem.open_output_stream(staged, compression=None, buffer_size=2**16) as file:
             yield file
-        if (folder := posixpath.dirname(target)) not in self._folders:
-            self._filesystem.create_dir(folder)
-            self._folders.add(folder)
-        self._filesystem.move(self._staged, target)
+        self._filesystem.move(staged, self._in_existing_folder(target))
 
     def put(self, relative: str, content: bytes) -> None:
         """Create or replace a file with the given bytes."""

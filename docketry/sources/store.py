@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry import schemas
-from docketry.sources.series import FolderSeries
+from docketry.sources.series import FolderSeries, VersionedTable
 from docketry.sources.storage import Location, qualify
 
 # The `entry_month` partition that rows stay in until the store is compacted.
@@ -29,11 +29,9 @@ class Store:
         self.spark = spark
         self.root = qualify(spark, root)
         self.corrections = FolderSeries(spark, f"{self.root}/corrections", schemas.CORRECTIONS)
-        self._notes = FolderSeries(spark, f"{self.root}/notes", schemas.STORED_NOTES, ("entry_month",))
-        self._attachments = FolderSeries(
-            spark, f"{self.root}/attachments", schemas.STORED_ATTACHMENTS, ("entry_month",)
-        )
-        self._receipts = FolderSeries(spark, f"{self.root}/receipts", schemas.RECEIPTS)
+        self._notes = VersionedTable(spark, f"{self.root}/notes", schemas.STORED_NOTES, "entry_month")
+        self._attachments = VersionedTable(spark, f"{self.root}/attachments", schemas.STORED_ATTACHMENTS, "entry_month")
+        self._receipts = VersionedTable(spark, f"{self.root}/receipts", schemas.RECEIPTS)
 
     def notes(self) -> DataFrame:
         """The notes with every published correction applied.
@@ -84,6 +82,10 @@ class Store:
         """Publish a new version of the attachment rows."""
         self._attachments.write(_with_month(attachments), 0)
 
+    def replace_receipts(self, receipts: DataFrame) -> None:
+        """Publish a new version of the receipts."""
+        self._receipts.write(receipts, 0)
+
     def last_correction_step(self) -> int:
         """The number of the newest batch of corrections, counted from 1; 0 without any."""
         latest = self.corrections.latest()
@@ -103,7 +105,7 @@ def _with_month(rows: DataFrame) -> DataFrame:
     return rows if "entry_month" in rows.columns else _unsorted(rows)
 
 
-def _append_new(table: FolderSeries, rows: DataFrame, key: str) -> None:
+def _append_new(table: VersionedTable, rows: DataFrame, key: str) -> None:
     # Narrowing the stored keys first means that a small load scans the table without shuffling it.
     stored = table.read_latest().select(key).join(rows.select(key), key, "left_semi")
     table.append(rows.join(stored, key, "left_anti"))

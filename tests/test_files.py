@@ -15,7 +15,7 @@ from docketry.sources.csv_files import read_csv, write_csv
 from tests.support import bag, duck, frame, jpeg, rows_of, segment
 
 FILES = "storage_path string, content binary"
-ODD_NAMES = ["a b (2).jpg", "a%20b.jpg", "a+b #?.jpg", "é[1]{a}*.jpg"]
+ODD_NAMES = ["a b (2).jpg", "a%20b.jpg", "a+b #?.jpg", "é[1]{a}*.jpg", "scan 10:42.jpg"]
 
 
 def test_files_are_written_exactly_and_replace_what_is_there(spark, tmp_path):

@@ -1,4 +1,5 @@
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,8 +7,9 @@ from pyspark.sql import functions as F
 from docketry.jobs import corrections, maintenance
 from docketry.sources.scratch import materialize, scratch_scope
 from docketry.sources.series import FolderSeries
+from docketry.sources.storage import open_filesystem
 from docketry.sources.tables import read_table
-from tests.support import at, bag, frame, rows_of
+from tests.support import at, bag, frame, rows_of, write_parquet
 
 NOTES = [("n1", "1", "Acme", None, at()), ("n2", "2", "Acme", None, at()), ("n3", "3", None, None, None)]
 
@@ -36,6 +38,16 @@ def test_a_failed_rewrite_leaves_the_old_notes_readable(spark, filled):
     assert names(filled) == {**before, "n1": ["Bolt", 1]}
 
 
+def test_what_a_killed_append_left_behind_is_not_swept_into_the_next(spark, filled):
+    # Made up for the test: the output of a finished task whose job never committed.
+    late_note = ("n4", "4", "Dyne")
+    job_folder = Path(open_filesystem(unquote(filled.notes().inputFiles()[0]))[1]).parents[1]
+    write_parquet(job_folder / "_temporary/0/task_1_m_000000/entry_month=unsorted/part.parquet", "notes", [late_note])
+
+    filled.append_notes(frame(spark, "notes", [late_note]))
+    assert sorted(rows_of(filled.notes(), "note_id")) == [("n1",), ("n2",), ("n3",), ("n4",)]
+
+
 @pytest.mark.parametrize("max_backlog", [2, 30])
 def test_batches_of_renames_survive_stops_replays_and_late_requests(spark, filled, max_backlog):
     def merge(label, *requests):
