@@ -12,6 +12,7 @@ START_OF_IMAGE = b"\xff\xd8"
 END_OF_IMAGE = b"\xff\xd9"
 START_OF_FRAME = (0xC0, 0xC1, 0xC2)
 START_OF_SCAN = 0xDA
+COMMENT = 0xFE
 
 JPEG_SIGNATURE = b"\xff\xd8\xff"
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
@@ -64,6 +65,12 @@ def jpeg_is_complete(photo: bytes) -> bool:
     return photo.rstrip(b"\x00").endswith(END_OF_IMAGE)
 
 
+def jpeg_comments(photo: bytes) -> str:
+    """The text in the photo's comment segments, where a capture device can leave what it has recognised."""
+    comments = (photo[start:end] for marker, start, end in jpeg_segments(photo) if marker == COMMENT)
+    return b"\n".join(comments).decode(errors="replace")
+
+
 def measure_jpeg(photo: bytes) -> dict[str, int]:
     """A checker for `check_pages` that gives `width` and `height`, and raises on anything but a whole JPEG."""
     size = jpeg_frame_size(photo)

@@ -36,7 +36,7 @@ def merge_renames(requests: DataFrame, store: Store, batch: str, max_backlog: in
     """
     staged = stage_renames(requests, store, batch)
     if store.corrections.read(staged).isEmpty():
-        store.corrections.discard(staged)
+        store.corrections.discard(lambda folder: folder == staged)
         return
     store.corrections.publish(staged)
     if store.correction_backlog() >= max_backlog:

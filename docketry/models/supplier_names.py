@@ -4,56 +4,18 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.text import folded_words
 from docketry.models.logistic import fit_logistic
 from docketry.operators.renames import with_final_name
-from docketry.operators.suppliers import long_enough, name_counts
-from docketry.operators.typos import best_within_typos
+from docketry.operators.suppliers import most_used_lookalikes, name_counts, standing, with_unused
 from docketry.sources.scratch import materialize
 
 # A lookalike is suggested if it is used more than this many times as often as the typed name.
 _DOMINANCE = 2
 
 
-def _standing(name: str = "name") -> Column:
-    """Sorts the most used name first."""
-    return F.struct((-F.col("n_notes")).alias("fewer_notes"), F.col(name).alias("name"))
-
-
-def most_used_lookalikes(names: DataFrame) -> DataFrame:
-    """Add `lookalike` and `lookalike_notes` to distinct `name` values with their `n_notes`.
-
-    Lookalikes are equal or up to two edits apart once case, accents and spacing
-    are folded away, or one has all the words of the other, as when a legal form
-    is left out or a remark is pasted in. A name with no better one gets itself.
-    """
-    names = materialize(
-        names.select("name", "n_notes", _standing().alias("rank"), folded_words("name").alias("words")).withColumn(
-            "fold", F.array_join("words", "")
-        )
-    )
-    folds = materialize(names.where("fold != ''").groupBy("fold").agg(F.min("rank").alias("rank")))
-    near = best_within_typos(long_enough(folds.toDF("name", "rank"))).toDF("fold", "rank")
-    by_letters = names.drop("rank").join(materialize(folds.unionByName(near)), "fold")
-
-    # Each word proposes only the most used name that has it, so a common word such as "société" pairs up nothing.
-    worded = names.withColumn("word", F.explode(F.array_distinct("words")))
-    leaders = materialize(worded.groupBy("word").agg(F.min(F.struct("rank", "words")).alias("leader")))
-    by_words = (
-        worded.join(leaders, "word")
-        .where("size(array_except(words, leader.words)) = 0 OR size(array_except(leader.words, words)) = 0")
-        .withColumn("rank", F.col("leader.rank"))
-    )
-
-    columns = ["name", "n_notes", "rank"]
-    proposals = names.select(columns).union(by_letters.select(columns)).union(by_words.select(columns))
-    best = proposals.groupBy("name", "n_notes").agg(F.min("rank").alias("rank"))
-    return best.selectExpr("name", "n_notes", "rank.name AS lookalike", "-rank.fewer_notes AS lookalike_notes")
-
-
 def suggest_corrections(notes: DataFrame, renames: DataFrame, train_before: datetime) -> DataFrame:
     """`typed_name` and `suggested_name` for the named notes entered from `train_before` on.
 
@@ -66,17 +28,11 @@ def suggest_corrections(notes: DataFrame, renames: DataFrame, train_before: date
     recent = notes.where((F.col("entered_at") >= train_before) & F.col("supplier_name").isNotNull()).select(
         "note_id", F.col("supplier_name").alias("name")
     )
-    usage = (
-        outcomes.selectExpr("final_name AS name", "n_notes")
-        .union(recent.selectExpr("name", "0L"))
-        .where("name IS NOT NULL")
-        .groupBy("name")
-        .agg(F.sum("n_notes").alias("n_notes"))
-    )
+    usage = with_unused(outcomes.selectExpr("final_name AS name", "n_notes"), recent)
     precedents = (
         outcomes.groupBy(F.col("supplier_name").alias("name"))
         .agg(
-            F.min(_standing("final_name"))["name"].alias("precedent"),
+            F.min(standing("final_name"))["name"].alias("precedent"),
             (2 * F.max("n_notes") > F.sum("n_notes")).alias("usual"),
         )
         .where("usual AND precedent != name")

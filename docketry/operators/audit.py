@@ -91,3 +91,21 @@ def review_unlisted_files(notes: DataFrame, attachments: DataFrame, files: DataF
     )
     misnamed = unlisted.where(F.col("photo_id").isNull()).select(*columns, F.lit("bad_name").alias("outcome"))
     return decided.unionByName(misnamed)
+
+
+def notes_to_rephotograph(notes: DataFrame, attachments: DataFrame, checked_files: DataFrame) -> DataFrame:
+    """The notes whose paper has to be fetched again: those without pages, or with a page that cannot be used.
+
+    `checked_files` has `storage_path` and `check_ok`. A page is missing if it has
+    no file and damaged if its file fails the check. `urgent` marks the notes of
+    which nothing usable is left.
+    """
+    usable = F.col("check_ok")
+    counts = {"n_usable": usable, "n_damaged": ~usable, "n_missing": usable.isNull()}
+    pages = (
+        attachments.join(checked_files.select("storage_path", "check_ok"), "storage_path", "left")
+        .groupBy("note_id")
+        .agg(*(F.count_if(applies).alias(name) for name, applies in counts.items()))
+    )
+    judged = notes.join(pages, "note_id", "left").fillna(0, list(counts)).withColumn("urgent", F.col("n_usable") == 0)
+    return judged.where("urgent OR n_damaged > 0 OR n_missing > 0")

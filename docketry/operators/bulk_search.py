@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions import terms
+from docketry.functions.text import strip
 from docketry.operators.pages import with_page_count
 from docketry.operators.search import RESULT_LIMIT, latest_notes_by
+from docketry.operators.suppliers import closest_known, name_counts
 from docketry.sources.scratch import materialize
 from docketry.sources.tables import spread
 
@@ -58,6 +60,21 @@ def count_search_results(requests: DataFrame, notes: DataFrame, limit: int = RES
     )
 
 
+def suggest_supplier_terms(requests: DataFrame, notes: DataFrame) -> DataFrame:
+    """A "did you mean" for each supplier term that finds nothing: `term`, `n_requests` and `suggestion`.
+
+    The suggestion is the most used name, or word of a name, that looks like the term; null if none does.
+    """
+    asked = materialize(name_counts(requests, F.lower(strip("supplier_term"))).toDF("name", "n_requests"))
+    alone = asked.selectExpr("name AS request_id", "name AS supplier_term", "'' AS number_term")
+    fruitless = materialize(count_search_results(alone, notes).where("outcome = 'no_match'").selectExpr("request_id AS name"))
+    names = name_counts(notes, F.lower("supplier_name"))
+    words = F.regexp_extract_all("name", F.lit(r"[\p{L}\p{M}]{4,}"), 0)
+    known = names.withColumn("name", F.explode(F.array_distinct(F.array_append(words, F.col("name")))))
+    suggested = asked.join(fruitless, "name").join(closest_known(fruitless, known), "name", "left")
+    return suggested.selectExpr("name AS term", "n_requests", "lookalike AS suggestion")
+
+
 def _with_patterns(requests: DataFrame) -> DataFrame:
     patterns = requests.select("request_id", *(terms.term_pattern(f"{box}_term").alias(f"{box}_pattern") for box in _TEXTS))
     return patterns.withColumn("valid", terms.is_valid_pattern("supplier_pattern") & terms.is_valid_pattern("number_pattern"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.text import fold
+from docketry.functions.terms import contains_term
+from docketry.functions.text import fold, folded_words
 from docketry.operators.graph import connected_components
-from docketry.operators.typos import typo_links, typo_pairs
+from docketry.operators.typos import best_within_typos, typo_links, typo_pairs
 from docketry.sources.scratch import materialize
 
 # In a shorter name, two edits are more likely another supplier than a typo.
@@ -19,13 +20,24 @@ def name_counts(notes: DataFrame, name: Column) -> DataFrame:
     return notes.groupBy(name.alias("name")).agg(F.count("*").alias("n_notes")).where(F.col("name").isNotNull())
 
 
+def with_unused(counts: DataFrame, others: DataFrame) -> DataFrame:
+    """Add up `n_notes` per non-null `name`, and add the names of `others` with no notes to their credit."""
+    both = counts.select("name", "n_notes").union(others.selectExpr("name", "0L"))
+    return both.where("name IS NOT NULL").groupBy("name").agg(F.sum("n_notes").alias("n_notes"))
+
+
 def long_enough(names: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFrame:
     """The names in which typos are looked for."""
     return names.where(F.length("name") >= min_length)
 
 
+def standing(name: str = "name") -> Column:
+    """Sorts the most used name first."""
+    return F.struct((-F.col("n_notes")).alias("fewer_notes"), F.col(name).alias("name"))
+
+
 def _most_used() -> Column:
-    return F.min_by("name", F.struct(-F.col("n_notes"), "name"))
+    return F.min(standing())["name"]
 
 
 def spelling_changes(notes: DataFrame) -> DataFrame:
@@ -64,3 +76,54 @@ def cluster_names(notes: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFr
         _most_used().alias("cluster_name"), F.count("*").alias("cluster_size"), F.sum("n_notes").alias("cluster_notes")
     )
     return members.join(materialize(clusters), "cluster").drop("cluster")
+
+
+def notes_across_spellings(notes: DataFrame, clusters: DataFrame, term: str) -> DataFrame:
+    """The notes of every supplier that matches the term under any of its spellings, given `cluster_names`.
+
+    Adds `cluster_name`, and `is_direct` for the notes that a plain search finds too.
+    """
+    matched = materialize(clusters.where(contains_term("name", term)).select("cluster_name").distinct())
+    spellings = materialize(clusters.join(matched, "cluster_name").select("name", "cluster_name"))
+    found = notes.join(spellings, F.lower("supplier_name") == F.col("name"))
+    return found.select(*notes.columns, "cluster_name", contains_term("supplier_name", term).alias("is_direct"))
+
+
+def most_used_lookalikes(names: DataFrame, by_words: bool = True) -> DataFrame:
+    """Add `lookalike` and `lookalike_notes` to distinct `name` values with their `n_notes`.
+
+    Lookalikes are equal or up to two edits apart once case, accents and spacing
+    are folded away. With `by_words` it is also enough that one has all the words
+    of the other, as when a legal form is left out or a remark is pasted in. A
+    name with no better lookalike gets itself.
+    """
+    ranked = names.select("name", "n_notes", standing().alias("rank"), folded_words("name").alias("words"))
+    ranked = materialize(ranked.withColumn("fold", F.array_join("words", "")))
+    proposals = ranked.unionByName(_alike_in_letters(ranked))
+    if by_words:
+        proposals = proposals.unionByName(_alike_in_words(ranked))
+    best = proposals.groupBy("name", "n_notes").agg(F.min("rank").alias("rank"))
+    return best.selectExpr("name", "n_notes", "rank.name AS lookalike", "-rank.fewer_notes AS lookalike_notes")
+
+
+def _alike_in_letters(ranked: DataFrame) -> DataFrame:
+    folds = materialize(ranked.where("fold != ''").groupBy("fold").agg(F.min("rank").alias("rank")))
+    near = best_within_typos(long_enough(folds.toDF("name", "rank"))).toDF("fold", "rank")
+    return ranked.drop("rank").join(folds.unionByName(near), "fold")
+
+
+def _alike_in_words(ranked: DataFrame) -> DataFrame:
+    """Each word proposes only the most used name that has it, so a common word such as "société" pairs up nothing."""
+    worded = ranked.withColumn("word", F.explode(F.array_distinct("words")))
+    leaders = materialize(worded.groupBy("word").agg(F.min(F.struct("rank", "words")).alias("leader")))
+    nested = "size(array_except(words, leader.words)) = 0 OR size(array_except(leader.words, words)) = 0"
+    return worded.join(leaders, "word").where(nested).withColumn("rank", F.col("leader.rank")).select(ranked.columns)
+
+
+def closest_known(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """`name`, `lookalike` and `lookalike_notes` for the names in `texts` that are spelt nearly like a `known` one.
+
+    `known` has `name` and `n_notes`.
+    """
+    resembling = most_used_lookalikes(with_unused(known, texts), by_words=False).where("lookalike_notes > 0")
+    return materialize(resembling.join(texts.select("name").distinct(), "name").drop("n_notes"))

@@ -12,6 +12,8 @@ Few stencils are needed per name, however long it is. The first gap can be put
 where two names first differ and the second where they last differ, so gaps only
 lie at forks: places where some other name with the same head (or tail) goes on
 differently. If the differences touch or overlap, the two gaps are adjacent.
+
+The names are read several times, so pass a stored table rather than a costly plan.
 """
 
 from __future__ import annotations
@@ -59,7 +61,7 @@ def _shared_stencils(names: DataFrame) -> DataFrame:
 
     The names of one stencil differ in two characters only, so the alphabet bounds their number.
     """
-    names = materialize(names.select("name", F.xxhash64("name").alias("name_key")))
+    names = names.select("name", F.xxhash64("name").alias("name_key"))
     stencils = _stencils(spread(materialize(_with_forks(spread(names)))))
     same = Window.partitionBy("stencil")
     shared = stencils.withColumn("shared", F.min("name_key").over(same) < F.max("name_key").over(same)).where("shared")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from docketry.functions.photos import content_sha256, n_bytes
 from docketry.functions.terms import contains_term
 from docketry.jobs import exports
-from docketry.operators import bulk_search, search
+from docketry.operators import bulk_search, search, suppliers
 from docketry.operators.pages import with_page_count
 from docketry.plans.common import (
     AVAILABLE_FILES_SQL,
@@ -239,6 +239,18 @@ FROM (SELECT request_id, valid, count(note_id) AS n FROM requests LEFT JOIN matc
 """
 
 
+def suggest_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each logged supplier term that finds nothing, the name or word that was probably meant."""
+    requests, notes = (read_table(spark, data_dir, table) for table in ("search_requests", "notes"))
+    return bulk_search.suggest_supplier_terms(requests, notes)
+
+
+def search_across_spellings(spark: SparkSession, data_dir: str, supplier: str = "vorlanquet") -> DataFrame:
+    """All notes of the suppliers that match a term, including those that a typo hides from a plain search."""
+    notes = read_table(spark, data_dir, "notes").select(_SHOWN)
+    return suppliers.notes_across_spellings(notes, suppliers.cluster_names(notes), supplier)
+
+
 def export_search_results(spark: SparkSession, data_dir: str, supplier: str = "", number: str = "bl") -> DataFrame:
     """Export every match of a search as CSV files, and read them back."""
     notes, attachments = (read_table(spark, data_dir, table) for table in ("notes", "attachments"))

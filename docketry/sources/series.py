@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from functools import cached_property
 from typing import NamedTuple
 
@@ -24,6 +25,10 @@ class Folder(NamedTuple):
     revision: int
     uri: str
 
+    def is_published(self) -> bool:
+        """Whether the write has finished and readers may use it."""
+        return exists(f"{self.uri}/{_MARKER}")
+
 
 class FolderSeries:
     """The folders `<location>/<step>.<revision>`, each of which counts once it holds a marker file.
@@ -48,13 +53,13 @@ class FolderSeries:
         names = filter(None, (_FOLDER_NAME.fullmatch(entry.base_name) for entry in entries))
         return sorted(Folder(int(name[1]), int(name[2]), f"{self._uri}/{name[0]}") for name in names)
 
-    def published(self, after: int = -1) -> list[Folder]:
-        """The finished folders of the steps after the given one, oldest first."""
-        return [folder for folder in self._folders() if folder.step > after and exists(f"{folder.uri}/{_MARKER}")]
+    def published(self, wanted: Callable[[int], bool] = lambda step: True) -> list[Folder]:
+        """The finished folders of the wanted steps, oldest first."""
+        return [folder for folder in self._folders() if wanted(folder.step) and folder.is_published()]
 
     def latest(self) -> Folder | None:
         """The newest finished folder."""
-        return next((folder for folder in reversed(self._folders()) if exists(f"{folder.uri}/{_MARKER}")), None)
+        return next((folder for folder in reversed(self._folders()) if folder.is_published()), None)
 
     def has_reached(self, step: int) -> bool:
         """Whether this step, or a later one, is finished."""
@@ -96,16 +101,17 @@ class FolderSeries:
         if not self.has_reached(step):
             self.write(rows, step)
 
-    def discard(self, *folders: Folder) -> None:
-        """Remove those of the folders that this object wrote. Folders of earlier runs are never removed."""
-        for folder in self._written_here.intersection(folders):
+    def discard(self, unwanted: Callable[[Folder], bool]) -> None:
+        """Remove unwanted folders that this object wrote. Folders of earlier runs are never removed."""
+        for folder in list(filter(unwanted, self._written_here)):
             filesystem, path = open_filesystem(folder.uri)
             filesystem.delete_dir(path)
             self._written_here.remove(folder)
 
     def discard_superseded(self) -> None:
         """Discard all but the two newest finished folders; a reader may still be on the older one."""
-        self.discard(*self.published()[:-2])
+        newest = self.published()[-2:]
+        self.discard(lambda folder: folder not in newest)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """The columns of the schema, null where the rows lack one."""

@@ -41,7 +41,7 @@ class Store:
         """
         version = self._notes.latest()
         notes = self._notes.read(version)
-        batches = self.corrections.published(after=version.step) if version else []
+        batches = self.corrections.published(lambda step: step > version.step) if version else []
         if not batches:
             return notes
         winners = self.corrections.read(*batches).groupBy("note_id").agg(

@@ -16,7 +16,7 @@ from docketry.operators.checks import Checker, check_pages
 from docketry.operators.search import RESULT_LIMIT, filter_notes, latest_notes
 from docketry.sources.storage import Location, exists, qualify
 from docketry.sources.tables import no_rows
-from docketry.streaming.batches import checkpoint_of, for_each_batch, table_of
+from docketry.streaming.batches import checkpoint_of, for_each_batch, for_each_stateful_batch, table_of
 
 UPLOAD_WINDOW = timedelta(minutes=10)
 
@@ -91,7 +91,7 @@ def match_uploads(
         counts = F.count("modified_at").alias("n_files"), F.max("modified_at").alias("last_file_at")
         tallies.write_once(batch.groupBy("note_id").agg(*counts), step)
 
-    return for_each_batch(evidence, folder, tally)
+    return for_each_stateful_batch(evidence, folder, tally)
 
 
 def publish_upload_verdicts(spark: SparkSession, folder: Location) -> DataFrame:

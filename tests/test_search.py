@@ -131,3 +131,15 @@ def test_bulk_search_equals_trying_every_search_on_every_note(spark):
     totals = dict(rows_of(bulk_search.count_search_results(requests, notes), "request_id", "n_matches"))
     assert totals == {i: counts[i] if i in valid else None for i in range(400)}
     assert 0 < len(counts) < len(valid) < 400
+
+
+def test_terms_that_find_nothing_get_a_suggestion(spark):
+    names = ["Éts Vorlanquet", "Éts Vorlanquet", "SARL Morlanquet", "Corsanoy Frères", None]
+    notes = frame(spark, "notes", [(f"n{i}", "1", name) for i, name in enumerate(names)])
+    terms = ["torlanquet", " TORLANQUET", "corsanoy freres", "vorlan", "nobody at all", "a\\b", "", None]
+    requests = frame(spark, "search_requests", [(i, at(), term) for i, term in enumerate(terms)])
+    assert sorted(rows_of(bulk_search.suggest_supplier_terms(requests, notes))) == [
+        ("corsanoy freres", 1, "corsanoy frères"),
+        ("nobody at all", 1, None),
+        ("torlanquet", 2, "vorlanquet"),
+    ]

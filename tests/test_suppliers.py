@@ -94,3 +94,12 @@ def test_merging_spellings_changes_only_names_and_only_once(spark, store, data_r
     assert bag(changes) == Counter((old[0], old[2], new[2]) for old, new in zip(before, after) if old != new)
     assert bag(store.notes(), *notes.columns) == Counter(after)
     assert merge_spellings(store).isEmpty()
+
+
+def test_a_search_across_spellings_follows_chains_of_typos(spark):
+    names = ["Éts Vorlanquet", "ÉTS VORLANQUET", "Éts Vorlanqet", "Éts Volanqé", "Éts Volanqet", "Éts Morrilior", "", None]
+    notes = frame(spark, "notes", [(f"n{i}", "1", name) for i, name in enumerate(names)])
+    found = suppliers.notes_across_spellings(notes, suppliers.cluster_names(notes), " Vorlanquet")
+    assert sorted(rows_of(found, "note_id", "cluster_name", "is_direct")) == [
+        (f"n{i}", "éts vorlanquet", i < 2) for i in range(5)
+    ]
