@@ -88,9 +88,7 @@ def _export_results(spark: SparkSession, args: Arguments) -> None:
 
 def _export_dossiers(spark: SparkSession, args: Arguments) -> None:
     """Write the photos as one ZIP archive per supplier and year."""
-    store = Store(spark, args.store)
-    files = load_page_files(store.attachments().select("storage_path").distinct(), store.root)
-    exports.export_dossiers(store.notes(), store.attachments(), files, args.folder)
+    exports.export_store_dossiers(Store(spark, args.store), args.folder)
 
 
 def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -119,7 +117,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         job = store_feeds.merge_rename_stream(rows, store, args.progress)
     else:
         idle = timedelta(minutes=args.idle_minutes) if args.idle_minutes else None
-        job = DraftTracker(spark, args.progress, store, idle_timeout=idle, lateness=timedelta(hours=args.late_hours)).follow(rows)
+        lateness = timedelta(hours=args.late_hours)
+        job = DraftTracker(spark, args.progress, store, idle_timeout=idle, lateness=lateness).follow(rows)
     if args.every:
         job.trigger(processingTime=args.every).start().awaitTermination()
     else:
@@ -168,9 +167,9 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("table", choices=["submissions", "capture_events", "renames"], help="what the files hold")
     streaming.add_argument("inbox", help="folder in which the files land")
     streaming.add_argument("--progress", required=True, help="folder for the stream's checkpoint and state")
-    streaming.add_argument("--every", help='keep running at an interval such as "1 minute" (default: catch up and stop)')
+    streaming.add_argument("--every", help='run at an interval such as "1 minute" (default: catch up and stop)')
     streaming.add_argument("--idle-minutes", type=float, help="let idle drafts expire (default: never)")
-    streaming.add_argument("--late-hours", type=float, default=72, help="how long to wait for a silent session's clicks")
+    streaming.add_argument("--late-hours", type=float, default=72, help="how long to wait for a silent session")
 
     running = command("run", _run, result)
     running.add_argument("plan", choices=sorted(find_plans()), metavar="plan", help="one of: %(choices)s")

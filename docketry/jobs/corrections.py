@@ -52,6 +52,6 @@ def merge_spellings(store: Store) -> DataFrame:
     """Give every note its supplier's commonest spelling, in a new version of the notes. Returns the changes."""
     notes = store.notes()
     changes = materialize(suppliers.spelling_changes(notes))
-    respelt = notes.join(changes, "note_id", "left").withColumn("supplier_name", F.coalesce("new_name", "supplier_name"))
-    store.replace_notes(respelt)
+    respelt = notes.join(changes, "note_id", "left")
+    store.replace_notes(respelt.withColumn("supplier_name", F.coalesce("new_name", "supplier_name")))
     return changes

@@ -14,9 +14,11 @@ from docketry.operators.running import total, with_preceding
 from docketry.operators.search import list_notes
 from docketry.sources.archives import read_archives, write_archives
 from docketry.sources.csv_files import read_csv, write_csv
+from docketry.sources.page_folder import load_page_files, measure_page_files
 from docketry.sources.scratch import materialize, scratch_scope
 from docketry.sources.series import FolderSeries
 from docketry.sources.storage import Location
+from docketry.sources.store import Store
 
 _RESULT_COLUMNS = {
     "hit_no": "bigint",
@@ -27,6 +29,7 @@ _RESULT_COLUMNS = {
     "n_pages": "bigint",
     "label": "string",
 }
+_DOSSIER = ["supplier_name", "received_year", "archive"]
 _DOSSIER_INDEX = "supplier_name string, received_year int, archive string, file_name string, n_entries bigint"
 
 VOLUME_BYTES = 2 * 2**30
@@ -71,31 +74,40 @@ def export_dossiers(
     files they are.
     """
     with scratch_scope():
-        sizes = page_files.select("storage_path", n_bytes()).where(F.col("n_bytes") > 0)
-        dossiers = notes.select("note_id", "supplier_name", F.year("received_on").alias("received_year"))
-        pages = materialize(
-            number_pages(attachments)
-            .join(dossiers.withColumn("archive", _archive_name()), "note_id")
-            .join(sizes, "storage_path")
-            .select("archive", "supplier_name", "received_year", "note_id", "page_no", "storage_path", "n_bytes")
-        )
-        size = F.greatest("n_bytes", F.lit(_MIN_ENTRY_BYTES))
-        placed = with_preceding(pages, ["archive"], F.struct("note_id", "page_no"), offset=total(size))
-        volume = F.floor(F.col("offset") / volume_bytes) + 1
-        suffix = F.when(volume == 1, ".zip").otherwise(F.format_string(".part%d.zip", volume))
-        entries = materialize(
-            placed.select(
-                "supplier_name",
-                "received_year",
-                "archive",
-                F.replace("archive", F.lit(".zip"), suffix).alias("file_name"),
-                F.format_string("%s/%d.jpg", "note_id", "page_no").alias("entry_name"),
-                "storage_path",
-            )
-        )
-        written = write_archives(entries.join(page_files, "storage_path"), folder)
-        owners = entries.drop("entry_name", "storage_path").distinct()
-        _dossier_index(notes.sparkSession, folder).write(owners.join(written, "file_name"), 0)
+        entries = _dossier_entries(notes, attachments, page_files.select("storage_path", n_bytes()), volume_bytes)
+        _publish_index(entries, write_archives(entries.join(page_files, "storage_path"), folder), folder)
+
+
+def export_store_dossiers(store: Store, folder: Location, volume_bytes: int = VOLUME_BYTES) -> None:
+    """`export_dossiers` from a store. The task that writes an archive reads its photos itself, so none is shuffled."""
+    with scratch_scope():
+        attachments = store.attachments()
+        sizes = measure_page_files(attachments.select("storage_path").distinct(), store.root)
+        entries = _dossier_entries(store.notes(), attachments, sizes, volume_bytes)
+        _publish_index(entries, write_archives(entries, folder, lambda rows: load_page_files(rows, store.root)), folder)
+
+
+def _dossier_entries(notes: DataFrame, attachments: DataFrame, sizes: DataFrame, volume_bytes: int) -> DataFrame:
+    """Which `storage_path` goes into which `file_name` under which `entry_name`."""
+    dossiers = notes.select("note_id", "supplier_name", F.year("received_on").alias("received_year"))
+    pages = materialize(
+        number_pages(attachments)
+        .join(dossiers.withColumn("archive", _archive_name()), "note_id")
+        .join(sizes.where(F.col("n_bytes") > 0), "storage_path")
+        .select(*_DOSSIER, "note_id", "page_no", "storage_path", "n_bytes")
+    )
+    size = F.greatest("n_bytes", F.lit(_MIN_ENTRY_BYTES))
+    placed = with_preceding(pages, ["archive"], F.struct("note_id", "page_no"), offset=total(size))
+    volume = F.floor(F.col("offset") / volume_bytes) + 1
+    suffix = F.when(volume == 1, ".zip").otherwise(F.format_string(".part%d.zip", volume))
+    file_name = F.replace("archive", F.lit(".zip"), suffix).alias("file_name")
+    entry_name = F.concat("note_id", F.lit("/"), "page_no", F.lit(".jpg")).alias("entry_name")
+    return materialize(placed.select(*_DOSSIER, file_name, entry_name, "storage_path"))
+
+
+def _publish_index(entries: DataFrame, written: DataFrame, folder: Location) -> None:
+    owners = entries.select(*_DOSSIER, "file_name").distinct()
+    _dossier_index(entries.sparkSession, folder).write(owners.join(written, "file_name"), 0)
 
 
 def read_dossiers(spark: SparkSession, folder: Location, *load: Column | str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.times import utc_date
@@ -20,7 +20,7 @@ _RECENT_DAYS = 84
 _SHARE_HALF_LIFE_DAYS = 180
 # A supplier's weekday pattern starts from this many imagined notes that follow everyone's pattern.
 _WEEKDAY_PRIOR = 30
-# A date counts as shut if it never had a note although this many were to be expected.
+# A date counts as shut if it never had a note, although this many were to be expected a year ago.
 _SHUT_EVIDENCE = 7
 
 
@@ -29,45 +29,55 @@ def forecast_daily_notes(notes: DataFrame, first_day: date, n_days: int = 28, mi
 
     Covers the suppliers with at least `min_notes` notes by then. `actual_notes` is the real count, for comparison.
     """
-    daily = materialize(notes.select("supplier_name", utc_date("entered_at").alias("day")).dropna().groupBy("supplier_name", "day").count())
-    age, count = F.datediff(F.lit(first_day), "day"), F.col("count")
-    history = daily.where(age > 0)
-    # Whole-number weights keep the sums independent of their order.
-    weight = F.sum(count * F.ceil(1_000 * F.pow(F.lit(0.5), age / _SHARE_HALF_LIFE_DAYS)))
-    by_weekday = F.array(*(F.sum(F.when(F.weekday("day") == day, count).otherwise(0)) for day in range(7)))
+    entries = notes.select("supplier_name", utc_date("entered_at").alias("day")).dropna()
+    daily = materialize(entries.groupBy("supplier_name", "day").count())
+    history = daily.where(F.col("day") < first_day).withColumn("age", F.datediff(F.lit(first_day), "day"))
 
-    regulars = (
-        history.groupBy("supplier_name")
-        .agg(F.sum(count).alias("n_notes"), weight.alias("weight"), by_weekday.alias("by_weekday"))
-        .where(F.col("n_notes") >= min_notes)
+    regulars = history.groupBy("supplier_name").agg(_record().alias("own")).where(F.col("own.n_notes") >= min_notes)
+    days = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=n_days - 1)))
+    forecast = (
+        regulars.withColumn("day", F.explode(days))
+        .withColumn("docks", history.agg(_record()).scalar())
+        .select("supplier_name", "day", F.when(_is_shut(), 0.0).otherwise(_usual_notes()).alias("expected_notes"))
     )
-    docks = history.agg(
-        F.struct(
-            F.sum(count).alias("n_notes"),
-            weight.alias("weight"),
-            by_weekday.alias("by_weekday"),
-            F.max(age).alias("n_days"),
-            F.sum(F.when(age <= _RECENT_DAYS, count).otherwise(0)).alias("n_recent"),
-            F.collect_set(F.date_format("day", "MM-dd")).alias("open_dates"),
-        )
+    compared = forecast.join(daily.where(F.col("day") >= first_day), ["supplier_name", "day"], "left")
+    return compared.selectExpr(
+        "supplier_name", "day AS forecast_day", "expected_notes", "coalesce(count, 0) AS actual_notes"
     )
-    days = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=n_days - 1)))
-    grid = regulars.withColumn("day", F.explode(days)).withColumn("docks", docks.scalar())
 
-    weekly_volume = 7 * F.col("docks.n_recent") / F.least("docks.n_days", F.lit(_RECENT_DAYS))
-    usual_part = F.get("docks.by_weekday", F.weekday("day")) / F.col("docks.n_notes")
-    own_part = (F.get("by_weekday", F.weekday("day")) + _WEEKDAY_PRIOR * usual_part) / (F.col("n_notes") + _WEEKDAY_PRIOR)
-    part_a_year_ago = F.get("docks.by_weekday", F.weekday(F.add_months("day", -12))) / F.col("docks.n_days")
-    shut = (
-        (F.col("docks.n_days") > 366)
-        & (7 * part_a_year_ago >= _SHUT_EVIDENCE)
-        & ~F.array_contains("docks.open_dates", F.date_format("day", "MM-dd"))
-    )
-    expected = F.when(shut, 0.0).otherwise(weekly_volume * F.try_divide("weight", "docks.weight") * own_part)
-    forecast = grid.select("supplier_name", "day", F.coalesce(expected, F.lit(0.0)).alias("expected_notes"))
-    return forecast.join(daily.where(age <= 0), ["supplier_name", "day"], "left").select(
-        "supplier_name",
-        F.col("day").alias("forecast_day"),
-        "expected_notes",
-        F.coalesce(count, F.lit(0)).alias("actual_notes"),
+
+def _record() -> Column:
+    """What the forecast needs to know about the history of one supplier, or of all."""
+    count, age = F.col("count"), F.col("age")
+
+    def notes_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, count).otherwise(0))
+
+    # Whole-number weights keep the sums independent of their order.
+    recency = F.floor(1_000 * F.pow(F.lit(0.5), age / _SHARE_HALF_LIFE_DAYS)) + 1
+    return F.struct(
+        F.sum(count).alias("n_notes"),
+        F.sum(count * recency).alias("weight"),
+        F.max(age).alias("n_days"),
+        notes_where(age <= _RECENT_DAYS).alias("n_recent"),
+        F.array(*(notes_where(F.weekday("day") == weekday) for weekday in range(7))).alias("by_weekday"),
+        F.collect_set(F.date_format("day", "MM-dd")).alias("open_dates"),
     )
+
+
+def _on_weekday(record: str, day: Column | str = "day") -> Column:
+    return F.get(f"{record}.by_weekday", F.weekday(day))
+
+
+def _usual_notes() -> Column:
+    weekly_volume = 7 * F.col("docks.n_recent") / F.least("docks.n_days", F.lit(_RECENT_DAYS))
+    share = F.col("own.weight") / F.col("docks.weight")
+    imagined = _WEEKDAY_PRIOR * _on_weekday("docks") / F.col("docks.n_notes")
+    part_of_week = (_on_weekday("own") + imagined) / (F.col("own.n_notes") + _WEEKDAY_PRIOR)
+    return weekly_volume * share * part_of_week
+
+
+def _is_shut() -> Column:
+    expected_a_year_ago = 7 * _on_weekday("docks", F.add_months("day", -12)) / F.col("docks.n_days")
+    ever_open = F.array_contains("docks.open_dates", F.date_format("day", "MM-dd"))
+    return (F.col("docks.n_days") > 366) & (expected_a_year_ago >= _SHUT_EVIDENCE) & ~ever_open

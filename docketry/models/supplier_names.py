@@ -60,7 +60,9 @@ def score_notes_to_correct(notes: DataFrame, renames: DataFrame, train_before: d
         )
     )
     training, corrected = F.col("is_training"), F.col("is_training") & F.col("was_corrected")
-    records = labelled.groupBy("name").agg(F.count_if(training).alias("n_seen"), F.count_if(corrected).alias("n_corrected"))
+    records = labelled.groupBy("name").agg(
+        F.count_if(training).alias("n_seen"), F.count_if(corrected).alias("n_corrected")
+    )
     profiles = materialize(most_used_lookalikes(name_counts(labelled, F.col("name"))).join(records, "name"))
 
     # A training note must not see its own outcome in its name's record.

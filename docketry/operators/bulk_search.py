@@ -67,7 +67,8 @@ def suggest_supplier_terms(requests: DataFrame, notes: DataFrame) -> DataFrame:
     """
     asked = materialize(name_counts(requests, F.lower(strip("supplier_term"))).toDF("name", "n_requests"))
     alone = asked.selectExpr("name AS request_id", "name AS supplier_term", "'' AS number_term")
-    fruitless = materialize(count_search_results(alone, notes).where("outcome = 'no_match'").selectExpr("request_id AS name"))
+    outcomes = count_search_results(alone, notes)
+    fruitless = materialize(outcomes.where("outcome = 'no_match'").selectExpr("request_id AS name"))
     names = name_counts(notes, F.lower("supplier_name"))
     words = F.regexp_extract_all("name", F.lit(r"[\p{L}\p{M}]{4,}"), 0)
     known = names.withColumn("name", F.explode(F.array_distinct(F.array_append(words, F.col("name")))))
@@ -76,8 +77,10 @@ def suggest_supplier_terms(requests: DataFrame, notes: DataFrame) -> DataFrame:
 
 
 def _with_patterns(requests: DataFrame) -> DataFrame:
-    patterns = requests.select("request_id", *(terms.term_pattern(f"{box}_term").alias(f"{box}_pattern") for box in _TEXTS))
-    return patterns.withColumn("valid", terms.is_valid_pattern("supplier_pattern") & terms.is_valid_pattern("number_pattern"))
+    supplier, number = terms.term_pattern("supplier_term"), terms.term_pattern("number_term")
+    patterns = requests.select("request_id", supplier.alias("supplier_pattern"), number.alias("number_pattern"))
+    valid = terms.is_valid_pattern("supplier_pattern") & terms.is_valid_pattern("number_pattern")
+    return patterns.withColumn("valid", valid)
 
 
 def _matches(

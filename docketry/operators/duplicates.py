@@ -20,6 +20,7 @@ RETRY_WINDOW = timedelta(minutes=60)
 # A number or a photo on more notes than this is a placeholder, such as "?" or a black frame.
 PLACEHOLDER_NOTES = 20
 
+_FORM = ["note_number", "supplier_name", "received_on"]
 _PAPER = ["supplier_key", "number_key"]
 
 
@@ -84,32 +85,17 @@ def superseded_notes(notes: DataFrame, attachments: DataFrame, window: timedelta
     note's window is the rest of its slot plus the start of the next one. The
     best note of either part is a running minimum, taken away from the boundary.
     """
-    form = ["note_number", "supplier_name", "received_on"]
-    counted = materialize(
-        with_page_count(notes.dropna(subset=[*form, "entered_at"]), attachments).select(
-            *form, "note_id", "n_pages", F.unix_micros("entered_at").alias("time")
-        )
-    )
-    uneven = counted.groupBy(*form).agg((F.min("n_pages") < F.max("n_pages")).alias("uneven")).where("uneven")
-    offset = F.pmod("time", F.lit(micros(window)))
-    slot = F.col("time") - offset
-    merit = F.struct((-F.col("n_pages")).alias("fewer_pages"), "time", "note_id")
-
-    def entry(part: str, slot, distance, offers: bool, asks: bool):
-        place = F.struct(distance.alias("distance"), F.lit(not offers).alias("only_asks"), merit.alias("merit"))
-        return F.struct(F.lit(part).alias("part"), slot.alias("slot"), place.alias("place"), F.lit(asks).alias("asks"))
+    counted = with_page_count(notes.dropna(subset=[*_FORM, "entered_at"]), attachments)
+    counted = materialize(counted.select(*_FORM, "note_id", "n_pages", F.unix_micros("entered_at").alias("time")))
+    uneven = counted.groupBy(*_FORM).agg((F.min("n_pages") < F.max("n_pages")).alias("uneven")).where("uneven")
+    suspects = counted.join(materialize(uneven), _FORM, "left_semi")
 
-    entries = F.array(
-        entry("rest", slot, -offset, offers=True, asks=True),
-        entry("start", slot, offset, offers=True, asks=False),
-        entry("start", slot + micros(window), offset, offers=False, asks=True),
-    )
-    suspects = counted.join(materialize(uneven), form, "left_semi")
+    merit = F.struct((-F.col("n_pages")).alias("fewer_pages"), "time", "note_id")
     scanned = with_preceding(
-        materialize(suspects.select(*form, "note_id", "n_pages", F.inline(entries))),
-        [*form, "part", "slot"],
-        F.col("place"),
-        best=lowest(F.when(~F.col("place.only_asks"), F.col("place.merit"))),
+        materialize(_in_window_parts(suspects, micros(window))),
+        [*_FORM, "part", "slot"],
+        F.struct("distance", (~F.col("offers")).alias("only_asks"), merit.alias("merit")),
+        best=lowest(F.when(F.col("offers"), merit)),
     )
     return (
         scanned.where("asks")
@@ -120,6 +106,21 @@ def superseded_notes(notes: DataFrame, attachments: DataFrame, window: timedelta
     )
 
 
+def _in_window_parts(notes: DataFrame, width: int) -> DataFrame:
+    """Three rows per note: where it `offers` itself as a successor, and where it `asks` for one.
+
+    Within a `part` of a `slot`, a note's window holds the notes of at most its own `distance`.
+    """
+    return notes.withColumn("offset", F.pmod("time", F.lit(width))).selectExpr(
+        "*",
+        f"""stack(3,
+            'rest',  time - offset,           -offset, true,  true,
+            'start', time - offset,            offset, true,  false,
+            'start', time - offset + {width},  offset, false, true
+        ) AS (part, slot, distance, offers, asks)""",
+    )
+
+
 def duplicate_note_groups(
     notes: DataFrame, attachments: DataFrame, page_files: DataFrame, placeholder_notes: int = PLACEHOLDER_NOTES
 ) -> DataFrame:
@@ -141,7 +142,8 @@ def duplicate_note_groups(
     links = marks.join(materialize(hubs.where(F.col("n_notes").between(2, placeholder_notes))), "mark")
     components = connected_components(links.selectExpr("hub AS a", "note_id AS b")).toDF("note_id", "component")
 
-    members = materialize(with_page_count(notes.select("note_id", "entered_at").join(components, "note_id"), attachments))
+    linked = notes.select("note_id", "entered_at").join(components, "note_id")
+    members = materialize(with_page_count(linked, attachments))
     groups = members.groupBy("component").agg(
         F.min("note_id").alias("group_id"),
         F.count("*").alias("group_size"),

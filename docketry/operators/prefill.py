@@ -38,7 +38,7 @@ def _read_lines(submissions: DataFrame, reader: Reader) -> DataFrame:
     """Every line of every photo with its `place`. A submission without any keeps one row, with an empty line."""
     pages = submissions.select("submission_id", F.posexplode_outer("pages").alias("page_index", "content"))
     read = check_pages(pages, lambda photo: {"text": reader(photo) if photo else ""}, findings="text string")
-    lines = read.select("submission_id", "page_index", F.posexplode_outer(F.split("text", r"\R")).alias("line_no", "line"))
+    lines = read.select("*", F.posexplode_outer(F.split("text", r"\R")).alias("line_no", "line"))
     place = F.struct("page_index", "line_no")
     return lines.select("submission_id", place.alias("place"), strip("line").alias("line")).distinct()
 

@@ -6,7 +6,7 @@ not count. Blank names, unknown notes and repeated rows have no effect.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.text import strip
@@ -33,12 +33,12 @@ def _with_last_seq(notes: DataFrame) -> DataFrame:
     return notes if "last_seq" in notes.columns else notes.withColumn("last_seq", F.lit(None).cast("bigint"))
 
 
-def _supersedes():
+def _supersedes() -> Column:
     return F.col("seq").isNotNull() & (F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
 
 
 def winning_requests(notes: DataFrame, renames: DataFrame) -> DataFrame:
-    """`note_id`, `seq`, `old_name` and `new_name` of each note's last request, unless the note's `last_seq` is later."""
+    """`note_id`, `seq`, `old_name` and `new_name` of each note's last request, unless it has a later `last_seq`."""
     requested = _with_last_seq(notes).join(latest_requests(renames), "note_id").where(_supersedes())
     return requested.select("note_id", "seq", F.col("supplier_name").alias("old_name"), "new_name")
 

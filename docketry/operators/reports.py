@@ -53,15 +53,16 @@ def daily_intake(submissions: DataFrame) -> DataFrame:
         .distinct()
     )
     status = F.col("status")
-    counts = [f"n_{outcome}" for outcome in (OK, MISSING_FIELDS, NO_PAGES)]
+    counts = {"n_ok": OK, "n_missing_fields": MISSING_FIELDS, "n_no_pages": NO_PAGES}
     busy_days = materialize(
         forms.groupBy("day").agg(
-            *(F.count_if(status == name.removeprefix("n_")).alias(name) for name in counts),
+            *(F.count_if(status == outcome).alias(name) for name, outcome in counts.items()),
             F.sum(F.when(status == OK, F.col("n_pages"))).alias("n_pages"),
             F.count("*").alias("n_all"),
         )
     )
-    calendar = busy_days.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(F.explode("days").alias("day"))
+    span = busy_days.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day"))
     weeks = (
         busy_days.withColumn("day", F.explode(F.sequence("day", F.date_add("day", 6))))
         .groupBy("day")

@@ -49,7 +49,7 @@ def latest_notes(notes: DataFrame, limit: int | None = RESULT_LIMIT) -> DataFram
         hit = F.struct(newest_first().alias("order"), F.struct("*").alias("note"))
         ranked = notes.orderBy(newest_first()).limit(limit).agg(F.sort_array(F.collect_list(hit)).alias("hits"))
         return ranked.select(F.posexplode("hits")).selectExpr("pos + 1L AS hit_no", "col.note.*")
-    numbered = number_rows(materialize(notes), [], newest_first(), "hit_no").select("hit_no", *notes.columns)
+    numbered = number_rows(notes, [], newest_first(), "hit_no").select("hit_no", *notes.columns)
     return numbered if limit is None else numbered.where(F.col("hit_no") <= limit)
 
 

@@ -100,5 +100,7 @@ def _stencils(forked: DataFrame) -> DataFrame:
         .withColumn("stop", F.expr("explode(array(size - n_tail, size - n_tail - 1))"))
         .where("n_tail >= 0 AND start <= stop")
         .withColumn("middle", F.expr("xxhash64(substr(name, start + 1, stop - start))"))
-        .selectExpr("name_key", "xxhash64(head, middle, tail) AS stencil", "xxhash64(0, tail, middle, head) AS stencil_check")
+        .selectExpr(
+            "name_key", "xxhash64(head, middle, tail) AS stencil", "xxhash64(0, tail, middle, head) AS stencil_check"
+        )
     )

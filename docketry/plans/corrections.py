@@ -11,16 +11,12 @@ from docketry.operators import renames, suppliers
 from docketry.plans.common import CORRECTED_NOTES_SQL, VALID_REQUESTS_SQL, new_store, stripped_sql, utc_sql
 from docketry.sources.scratch import scratch_folder
 from docketry.sources.store import Store
-from docketry.sources.tables import read_table
-
-
-def _notes_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "notes"), read_table(spark, data_dir, "renames")
+from docketry.sources.tables import read_table, read_tables
 
 
 def effective_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that the rename requests would really make."""
-    return renames.effective_renames(*_notes_and_requests(spark, data_dir))
+    return renames.effective_renames(*read_tables(spark, data_dir, "notes", "renames"))
 
 
 EFFECTIVE_RENAMES_SQL = f"""
@@ -35,12 +31,13 @@ def rename_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     before = store.notes().select("note_id", F.col("supplier_name").alias("old_name"))
     corrections.rename_suppliers(read_table(spark, data_dir, "renames"), store)
     changed = ~F.col("supplier_name").eqNullSafe(F.col("old_name"))
-    after = store.notes().join(before, "note_id")
-    return after.select("note_id", "note_number", "supplier_name", "received_on", "entered_at", changed.alias("changed"))
+    after = store.notes().join(before, "note_id").withColumn("changed", changed)
+    return after.select("note_id", "note_number", "supplier_name", "received_on", "entered_at", "changed")
 
 
 RENAME_SUPPLIERS_SQL = f"""
-SELECT * EXCLUDE (stored_name, last_seq), supplier_name IS DISTINCT FROM stored_name AS changed FROM {CORRECTED_NOTES_SQL}
+SELECT * EXCLUDE (stored_name, last_seq), supplier_name IS DISTINCT FROM stored_name AS changed
+FROM {CORRECTED_NOTES_SQL}
 """
 
 
@@ -67,7 +64,8 @@ def rename_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RENAME_IN_BATCHES_SQL = f"""
 WITH batches AS (
-    SELECT CAST(date_trunc('quarter', {utc_sql("requested_at")}) AS DATE) AS quarter_start, * FROM {VALID_REQUESTS_SQL}),
+    SELECT CAST(date_trunc('quarter', {utc_sql("requested_at")}) AS DATE) AS quarter_start, *
+    FROM {VALID_REQUESTS_SQL}),
 states AS (
     SELECT DISTINCT quarter_start, note_id, supplier_name,
            arg_max(new_name, seq) OVER (PARTITION BY note_id ORDER BY quarter_start) AS new_name
@@ -80,7 +78,7 @@ FROM states QUALIFY old_name IS DISTINCT FROM new_name
 
 def rename_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit trail of what each rename request did."""
-    return renames.rename_outcomes(*_notes_and_requests(spark, data_dir)).drop("requested_at")
+    return renames.rename_outcomes(*read_tables(spark, data_dir, "notes", "renames")).drop("requested_at")
 
 
 RENAME_OUTCOMES_SQL = f"""
@@ -98,7 +96,7 @@ FROM (SELECT r.*, n.note_id IS NOT NULL AS known,
 
 def supplier_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table of every supplier name each note has borne and when, and read it back."""
-    history = renames.supplier_name_history(*_notes_and_requests(spark, data_dir))
+    history = renames.supplier_name_history(*read_tables(spark, data_dir, "notes", "renames"))
     folder = scratch_folder(spark, "history")
     history.write.parquet(folder)
     return spark.read.schema(history.schema).parquet(folder)
@@ -118,7 +116,7 @@ FROM versions WINDOW note AS (PARTITION BY note_id ORDER BY seq NULLS FIRST)
 
 def resolve_correction_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alias table from past corrections: each abandoned spelling and the name it finally became."""
-    return renames.correction_aliases(*_notes_and_requests(spark, data_dir))
+    return renames.correction_aliases(*read_tables(spark, data_dir, "notes", "renames"))
 
 
 RESOLVE_CORRECTION_CHAINS_SQL = f"""

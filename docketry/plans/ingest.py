@@ -21,7 +21,7 @@ from docketry.plans.common import (
     SUBMITTED_PAGES_SQL,
     new_store,
 )
-from docketry.sources.page_folder import checksum_notes, load_page_files
+from docketry.sources.page_folder import load_page_files, measure_page_files
 from docketry.sources.store import Store
 from docketry.sources.tables import read_table, spread
 
@@ -96,8 +96,8 @@ def ingest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all submissions into an empty store, and report what became of each."""
     store = new_store(spark, data_dir)
     ingest.ingest_submissions(read_table(spark, data_dir, "submissions"), store, today=RUN_DATE)
-    files = load_page_files(spread(store.attachments().select("note_id", "storage_path")), store.root)
-    sizes = files.groupBy("note_id").agg(F.count("*").alias("n_pages"), F.sum(n_bytes()).alias("n_bytes"))
+    files = measure_page_files(spread(store.attachments().select("note_id", "storage_path")), store.root)
+    sizes = files.groupBy("note_id").agg(F.count("*").alias("n_pages"), F.sum("n_bytes").alias("n_bytes"))
     report = ingest_report(store, sizes)
     return report.select("submission_id", "status", "note_id", *_FORM, "entered_at", "n_pages", "n_bytes")
 
@@ -133,9 +133,9 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, root)
     rows = store.attachments().select("page_index", "note_id", "photo_id", "storage_path")
     pages = load_page_files(spread(rows), root).select(*rows.columns, content_sha256())
-    return pages.join(store.notes(), "note_id").select(
-        "submission_id", "page_index", "note_id", "photo_id", "note_number", "supplier_name", "storage_path", "content_sha256"
-    )
+    stored = pages.join(store.notes(), "note_id")
+    ids = ["submission_id", "page_index", "note_id", "photo_id"]
+    return stored.select(*ids, "note_number", "supplier_name", "storage_path", "content_sha256")
 
 
 INGEST_RESUME_AFTER_STOP_SQL = f"""

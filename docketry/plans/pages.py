@@ -21,7 +21,7 @@ from docketry.plans.common import (
 )
 from docketry.sources.page_folder import load_page_files, write_page_files
 from docketry.sources.scratch import scratch_folder
-from docketry.sources.tables import read_table, spread
+from docketry.sources.tables import read_table, read_tables, spread
 
 
 def scan_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ FROM {COUNTED_NOTES_SQL} LEFT JOIN ({PATHS_PER_NOTE_SQL}) USING (note_id)
 
 def page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pages each note has, and whether that is none, one or several."""
-    return pages.page_counts(read_table(spark, data_dir, "notes"), read_table(spark, data_dir, "attachments"))
+    return pages.page_counts(*read_tables(spark, data_dir, "notes", "attachments"))
 
 
 PAGE_COUNTS_SQL = f"""
@@ -88,7 +88,7 @@ NUMBER_PAGES_SQL = f"SELECT *, 'Page ' || page_no AS page_label FROM {NUMBERED_P
 
 def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attachment row with the size and checksum of its photo, or the status missing."""
-    attachments, files = (read_table(spark, data_dir, table) for table in ("attachments", "page_files"))
+    attachments, files = read_tables(spark, data_dir, "attachments", "page_files")
     return pages.fetch_pages(attachments, files, n_bytes(), content_sha256())
 
 
@@ -105,8 +105,8 @@ def backfill_page_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BACKFILL_PAGE_INDEX_SQL = f"""
-SELECT *, split_part(storage_path, '/', -1) IS NOT DISTINCT FROM note_id || '_' || page_index || '_' || photo_id || '.jpg'
-          AS name_agrees
+SELECT *, split_part(storage_path, '/', -1)
+          IS NOT DISTINCT FROM note_id || '_' || page_index || '_' || photo_id || '.jpg' AS name_agrees
 FROM (SELECT *, {PAGE_INDEX_SQL} AS page_index FROM attachments)
 """
 
@@ -147,14 +147,15 @@ SELECT storage_path, octet_length(content) AS n_bytes, sha256(content) AS conten
 def export_supplier_dossiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the photos as one ZIP archive per supplier and reception year, and list the entries read back."""
     folder = scratch_folder(spark, "dossiers")
-    exports.export_dossiers(*(read_table(spark, data_dir, t) for t in ("notes", "attachments", "page_files")), folder)
+    exports.export_dossiers(*read_tables(spark, data_dir, "notes", "attachments", "page_files"), folder)
     return exports.read_dossiers(spark, folder, content_sha256())
 
 
 EXPORT_SUPPLIER_DOSSIERS_SQL = f"""
 SELECT note_id || '/' || page_no || '.jpg' AS entry_name, supplier_name,
        CAST(year(received_on) AS INTEGER) AS received_year,
-       concat_ws('_', 'dossier', left(regexp_replace(lower(coalesce(supplier_name, 'unknown')), '[^a-z0-9]+', '-', 'g'), 40),
+       concat_ws('_', 'dossier',
+                 left(regexp_replace(lower(coalesce(supplier_name, 'unknown')), '[^a-z0-9]+', '-', 'g'), 40),
                  coalesce(CAST(received_year AS VARCHAR), 'undated'),
                  left(sha256(concat_ws(':', 'supplier', supplier_name)), 32)) || '.zip' AS archive,
        content_sha256

@@ -7,7 +7,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.models import forecast, numbering, page_quality, supplier_names
-from docketry.sources.tables import read_table
+from docketry.sources.tables import read_table, read_tables
 
 TRAIN_BEFORE = datetime(2025, 7, 1, tzinfo=timezone.utc)
 FORECAST_FROM = date(2025, 12, 1)
@@ -15,24 +15,28 @@ FORECAST_FROM = date(2025, 12, 1)
 
 def learn_page_check(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """How likely each stored photo is a usable page, learned from the verdicts on some of them."""
-    files, verdicts = (read_table(spark, data_dir, table) for table in ("page_files", "page_verdicts"))
+    files, verdicts = read_tables(spark, data_dir, "page_files", "page_verdicts")
     return page_quality.score_pages(files, verdicts, train_before)
 
 
-def predict_supplier_from_number(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
+def predict_supplier_from_number(
+    spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
+) -> DataFrame:
     """The supplier to pre-fill for each recent note, given only its number."""
     return numbering.predict_suppliers(read_table(spark, data_dir, "notes"), train_before)
 
 
 def predict_notes_to_correct(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """A review queue: how likely the supplier of each recent note needs correcting."""
-    notes, renames = (read_table(spark, data_dir, table) for table in ("notes", "renames"))
+    notes, renames = read_tables(spark, data_dir, "notes", "renames")
     return supplier_names.score_notes_to_correct(notes, renames, train_before)
 
 
-def suggest_supplier_corrections(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
+def suggest_supplier_corrections(
+    spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
+) -> DataFrame:
     """The supplier that the name typed on each recent note most likely means."""
-    notes, renames = (read_table(spark, data_dir, table) for table in ("notes", "renames"))
+    notes, renames = read_tables(spark, data_dir, "notes", "renames")
     return supplier_names.suggest_corrections(notes, renames, train_before)
 
 

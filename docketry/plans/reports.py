@@ -8,12 +8,12 @@ from docketry.functions.photos import n_bytes
 from docketry.operators import estimates, reports
 from docketry.operators.renames import rename_suppliers
 from docketry.plans.common import CORRECTED_NOTES_SQL, FORMS_SQL, utc_sql
-from docketry.sources.tables import read_table
+from docketry.sources.tables import read_table, read_tables
 
 
 def supplier_monthly_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notes, pages and bytes per corrected supplier and reception month, per supplier, and in total."""
-    notes = rename_suppliers(read_table(spark, data_dir, "notes"), read_table(spark, data_dir, "renames"))
+    notes = rename_suppliers(*read_tables(spark, data_dir, "notes", "renames"))
     files = read_table(spark, data_dir, "page_files").select("storage_path", n_bytes())
     return reports.monthly_deliveries(notes, read_table(spark, data_dir, "attachments"), files)
 
@@ -37,7 +37,8 @@ def daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_INTAKE_SQL = f"""
 WITH forms AS (SELECT CAST({utc_sql("submitted_at")} AS DATE) AS intake_day, status, n_pages FROM {FORMS_SQL}),
 calendar AS (
-    SELECT CAST(unnest(generate_series(min(intake_day), max(intake_day), INTERVAL 1 DAY)) AS DATE) AS intake_day FROM forms),
+    SELECT CAST(unnest(generate_series(min(intake_day), max(intake_day), INTERVAL 1 DAY)) AS DATE) AS intake_day
+    FROM forms),
 days AS (
     SELECT intake_day, count(*) FILTER (status = 'ok') AS n_ok,
            count(*) FILTER (status = 'missing_fields') AS n_missing_fields,
@@ -60,7 +61,8 @@ SELECT supplier_name, n_notes, n_future, list_avg(waits) AS mean_days, waits[(le
        waits[(9 * len(waits) + 9) // 10] AS p90_days, waits[-1] AS max_days
 FROM (SELECT supplier_name, count(*) AS n_notes, count(*) FILTER (days < 0) AS n_future,
              list(days ORDER BY days) FILTER (days >= 0) AS waits
-      FROM (SELECT supplier_name, CAST(CAST({utc_sql("entered_at")} AS DATE) - received_on AS INTEGER) AS days FROM notes)
+      FROM (SELECT supplier_name, CAST(CAST({utc_sql("entered_at")} AS DATE) - received_on AS INTEGER) AS days
+            FROM notes)
       WHERE supplier_name IS NOT NULL AND days IS NOT NULL GROUP BY supplier_name)
 """
 

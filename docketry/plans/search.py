@@ -25,7 +25,7 @@ from docketry.plans.common import (
     utc_sql,
 )
 from docketry.sources.scratch import scratch_folder
-from docketry.sources.tables import read_table
+from docketry.sources.tables import read_table, read_tables
 
 _SHOWN = ["note_id", "note_number", "supplier_name", "received_on"]
 _SHOWN_SQL = ", ".join(_SHOWN)
@@ -44,7 +44,7 @@ def search_notes(
     spark: SparkSession, data_dir: str, supplier: str = " ÉTS ", number: str = "bl-20", limit: int = search.RESULT_LIMIT
 ) -> DataFrame:
     """The newest notes that match a supplier term and a number term, with their page paths joined by commas."""
-    notes, attachments = (read_table(spark, data_dir, table) for table in ("notes", "attachments"))
+    notes, attachments = read_tables(spark, data_dir, "notes", "attachments")
     hits = search.search_notes(notes, attachments, supplier, number, limit)
     return hits.select("hit_no", *_SHOWN, "n_pages", F.array_join("paths", ",").alias("paths"), "n_results")
 
@@ -63,7 +63,7 @@ LEFT JOIN (SELECT note_id, string_agg(storage_path, ',' ORDER BY {PAGE_ORDER_SQL
 
 def browse_latest_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening list, which is a search with both terms blank: the newest notes and their labels."""
-    notes, attachments = (read_table(spark, data_dir, table) for table in ("notes", "attachments"))
+    notes, attachments = read_tables(spark, data_dir, "notes", "attachments")
     listed = search.list_notes(notes, attachments, supplier="", number="  ")
     return listed.select("hit_no", "note_id", "label", "received_text", "n_pages")
 
@@ -76,8 +76,9 @@ FROM {COUNTED_NOTES_SQL} QUALIFY hit_no <= 50
 
 def search_and_load_pages(spark: SparkSession, data_dir: str, supplier: str = "vorlanquet") -> DataFrame:
     """The pages of a supplier's newest notes, with the size and checksum of each photo that could be loaded."""
-    notes, attachments, files = (read_table(spark, data_dir, t) for t in ("notes", "attachments", "page_files"))
-    return search.load_result_pages(search.search_pages(notes, attachments, supplier), files, n_bytes(), content_sha256())
+    notes, attachments, files = read_tables(spark, data_dir, "notes", "attachments", "page_files")
+    pages = search.search_pages(notes, attachments, supplier)
+    return search.load_result_pages(pages, files, n_bytes(), content_sha256())
 
 
 SEARCH_AND_LOAD_PAGES_SQL = f"""
@@ -99,7 +100,8 @@ def _matches_of_each(notes: DataFrame, field: str, terms: Sequence[str]) -> Data
 def _matches_of_each_sql(field: str, patterns: str) -> str:
     return rf"""
     SELECT CAST(term_no AS INTEGER) AS term_no, {_SHOWN_SQL}
-    FROM notes JOIN unnest([{patterns}]) WITH ORDINALITY terms(pattern, term_no) ON lower({field}) LIKE pattern ESCAPE '\'
+    FROM notes JOIN unnest([{patterns}]) WITH ORDINALITY terms(pattern, term_no)
+    ON lower({field}) LIKE pattern ESCAPE '\'
     """
 
 
@@ -152,7 +154,7 @@ RESULT_COUNT_SQL = "SELECT least(count(*), 50) AS n_results FROM notes WHERE con
 
 def summarize_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The display label and date text of every note."""
-    counted = with_page_count(read_table(spark, data_dir, "notes"), read_table(spark, data_dir, "attachments"))
+    counted = with_page_count(*read_tables(spark, data_dir, "notes", "attachments"))
     return search.summarize_notes(counted).select("note_id", "label", "received_text")
 
 
@@ -182,7 +184,7 @@ def search_as_of(
     supplier: str = "société",
 ) -> DataFrame:
     """A supplier search as it would have answered at a past instant, with each hit's name then and now."""
-    notes, renames = (read_table(spark, data_dir, table) for table in ("notes", "renames"))
+    notes, renames = read_tables(spark, data_dir, "notes", "renames")
     return search.search_as_of(notes, renames, instant, supplier)
 
 
@@ -214,7 +216,7 @@ def _request_matches_sql() -> str:
 
 def answer_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest matches of every logged search at once."""
-    tables = (read_table(spark, data_dir, table) for table in ("search_requests", "notes", "attachments"))
+    tables = read_tables(spark, data_dir, "search_requests", "notes", "attachments")
     return bulk_search.answer_searches(*tables)
 
 
@@ -226,7 +228,7 @@ FROM matches JOIN (SELECT note_id, n_pages FROM {COUNTED_NOTES_SQL}) USING (note
 
 def search_result_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every logged search, how many notes match and how many are shown, or that it is invalid."""
-    requests, notes = (read_table(spark, data_dir, table) for table in ("search_requests", "notes"))
+    requests, notes = read_tables(spark, data_dir, "search_requests", "notes")
     return bulk_search.count_search_results(requests, notes)
 
 
@@ -241,7 +243,7 @@ FROM (SELECT request_id, valid, count(note_id) AS n FROM requests LEFT JOIN matc
 
 def suggest_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each logged supplier term that finds nothing, the name or word that was probably meant."""
-    requests, notes = (read_table(spark, data_dir, table) for table in ("search_requests", "notes"))
+    requests, notes = read_tables(spark, data_dir, "search_requests", "notes")
     return bulk_search.suggest_supplier_terms(requests, notes)
 
 
@@ -253,7 +255,7 @@ def search_across_spellings(spark: SparkSession, data_dir: str, supplier: str =
 
 def export_search_results(spark: SparkSession, data_dir: str, supplier: str = "", number: str = "bl") -> DataFrame:
     """Export every match of a search as CSV files, and read them back."""
-    notes, attachments = (read_table(spark, data_dir, table) for table in ("notes", "attachments"))
+    notes, attachments = read_tables(spark, data_dir, "notes", "attachments")
     folder = scratch_folder(spark, "export")
     exports.export_search_results(notes, attachments, folder, supplier, number)
     return exports.read_search_results(spark, folder)

@@ -4,66 +4,52 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from docketry.sources.rows import Row, map_rows
 from docketry.sources.scratch import materialize
 from docketry.sources.storage import Location, open_filesystem, qualify, staging_area
 
-_READ_BATCH_BYTES = 32 * 2**20
 
-
-def write_archives(entries: DataFrame, folder: Location) -> DataFrame:
+def write_archives(
+    entries: DataFrame, folder: Location, load: Callable[[DataFrame], DataFrame] = lambda entries: entries
+) -> DataFrame:
     """Write each row's `content` as `entry_name` into the ZIP file `file_name`. Returns `file_name` and `n_entries`.
 
     One task streams one file, so the caller has to bound the size of each.
+    `load` can add the `content` after the rows have been shuffled to their file.
     Photos are compressed already and are stored as they are.
     """
     with staging_area(qualify(entries.sparkSession, folder)) as area:
 
-        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def write(rows: Iterator[Row]) -> Iterator[Row]:
             files = area.writer()
-            written = []
-            rows = (row for batch in batches for row in batch.to_pylist())
             for name, members in groupby(rows, itemgetter("file_name")):
                 with files.create(f"/{name}") as file, zipfile.ZipFile(file, "w") as archive:
                     for member in members:
                         archive.writestr(zipfile.ZipInfo(member["entry_name"]), member["content"])
-                    written.append({"file_name": name, "n_entries": len(archive.infolist())})
-            if written:
-                yield pa.RecordBatch.from_pylist(written)
+                yield {"file_name": name, "n_entries": len(archive.infolist())}
 
-        ordered = entries.select("file_name", "entry_name", "content").repartition("file_name")
-        return materialize(
-            ordered.sortWithinPartitions("file_name", "entry_name").mapInArrow(write, "file_name string, n_entries bigint")
-        )
+        ordered = load(entries.repartition("file_name").sortWithinPartitions("file_name", "entry_name"))
+        members = ordered.select("file_name", "entry_name", "content")
+        return materialize(map_rows(members, write, "file_name string, n_entries bigint"))
 
 
 def read_archives(files: DataFrame, folder: Location) -> DataFrame:
     """`file_name`, `entry_name` and `content` of every entry of the ZIP files named in `file_name`."""
     folder_uri = qualify(files.sparkSession, folder)
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def read(rows: Iterator[Row]) -> Iterator[Row]:
         filesystem, base = open_filesystem(folder_uri)
-        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
-            with filesystem.open_input_file(f"{base}/{name}") as file, zipfile.ZipFile(io.BufferedReader(file)) as archive:
+        for row in rows:
+            with filesystem.open_input_file(f"{base}/{row['file_name']}") as file:
+                archive = zipfile.ZipFile(io.BufferedReader(file))
                 for entry in archive.infolist():
-                    yield {"file_name": name, "entry_name": entry.filename, "content": archive.read(entry)}
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for member in members(batches):
-            rows.append(member)
-            size += len(member["content"])
-            if size >= _READ_BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows)
-                rows, size = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
+                    yield {**row, "entry_name": entry.filename, "content": archive.read(entry)}
 
     names = files.select("file_name").repartition(files.sparkSession.sparkContext.defaultParallelism)
-    return names.mapInArrow(read, "file_name string, entry_name string, content binary")
+    return map_rows(names, read, "file_name string, entry_name string, content binary")

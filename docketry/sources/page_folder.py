@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-from itertools import groupby, islice
+from collections.abc import Callable, Iterator
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from docketry.functions.paths import PAGE_FOLDER, file_name
-from docketry.functions.photos import n_bytes, or_empty
+from docketry.functions.photos import or_empty
+from docketry.sources.rows import Row, map_rows
 from docketry.sources.scratch import materialize
 from docketry.sources.storage import Location, below, exists, open_filesystem, qualify, staging_area
 from docketry.sources.tables import no_rows
@@ -28,9 +28,45 @@ _FOLDER_OPTIONS = {
 }
 
 
-def _read(filesystem: fs.FileSystem, base: str, storage_path: str) -> bytes:
-    with filesystem.open_input_file(below(base, storage_path)) as file:
-        return file.read()
+def _file_reader(root_uri: str) -> Callable[[str], bytes]:
+    filesystem, base = open_filesystem(root_uri)
+
+    def read(storage_path: str) -> bytes:
+        with filesystem.open_input_file(below(base, storage_path)) as file:
+            return file.read()
+
+    return read
+
+
+def _size_reader(root_uri: str) -> Callable[[str], int | None]:
+    filesystem, base = open_filesystem(root_uri)
+    return lambda storage_path: filesystem.get_file_info(below(base, storage_path)).size
+
+
+def _look_up(rows: DataFrame, root: Location, field: StructField, make_reader: Callable[[str], Callable]) -> DataFrame:
+    """Add a column that tasks read from each row's file by name. The folder is never listed."""
+    root_uri = qualify(rows.sparkSession, root)
+
+    def look_up(rows: Iterator[Row]) -> Iterator[Row]:
+        read = make_reader(root_uri)
+        for row in rows:
+            try:
+                value = read(row["storage_path"] or "")
+            except (OSError, ValueError):
+                value = None
+            yield {**row, field.name: value}
+
+    return map_rows(rows, look_up, StructType([*rows.schema, field]))
+
+
+def load_page_files(rows: DataFrame, root: Location) -> DataFrame:
+    """Add the `content` of each row's `storage_path`; null where the file is gone or cannot be read."""
+    return _look_up(rows, root, StructField("content", BinaryType()), _file_reader)
+
+
+def measure_page_files(rows: DataFrame, root: Location) -> DataFrame:
+    """Add the `n_bytes` of each row's `storage_path` without reading the file; null where it is gone."""
+    return _look_up(rows, root, StructField("n_bytes", LongType()), _size_reader)
 
 
 def write_page_files(pages: DataFrame, root: Location, replace: bool = True) -> DataFrame:
@@ -54,34 +90,8 @@ def write_page_files(pages: DataFrame, root: Location, replace: bool = True) ->
         return materialize(pages.withColumn("content", or_empty()).mapInArrow(write, pages.drop("content").schema))
 
 
-def load_page_files(rows: DataFrame, root: Location) -> DataFrame:
-    """Add the `content` of each row's `storage_path`; null where the file is gone or cannot be read.
-
-    Tasks open the files by name, so the cost follows the rows and the folder is never listed.
-    """
-    root_uri = qualify(rows.sparkSession, root)
-
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = open_filesystem(root_uri)
-
-        def read_if_available(storage_path: str | None) -> bytes | None:
-            try:
-                return _read(filesystem, base, storage_path or "")
-            except (OSError, ValueError):
-                return None
-
-        for batch in batches:
-            # A batch of paths is tiny, but their photos together might not fit in memory.
-            for start in range(0, batch.num_rows, 64):
-                few = batch.slice(start, 64)
-                contents = [read_if_available(path) for path in few["storage_path"].to_pylist()]
-                yield few.append_column("content", pa.array(contents, pa.binary()))
-
-    return rows.mapInArrow(load, StructType([*rows.schema, StructField("content", BinaryType())]))
-
-
 def checksum_notes(attachments: DataFrame, root: Location) -> DataFrame:
-    """Read each note's files back: `note_id`, `n_pages`, `n_bytes` and `pages_sha256`.
+    """Read each note's files back: `note_id`, `n_pages` and `pages_sha256`.
 
     The checksum is that of the files joined in capture order, which only a
     sequential pass can give. Just the paths are shuffled, and a task holds one
@@ -89,30 +99,19 @@ def checksum_notes(attachments: DataFrame, root: Location) -> DataFrame:
     """
     root_uri = qualify(attachments.sparkSession, root)
 
-    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        filesystem, base = open_filesystem(root_uri)
-        rows = (row for batch in batches for row in batch.to_pylist())
+    def checksums(rows: Iterator[Row]) -> Iterator[Row]:
+        read = _file_reader(root_uri)
         for note_id, pages in groupby(rows, itemgetter("note_id")):
-            digest, count, size = hashlib.sha256(), 0, 0
+            digest, n_pages = hashlib.sha256(), 0
             for page in pages:
-                content = _read(filesystem, base, page["storage_path"])
-                digest.update(content)
-                count, size = count + 1, size + len(content)
-            yield {"note_id": note_id, "n_pages": count, "n_bytes": size, "pages_sha256": digest.hexdigest()}
-
-    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        notes = checksums(batches)
-        while batch := list(islice(notes, 4096)):
-            yield pa.RecordBatch.from_pylist(batch)
+                digest.update(read(page["storage_path"]))
+                n_pages += 1
+            yield {"note_id": note_id, "n_pages": n_pages, "pages_sha256": digest.hexdigest()}
 
     # Paths weigh next to nothing, so the number of tasks is fixed rather than left to the shuffle size.
-    tasks = attachments.sparkSession.sparkContext.defaultParallelism
-    return (
-        attachments.repartition(tasks, "note_id")
-        .sortWithinPartitions("note_id", "page_index", "storage_path")
-        .select("note_id", "storage_path")
-        .mapInArrow(in_batches, "note_id string, n_pages bigint, n_bytes bigint, pages_sha256 string")
-    )
+    by_note = attachments.repartition(attachments.sparkSession.sparkContext.defaultParallelism, "note_id")
+    in_order = by_note.sortWithinPartitions("note_id", "page_index", "storage_path").select("note_id", "storage_path")
+    return map_rows(in_order, checksums, "note_id string, n_pages bigint, pages_sha256 string")
 
 
 def read_page_files(spark: SparkSession, root: Location, names: str = "*.jpg") -> DataFrame:
@@ -135,8 +134,7 @@ def page_file_sizes(attachments: DataFrame, root: Location) -> DataFrame:
     """
     visible = read_page_files(attachments.sparkSession, root, names="*").select("storage_path", "n_bytes")
     unseen = attachments.select("storage_path").distinct().join(visible, "storage_path", "left_anti")
-    hidden = load_page_files(unseen, root).where("content IS NOT NULL").select("storage_path", n_bytes())
-    return visible.unionByName(hidden)
+    return visible.unionByName(measure_page_files(unseen, root).where("n_bytes IS NOT NULL"))
 
 
 def read_page_images(spark: SparkSession, root: Location) -> DataFrame:

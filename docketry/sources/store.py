@@ -47,7 +47,10 @@ class Store:
         winners = self.corrections.read(*batches).groupBy("note_id").agg(
             F.max("seq").alias("seq"), F.max_by("new_name", "seq").alias("new_name")
         )
-        corrected = {"supplier_name": F.coalesce("new_name", "supplier_name"), "last_seq": F.coalesce("seq", "last_seq")}
+        corrected = {
+            "supplier_name": F.coalesce("new_name", "supplier_name"),
+            "last_seq": F.coalesce("seq", "last_seq"),
+        }
         return notes.join(winners, "note_id", "left").withColumns(corrected).select(notes.columns)
 
     def attachments(self) -> DataFrame:

@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, data_dir: Location, table: str) -> DataFrame
     return read_rows(spark, table, f"{os.fspath(data_dir)}/{table}.parquet")
 
 
+def read_tables(spark: SparkSession, data_dir: Location, *tables: str) -> list[DataFrame]:
+    """Several tables of one folder, in the given order."""
+    return [read_table(spark, data_dir, table) for table in tables]
+
+
 def stream_rows(spark: SparkSession, table: str, inbox: Location, files_per_batch: int = 1000) -> DataFrame:
     """Rows of one of `schemas.TABLES` as a stream, from the Parquet files that land in a folder."""
     reader = spark.readStream.schema(schemas.TABLES[table]).option("maxFilesPerTrigger", files_per_batch)

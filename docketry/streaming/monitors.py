@@ -79,8 +79,8 @@ def match_uploads(
     if horizon:
         entered, landed = entered.withWatermark("entered_at", horizon), landed.withWatermark("modified_at", horizon)
     deadline = F.col("entered_at") + F.expr(f"INTERVAL {micros(window)} MICROSECONDS")
-    awaited = entered.withColumn("slot", F.explode(F.array(slot_start("entered_at", window), slot_start(deadline, window))))
-    timely = awaited.join(
+    slots = F.array(slot_start("entered_at", window), slot_start(deadline, window))
+    timely = entered.withColumn("slot", F.explode(slots)).join(
         landed.withColumn("file_slot", slot_start("modified_at", window)),
         F.expr("note_id = named_id AND slot = file_slot") & F.col("modified_at").between(F.col("entered_at"), deadline),
     )

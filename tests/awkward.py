@@ -33,7 +33,8 @@ _BOUNDARIES = [datetime(2025, month, 1, tzinfo=timezone.utc) for month in (1, 2,
 
 
 def _instant(rng):
-    return rng.choice(_BOUNDARIES) + timedelta(minutes=10 * rng.randint(-9, 9), microseconds=rng.choice([0, 0, 0, 1, -1]))
+    nudge = timedelta(microseconds=rng.choice([0, 0, 0, 1, -1]))
+    return rng.choice(_BOUNDARIES) + timedelta(minutes=10 * rng.randint(-9, 9)) + nudge
 
 
 def _typed(rng, choices):
@@ -48,8 +49,8 @@ def _photo(rng):
 def _path(rng, note_id, photo_id):
     index = rng.choice([0, 0, 0, 1, 1, 2, 10, "02", 1234567890])
     usual = f"{note_id}_{index}_{photo_id}"
-    names = [f"{usual}.JPG", f"{usual}.jpg.tmp", f"x_{usual}.jpg", f"_{usual}=.jpg", f".{usual}.jpg", f"a b%20+{photo_id}.jpg"]
-    return "/pages/" + rng.choice([f"{usual}.jpg"] * 14 + names)
+    names = [f"{usual}.JPG", f"{usual}.jpg.tmp", f"x_{usual}.jpg", f"_{usual}=.jpg", f".{usual}.jpg"]
+    return "/pages/" + rng.choice([f"{usual}.jpg"] * 14 + names + [f"a b%20+{photo_id}.jpg"])
 
 
 def clicks(rng, n_events=400):
@@ -58,7 +59,8 @@ def clicks(rng, n_events=400):
     for seq in range(-5, n_events):
         ts += timedelta(minutes=rng.choice([0, 0, 0, 0, 1, 1, 5, 30, -20]))
         head = (rng.choice([1, 1, 1, 2, 3, -4, rng.randrange(5, 30), rng.randrange(5, 30)]), 3 * seq, ts)
-        add = (*head, "add", rng.choice([None, rng.randrange(60), 3 * seq + 3]), rng.choice([None, _photo(rng), _photo(rng)]))
+        capture_key = rng.choice([None, rng.randrange(60), 3 * seq + 3])
+        add = (*head, "add", capture_key, rng.choice([None, _photo(rng), _photo(rng)]))
         save = (*head, "save", rng.choice([None, 1]), None, _typed(rng, NUMBERS), _typed(rng, NAMES), rng.choice(DATES))
         rows += [rng.choice([add] * 7 + [save] * 3 + [(*head, "clear", 1, b"stray")])] * rng.choice([1, 1, 1, 2])
     return rows
@@ -100,7 +102,9 @@ def write_awkward_tables(folder, seed=1):
         "submissions": submissions,
         "capture_events": clicks(rng),
         "renames": renames,
-        "search_requests": [(i, _instant(rng), _typed(rng, TERMS), rng.choice(TERMS[:3] * 6 + TERMS)) for i in range(250)],
+        "search_requests": [
+            (i, _instant(rng), _typed(rng, TERMS), rng.choice(TERMS[:3] * 6 + TERMS)) for i in range(250)
+        ],
     }
     for name, rows in tables.items():
         write_parquet(folder / f"{name}.parquet", name, rng.sample(rows, len(rows)))

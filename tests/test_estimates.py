@@ -20,7 +20,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
                count(DISTINCT nullif(lower({stripped_sql("supplier_name")}), '')) FILTER (action = 'save')
         FROM (SELECT *, strftime(ts, '%Y-%m') AS month FROM capture_events) GROUP BY ROLLUP (month)""")
     expected = {period: pytest.approx(counts, rel=0.05) for period, *counts in exact.fetchall()}
-    assert {period: counts for period, *counts in rows_of(reports.approx_monthly_distincts(spark, data_dir))} == expected
+    estimated = rows_of(reports.approx_monthly_distincts(spark, data_dir))
+    assert {period: counts for period, *counts in estimated} == expected
 
 
 def test_an_empty_log_has_no_distinct_values(spark):
@@ -28,7 +29,7 @@ def test_an_empty_log_has_no_distinct_values(spark):
 
 
 def test_size_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
-    months = "SELECT CAST(date_trunc('month', modified_at) AS DATE), list(octet_length(content)) FROM page_files GROUP BY 1"
+    months = "SELECT date_trunc('month', modified_at)::DATE, list(octet_length(content)) FROM page_files GROUP BY 1"
     sizes_by_month = dict(duck(data_dir).sql(months).fetchall())
     for month, n_files, n_bytes, *quantiles in rows_of(reports.approx_page_size_quantiles(spark, data_dir)):
         sizes = sizes_by_month.pop(month)

@@ -20,7 +20,8 @@ ODD_NAMES = ["a b (2).jpg", "a%20b.jpg", "a+b #?.jpg", "é[1]{a}*.jpg", "scan 10
 
 def test_files_are_written_exactly_and_replace_what_is_there(spark, tmp_path):
     root = tmp_path / "a root"
-    contents = {**{name: name.encode() for name in ODD_NAMES}, "empty.jpg": b"", "x.gz": b"1", "X.JPG": b"2", "_a=b.jpg": b"3"}
+    contents = {name: name.encode() for name in ODD_NAMES}
+    contents |= {"empty.jpg": b"", "x.gz": b"1", "X.JPG": b"2", "_a=b.jpg": b"3"}
     rows = [(f"/pages/{name}", content) for name, content in contents.items()]
     page_folder.write_page_files(frame(spark, FILES, [(path, b"9") for path, _ in rows]), root)
     page_folder.write_page_files(frame(spark, FILES, rows), root)
@@ -58,7 +59,8 @@ def test_the_measuring_checker_keeps_every_page(spark):
         b"": None,
         None: None,
     }
-    checked = check_pages(frame(spark, "content binary", [(photo,) for photo in photos]), measure_jpeg, "width int, height int")
+    pages = frame(spark, "content binary", [(photo,) for photo in photos])
+    checked = check_pages(pages, measure_jpeg, "width int, height int")
     found = {photo: (ok, bool(warning), width, height) for photo, ok, warning, width, height in rows_of(checked)}
     assert found == {photo: (bool(size), not size, *(size or (None, None))) for photo, size in photos.items()}
 
@@ -93,7 +95,8 @@ def test_an_export_never_overwrites_a_folder(spark, tmp_path):
 
 @pytest.mark.parametrize(("volume_bytes", "n_files"), [(exports.VOLUME_BYTES, 5), (100_000, 10)])
 def test_dossiers_are_plain_zip_files(spark, tmp_path, volume_bytes, n_files):
-    owners = [("../../a/b", date(2025, 1, 1)), ("../../a/b", None), ("../../A/B", None), ("物" * 999, None), (None, None)]
+    owners = [("../../a/b", date(2025, 1, 1)), ("../../a/b", None), ("../../A/B", None)]
+    owners += [("物" * 999, None), (None, None)]
     notes = [(f"n{i}", "1", *owner) for i, owner in enumerate(owners)]
     pages = [(f"{note[0]}p{i}", note[0], f"/pages/x_{i}_y.jpg") for note in notes for i in range(4)]
     photos = {i: bytes([i]) * 50_000 for i in (0, 2, 3)}
@@ -113,4 +116,5 @@ def test_dossiers_are_plain_zip_files(spark, tmp_path, volume_bytes, n_files):
 def test_a_notes_checksum_joins_its_files_in_capture_order(spark, tmp_path):
     pages = [(f"/pages/{i}.jpg", bytes([i]), "n", i) for i in (10, 2, 1)]
     written = page_folder.write_page_files(frame(spark, f"{FILES}, note_id string, page_index int", pages), tmp_path)
-    assert rows_of(page_folder.checksum_notes(written, tmp_path)) == [("n", 3, 3, hashlib.sha256(bytes([1, 2, 10])).hexdigest())]
+    checksum = hashlib.sha256(bytes([1, 2, 10])).hexdigest()
+    assert rows_of(page_folder.checksum_notes(written, tmp_path)) == [("n", 3, checksum)]

@@ -101,7 +101,8 @@ def test_a_longer_click_log_adds_only_its_new_saves(spark, store):
     first_note = [("capture:1:6", 0, b"first"), ("capture:1:6", 1, b"second")]
     assert stored_pages(store) == first_note
 
-    ingest.ingest_captures(frame(spark, "capture_events", [*log, (1, 10, at(), "save", None, None, "BL 2", "Acme")]), store)
+    log.append((1, 10, at(), "save", None, None, "BL 2", "Acme"))
+    ingest.ingest_captures(frame(spark, "capture_events", log), store)
     assert stored_pages(store) == [("capture:1:10", 0, b"saved later"), *first_note]
 
 

@@ -26,15 +26,17 @@ def test_the_blocks_of_a_drawn_page_are_found(spark, tmp_path, zoom):
     page[120:130, 50:150] = page[120:130, 300:420] = 20
     for left in (50, 250, 450):
         page[200:300:3, left : left + 100] = 20
-    photos = {"a page+1%.jpg": png(page.repeat(zoom, 0).repeat(zoom, 1)), "blank.jpg": png(paper), "e.jpg": b"", "j.jpg": b"junk"}
-    rows = frame(spark, "storage_path string, content binary", [(f"/pages/{name}", photo) for name, photo in photos.items()])
-
-    found = analyze_layout(write_page_files(rows, tmp_path), read_page_images(spark, tmp_path))
-    blocks = [
-        (kind, n_columns, *(edge and edge // zoom for edge in box))
-        for kind, n_columns, *box in rows_of(
-            found.orderBy("storage_path", "block_no"), "kind", "n_columns", "left", "top", "right", "bottom"
-        )
+    zoomed = page.repeat(zoom, 0).repeat(zoom, 1)
+    photos = {"a page+1%.jpg": png(zoomed), "blank.jpg": png(paper), "empty.jpg": b"", "junk.jpg": b"junk"}
+    files = frame(spark, "page_files", [(f"/pages/{name}", None, photo) for name, photo in photos.items()])
+
+    found = analyze_layout(write_page_files(files, tmp_path), read_page_images(spark, tmp_path))
+    in_order = rows_of(found.orderBy("storage_path", "block_no"), "kind", "n_columns", "left", "top", "right", "bottom")
+    assert [(kind, n_columns, *(edge // zoom for edge in box if edge)) for kind, n_columns, *box in in_order] == [
+        ("text", 1, 100, 50, 500, 90),
+        ("form_field", 2, 50, 120, 420, 130),
+        ("table", 3, 50, 200, 550, 300),
+        ("blank", 0),
+        ("undecodable", 0),
+        ("undecodable", 0),
     ]
-    assert blocks[:3] == [("text", 1, 100, 50, 500, 90), ("form_field", 2, 50, 120, 420, 130), ("table", 3, 50, 200, 550, 300)]
-    assert [block[0] for block in blocks[3:]] == ["blank", "undecodable", "undecodable"]

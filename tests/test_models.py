@@ -1,4 +1,4 @@
-"""Each model is measured on held-out rows, and run again with the held-out answers changed to show it never saw them."""
+"""Each model is measured on held-out rows, and run again without their answers to show that it never saw them."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,7 +62,9 @@ def test_suggested_corrections(table):
     accuracy = dict(judged.agg(F.avg(F.expr("int(suggested_name = final_name)"))).collect())
     assert accuracy[True] > 0.8
     assert accuracy[False] > 0.9
-    assert bag(supplier_names.suggest_corrections(notes, earlier_renames(notes, renames), TRAIN_BEFORE)) == bag(suggested)
+
+    blind = supplier_names.suggest_corrections(notes, earlier_renames(notes, renames), TRAIN_BEFORE)
+    assert bag(blind) == bag(suggested)
 
 
 def test_daily_forecast(table, data_root):
@@ -70,7 +72,8 @@ def test_daily_forecast(table, data_root):
     result = forecast.forecast_daily_notes(notes, FORECAST_FROM)
     means = duck(data_root / "sf0.1").sql(f"""
         SELECT supplier_name, count(*) / (DATE '{FORECAST_FROM}' - (SELECT CAST(min(entered_at) AS DATE) FROM notes))
-        FROM notes WHERE entered_at < '{FORECAST_FROM}' AND supplier_name IS NOT NULL GROUP BY 1 HAVING count(*) >= 10""")
+        FROM notes WHERE entered_at < '{FORECAST_FROM}' AND supplier_name IS NOT NULL
+        GROUP BY 1 HAVING count(*) >= 10""")
     means, days = dict(means.fetchall()), result.toPandas()
     assert days.groupby("supplier_name").forecast_day.nunique().to_dict() == dict.fromkeys(means, 28)
     assert ((days.expected_notes - days.actual_notes) ** 2).sum() < 0.9 * (

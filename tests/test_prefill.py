@@ -16,7 +16,7 @@ def test_the_pages_of_a_submission_vote_on_its_fields(spark):
         "english": ["Supplier: Corsanoy Freres\nDelivery note no. 12/A\nDelivery date: 2025-12-31, dock 4"],
         "unknown": ["Somebody Else Ltd\nReçu le 31.02.2025"],
     }
-    rows = [(name, None, None, None, [b"\xff", None, *(text.encode() for text in texts)]) for name, texts in pages.items()]
+    rows = [(name, None, None, None, [b"\xff", None, *map(str.encode, texts)]) for name, texts in pages.items()]
     submissions = frame(spark, "submissions", [*rows, rows[0], ("no photos",)])
     names = ["Éts Vorlanquet", "Éts Vorlanquet", "Ets Vorlanquet", "Corsanoy Frères", "?", None]
     notes = frame(spark, "notes", [(f"n{i}", "1", name) for i, name in enumerate(names)])

@@ -104,7 +104,9 @@ def test_bulk_search_equals_trying_every_search_on_every_note(spark):
         piece = (rng.choice(notes)[rng.choice([1, 2])] or "")[rng.randrange(3) :]
         return rng.choice(["", "", piece, text("abÉ%_\\", 4), text("ab%", 7)])
 
-    notes = [(f"n{i}", text("aab_\\", 18), text("aAbbé% ", 18), None, rng.choice([None, at(i % 9)])) for i in range(120)]
+    notes = [
+        (f"n{i}", text("aab_\\", 18), text("aAbbé% ", 18), None, rng.choice([None, at(i % 9)])) for i in range(120)
+    ]
     requests = frame(spark, "search_requests", [(i, at(), term(), term()) for i in range(400)])
     notes = frame(spark, "notes", notes)
 
@@ -121,7 +123,8 @@ def test_bulk_search_equals_trying_every_search_on_every_note(spark):
         notes, holds("supplier_term", "supplier_name") & holds("number_term", "note_number")
     )
     counts, expected = Counter(), Counter()
-    for request_id, note_id in rows_of(pairs.orderBy(F.desc_nulls_last("entered_at"), "note_id"), "request_id", "note_id"):
+    newest_first = pairs.orderBy(F.desc_nulls_last("entered_at"), "note_id")
+    for request_id, note_id in rows_of(newest_first, "request_id", "note_id"):
         counts[request_id] += 1
         if counts[request_id] <= 3:
             expected[request_id, counts[request_id], note_id] = 1

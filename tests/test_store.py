@@ -63,7 +63,10 @@ def test_batches_of_renames_survive_stops_replays_and_late_requests(spark, fille
     filled.append_notes(frame(spark, "notes", [*NOTES, ("n4", "4", "Dyne")]))
 
     assert names(filled) == {"n1": ["Bolt", 5], "n2": ["Acme", 9], "n3": ["Cog", 1], "n4": ["Dyne", None]}
-    assert sorted(rows_of(corrections.name_changes(filled))) == [("first", "n1", 5, "Acme", "Bolt"), ("late", "n3", 1, None, "Cog")]
+    assert sorted(rows_of(corrections.name_changes(filled))) == [
+        ("first", "n1", 5, "Acme", "Bolt"),
+        ("late", "n3", 1, None, "Cog"),
+    ]
     assert filled.correction_backlog() == 3 % max_backlog
 
 
@@ -90,7 +93,8 @@ def test_compaction_keeps_every_row_in_fewer_files_by_month(spark, store, awkwar
         for stored, original in ((store.notes(), notes), (store.attachments(), attachments)):
             assert bag(stored, *original.columns) == bag(original)
             assert len(stored.inputFiles()) <= len(set(months.values())) + 1
-            assert all(month == months.get(note_id, "unknown") for note_id, month in rows_of(stored, "note_id", "entry_month"))
+            for note_id, month in rows_of(stored, "note_id", "entry_month"):
+                assert month == months.get(note_id, "unknown")
     assert bag(earlier_reader, *notes.columns) == bag(notes)
 
 

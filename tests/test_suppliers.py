@@ -97,7 +97,8 @@ def test_merging_spellings_changes_only_names_and_only_once(spark, store, data_r
 
 
 def test_a_search_across_spellings_follows_chains_of_typos(spark):
-    names = ["Éts Vorlanquet", "ÉTS VORLANQUET", "Éts Vorlanqet", "Éts Volanqé", "Éts Volanqet", "Éts Morrilior", "", None]
+    names = ["Éts Vorlanquet", "ÉTS VORLANQUET", "Éts Vorlanqet", "Éts Volanqé", "Éts Volanqet"]
+    names += ["Éts Morrilior", "", None]
     notes = frame(spark, "notes", [(f"n{i}", "1", name) for i, name in enumerate(names)])
     found = suppliers.notes_across_spellings(notes, suppliers.cluster_names(notes), " Vorlanquet")
     assert sorted(rows_of(found, "note_id", "cluster_name", "is_direct")) == [
