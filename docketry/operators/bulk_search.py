@@ -26,6 +26,7 @@ from docketry.sources.tables import spread
 _PIECE_LENGTHS = [1, 2, 3, 4, 6, 8, 12]
 # Rarity is estimated in steps of this many notes. Any piece is a correct anchor, so that only affects speed.
 _RARITY_STEP = 10
+_CHUNK = 64
 
 _SEARCH = ["supplier_pattern", "number_pattern"]
 _TEXTS = ["supplier", "number"]
@@ -140,10 +141,18 @@ def _key(box: Column | str, text: Column | str) -> Column:
 
 
 def _pieces(rows: DataFrame, *keep: str) -> DataFrame:
-    """The key of every stretch of `length` characters in `text`."""
+    """The key of every stretch of `length` characters in `text`.
+
+    Finding a character means scanning up to it, so a long text is first cut into overlapping chunks.
+    """
     last_start = F.length("text") - F.col("length") + 1
-    starts = rows.where(last_start >= 1).withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-    return starts.select(*keep, _key("box", F.substr("text", "start", "length")).alias("piece"))
+    return (
+        rows.where(last_start >= 1)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(_CHUNK))))
+        .withColumn("text", F.substr("text", "start", F.col("length") + _CHUNK - 1))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+        .select(*keep, _key("box", F.substr("text", "start", "length")).alias("piece"))
+    )
 
 
 def _empty_piece() -> Column:

@@ -25,6 +25,7 @@ from docketry.sources.scratch import materialize
 from docketry.sources.tables import spread
 
 MAX_EDITS = 2
+_LONG_NAME = 64
 
 # Two hashes of head, middle and tail.
 _STENCIL = ["stencil", "stencil_check"]
@@ -69,15 +70,21 @@ def _shared_stencils(names: DataFrame) -> DataFrame:
 
 
 def _with_forks(names: DataFrame) -> DataFrame:
-    """Add `heads` and `tails`: the lengths of the name's beginnings and endings at which another name branches off."""
+    """Add `heads` and `tails`: the lengths of the name's beginnings and endings at which another name branches off.
+
+    Among long names only those of about the same length count, or else the many
+    shortenings of one pasted remark would fork each other at every letter.
+    """
+    bands = [F.floor(F.greatest(F.length("text") + extra, F.lit(_LONG_NAME)) / MAX_EDITS) for extra in (0, MAX_EDITS)]
     steps = (
         names.select("name_key", F.posexplode(F.array("name", F.reverse("name"))).alias("side", "text"))
+        .withColumn("band", F.explode(F.sequence(*bands)))
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.length("text"))))
         .selectExpr(
             "name_key",
             "side",
             "depth",
-            "xxhash64(side, left(text, depth)) AS stem",
+            "xxhash64(side, band, left(text, depth)) AS stem",
             "xxhash64(substr(text, depth + 1, 1)) AS next",
         )
     )

@@ -114,16 +114,16 @@ def checksum_notes(attachments: DataFrame, root: Location) -> DataFrame:
     return map_rows(in_order, checksums, "note_id string, n_pages bigint, pages_sha256 string")
 
 
-def read_page_files(spark: SparkSession, root: Location, names: str = "*.jpg") -> DataFrame:
-    """The files of `<root>/pages` that match `names`: `storage_path`, `modified_at`, `n_bytes` and `content`.
+def read_page_files(spark: SparkSession, root: Location, suffix: str = ".jpg") -> DataFrame:
+    """The files of `<root>/pages` that end in `suffix`: `storage_path`, `modified_at`, `n_bytes` and `content`.
 
     Empty files and names that start with a dot or an underscore are left out.
     Bytes are only read if `content` is used.
     """
     folder = qualify(spark, root) + PAGE_FOLDER
     if not exists(folder):
-        return _as_page_files(no_rows(spark, _BINARY_FILES))
-    return _as_page_files(spark.read.load(folder, "binaryFile", _BINARY_FILES, pathGlobFilter=names, **_FOLDER_OPTIONS))
+        return _as_page_files(no_rows(spark, _BINARY_FILES), suffix)
+    return _as_page_files(spark.read.load(folder, "binaryFile", _BINARY_FILES, **_FOLDER_OPTIONS), suffix)
 
 
 def page_file_sizes(attachments: DataFrame, root: Location) -> DataFrame:
@@ -132,7 +132,7 @@ def page_file_sizes(attachments: DataFrame, root: Location) -> DataFrame:
     Spark's listing leaves out empty and hidden files, so listed paths that it
     lacks are looked up by name. Such a file that nothing lists goes unseen.
     """
-    visible = read_page_files(attachments.sparkSession, root, names="*").select("storage_path", "n_bytes")
+    visible = read_page_files(attachments.sparkSession, root, suffix="").select("storage_path", "n_bytes")
     unseen = attachments.select("storage_path").distinct().join(visible, "storage_path", "left_anti")
     return visible.unionByName(measure_page_files(unseen, root).where("n_bytes IS NOT NULL"))
 
@@ -154,14 +154,14 @@ def read_page_images(spark: SparkSession, root: Location) -> DataFrame:
 
 def stream_page_files(spark: SparkSession, root: Location, files_per_batch: int = 100_000) -> DataFrame:
     """`read_page_files` as a stream. A file that lands with an old modification time is still picked up."""
-    options = {"pathGlobFilter": "*.jpg", "maxFilesPerTrigger": files_per_batch, "maxFileAge": "365000d"}
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "365000d"}
     folder = qualify(spark, root) + PAGE_FOLDER
-    return _as_page_files(spark.readStream.load(folder, "binaryFile", _BINARY_FILES, **options, **_FOLDER_OPTIONS))
+    return _as_page_files(spark.readStream.load(folder, "binaryFile", _BINARY_FILES, **options, **_FOLDER_OPTIONS), ".jpg")
 
 
-def _as_page_files(files: DataFrame) -> DataFrame:
+def _as_page_files(files: DataFrame, suffix: str) -> DataFrame:
     name = file_name("path")
-    return files.where((F.col("length") > 0) & ~name.rlike("^[._]")).select(
+    return files.where((F.col("length") > 0) & name.endswith(suffix) & ~name.rlike("^[._]")).select(
         F.concat(F.lit(f"{PAGE_FOLDER}/"), name).alias("storage_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("n_bytes"),

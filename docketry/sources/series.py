@@ -5,11 +5,11 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable
-from functools import cached_property
 from typing import NamedTuple
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from docketry.sources.storage import Location, exists, open_filesystem, qualify
 from docketry.sources.tables import no_rows
@@ -43,10 +43,6 @@ class FolderSeries:
         self._schema = schema
         self._written_here: set[Folder] = set()
 
-    @cached_property
-    def _nothing(self) -> DataFrame:
-        return no_rows(self._spark, self._schema)
-
     def _folders(self) -> list[Folder]:
         filesystem, path = open_filesystem(self._uri)
         entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
@@ -69,7 +65,7 @@ class FolderSeries:
     def read(self, *folders: Folder | None) -> DataFrame:
         """The rows of the given folders."""
         uris = [folder.uri for folder in folders if folder]
-        return self._spark.read.schema(self._schema).parquet(*uris) if uris else self._nothing
+        return self._spark.read.schema(self._schema).parquet(*uris) if uris else no_rows(self._spark, self._schema)
 
     def read_latest(self) -> DataFrame:
         """The rows of the newest finished folder."""
@@ -115,7 +111,7 @@ class FolderSeries:
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """The columns of the schema, null where the rows lack one."""
-        return self._nothing.unionByName(rows, allowMissingColumns=True).select(self._nothing.columns)
+        return rows.to(StructType.fromDDL(self._schema))
 
     def _save(self, rows: DataFrame, folder: Folder) -> None:
         self._conformed(rows).write.parquet(folder.uri)

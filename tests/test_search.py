@@ -136,6 +136,14 @@ def test_bulk_search_equals_trying_every_search_on_every_note(spark):
     assert 0 < len(counts) < len(valid) < 400
 
 
+def test_bulk_search_finds_a_term_anywhere_in_a_long_text(spark):
+    text = "".join(map(chr, range(0x4E00, 0x4E00 + 200)))
+    terms = [text[start : start + length] for length in (1, 4, 12) for start in range(len(text))]
+    requests = frame(spark, "search_requests", [(i, at(), term) for i, term in enumerate(terms)])
+    counts = bulk_search.count_search_results(requests, frame(spark, "notes", [("n", None, text)]))
+    assert bag(counts, "n_matches") == {(1,): len(terms)}
+
+
 def test_terms_that_find_nothing_get_a_suggestion(spark):
     names = ["Éts Vorlanquet", "Éts Vorlanquet", "SARL Morlanquet", "Corsanoy Frères", None]
     notes = frame(spark, "notes", [(f"n{i}", "1", name) for i, name in enumerate(names)])

@@ -41,8 +41,9 @@ def tricky_names():
     names = {"".join(rng.choices("ab", k=rng.randint(0, 9))) for _ in range(150)}
     for base in ("abababababab", "société 🚚 frères", "x" * 30, "".join(rng.choices("abc ", k=1000))):
         names |= {base, *(mistype(rng, base, "abé🚚") for _ in range(25))}
-    for _ in range(120):
-        lone = "".join(rng.choices("cde", k=14))
+    names |= {("remark " * 50)[:length] for length in range(55, 350)}
+    for length in [14] * 120 + [*range(58, 72)] * 8:
+        lone = "".join(rng.choices("cde", k=length))
         names |= {lone, mistype(rng, lone, "cde")}
     return sorted(names)
 
