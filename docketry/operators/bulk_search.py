@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions import terms
+from docketry.functions.paths import stable_id
 from docketry.functions.text import strip
 from docketry.operators.pages import with_page_count
 from docketry.operators.search import RESULT_LIMIT, latest_notes_by
@@ -23,13 +24,16 @@ from docketry.sources.scratch import materialize
 from docketry.sources.tables import spread
 
 # A literal run is cut into pieces of the greatest of these lengths that it reaches.
-_PIECE_LENGTHS = [1, 2, 3, 4, 6, 8, 12]
-# Rarity is estimated in steps of this many notes. Any piece is a correct anchor, so that only affects speed.
+_PIECE_LENGTHS = [0, 1, 2, 3, 4, 6, 8, 12]
+# Rarity is estimated in steps of this many rows. Any piece is a correct anchor, so that only affects speed.
 _RARITY_STEP = 10
+# Finding a character means scanning up to it, so long texts are first cut into overlapping chunks of this length.
 _CHUNK = 64
 
-_SEARCH = ["supplier_pattern", "number_pattern"]
-_TEXTS = ["supplier", "number"]
+_BOXES = ["supplier", "number"]
+
+# Condenses the notes that are equal in the given columns. It must also accept its own result.
+Reducer = Callable[[DataFrame, list[str]], DataFrame]
 
 
 def answer_searches(
@@ -41,19 +45,21 @@ def answer_searches(
     """
     requests = _with_patterns(requests)
     matches = _matches(requests, notes, lambda texts, keys: latest_notes_by(texts, keys, limit))
-    hits = latest_notes_by(matches.select(*_SEARCH, "note_id", "entered_at"), _SEARCH, limit)
-    answers = materialize(with_page_count(hits.drop("entered_at"), attachments))
-    return requests.join(answers, _SEARCH).select("request_id", "hit_no", "note_id", "n_pages")
+    hits = latest_notes_by(matches.select("search_key", "note_id", "entered_at"), ["search_key"], limit)
+    # With each answer in one row, the requests stay spread out even if a third of them ask the same.
+    answer = F.collect_list(F.struct("hit_no", "note_id", "n_pages")).alias("answer")
+    answers = materialize(with_page_count(hits, attachments).groupBy("search_key").agg(answer))
+    answered = spread(requests).join(answers, "search_key", "left")
+    return answered.select("request_id", F.inline(F.coalesce("answer", F.array())))
 
 
 def count_search_results(requests: DataFrame, notes: DataFrame, limit: int = RESULT_LIMIT) -> DataFrame:
     """`request_id`, `outcome` (invalid, no_match, complete or truncated), `n_matches` and `n_shown`."""
     requests = _with_patterns(requests)
-    matches = _matches(requests, notes, lambda texts, keys: texts.groupBy(*keys).count())
-    totals = materialize(matches.groupBy(*_SEARCH).agg(F.sum("count").alias("n_matches")))
-    found, valid = F.coalesce("n_matches", F.lit(0)), F.col("valid")
+    totals = materialize(_add_up(_matches(requests, notes, _add_up), ["search_key"]))
+    found, valid = F.coalesce("n_notes", F.lit(0)), F.col("valid")
     outcome = F.when(~valid, "invalid").when(found == 0, "no_match").when(found <= limit, "complete")
-    return requests.join(totals, _SEARCH, "left").select(
+    return requests.join(totals, "search_key", "left").select(
         "request_id",
         outcome.otherwise("truncated").alias("outcome"),
         F.when(valid, found).alias("n_matches"),
@@ -77,62 +83,75 @@ def suggest_supplier_terms(requests: DataFrame, notes: DataFrame) -> DataFrame:
     return suggested.selectExpr("name AS term", "n_requests", "lookalike AS suggestion")
 
 
+def _add_up(notes: DataFrame, keys: list[str]) -> DataFrame:
+    return notes.groupBy(*keys).agg(F.sum("n_notes").alias("n_notes"))
+
+
 def _with_patterns(requests: DataFrame) -> DataFrame:
+    """Each request's two patterns, whether they are `valid`, and a `search_key` that equal searches share."""
     supplier, number = terms.term_pattern("supplier_term"), terms.term_pattern("number_term")
     patterns = requests.select("request_id", supplier.alias("supplier_pattern"), number.alias("number_pattern"))
-    valid = terms.is_valid_pattern("supplier_pattern") & terms.is_valid_pattern("number_pattern")
-    return patterns.withColumn("valid", valid)
+    return patterns.withColumns(
+        {
+            "valid": terms.is_valid_pattern("supplier_pattern") & terms.is_valid_pattern("number_pattern"),
+            "search_key": stable_id("search", F.length("supplier_pattern"), "supplier_pattern", "number_pattern"),
+        }
+    )
 
 
-def _matches(
-    requests: DataFrame, notes: DataFrame, reduce: Callable[[DataFrame, list[str]], DataFrame]
-) -> DataFrame:
+def _matches(requests: DataFrame, notes: DataFrame, reduce: Reducer) -> DataFrame:
     """Each distinct valid search with the reduced rows that it matches.
 
-    `reduce` condenses notes that are equal in the given columns: in the
-    supplier for searches without a number term, else in both texts.
+    A search without a number term meets the notes reduced by supplier, any other those reduced by both texts.
     """
-    texts = notes.select(
-        F.lower("supplier_name").alias("supplier"), F.lower("note_number").alias("number"), "note_id", "entered_at"
+    texts = notes.selectExpr(
+        "lower(supplier_name) AS supplier", "lower(note_number) AS number", "note_id", "entered_at", "1L AS n_notes"
     )
-    candidates = _candidates(requests.where("valid").select(*_SEARCH).distinct(), texts)
-    by_supplier = reduce(texts, ["supplier"]).select(
-        "*", F.lit(False).alias("by_number"), _key(F.lit("supplier"), "supplier").alias("text_key")
-    )
-    by_both = reduce(texts, _TEXTS).select(
+    reduced = materialize(reduce(texts, _BOXES))
+    supplier_key, number_key = _key(F.lit("supplier"), "supplier"), _key(F.lit("number"), "number")
+    by_supplier = reduce(reduced, ["supplier"]).withColumns({"by_number": F.lit(False), "text_key": supplier_key})
+    by_both = spread(reduced).select(
         "*",
         F.lit(True).alias("by_number"),
-        F.explode(F.array_distinct(F.array(*(_key(F.lit(box), box) for box in _TEXTS)))).alias("text_key"),
+        F.explode(F.array_distinct(F.array(supplier_key, number_key))).alias("text_key"),
     )
-    reduced = spread(materialize(by_supplier.unionByName(by_both, allowMissingColumns=True)))
-    supplier_matches, number_matches = (
-        (F.col(f"{box}_pattern") == "") | terms.matches(F.col(box), F.col(f"{box}_plain"), F.col(f"{box}_regex"))
-        for box in _TEXTS
+    searches = requests.where("valid").select("search_key", "supplier_pattern", "number_pattern").distinct()
+    return (
+        by_both.unionByName(by_supplier, allowMissingColumns=True)
+        .join(_candidates(searches, reduced), ["by_number", "text_key"])
+        .where(_box_matches("supplier") & _box_matches("number"))
     )
-    return reduced.join(candidates, ["by_number", "text_key"]).where(supplier_matches & number_matches)
 
 
-def _candidates(searches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each search, ready to be tried, with the keys of the texts that hold its rarest piece."""
+def _box_matches(box: str) -> Column:
+    return (F.col(f"{box}_pattern") == "") | terms.matches(F.col(box), F.col(f"{box}_plain"), F.col(f"{box}_regex"))
+
+
+def _ready_to_match(searches: DataFrame) -> DataFrame:
+    for box in _BOXES:
+        plain = terms.plain_text(f"{box}_pattern")
+        regex = F.when(plain.isNull(), terms.pattern_regex(f"{box}_pattern"))
+        searches = searches.withColumns({f"{box}_plain": plain, f"{box}_regex": regex})
+    return searches.withColumn("by_number", F.col("number_pattern") != "")
+
+
+def _candidates(searches: DataFrame, reduced: DataFrame) -> DataFrame:
+    """Each search with the keys of the texts that hold its rarest piece."""
     wanted = materialize(_wanted_pieces(searches))
-    distinct = spread(materialize(_distinct_texts(texts)))
+    texts = spread(materialize(reduced.unpivot([], _BOXES, "box", "text").groupBy("box", "text").count()))
     rarity = (
-        _held_pieces(distinct.where(F.rand(0) * _RARITY_STEP < F.col("count")))
+        _held_pieces(texts.where(F.rand(0) * _RARITY_STEP < F.col("count")))
         .join(wanted, "piece", "left_semi")
         .groupBy("piece")
-        .agg(F.sum(F.greatest("count", F.lit(_RARITY_STEP))).alias("n_notes"))
+        .agg(F.sum(F.greatest("count", F.lit(_RARITY_STEP))).alias("n_rows"))
     )
     anchors = (
         wanted.join(materialize(rarity), "piece", "left")
-        .groupBy(*_SEARCH)
-        .agg(F.min_by("piece", F.struct(F.coalesce("n_notes", F.lit(0)), -F.col("length"))).alias("piece"))
-        .withColumn("by_number", F.col("number_pattern") != "")
+        .groupBy("search_key")
+        .agg(F.min_by("piece", F.struct(F.coalesce("n_rows", F.lit(0)), -F.col("length"))).alias("piece"))
     )
-    for box in _TEXTS:
-        plain = terms.plain_text(f"{box}_pattern")
-        regex = F.when(plain.isNull(), terms.pattern_regex(f"{box}_pattern"))
-        anchors = anchors.withColumns({f"{box}_plain": plain, f"{box}_regex": regex})
-    return materialize(_held_pieces(distinct).join(materialize(anchors), "piece").drop("piece", "count").distinct())
+    anchored = materialize(_ready_to_match(searches).join(anchors, "search_key"))
+    return materialize(_held_pieces(texts).join(anchored, "piece").drop("piece", "count").distinct())
 
 
 def _key(box: Column | str, text: Column | str) -> Column:
@@ -140,41 +159,35 @@ def _key(box: Column | str, text: Column | str) -> Column:
     return F.xxhash64(box, text)
 
 
-def _pieces(rows: DataFrame, *keep: str) -> DataFrame:
-    """The key of every stretch of `length` characters in `text`.
-
-    Finding a character means scanning up to it, so a long text is first cut into overlapping chunks.
-    """
-    last_start = F.length("text") - F.col("length") + 1
-    return (
-        rows.where(last_start >= 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(_CHUNK))))
-        .withColumn("text", F.substr("text", "start", F.col("length") + _CHUNK - 1))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select(*keep, _key("box", F.substr("text", "start", "length")).alias("piece"))
-    )
-
-
-def _empty_piece() -> Column:
-    """Every search wants this piece and every supplier holds it; it anchors searches without literal text."""
-    return _key(F.lit("supplier"), F.lit("")).alias("piece")
-
-
 def _wanted_pieces(searches: DataFrame) -> DataFrame:
-    boxes = F.create_map(*(part for box in _TEXTS for part in (F.lit(box), F.col(f"{box}_pattern"))))
-    runs = (
-        searches.select("*", F.explode(boxes).alias("box", "pattern"))
-        .withColumn("text", F.explode(terms.literal_runs("pattern")))
+    """The pieces that a match must hold. That includes the empty one, which anchors a search without literal text."""
+    runs = F.create_map(
+        F.lit("supplier"),
+        F.array_append(terms.literal_runs("supplier_pattern"), ""),
+        F.lit("number"),
+        terms.literal_runs("number_pattern"),
+    )
+    cut = (
+        searches.select("search_key", F.explode(runs).alias("box", "runs"))
+        .withColumn("text", F.explode("runs"))
         .withColumn("length", F.greatest(*(F.when(F.length("text") >= n, n) for n in _PIECE_LENGTHS)))
     )
-    return _pieces(runs, *_SEARCH, "length").unionByName(searches.select("*", F.lit(0).alias("length"), _empty_piece()))
+    return _pieces(cut, "search_key", "length")
 
 
-def _distinct_texts(texts: DataFrame) -> DataFrame:
-    counted = texts.unpivot([], _TEXTS, "box", "text").groupBy("box", "text").count()
-    return counted.withColumn("text_key", _key("box", "text"))
+def _held_pieces(texts: DataFrame) -> DataFrame:
+    keyed = texts.withColumn("text_key", _key("box", "text")).fillna("", "text")
+    return _pieces(keyed.withColumn("length", F.explode(F.lit(_PIECE_LENGTHS))), "text_key", "count")
 
 
-def _held_pieces(distinct: DataFrame) -> DataFrame:
-    pieces = _pieces(distinct.withColumn("length", F.explode(F.lit(_PIECE_LENGTHS))), "text_key", "count")
-    return pieces.unionByName(distinct.where("box = 'supplier'").select("text_key", "count", _empty_piece()))
+def _pieces(rows: DataFrame, *keep: str) -> DataFrame:
+    """The key of every stretch of `length` characters in `text`."""
+    length = F.col("length")
+    last_start = F.when(length == 0, 1).otherwise(F.length("text") - length + 1)
+    return (
+        rows.where(last_start >= 1)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(_CHUNK))))
+        .withColumn("text", F.substr("text", "start", length + _CHUNK - 1))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+        .select(*keep, _key("box", F.substr("text", "start", length)).alias("piece"))
+    )

@@ -156,7 +156,8 @@ def stream_page_files(spark: SparkSession, root: Location, files_per_batch: int
     """`read_page_files` as a stream. A file that lands with an old modification time is still picked up."""
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "365000d"}
     folder = qualify(spark, root) + PAGE_FOLDER
-    return _as_page_files(spark.readStream.load(folder, "binaryFile", _BINARY_FILES, **options, **_FOLDER_OPTIONS), ".jpg")
+    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILES, **options, **_FOLDER_OPTIONS)
+    return _as_page_files(files, ".jpg")
 
 
 def _as_page_files(files: DataFrame, suffix: str) -> DataFrame:
