@@ -24,6 +24,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
 
 
+def utc_midnight(day: Column) -> Column:
+    """The instant at which a UTC day begins."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86_400)
+
+
 def utc_month(instant: Column | str) -> Column:
     """The UTC month of a timestamp as YYYY-MM."""
     return F.date_format(utc_date(instant), "yyyy-MM")

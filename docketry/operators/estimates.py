@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.text import strip
-from docketry.functions.times import utc_date, utc_month
+from docketry.functions.times import utc_date
 
 
 def monthly_distincts(events: DataFrame, precision: int = 15) -> DataFrame:
@@ -22,10 +22,10 @@ def monthly_distincts(events: DataFrame, precision: int = 15) -> DataFrame:
         "n_photos": F.when((action == "add") & (F.octet_length("content") > 0), F.xxhash64("content")),
         "n_suppliers": F.when((action == "save") & (supplier != ""), F.xxhash64(supplier)),
     }
-    sketches = events.groupBy(utc_month("ts").alias("month")).agg(
+    sketches = events.groupBy(F.trunc(utc_date("ts"), "month").alias("month")).agg(
         *(F.hll_sketch_agg(value, precision).alias(name) for name, value in values.items())
     )
-    periods = sketches.withColumn("period", F.explode(F.array("month", F.lit("all"))))
+    periods = sketches.withColumn("period", F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))))
     even_without_events = events.sparkSession.sql("SELECT 'all' AS period")
     return (
         periods.unionByName(even_without_events, allowMissingColumns=True)

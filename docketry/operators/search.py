@@ -118,7 +118,7 @@ def search_pages(
     """
     hits, own = _find(notes, attachments, supplier, number, limit)
     listed = hits.join(pages.number_pages(materialize(own)), "note_id", "left").fillna(0, "page_no")
-    return listed.select("hit_no", "note_id", "page_no", "photo_id", "storage_path")
+    return materialize(listed.select("hit_no", "note_id", "page_no", "photo_id", "storage_path"))
 
 
 def load_result_pages(result_pages: DataFrame, page_files: DataFrame, *load: Column | str) -> DataFrame:
@@ -126,8 +126,7 @@ def load_result_pages(result_pages: DataFrame, page_files: DataFrame, *load: Col
 
     The files are narrowed to the wanted paths first, so no other photo leaves the scan.
     """
-    wanted = materialize(result_pages)
-    fetched = pages.fetch_pages(wanted, page_files.join(wanted, "storage_path", "left_semi"), *load)
+    fetched = pages.fetch_pages(result_pages, page_files.join(result_pages, "storage_path", "left_semi"), *load)
     return fetched.withColumn("file_status", F.when(F.col("page_no") == 0, "no_pages").otherwise(F.col("file_status")))
 
 

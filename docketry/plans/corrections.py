@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.functions.times import utc_date
+from docketry.functions.times import utc_date, utc_midnight
 from docketry.jobs import corrections
 from docketry.operators import renames, suppliers
 from docketry.plans.common import CORRECTED_NOTES_SQL, VALID_REQUESTS_SQL, new_store, stripped_sql, utc_sql
@@ -52,7 +52,8 @@ def rename_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "renames")
     quarters = requests.agg(F.sort_array(F.collect_set(quarter))).first()[0]
     for label in quarters:
-        batch = requests.where(quarter == label)
+        start, end = (utc_midnight(F.add_months(F.lit(label), months)) for months in (0, 3))
+        batch = requests.where((F.col("requested_at") >= start) & (F.col("requested_at") < end))
         if label == quarters[len(quarters) // 2]:
             corrections.stage_renames(batch, store, label)
             store = Store(spark, store.root)

@@ -25,7 +25,7 @@ from docketry.plans.common import (
     utc_sql,
 )
 from docketry.sources.scratch import scratch_folder
-from docketry.sources.tables import read_table, read_tables
+from docketry.sources.tables import only_files_holding, read_table, read_tables
 
 _SHOWN = ["note_id", "note_number", "supplier_name", "received_on"]
 _SHOWN_SQL = ", ".join(_SHOWN)
@@ -78,7 +78,8 @@ def search_and_load_pages(spark: SparkSession, data_dir: str, supplier: str = "v
     """The pages of a supplier's newest notes, with the size and checksum of each photo that could be loaded."""
     notes, attachments, files = read_tables(spark, data_dir, "notes", "attachments", "page_files")
     pages = search.search_pages(notes, attachments, supplier)
-    return search.load_result_pages(pages, files, n_bytes(), content_sha256())
+    nearby = only_files_holding(files, pages, "storage_path")
+    return search.load_result_pages(pages, nearby, n_bytes(), content_sha256())
 
 
 SEARCH_AND_LOAD_PAGES_SQL = f"""

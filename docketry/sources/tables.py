@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketry import schemas
 from docketry.sources.storage import Location
 
+_MANY_FILES = 2_000
+
 
 def read_rows(spark: SparkSession, table: str, path: Location) -> DataFrame:
     """Rows of one of `schemas.TABLES` from a Parquet file or folder."""
@@ -31,6 +34,18 @@ def stream_rows(spark: SparkSession, table: str, inbox: Location, files_per_batc
     return reader.parquet(os.fspath(inbox))
 
 
+def only_files_holding(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Narrow a Parquet table to the files that hold a wanted key, found by reading the key column alone.
+
+    That spares the photos of all other files when few rows are wanted. If they
+    lie in many files anyway, the table is returned as it is.
+    """
+    file = F.col("_metadata.file_path")
+    holding = table.select(key, file).join(wanted, key, "left_semi").select("file_path").distinct()
+    files = [row.file_path for row in holding.head(_MANY_FILES)]
+    return table.where(file.isin(files)) if len(files) < _MANY_FILES else table
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)
