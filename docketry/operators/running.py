@@ -22,6 +22,7 @@ LARGE_GROUP_ROWS = 20_000
 # Any group beyond this many of the largest holds less than that fraction of the rows.
 _MAX_LARGE_GROUPS = 2_000
 _SAMPLES_PER_LARGE_GROUP = 40
+_SLICE_ROWS = 1_000_000
 
 
 class Running(NamedTuple):
@@ -54,14 +55,16 @@ def with_preceding(rows: DataFrame, group: Sequence[str], order: Column, **colum
     times, so pass a stored table rather than a costly plan.
     """
     if not group:
-        return _in_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order, columns).drop("_all")
+        ranged = rows.withColumn("_all", F.lit(0)).repartitionByRange(order)
+        return _in_slices(ranged, ["_all"], order, columns).drop("_all")
     large = _large_groups(rows, group)
     if not large:
         return _in_one_piece(rows, group, order, columns)
-    is_large = F.xxhash64(*group).isin(large)
-    return _in_one_piece(rows.where(~is_large), group, order, columns).unionByName(
-        _in_slices(rows.where(is_large), group, order, columns)
-    )
+    is_large = F.xxhash64(*group).isin(list(large))
+    n_slices = max(sum(large.values()) // _SLICE_ROWS, rows.sparkSession.sparkContext.defaultParallelism)
+    ranged = rows.where(is_large).repartitionByRange(n_slices, *group, order)
+    others = _in_one_piece(rows.where(~is_large), group, order, columns)
+    return others.unionByName(_in_slices(ranged, group, order, columns))
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Column, name: str, start: int = 1) -> DataFrame:
@@ -69,12 +72,12 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Column, name: str,
     return with_preceding(rows, group, order, **{name: total(F.lit(1))}).withColumn(name, F.col(name) + start)
 
 
-def _large_groups(rows: DataFrame, group: Sequence[str]) -> list[int]:
-    """The hashes of the largest groups."""
-    sample = rows.select(*group).sample(min(1.0, _SAMPLES_PER_LARGE_GROUP / LARGE_GROUP_ROWS), seed=0)
-    sizes = sample.groupBy(F.xxhash64(*group).alias("hash")).count()
-    large = sizes.where(F.col("count") >= min(_SAMPLES_PER_LARGE_GROUP, LARGE_GROUP_ROWS))
-    return [row.hash for row in large.orderBy(F.desc("count")).head(_MAX_LARGE_GROUPS)]
+def _large_groups(rows: DataFrame, group: Sequence[str]) -> dict[int, int]:
+    """The hashes of the largest groups, with their estimated numbers of rows."""
+    share = min(1.0, _SAMPLES_PER_LARGE_GROUP / LARGE_GROUP_ROWS)
+    sample = rows.select(*group).sample(share, seed=0)
+    sizes = sample.groupBy(F.xxhash64(*group)).agg(F.ceil(F.count("*") / share).alias("n_rows"))
+    return dict(sizes.where(F.col("n_rows") >= LARGE_GROUP_ROWS).orderBy(F.desc("n_rows")).head(_MAX_LARGE_GROUPS))
 
 
 def _before(partition: Sequence[str], order: Column | str) -> WindowSpec:
@@ -86,9 +89,10 @@ def _in_one_piece(rows: DataFrame, group: Sequence[str], order: Column, columns:
     return rows.withColumns({name: c.merge(c.aggregate(c.value).over(before), nothing) for name, c in columns.items()})
 
 
-def _in_slices(rows: DataFrame, group: Sequence[str], order: Column, columns: dict[str, Running]) -> DataFrame:
+def _in_slices(ranged: DataFrame, group: Sequence[str], order: Column, columns: dict[str, Running]) -> DataFrame:
+    """`ranged` is range-partitioned by group and order; each partition is a slice."""
     # Range boundaries differ from one evaluation to the next, so the slices are fixed by writing them down.
-    sliced = materialize(rows.repartitionByRange(*group, order).withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     n_slices = max(len(sliced.inputFiles()), 1)
     within = _in_one_piece(sliced.repartitionById(n_slices, "_slice"), [*group, "_slice"], order, columns)
 
@@ -100,4 +104,4 @@ def _in_slices(rows: DataFrame, group: Sequence[str], order: Column, columns: di
     )
     merged = (c.merge(F.col(name), F.col(f"_{name}")).alias(name) for name, c in columns.items())
     placed = within.withColumn("_place", F.struct(*group, "_slice"))
-    return placed.join(F.broadcast(carried), "_place", "left").select(*rows.columns, *merged)
+    return placed.join(F.broadcast(carried), "_place", "left").select(*ranged.columns, *merged)

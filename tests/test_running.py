@@ -29,7 +29,7 @@ def test_running_aggregates_equal_a_sequential_pass(spark, many_slices):
     assert bag(result) == expected
 
 
-def test_a_large_group_is_shared_between_tasks(spark, many_slices):
+def test_a_large_group_is_shared_between_tasks(spark, slice_small_groups):
     rows = spark.range(4000).withColumn("key", F.lit("everything"))
     numbered = number_rows(rows, ["key"], F.col("id"), "n").withColumn("task", F.spark_partition_id())
     result = rows_of(numbered, "id", "n", "task")
