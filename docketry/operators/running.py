@@ -22,7 +22,9 @@ LARGE_GROUP_ROWS = 20_000
 # Any group beyond this many of the largest holds less than that fraction of the rows.
 _MAX_LARGE_GROUPS = 2_000
 _SAMPLES_PER_LARGE_GROUP = 40
+# Slices hold about this many rows, or more where that would take too many of them.
 _SLICE_ROWS = 1_000_000
+_MAX_SLICES = 50_000
 
 
 class Running(NamedTuple):
@@ -62,7 +64,7 @@ def with_preceding(rows: DataFrame, group: Sequence[str], order: Column, **colum
         return _in_one_piece(rows, group, order, columns)
     is_large = F.xxhash64(*group).isin(list(large))
     n_slices = max(sum(large.values()) // _SLICE_ROWS, rows.sparkSession.sparkContext.defaultParallelism)
-    ranged = rows.where(is_large).repartitionByRange(n_slices, *group, order)
+    ranged = rows.where(is_large).repartitionByRange(min(n_slices, _MAX_SLICES), *group, order)
     others = _in_one_piece(rows.where(~is_large), group, order, columns)
     return others.unionByName(_in_slices(ranged, group, order, columns))
 

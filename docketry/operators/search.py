@@ -56,7 +56,7 @@ def latest_notes(notes: DataFrame, limit: int | None = RESULT_LIMIT) -> DataFram
 def latest_notes_by(notes: DataFrame, group: Sequence[str], limit: int = RESULT_LIMIT) -> DataFrame:
     """`latest_notes` within every group.
 
-    Spark applies the limit on the rank in each task ahead of the shuffle, so
+    Spark applies a limit of up to 1,000 in each task ahead of the shuffle, so
     even a group with a third of all notes only sends `limit` rows per task.
     """
     hit_no = F.row_number().over(Window.partitionBy(*group).orderBy(newest_first()))

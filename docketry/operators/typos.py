@@ -34,15 +34,21 @@ _STENCIL = ["stencil", "stencil_check"]
 def typo_pairs(names: DataFrame) -> DataFrame:
     """`a`, `b` and `distance` for all pairs of the distinct `name` values that are one or two edits apart; a < b."""
     shared = _shared_stencils(names)
-    pairs = shared.withColumnRenamed("name", "a").join(shared.withColumnRenamed("name", "b"), _STENCIL)
-    return _measured(pairs.where("a < b"))
+    one_edit = F.bool_or(F.col("a.single_gap") & F.col("b.single_gap"))
+    return (
+        shared.alias("a")
+        .join(shared.alias("b"), _STENCIL)
+        .where("a.name < b.name")
+        .groupBy(F.col("a.name").alias("a"), F.col("b.name").alias("b"))
+        .agg(F.when(one_edit, 1).otherwise(2).alias("distance"))
+    )
 
 
 def typo_links(names: DataFrame) -> DataFrame:
-    """Just enough of `typo_pairs` to connect the same names: the names of a stencil link to the first of them."""
+    """Just enough pairs (`a`, `b`) to connect the same names: the names of a stencil link to the first of them."""
     shared = _shared_stencils(names)
     firsts = materialize(shared.groupBy(*_STENCIL).agg(F.min("name").alias("a")))
-    return _measured(shared.withColumnRenamed("name", "b").join(firsts, _STENCIL))
+    return shared.join(firsts, _STENCIL).selectExpr("a", "name AS b").where("a < b")
 
 
 def best_within_typos(names: DataFrame) -> DataFrame:
@@ -52,11 +58,6 @@ def best_within_typos(names: DataFrame) -> DataFrame:
     return shared.join(best, _STENCIL).groupBy("name").agg(F.min("rank").alias("rank"))
 
 
-def _measured(pairs: DataFrame) -> DataFrame:
-    measured = pairs.select("a", "b").distinct().withColumn("distance", F.levenshtein("a", "b", MAX_EDITS))
-    return measured.where(F.col("distance") > 0)
-
-
 def _shared_stencils(names: DataFrame) -> DataFrame:
     """Each name with those of its stencils that another name has too.
 
@@ -66,26 +67,30 @@ def _shared_stencils(names: DataFrame) -> DataFrame:
     stencils = _stencils(spread(materialize(_with_forks(spread(names)))))
     same = Window.partitionBy("stencil")
     shared = stencils.withColumn("shared", F.min("name_key").over(same) < F.max("name_key").over(same)).where("shared")
-    return materialize(shared.distinct().join(names, "name_key").select("name", *_STENCIL))
+    return materialize(shared.distinct().join(names, "name_key").select("name", "single_gap", *_STENCIL))
 
 
 def _with_forks(names: DataFrame) -> DataFrame:
     """Add `heads` and `tails`: the lengths of the name's beginnings and endings at which another name branches off.
 
     Among long names only those of about the same length count, or else the many
-    shortenings of one pasted remark would fork each other at every letter.
+    shortenings of one pasted remark would fork each other at every letter. Long
+    beginnings are told apart by their length and their last letters, which keeps
+    the work linear and can only add forks, never lose one.
     """
     bands = [F.floor(F.greatest(F.length("text") + extra, F.lit(_LONG_NAME)) / MAX_EDITS) for extra in (0, MAX_EDITS)]
     steps = (
         names.select("name_key", F.posexplode(F.array("name", F.reverse("name"))).alias("side", "text"))
         .withColumn("band", F.explode(F.sequence(*bands)))
-        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        .selectExpr("*", "length(text) AS size", "encode(text, 'UTF-32') AS letters")
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), "size")))
+        .withColumn("span", F.least("depth", F.lit(_LONG_NAME)))
         .selectExpr(
             "name_key",
             "side",
             "depth",
-            "xxhash64(side, band, left(text, depth)) AS stem",
-            "xxhash64(substr(text, depth + 1, 1)) AS next",
+            "xxhash64(side, band, depth, substr(letters, 4 * (depth - span) + 1, 4 * span)) AS stem",
+            "xxhash64(substr(letters, 4 * depth + 1, 4)) AS next",
         )
     )
     forks = steps.groupBy("stem").agg((F.min("next") < F.max("next")).alias("forks")).where("forks")
@@ -95,7 +100,11 @@ def _with_forks(names: DataFrame) -> DataFrame:
 
 
 def _stencils(forked: DataFrame) -> DataFrame:
-    """`name_key` and the hashes of each stencil. The middle runs from offset `start` up to `stop`."""
+    """`name_key` and the hashes of each stencil, whose middle runs from offset `start` up to `stop`.
+
+    `single_gap` says that at most one letter lies between head and tail.
+    Two names for which it does are one edit apart.
+    """
     adjacent_gaps = F.array(*(F.col("size") - F.col("n_head") - width for width in range(MAX_EDITS + 1)))
     return (
         forked.withColumn("size", F.length("name"))
@@ -108,6 +117,9 @@ def _stencils(forked: DataFrame) -> DataFrame:
         .where("n_tail >= 0 AND start <= stop")
         .withColumn("middle", F.expr("xxhash64(substr(name, start + 1, stop - start))"))
         .selectExpr(
-            "name_key", "xxhash64(head, middle, tail) AS stencil", "xxhash64(0, tail, middle, head) AS stencil_check"
+            "name_key",
+            "size - n_head - n_tail <= 1 AS single_gap",
+            "xxhash64(head, middle, tail) AS stencil",
+            "xxhash64(0, tail, middle, head) AS stencil_check",
         )
     )

@@ -53,6 +53,12 @@ def test_typo_pairs_are_exactly_those_within_two_edits(spark, tricky_names):
     assert sorted(rows_of(found)) == close_pairs(tricky_names)
 
 
+def test_typos_are_found_at_both_ends_of_a_very_long_name(spark):
+    text = "".join(random.Random(9).choices("abcdé ", k=100_000))
+    names = frame(spark, "name string", [(f"x{text}",), (f"{text}y",), (f"zzz{text}",)])
+    assert rows_of(typo_pairs(names), "distance") == [(2,)]
+
+
 def test_each_name_learns_the_best_rank_among_its_neighbours(spark, tricky_names):
     ranks = dict(zip(tricky_names, random.Random(4).sample(range(10_000), len(tricky_names))))
     expected = {}
