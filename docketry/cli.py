@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from docketry.functions.photos import n_bytes
 from docketry.functions.terms import InvalidTermError
@@ -16,11 +17,11 @@ from docketry.operators.audit import audit_store
 from docketry.operators.search import RESULT_LIMIT, load_result_pages, search_notes, search_pages
 from docketry.plans import find_plans
 from docketry.session import build_session
-from docketry.sources.page_folder import load_page_files, page_file_sizes, write_page_files
+from docketry.sources.page_folder import load_page_files, page_file_sizes, stream_page_files, write_page_files
 from docketry.sources.scratch import scratch_scope
 from docketry.sources.store import Store
 from docketry.sources.tables import read_rows, spread, stream_rows
-from docketry.streaming import store_feeds
+from docketry.streaming import clicks, monitors, store_feeds
 from docketry.streaming.batches import run_available
 from docketry.streaming.drafts import DraftTracker
 
@@ -119,8 +120,25 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         idle = timedelta(minutes=args.idle_minutes) if args.idle_minutes else None
         lateness = timedelta(hours=args.late_hours)
         job = DraftTracker(spark, args.progress, store, idle_timeout=idle, lateness=lateness).follow(rows)
-    if args.every:
-        job.trigger(processingTime=args.every).start().awaitTermination()
+    _start(job, args.every)
+
+
+def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep a table up to date from arriving rows or photos, and give it once it has caught up."""
+    if args.what == "pages":
+        _start(monitors.check_page_stream(stream_page_files(spark, args.inbox), args.progress), args.every)
+        return monitors.read_page_checks(spark, args.progress)
+    if args.what == "search":
+        notes = stream_rows(spark, "notes", args.inbox)
+        _start(monitors.keep_search_current(notes, args.progress, args.supplier, args.number), args.every)
+        return monitors.read_standing_search(spark, args.progress)
+    _start(clicks.track_hourly_activity(stream_rows(spark, "capture_events", args.inbox), args.progress), args.every)
+    return clicks.read_hourly_activity(spark, args.progress)
+
+
+def _start(job: DataStreamWriter, every: str | None) -> None:
+    if every:
+        job.trigger(processingTime=every).start().awaitTermination()
     else:
         run_available(job)
 
@@ -131,12 +149,14 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    store, terms, dated, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    store, terms, dated, result, ongoing = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     store.add_argument("--store", required=True, help="root folder of the store")
     terms.add_argument("--supplier", default="", help="term to find in the supplier's name")
     terms.add_argument("--number", default="", help="term to find in the note's number")
     dated.add_argument("--today", type=date.fromisoformat, help="reception date for undated forms (default: today)")
     result.add_argument("--out", help="write the result to this new Parquet folder instead of showing its first rows")
+    ongoing.add_argument("--progress", required=True, help="folder for the stream's checkpoint and tables")
+    ongoing.add_argument("--every", help='run at an interval such as "1 minute" (default: catch up and stop)')
 
     parser = argparse.ArgumentParser(prog="docketry", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -163,14 +183,16 @@ def _parser() -> argparse.ArgumentParser:
     command("recover", _recover, store, result)
     command("compact", _compact, store)
 
-    streaming = command("stream", _stream, store)
+    streaming = command("stream", _stream, store, ongoing)
     streaming.add_argument("table", choices=["submissions", "capture_events", "renames"], help="what the files hold")
     streaming.add_argument("inbox", help="folder in which the files land")
-    streaming.add_argument("--progress", required=True, help="folder for the stream's checkpoint and state")
-    streaming.add_argument("--every", help='run at an interval such as "1 minute" (default: catch up and stop)')
     streaming.add_argument("--idle-minutes", type=float, help="let idle drafts expire (default: never)")
     streaming.add_argument("--late-hours", type=float, default=72, help="how long to wait for a silent session")
 
+    watching = command("watch", _watch, ongoing, terms, result)
+    watching.add_argument("what", choices=["pages", "search", "activity"], help="photo checks, results or click counts")
+    watching.add_argument("inbox", help="folder in which notes or clicks land, or the one that holds `pages`")
+
     running = command("run", _run, result)
     running.add_argument("plan", choices=sorted(find_plans()), metavar="plan", help="one of: %(choices)s")
     running.add_argument("tables", help="folder that holds <table>.parquet")
