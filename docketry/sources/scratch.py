@@ -1,29 +1,27 @@
-"""Intermediate tables, kept in the shared folder that `spark.checkpoint.dir` names."""
+"""Intermediate tables, kept in the shared folder that `spark.checkpoint.dir` names.
+
+A session without that setting keeps them below its warehouse folder, which executors share too.
+"""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.sources.storage import open_filesystem, qualify
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch folders")
+_folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="docketry-"))
-    return context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/docketry-scratch"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -33,6 +31,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def _remove(folder: str) -> None:
+    filesystem, path = open_filesystem(folder)
+    with suppress(OSError):
+        filesystem.delete_dir(path)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving the block, the scratch folders that were made inside it.
@@ -47,9 +51,7 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            filesystem, path = open_filesystem(folder)
-            with suppress(OSError):
-                filesystem.delete_dir(path)
+            _remove(folder)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -63,4 +65,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of_table[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free results of `materialize` that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _folder_of_table.pop(table, None):
+            _remove(folder)
