@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.sources.scratch import materialize
+from docketry.sources.scratch import discard, materialize, materialize_and_count
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,20 +16,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     constant share even where it is one long chain (Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020). Nothing is gathered per
     node or per component, so hubs and giant components are spread like the rest.
+    The result is a scratch table, and the only one that is left.
     """
-    links = materialize(_distinct_links(links))
+    links, n_links = materialize_and_count(_distinct_links(links))
     merges = []
-    while not merges or not links.isEmpty():
+    while not merges or n_links:
         merged = materialize(_merge_into_neighbours(links, seed=len(merges)))
         merges.append(merged)
         relabelled = links.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
-        links = materialize(_distinct_links(relabelled.selectExpr("new_a AS a", "new_b AS b")))
+        remaining, n_links = materialize_and_count(_distinct_links(relabelled.selectExpr("new_a AS a", "new_b AS b")))
+        discard(links)
+        links = remaining
+    discard(links)
+    if len(merges) == 1:
+        return merges[0]
 
     # Going backwards keeps each join as small as the graph was in that pass.
-    components = merges.pop()
-    for merged in reversed(merges):
+    components = merges[-1]
+    for merged in reversed(merges[:-1]):
         later = merged.join(components.toDF("component", "final"), "component", "left")
         components = later.select("node", F.coalesce("final", "component").alias("component"))
+    components = materialize(components)
+    discard(*merges)
     return components
 
 
@@ -63,7 +71,8 @@ def follow_chains(moves: DataFrame) -> DataFrame:
             .join(onward, "next")
             .selectExpr("node", "onward_next AS next", "hops + onward_hops AS hops", "onward_ended AS ended")
         )
-        reach = materialize(reach.where("ended").unionByName(advanced))
+        reach, earlier = materialize(reach.where("ended").unionByName(advanced)), reach
+        discard(earlier)
         covered, previously = 2 * covered, covered
     return reach.selectExpr("node", "IF(ended, next, NULL) AS final", "CAST(IF(ended, hops, NULL) AS int) AS hops")
 

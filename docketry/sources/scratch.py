@@ -11,7 +11,8 @@ from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from docketry.sources.storage import open_filesystem, qualify
 
@@ -70,6 +71,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return table
 
 
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, with the number of rows as the write counted them."""
+    written = Observation()
+    table = materialize(rows.observe(written, F.count("*").alias("n_rows")))
+    return table, written.get["n_rows"]
+
+
 def discard(*tables: DataFrame) -> None:
     """Free results of `materialize` that nothing will read again. Any other DataFrame is left alone."""
     for table in tables:
