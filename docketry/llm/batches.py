@@ -20,6 +20,12 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def unpacked(column: pa.BinaryArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of a column of packed arrays end to end, and the n + 1 offsets of the arrays."""
+    data, offsets = flat_bytes(column)
+    return data.view(dtype), offsets // np.dtype(dtype).itemsize
+
+
 def flat_list(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of a list column end to end, and the n + 1 offsets of its lists."""
     offsets = column.offsets.to_numpy().astype(np.int64)
@@ -68,17 +74,19 @@ def text_chunks(batches: Batches, size: int) -> Batches:
             yield batch.slice(start, stop - start)
 
 
-def whole_groups(batches: Batches, key: str, size: int = 2**22) -> Batches:
+def whole_groups(batches: Batches, key: str, size: int = 2**21) -> Batches:
     """Batches of about `size` bytes, or of one larger group, that never part consecutive rows with one integer key."""
     pending: list[pa.RecordBatch] = []
-    held = 0
+    held, last_key = 0, None
     for batch in filter(len, batches):
-        if held + batch.nbytes >= size:
-            last_start = int(run_offsets(batch[key].to_numpy())[-2])
-            if last_start or (pending and pending[-1][key][-1] != batch[key][0]):
-                yield pa.concat_batches([*pending, batch.slice(0, last_start)])
-                pending, held, batch = [], 0, batch.slice(last_start)
-        pending.append(batch)
-        held += batch.nbytes
+        keys, row_bytes = batch[key].to_numpy(), batch.nbytes / len(batch)
+        taken = 0
+        if held + len(batch) * row_bytes >= size:
+            starts = run_offsets(keys)[int(keys[0] == last_key) : -1]
+            while (enough := np.searchsorted(starts, taken + (size - held) / row_bytes)) < len(starts):
+                yield pa.concat_batches([*pending, batch.slice(taken, starts[enough] - taken)])
+                pending, held, taken = [], 0, starts[enough]
+        pending.append(batch.slice(taken))
+        held, last_key = held + (len(batch) - taken) * row_bytes, keys[-1]
     if pending:
         yield pa.concat_batches(pending)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from docketry.llm import bpe
 from docketry.llm.corpus import read_corpus_table
+from docketry.llm.exact_dedup import find_exact_duplicates
+from docketry.llm.jaccard import jaccard_classes
+from docketry.llm.repeats import remove_repeats
 from docketry.llm.token_files import read_token_files, write_token_files
 from docketry.llm.vocabulary import Vocabulary
 from docketry.sources.scratch import scratch_folder
@@ -36,3 +39,31 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove later occurrences of any 100 bytes, and report how much of each document goes and a digest of the rest."""
+    return remove_repeats(_documents(spark, data_dir), min_length=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the one that stays of all that have its text, white space aside."""
+    return find_exact_duplicates(_documents(spark, data_dir))
+
+
+EXACT_DUPLICATES_SQL = r"""
+    SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+           doc_id = min(doc_id) OVER copies AS kept, sha256(normal) AS text_sha256
+    FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS normal FROM documents)
+    WINDOW copies AS (PARTITION BY normal)"""
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, where links are a Jaccard similarity of 0.9 on three-word shingles."""
+    return jaccard_classes(_documents(spark, data_dir), width=3, threshold=0.9)
