@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from docketry.sources.storage import open_filesystem, qualify
 
-_made_in_scope: ContextVar[list[str]] = ContextVar("scratch folders")
+# The folders made in each open scope, outermost first.
+_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("scratch scopes", default=())
 _folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -28,7 +29,8 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The URI of a new, not yet existing folder that all executors can reach."""
     folder = qualify(spark, f"{_shared_folder(spark)}/docketry-{purpose}-{uuid.uuid4().hex}")
-    _made_in_scope.get([]).append(folder)
+    if scopes := _scopes.get():
+        scopes[-1].append(folder)
     return folder
 
 
@@ -46,11 +48,11 @@ def scratch_scope() -> Iterator[None]:
     stay, like Spark's own checkpoints, as lazy results may still read them.
     """
     made: list[str] = []
-    token = _made_in_scope.set(made)
+    token = _scopes.set((*_scopes.get(), made))
     try:
         yield
     finally:
-        _made_in_scope.reset(token)
+        _scopes.reset(token)
         for folder in made:
             _remove(folder)
 
@@ -78,6 +80,15 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, written.get["n_rows"]
 
 
+def keep(table: DataFrame) -> DataFrame:
+    """Let a table that was materialized in the current scope outlive it, as if it had been made outside."""
+    *outer, current = _scopes.get()
+    current.remove(folder := _folder_of_table[table])
+    if outer:
+        outer[-1].append(folder)
+    return table
+
+
 def discard(*tables: DataFrame) -> None:
     """Free results of `materialize` that nothing will read again. Any other DataFrame is left alone."""
     for table in tables:
