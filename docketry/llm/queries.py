@@ -5,13 +5,20 @@ Where SQL can state a result, a DuckDB query beside the function does; the tests
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.llm import bpe
 from docketry.llm.corpus import read_corpus_table
+from docketry.llm.decontamination import flag_contamination
 from docketry.llm.exact_dedup import find_exact_duplicates
 from docketry.llm.jaccard import jaccard_classes
+from docketry.llm.line_dedup import dedup_lines
+from docketry.llm.page_archives import archive_pages, list_archived_pages
+from docketry.llm.pseudonyms import pseudonymize
+from docketry.llm.quality import classify_quality
 from docketry.llm.repeats import remove_repeats
 from docketry.llm.token_files import read_token_files, write_token_files
 from docketry.llm.vocabulary import Vocabulary
@@ -67,3 +74,33 @@ EXACT_DUPLICATES_SQL = r"""
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, where links are a Jaccard similarity of 0.9 on three-word shingles."""
     return jaccard_classes(_documents(spark, data_dir), width=3, threshold=0.9)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document shares 13 words in a row with a benchmark item, allowing two substitutions."""
+    return flag_contamination(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, with copies as revisits, and list the records as read back."""
+    folder = scratch_folder(spark, "archives")
+    archive_pages(read_corpus_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    return list_archived_pages(spark, folder)
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with pseudonyms under `$PSEUDONYM_KEY`. Without it, a public example key that protects nothing."""
+    return pseudonymize(_documents(spark, data_dir), os.environ.get("PSEUDONYM_KEY", "example key"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that occur earlier, exactly or within two edits."""
+    return dedup_lines(_documents(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, learnt without the labels of the fifth of them that is `held_out`."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = classify_quality(_documents(spark, data_dir), labels, threshold=0.3)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
