@@ -87,7 +87,9 @@ def _count(batches: Batches) -> Batches:
     for cells in whole_groups(batches, "bucket"):
         keys, offsets = unpacked(cells["keys"], np.uint64)
         owners, _ = unpacked(cells["owners"], np.int32)
-        _, which = np.unique(keys, return_inverse=True)
+        # Several buckets may be here at once, and diverted entries must not be counted with their stand-in.
+        buckets = np.repeat(cells["bucket"].to_numpy().view(np.uint64), np.diff(offsets))
+        _, which = np.unique(keys + buckets, return_inverse=True)
         counts = np.bincount(which, np.maximum(-owners, 1)).astype(np.int64)[which]
         shared = np.flatnonzero(counts > 1)
         offsets = np.searchsorted(shared, offsets)
