@@ -106,7 +106,9 @@ def fit_quality_model(
     training = stored.coalesce(n_rows // _TRAINING_ROWS_PER_TASK + 1)
 
     gram, moments = _normal_equations(training, features, prior)
-    inverse = np.linalg.inv(gram + ridge * np.eye(n_features))
+    # By eigenvalues, as the threaded LU behind `inv` and `solve` can hang in a process that has forked a JVM.
+    eigenvalues, basis = np.linalg.eigh(gram)
+    inverse = basis / (eigenvalues + ridge) @ basis.T
     weights = inverse @ moments
     steps = _left_out_scores(training, features, prior, weights, inverse) or [(prior, prior, 1)]
     discard(stored)
