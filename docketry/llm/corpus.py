@@ -55,6 +55,15 @@ def spool(rows: DataFrame) -> DataFrame:
         settings.set(_DROP_SHUFFLE_FILES, before)
 
 
+def per_document(findings: DataFrame) -> DataFrame:
+    """Mark what was found about documents or lines for a join with their texts.
+
+    Findings grow with the corpus, so they are never broadcast. They are far smaller than the texts, so each task
+    keeps its share in a hash table and the texts need not be sorted.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of pieces into which the session cuts a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

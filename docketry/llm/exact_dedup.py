@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm.batches import Batches, run_offsets
-from docketry.llm.corpus import shuffle_partitions, spool, texts
+from docketry.llm.corpus import per_document, shuffle_partitions, spool, texts
 from docketry.llm.quotient_filter import CountingQuotientFilter
 from docketry.sources.scratch import discard
 
@@ -46,7 +46,7 @@ def find_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 60) -> DataFr
     repeated = spool(by_shard.mapInArrow(_repeated_fingerprints, "shard long, fingerprint long"))
 
     suspect_ids = fingerprints.join(repeated, ["shard", "fingerprint"], "left_semi").select("doc_id")
-    suspects = spool(normal.join(suspect_ids, "doc_id", "left_semi"))
+    suspects = spool(normal.join(per_document(suspect_ids), "doc_id", "left_semi"))
     groups = spool(suspects.groupBy("text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
     verified = spool(suspects.join(groups, "text").drop("text"))
     discard(repeated, suspects, groups)
