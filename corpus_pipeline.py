@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.llm import bpe
-from docketry.llm.corpus import one_row_per_id, read_corpus_table, spool, texts
+from docketry.llm.corpus import one_row_per_id, per_document, read_corpus_table, spool, texts
 from docketry.llm.decontamination import flag_contamination
 from docketry.llm.jaccard import jaccard_classes
 from docketry.llm.line_dedup import repeated_lines, without_lines
@@ -30,7 +30,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Cut out lines that occur earlier, exactly or nearly, and update `n_chars`. A document that this leaves blank goes."""
     rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
     cuts = F.col("line_numbers")
-    rows = rows.join(repeated_lines(texts(docs)), "doc_id", "left")
+    rows = rows.join(per_document(repeated_lines(texts(docs))), "doc_id", "left")
     rows = rows.withColumn("text", without_lines(F.col("row.text"), cuts)).where(cuts.isNull() | F.col("text").rlike(r"\S"))
     n_chars = F.when(cuts.isNull(), F.col("row.n_chars")).otherwise(F.length("text"))
     changed = {"text": F.col("text"), "n_chars": n_chars}
@@ -74,5 +74,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    rows, ids = one_row_per_id(docs), spool(kept.select("doc_id"))
+    rows, ids = one_row_per_id(docs), per_document(spool(kept.select("doc_id")))
     return rows.join(ids, rows["doc_id"] == ids["doc_id"], "left_semi")
