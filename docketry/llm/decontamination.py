@@ -58,8 +58,8 @@ def flag_contamination(
     an item, even if its `item_id` is null or repeats. A null or empty text is clean, as is everything if the benchmark
     is empty. See `corpus` for other odd input.
 
-    Only hashes are broadcast, about `seeds_per_pass` at a time; a benchmark with more takes several scans of the corpus.
-    The corpus itself is never shuffled.
+    Only hashes are broadcast, about `seeds_per_pass` at a time; a benchmark with more takes several scans of
+    the corpus, which itself is never shuffled.
     """
     docs = texts(docs)
     items = _seeds(benchmark.select("item_id", F.col("text").cast("string")), "item_id", seeds)
@@ -127,6 +127,5 @@ def _verified_positions(seeds: SpacedSeeds) -> Column:
 
         return F.filter(F.sequence(F.lit(0), F.lit(seeds.reach)), is_overlap)
 
-    first = F.col("position") - seeds.reach
-    windows = F.transform(let(costs, overlap_starts), lambda start: F.sequence(first + start, first + start + length - 1))
-    return F.array_distinct(F.flatten(windows))
+    starts = F.transform(let(costs, overlap_starts), lambda start: F.col("position") - seeds.reach + start)
+    return F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + length - 1))))

@@ -33,7 +33,7 @@ def permute(digits: Column, radices: Column, key: str, tweak: Column, inverse: b
 
             return F.transform(state, shifted)
 
-        other_half = F.filter(state, lambda _, place: ~is_changed(place))
-        return let(F.concat_ws("|", secret, tweak, radices.cast("string"), number, other_half.cast("string")), add_to_half)
+        other_half = F.filter(state, lambda _, place: ~is_changed(place)).cast("string")
+        return let(F.concat_ws("|", secret, tweak, radices.cast("string"), number, other_half), add_to_half)
 
     return F.aggregate(F.lit(list(rounds)), digits.cast("array<int>"), one_round)

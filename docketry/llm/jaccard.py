@@ -65,7 +65,8 @@ def jaccard_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8, blo
     )
     discard(sets, found, components, smallest, linked)
     # Documents without a set id would all meet in one task of the join.
-    alone = described.where("set_id IS NULL").selectExpr("doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links")
+    alone = described.where("set_id IS NULL")
+    alone = alone.selectExpr("doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links")
     return alone.unionByName(described.join(classes, "set_id").select(*alone.columns))
 
 
@@ -95,7 +96,8 @@ def _search_neighbourhoods(sets: DataFrame, share: Fraction, block_size: int) ->
     prefixes = sets.select("*", places).selectExpr("node", weight, "substring(shingles, 8 * place + 1, 8) AS shingle")
     holders = prefixes.groupBy("shingle").agg(F.min("node").alias("leader"), F.count("*").alias("n_sets"))
     leaders = spool(holders.where("n_sets > 1").drop("n_sets"))
-    members = spool(prefixes.join(leaders, "shingle").groupBy("node", "weight").agg(F.collect_set("leader").alias("leaders")))
+    following = prefixes.join(leaders, "shingle").groupBy("node", "weight")
+    members = spool(following.agg(F.collect_set("leader").alias("leaders")))
 
     each_leader = F.explode("leaders").alias("leader")
     n_blocks = F.ceil(F.sum("weight") / block_size).alias("n_blocks")
@@ -109,7 +111,7 @@ def _search_neighbourhoods(sets: DataFrame, share: Fraction, block_size: int) ->
         "filter(leaders, other -> other < leader) AS earlier_leaders",
     )
     tiles = placed.join(sets, "node").selectExpr("*", "explode(sequence(0L, n_blocks - 1)) AS other_block")
-    tiles = tiles.withColumn("tile", F.expr("xxhash64(leader, least(block, other_block), greatest(block, other_block))"))
+    tiles = tiles.selectExpr("*", "xxhash64(leader, least(block, other_block), greatest(block, other_block)) AS tile")
     ordered = tiles.repartition("tile").sortWithinPartitions("tile", "block", "n_shingles")
     found = spool(ordered.mapInArrow(partial(_search_tiles, share=share), "node long, n_links long, reaches long"))
     discard(leaders, members, large)

@@ -65,7 +65,8 @@ def list_archived_pages(spark: SparkSession, folder: Location) -> DataFrame:
         return found.where(F.col("record_type") == record_type).withColumn("page_id", F.col("page_id").cast("long"))
 
     measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": base32_sha1(F.col("payload"))}
-    responses = spool(records("response").withColumns(measures).select("page_id", *measures, "record_type", "record_id"))
+    measured = records("response").withColumns(measures)
+    responses = spool(measured.select("page_id", *measures, "record_type", "record_id"))
     revisits = records("revisit", payloads=False).selectExpr("page_id", "record_type", "refers_to AS record_id")
     resolved = revisits.join(responses.selectExpr("record_id", "page_id AS refers_to", *measures), "record_id", "left")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("record_id")

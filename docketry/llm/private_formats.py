@@ -37,7 +37,7 @@ def _all(text: Column, pattern: str) -> Column:
 def _by_character(
     kind: str, pattern: str, parts: str, mutable: str = "[0-9]", checksum: Callable[[Column], Column] | None = None
 ) -> Format:
-    """A format whose `mutable` characters in the second of three `parts` change, digits to digits and letters to letters.
+    """A format whose `mutable` characters in the second of three `parts` change, each within its class.
 
     `checksum` sets a value's check digits; a value is valid if that leaves it as it is.
     """

@@ -89,7 +89,12 @@ def describe(docs: DataFrame) -> DataFrame:
 
 
 def fit_quality_model(
-    described: DataFrame, labels: DataFrame, n_features: int = 256, bandwidth: float = 4, ridge: float = 0.1, seed: int = 0
+    described: DataFrame,
+    labels: DataFrame,
+    n_features: int = 256,
+    bandwidth: float = 4,
+    ridge: float = 0.1,
+    seed: int = 0,
 ) -> QualityModel:
     """Learn from every row of `describe` that has a `quality` of 0 or 1 in `labels`; other labels are ignored.
 

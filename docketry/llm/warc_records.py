@@ -60,7 +60,9 @@ class _PlainStream:
     def read_head(self) -> bytes:
         """The next record up to its blank line; empty at the end of the file."""
         data = self._buffer.lstrip(b"\r\n")
-        while BLANK_LINE not in data and len(data) < _MAX_HEADER_BYTES and (more := self._next(_HEADER_STEP + len(data))):
+        while BLANK_LINE not in data and len(data) < _MAX_HEADER_BYTES:
+            if not (more := self._next(_HEADER_STEP + len(data))):
+                break
             data = (data + more).lstrip(b"\r\n")
         head, ended, self._buffer = data.partition(BLANK_LINE)
         if head and not ended:

@@ -2,9 +2,7 @@
 
 import random
 
-import pyarrow as pa
-
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 _SYLLABLES = ["ka", "lo", "mi", "ren", "té", "sul", "an", "vo", "ßi", "pe", "du", "or"]
 
@@ -29,8 +27,7 @@ def numbered(texts, seed=0):
 
 
 def documents(spark, texts_by_id, partitions=3):
-    table = pa.table({"doc_id": pa.array(texts_by_id.keys(), pa.int64()), "text": pa.array(texts_by_id.values(), pa.string())})
-    return spark.createDataFrame(table).repartition(partitions, "doc_id")
+    return frame(spark, "doc_id bigint, text string", texts_by_id.items()).repartition(partitions, "doc_id")
 
 
 def by_id(result, *columns):

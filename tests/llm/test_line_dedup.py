@@ -48,10 +48,12 @@ def brute_force(texts, max_edits, min_length):
 def test_banded_distance_equals_levenshtein(spark, bound):
     rng = random.Random(bound)
     originals = ["".join(rng.choices("ab é😀"[: rng.randint(2, 5)], k=rng.randint(0, 90))) for _ in range(1500)]
-    pairs = frame(spark, "a string, b string", [(text, edited(rng, text, rng.randint(0, bound + 3))) for text in originals])
+    variants = [edited(rng, text, rng.randint(0, bound + 3)) for text in originals]
+    pairs = frame(spark, "a string, b string", zip(originals, variants))
     a, b = F.col("a"), F.col("b")
     changed_bits = F.bit_count(character_sketch(a).bitwiseXOR(character_sketch(b)))
-    for banded, full, bits in rows_of(pairs, banded_distance(a, b, bound).alias("d"), F.levenshtein(a, b), changed_bits):
+    measures = banded_distance(a, b, bound).alias("banded"), F.levenshtein(a, b), changed_bits
+    for banded, full, bits in rows_of(pairs, *measures):
         assert banded == min(full, bound + 1) and bits <= 2 * full
 
 
@@ -66,4 +68,5 @@ def test_lines_equal_brute_force(spark, max_edits, min_length):
     templated = [f"This page was last changed by the user named {prose(rng, 1)}" for _ in range(60)]
     texts = numbered([*ODD_TEXTS, *texts, *templated, texts[0]])
     result = dedup_lines(documents(spark, texts), max_edits, min_length)
-    assert by_id(result, "text", "n_lines", "n_exact_copies", "n_near_copies") == brute_force(texts, max_edits, min_length)
+    found = by_id(result, "text", "n_lines", "n_exact_copies", "n_near_copies")
+    assert found == brute_force(texts, max_edits, min_length)

@@ -44,7 +44,7 @@ OPERATORS = {
 @pytest.mark.parametrize("name", OPERATORS)
 def test_odd_rows_give_the_result_of_their_tidy_form_and_no_rows_give_none(spark, name):
     tidy = frame(spark, DOCS, [(1, TEXT), (2, TEXT), (3, ""), (4, "a")])
-    odd = frame(spark, DOCS, [(2, TEXT), (1, TEXT), (1, TEXT), (3, None), (4, "b"), (4, "a"), (None, TEXT), (None, None)])
+    odd = frame(spark, DOCS, [(2, TEXT), (1, TEXT), (1, TEXT), (3, None), (4, "b"), (4, "a"), (None, TEXT), (None,)])
     with ThreadPoolExecutor() as pool:
         inputs = [tidy, with_clashing_columns(odd), frame(spark, DOCS, [])]
         expected, found, nothing = pool.map(lambda docs: OPERATORS[name](docs).toArrow().sort_by("doc_id"), inputs)

@@ -25,7 +25,8 @@ TEXTS = {**dict(enumerate(CLEAN[:30] + JUNK)), **SPECIAL}
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    write_parquet(folder / "documents.parquet", DOCUMENTS, [(i, text, "xx", None, len(text)) for i, text in TEXTS.items()])
+    rows = [(doc_id, text, "xx", None, len(text)) for doc_id, text in TEXTS.items()]
+    write_parquet(folder / "documents.parquet", DOCUMENTS, rows)
     write_parquet(folder / "labels.parquet", "doc_id bigint, quality int", [(i, int(i < 30)) for i in range(5, 40)])
     write_parquet(folder / "benchmark.parquet", "item_id bigint, text string", [(1, ITEM)])
     return str(folder)
@@ -39,7 +40,7 @@ def test_the_decisions_of_every_stage_take_effect(spark, folder, tokenizer):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_no_rows(spark, folder, name, stage):
-    rows = [(1, SPECIAL[100], None, None, None)] * 2 + [(2, SPECIAL[101], "xx", "s", 9), (3, None), (4, ""), (None, "x")]
+    rows = [(1, SPECIAL[100])] * 2 + [(2, SPECIAL[101], "xx", "s", 9), (3, None), (4, ""), (None, "x")]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, [*rows, (0, prose(RNG, 30_000))]))
     result = stage(spark, docs, folder)
     found = by_id(result, "text", result.columns[-1] if name == "bpe" else "n_chars")

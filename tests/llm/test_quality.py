@@ -23,7 +23,8 @@ def test_features_approximate_the_gaussian_kernel():
 
 
 def test_violators_are_pooled_by_weight():
-    assert isotonic(np.array([0, 0.9, 0.6, 0.1, 1]), np.array([1, 1, 1, 3, 1])) == pytest.approx([0, 0.36, 0.36, 0.36, 1])
+    pooled = isotonic(np.array([0, 0.9, 0.6, 0.1, 1]), np.array([1, 1, 1, 3, 1]))
+    assert pooled == pytest.approx([0, 0.36, 0.36, 0.36, 1])
 
 
 def test_held_out_documents_are_judged_accurately(spark, sample_dir, scores):

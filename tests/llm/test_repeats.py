@@ -33,7 +33,8 @@ def brute_force(texts, length):
 def test_common_prefixes_from_the_transform(letters, limit):
     text = [*letters, 3]
     order = sorted(range(len(text)), key=lambda start: text[start:])
-    shared = [min(len(os.path.commonprefix([bytes(text[a:]), bytes(text[b:])])), limit) for a, b in zip(order, order[1:])]
+    suffixes = [bytes(text[start:]) for start in order]
+    shared = [min(len(os.path.commonprefix(pair)), limit) for pair in zip(suffixes, suffixes[1:])]
     symbols = np.array(text, np.uint16)
     assert suffix_array(symbols).tolist() == order
     assert bounded_lcp(symbols[np.array(order) - 1], limit).tolist() == [0, *shared]
@@ -64,4 +65,5 @@ def test_the_sample_corpus_equals_brute_force(spark, sample_dir):
         doc_id: (n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, (n_bytes, spans, kept) in brute_force(dict(zip(table["doc_id"], table["text"])), 100).items()
     }
-    assert by_id(queries.repeated_spans(spark, sample_dir), "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+    result = queries.repeated_spans(spark, sample_dir)
+    assert by_id(result, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected

@@ -32,13 +32,15 @@ LAYOUTS = {
 
 
 def blocks(data, wanted):
-    return [read() for headers, read in scan_records(io.BufferedReader(io.BytesIO(data))) if headers["warc-type"] in wanted]
+    records = scan_records(io.BufferedReader(io.BytesIO(data)))
+    return [read() for headers, read in records if headers["warc-type"] in wanted]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_any_records_of_any_layout_can_be_skipped(layout):
     for wanted in ("warcinfo resource metadata", "resource", "metadata", ""):
-        assert blocks(LAYOUTS[layout], wanted) == [block for headers, block in RECORDS if headers["WARC-Type"] in wanted]
+        expected = [block for headers, block in RECORDS if headers["WARC-Type"] in wanted]
+        assert blocks(LAYOUTS[layout], wanted) == expected
         with pytest.raises(ValueError, match="cut short"):
             blocks(LAYOUTS[layout][:9000], wanted)
 
@@ -65,7 +67,8 @@ def test_pushed_predicates_treat_null_as_sql_does(spark, tmp_path):
     for condition, numbers in cases:
         reader = source.reader(StructType.fromDDL(source.schema()))
         assert reader.pushFilters([condition, on_payload]) == [on_payload]
-        found = [block for part in reader.partitions() for batch in reader.read(part) for block in batch["payload"].to_pylist()]
+        batches = (batch for partition in reader.partitions() for batch in reader.read(partition))
+        found = [block for batch in batches for block in batch["payload"].to_pylist()]
         assert found == [RECORDS[number][1] for number in numbers]
 
 
