@@ -27,11 +27,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out lines that occur earlier, exactly or nearly, and update `n_chars`. A document that this leaves blank goes."""
+    """Cut out lines that occur earlier, exactly or nearly, and update `n_chars`. A document left blank goes."""
     rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
     cuts = F.col("line_numbers")
     rows = rows.join(per_document(repeated_lines(texts(docs))), "doc_id", "left")
-    rows = rows.withColumn("text", without_lines(F.col("row.text"), cuts)).where(cuts.isNull() | F.col("text").rlike(r"\S"))
+    rows = rows.withColumn("text", without_lines(F.col("row.text"), cuts))
+    rows = rows.where(cuts.isNull() | F.col("text").rlike(r"\S"))
     n_chars = F.when(cuts.isNull(), F.col("row.n_chars")).otherwise(F.length("text"))
     changed = {"text": F.col("text"), "n_chars": n_chars}
     return rows.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
@@ -44,7 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no passage of `benchmark`."""
-    return _only(docs, flag_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark")).where("NOT contaminated"))
+    flags = flag_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    return _only(docs, flags.where("NOT contaminated"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
