@@ -6,9 +6,11 @@ A session without that setting keeps them below its warehouse folder, which exec
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from functools import wraps
+from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -80,13 +82,34 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, written.get["n_rows"]
 
 
-def keep(table: DataFrame) -> DataFrame:
-    """Let a table that was materialized in the current scope outlive it, as if it had been made outside."""
+def keep(result: DataFrame) -> DataFrame:
+    """Let the folders that the result reads outlive the current scope, as if they had been made outside it."""
     *outer, current = _scopes.get()
-    current.remove(folder := _folder_of_table[table])
+    read = _folders_read_by(result._jdf.queryExecution().analyzed())
     if outer:
-        outer[-1].append(folder)
-    return table
+        outer[-1].extend(folder for folder in current if folder in read)
+    current[:] = [folder for folder in current if folder not in read]
+    return result
+
+
+def _folders_read_by(plan: Any) -> str:
+    leaves, subqueries = plan.collectLeaves(), plan.subqueriesAll()
+    sources = (leaves.apply(i) for i in range(leaves.size()))
+    relations = (source.relation() for source in sources if source.nodeName() == "LogicalRelation")
+    files = (relation for relation in relations if relation.getClass().getSimpleName() == "HadoopFsRelation")
+    nested = (_folders_read_by(subqueries.apply(i)) for i in range(subqueries.size()))
+    return " ".join([*(relation.location().rootPaths().mkString(" ") for relation in files), *nested])
+
+
+def frees_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator leave only those of its scratch tables that its result still reads."""
+
+    @wraps(operator)
+    def run(*args: Any, **kwargs: Any) -> DataFrame:
+        with scratch_scope():
+            return keep(operator(*args, **kwargs))
+
+    return run
 
 
 def discard(*tables: DataFrame) -> None:
