@@ -19,8 +19,8 @@ from docketry.plans.common import (
     SUBMITTED_PAGES_SQL,
     new_store,
 )
-from docketry.sources.page_folder import load_page_files, write_page_files
-from docketry.sources.scratch import scratch_folder
+from docketry.sources.page_folder import list_page_files, load_page_files, write_page_files
+from docketry.sources.scratch import discard, scratch_folder
 from docketry.sources.tables import read_table, read_tables, spread
 
 
@@ -134,9 +134,8 @@ def check_pages_with_checker(spark: SparkSession, data_dir: str, checker: checks
 def write_page_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the page folder from the table of files, and describe the files as they are then found in it."""
     root = scratch_folder(spark, "folder")
-    written = write_page_files(spread(read_table(spark, data_dir, "page_files").drop("modified_at")), root)
-    found = load_page_files(written, root).where(F.col("content").isNotNull())
-    return found.select("storage_path", n_bytes(), content_sha256())
+    discard(write_page_files(spread(read_table(spark, data_dir, "page_files").drop("modified_at")), root))
+    return load_page_files(list_page_files(spark, root), root).select("storage_path", n_bytes(), content_sha256())
 
 
 WRITE_PAGE_FOLDER_SQL = """

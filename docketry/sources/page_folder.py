@@ -1,76 +1,153 @@
-"""Page files on shared storage. A `storage_path` such as `/pages/a.jpg` is relative to a root folder."""
+"""Page files on shared storage. A `storage_path` such as `/pages/a.jpg` is relative to a root folder.
+
+Folders are listed and files are opened by tasks, so the application holds nothing per file.
+"""
 
 from __future__ import annotations
 
+import errno
 import hashlib
+import os
+import posixpath
 from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from docketry.functions.paths import PAGE_FOLDER, file_name
 from docketry.functions.photos import or_empty
-from docketry.sources.rows import Row, map_rows
-from docketry.sources.scratch import materialize
+from docketry.sources.rows import Row, file_tasks, map_rows
+from docketry.sources.scratch import materialize, materialize_and_count
 from docketry.sources.storage import Location, below, exists, open_filesystem, qualify, staging_area
 from docketry.sources.tables import no_rows
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# Why a path yields no bytes.
+NOT_FOUND = "not_found"
+READ_FAILED = "read_failed"
+EMPTY = "empty"
+
+_IMPOSSIBLE_PATH = (errno.ENOTDIR, errno.ENAMETOOLONG)
 # Hadoop's usual local file system looks for a checksum file beside each file, and fails if the name has a colon.
-_FOLDER_OPTIONS = {
+_IMAGE_OPTIONS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": True,
     "ignoreMissingFiles": True,
 }
 
 
-def _file_reader(root_uri: str) -> Callable[[str], bytes]:
-    filesystem, base = open_filesystem(root_uri)
+class _Folder:
+    """One task's access to the files below a root."""
+
+    def __init__(self, root_uri: str):
+        self._filesystem, self._base = open_filesystem(root_uri)
+
+    def _locate(self, storage_path: str | None) -> str:
+        is_plain = storage_path and "\0" not in storage_path and "//" not in storage_path
+        if not is_plain or posixpath.normpath(posixpath.join("/", storage_path)) != storage_path:
+            raise FileNotFoundError(f"not a plain path below the root folder: {storage_path!r}")
+        return below(self._base, storage_path)
+
+    def read(self, storage_path: str | None) -> bytes:
+        """The bytes. Raises FileNotFoundError if there is no such file, and another OSError if reading it fails."""
+        path = self._locate(storage_path)
+        try:
+            with self._filesystem.open_input_file(path) as file:
+                return file.read()
+        except FileNotFoundError:
+            raise
+        except OSError as error:
+            is_folder = error.errno is None and not self._filesystem.get_file_info(path).is_file
+            if is_folder or error.errno in _IMPOSSIBLE_PATH:
+                raise FileNotFoundError(str(error)) from error
+            raise
+
+    def describe(self, storage_path: str | None) -> Row:
+        try:
+            info = self._filesystem.get_file_info(self._locate(storage_path))
+        except OSError as error:
+            if isinstance(error, FileNotFoundError) or error.errno in _IMPOSSIBLE_PATH:
+                return {}
+            raise
+        return {"n_bytes": info.size, "modified_at": info.mtime}
+
+    def children(self, folder: str) -> Iterator[tuple[str, bool]]:
+        """The name of each entry, and whether it is a folder. A mounted folder is streamed in constant memory."""
+        path = below(self._base, folder)
+        if not isinstance(self._filesystem, fs.LocalFileSystem):
+            entries = self._filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+            yield from ((entry.base_name, not entry.is_file) for entry in entries)
+        elif os.path.isdir(path):
+            with os.scandir(path) as entries:
+                yield from ((entry.name, entry.is_dir(follow_symlinks=False)) for entry in entries)
+
+
+def _look_up(rows: DataFrame, root: Location, columns: str, find: Callable[[_Folder, str], Row]) -> DataFrame:
+    """Add columns that tasks find for each row's file by name."""
+    root_uri = qualify(rows.sparkSession, root)
 
-    def read(storage_path: str) -> bytes:
-        with filesystem.open_input_file(below(base, storage_path)) as file:
-            return file.read()
+    def look_up(rows: Iterator[Row]) -> Iterator[Row]:
+        folder = _Folder(root_uri)
+        return ({**row, **find(folder, row["storage_path"])} for row in rows)
 
-    return read
+    return map_rows(rows, look_up, StructType([*rows.schema, *StructType.fromDDL(columns)]))
 
 
-def _size_reader(root_uri: str) -> Callable[[str], int | None]:
-    filesystem, base = open_filesystem(root_uri)
-    return lambda storage_path: filesystem.get_file_info(below(base, storage_path)).size
+def load_page_files(rows: DataFrame, root: Location) -> DataFrame:
+    """Add the `content` of each row's `storage_path`; null if there is no such file. A failed read fails the task."""
 
+    def load(folder: _Folder, storage_path: str) -> Row:
+        try:
+            return {"content": folder.read(storage_path)}
+        except FileNotFoundError:
+            return {}
 
-def _look_up(rows: DataFrame, root: Location, field: StructField, make_reader: Callable[[str], Callable]) -> DataFrame:
-    """Add a column that tasks read from each row's file by name. The folder is never listed."""
-    root_uri = qualify(rows.sparkSession, root)
+    return _look_up(rows, root, "content binary", load)
 
-    def look_up(rows: Iterator[Row]) -> Iterator[Row]:
-        read = make_reader(root_uri)
-        for row in rows:
-            try:
-                value = read(row["storage_path"] or "")
-            except (OSError, ValueError):
-                value = None
-            yield {**row, field.name: value}
 
-    return map_rows(rows, look_up, StructType([*rows.schema, field]))
+def try_page_files(rows: DataFrame, root: Location) -> DataFrame:
+    """`load_page_files` that never fails. Rows without bytes get a `reason`, and the error's message as `detail`."""
 
+    def attempt(folder: _Folder, storage_path: str) -> Row:
+        try:
+            content = folder.read(storage_path)
+        except OSError as error:
+            reason = NOT_FOUND if isinstance(error, FileNotFoundError) else READ_FAILED
+            return {"reason": reason, "detail": str(error) or type(error).__name__}
+        return {"content": content, "reason": None if content else EMPTY}
 
-def load_page_files(rows: DataFrame, root: Location) -> DataFrame:
-    """Add the `content` of each row's `storage_path`; null where the file is gone or cannot be read."""
-    return _look_up(rows, root, StructField("content", BinaryType()), _file_reader)
+    return _look_up(rows, root, "content binary, reason string, detail string", attempt)
 
 
 def measure_page_files(rows: DataFrame, root: Location) -> DataFrame:
-    """Add the `n_bytes` of each row's `storage_path` without reading the file; null where it is gone."""
-    return _look_up(rows, root, StructField("n_bytes", LongType()), _size_reader)
+    """Add `modified_at` and `n_bytes` of each row's `storage_path` without reading the file; null where it is gone."""
+    return _look_up(rows, root, "modified_at timestamp, n_bytes bigint", _Folder.describe)
+
+
+def try_sizes(rows: DataFrame, root: Location) -> DataFrame:
+    """Add `n_bytes` as `measure_page_files` does, but where asking for it fails, give the `reason` read_failed."""
+
+    def attempt(folder: _Folder, storage_path: str) -> Row:
+        try:
+            return folder.describe(storage_path)
+        except OSError:
+            return {"reason": READ_FAILED}
+
+    return _look_up(rows, root, "n_bytes bigint, reason string", attempt)
+
+
+def dealt_out(rows: DataFrame) -> DataFrame:
+    """Rows that each stand for a file, in as many tasks as opening those calls for."""
+    rows, n_rows = materialize_and_count(rows)
+    return rows.repartition(file_tasks(rows, n_rows))
 
 
 def write_page_files(pages: DataFrame, root: Location, replace: bool = True) -> DataFrame:
-    """Write each row's `content` to its `storage_path`, and return the rows without their bytes.
+    """Write each row's `content` to its `storage_path`, if it has one, and return the rows without their bytes.
 
     Every task writes the rows it holds, so no photo is shuffled. Files are
     written in a staging folder and moved into place: readers never see half a
@@ -83,7 +160,7 @@ def write_page_files(pages: DataFrame, root: Location, replace: bool = True) ->
             files = area.writer()
             for batch in batches:
                 for path, content in zip(batch["storage_path"].to_pylist(), batch["content"].to_pylist()):
-                    if replace or files.size(path) != len(content):
+                    if path is not None and (replace or files.size(path) != len(content)):
                         files.put(path, content)
                 yield batch.drop_columns("content")
 
@@ -100,71 +177,84 @@ def checksum_notes(attachments: DataFrame, root: Location) -> DataFrame:
     root_uri = qualify(attachments.sparkSession, root)
 
     def checksums(rows: Iterator[Row]) -> Iterator[Row]:
-        read = _file_reader(root_uri)
+        folder = _Folder(root_uri)
         for note_id, pages in groupby(rows, itemgetter("note_id")):
             digest, n_pages = hashlib.sha256(), 0
             for page in pages:
-                digest.update(read(page["storage_path"]))
+                digest.update(folder.read(page["storage_path"]))
                 n_pages += 1
             yield {"note_id": note_id, "n_pages": n_pages, "pages_sha256": digest.hexdigest()}
 
-    # Paths weigh next to nothing, so the number of tasks is fixed rather than left to the shuffle size.
-    by_note = attachments.repartition(attachments.sparkSession.sparkContext.defaultParallelism, "note_id")
+    by_note = attachments.repartition(file_tasks(attachments, attachments.count()), "note_id")
     in_order = by_note.sortWithinPartitions("note_id", "page_index", "storage_path").select("note_id", "storage_path")
     return map_rows(in_order, checksums, "note_id string, n_pages bigint, pages_sha256 string")
 
 
-def read_page_files(spark: SparkSession, root: Location, suffix: str = ".jpg") -> DataFrame:
-    """The files of `<root>/pages` that end in `suffix`: `storage_path`, `modified_at`, `n_bytes` and `content`.
+def list_page_files(spark: SparkSession, root: Location, folder: str = PAGE_FOLDER, depth: int = 0) -> DataFrame:
+    """The `storage_path` of every file in a folder, or `depth` folders below it, empty and hidden ones included.
+
+    Only the names of one folder pass through one task, and they come back `dealt_out`.
+    """
+    folders = spark.range(1, numPartitions=1).select(F.lit(folder).alias("storage_path"))
+    for _ in range(depth):
+        folders = _entries(folders, root).where("is_folder").repartition(spark.sparkContext.defaultParallelism)
+    return dealt_out(_entries(folders, root).where("NOT is_folder").select("storage_path"))
+
+
+def _entries(folders: DataFrame, root: Location) -> DataFrame:
+    root_uri = qualify(folders.sparkSession, root)
+
+    def entries(rows: Iterator[Row]) -> Iterator[Row]:
+        for folder in map(itemgetter("storage_path"), rows):
+            for name, is_folder in _Folder(root_uri).children(folder):
+                yield {"storage_path": f"{folder}/{name}", "is_folder": is_folder}
+
+    return map_rows(folders, entries, "storage_path string, is_folder boolean")
+
+
+def _photos_among(files: DataFrame, root: Location) -> DataFrame:
+    named = files.where(file_name().rlike(r"(?s)\A[^._].*\.jpg\z"))
+    return measure_page_files(named, root).where("n_bytes > 0")
+
+
+def read_page_files(spark: SparkSession, root: Location) -> DataFrame:
+    """The `.jpg` files of `<root>/pages`: `storage_path`, `modified_at`, `n_bytes` and `content`.
 
     Empty files and names that start with a dot or an underscore are left out.
-    Bytes are only read if `content` is used.
     """
-    folder = qualify(spark, root) + PAGE_FOLDER
-    if not exists(folder):
-        return _as_page_files(no_rows(spark, _BINARY_FILES), suffix)
-    return _as_page_files(spark.read.load(folder, "binaryFile", _BINARY_FILES, **_FOLDER_OPTIONS), suffix)
+    return load_page_files(_photos_among(list_page_files(spark, root), root), root).where("content IS NOT NULL")
 
 
-def page_file_sizes(attachments: DataFrame, root: Location) -> DataFrame:
-    """`storage_path` and `n_bytes` of the files in `<root>/pages`, for an audit.
+def stream_page_files(spark: SparkSession, root: Location) -> DataFrame:
+    """`read_page_files` as a stream that has each file once, however old it is when it lands.
 
-    Spark's listing leaves out empty and hidden files, so listed paths that it
-    lacks are looked up by name. Such a file that nothing lists goes unseen.
+    Every trigger lists the folder in a task, and the names seen so far are kept in the stream's partitioned state.
     """
-    visible = read_page_files(attachments.sparkSession, root, suffix="").select("storage_path", "n_bytes")
-    unseen = attachments.select("storage_path").distinct().join(visible, "storage_path", "left_anti")
-    return visible.unionByName(measure_page_files(unseen, root).where("n_bytes IS NOT NULL"))
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    files = _entries(ticks.select(F.lit(PAGE_FOLDER).alias("storage_path")), root).where("NOT is_folder")
+    new = _photos_among(files.select("storage_path").repartition("storage_path"), root).dropDuplicates(["storage_path"])
+    return load_page_files(new, root).where("content IS NOT NULL")
+
+
+def page_file_sizes(attachments: DataFrame, root: Location) -> DataFrame:
+    """`storage_path` and `n_bytes` of every file in `<root>/pages`, and of those elsewhere that the rows list."""
+    paths = list_page_files(attachments.sparkSession, root).union(attachments.select("storage_path")).distinct()
+    return measure_page_files(dealt_out(paths), root).where("n_bytes IS NOT NULL").drop("modified_at")
 
 
 def read_page_images(spark: SparkSession, root: Location) -> DataFrame:
-    """The files of `<root>/pages` that Spark can decode: `storage_path`, `width`, `height` and 8-bit `pixels`."""
+    """The files of `<root>/pages` that Spark can decode: `storage_path`, `width`, `height` and 8-bit `pixels`.
+
+    Unlike all else here, Spark's image source lists the folder in the application.
+    """
     folder = qualify(spark, root) + PAGE_FOLDER
     if not exists(folder):
         return no_rows(spark, "storage_path string, width int, height int, pixels binary")
     # The origin is a URI, in which a plus sign stands for itself.
     name = F.url_decode(F.replace(file_name("image.origin"), F.lit("+"), F.lit("%2B")))
-    return spark.read.load(folder, "image", dropInvalid=True, **_FOLDER_OPTIONS).select(
+    return spark.read.load(folder, "image", dropInvalid=True, **_IMAGE_OPTIONS).select(
         F.concat(F.lit(f"{PAGE_FOLDER}/"), name).alias("storage_path"),
         "image.width",
         "image.height",
         F.col("image.data").alias("pixels"),
     )
-
-
-def stream_page_files(spark: SparkSession, root: Location, files_per_batch: int = 100_000) -> DataFrame:
-    """`read_page_files` as a stream. A file that lands with an old modification time is still picked up."""
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "365000d"}
-    folder = qualify(spark, root) + PAGE_FOLDER
-    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILES, **options, **_FOLDER_OPTIONS)
-    return _as_page_files(files, ".jpg")
-
-
-def _as_page_files(files: DataFrame, suffix: str) -> DataFrame:
-    name = file_name("path")
-    return files.where((F.col("length") > 0) & name.endswith(suffix) & ~name.rlike("^[._]")).select(
-        F.concat(F.lit(f"{PAGE_FOLDER}/"), name).alias("storage_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("n_bytes"),
-        "content",
-    )

@@ -14,6 +14,12 @@ Row = dict[str, Any]
 
 _BATCH_ROWS = 4_096
 _BATCH_BYTES = 16 * 2**20
+_FILES_PER_TASK = 4_000
+
+
+def file_tasks(rows: DataFrame, n_rows: int) -> int:
+    """How many tasks should share rows that each stand for a photo. Spark would go by their own tiny size."""
+    return max(n_rows // _FILES_PER_TASK, min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // 100), 1)
 
 
 def map_rows(
