@@ -1,15 +1,16 @@
 """Answering a whole table of searches without comparing every search with every note.
 
-A note can only match if its texts contain every literal piece of the search's
-terms. Each distinct search is therefore anchored at its rarest piece, an
-equi-join finds the texts that hold that piece, and the terms are tried on those alone.
-Notes with equal texts are reduced first, to a count or to their newest few, so
-a supplier with a third of all notes costs a search no more than any other.
+Each distinct term is matched once against the distinct texts of its box. A text can
+only match if it contains every literal piece of the term, so the term is anchored
+at its rarest piece, and is only tried on the texts that an equi-join finds for that.
+Notes are then reduced, to a count or to their newest few, per number term and supplier.
+Only those groups meet the searches, so the notes of a supplier cost a search no more than one note.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,22 +21,24 @@ from docketry.functions.text import strip
 from docketry.operators.pages import with_page_count
 from docketry.operators.search import RESULT_LIMIT, latest_notes_by
 from docketry.operators.suppliers import closest_known, name_counts
-from docketry.sources.scratch import materialize
+from docketry.sources.scratch import frees_scratch, materialize
 from docketry.sources.tables import spread
 
 # A literal run is cut into pieces of the greatest of these lengths that it reaches.
 _PIECE_LENGTHS = [0, 1, 2, 3, 4, 6, 8, 12]
-# Rarity is estimated in steps of this many rows. Any piece is a correct anchor, so that only affects speed.
+# Rarity is estimated from one text in this many. Any piece is a correct anchor, so that only affects speed.
 _RARITY_STEP = 10
 # Finding a character means scanning up to it, so long texts are first cut into overlapping chunks of this length.
 _CHUNK = 64
 
 _BOXES = ["supplier", "number"]
+_GROUP = ["number_term", "supplier"]
 
 # Condenses the notes that are equal in the given columns. It must also accept its own result.
 Reducer = Callable[[DataFrame, list[str]], DataFrame]
 
 
+@frees_scratch
 def answer_searches(
     requests: DataFrame, notes: DataFrame, attachments: DataFrame, limit: int = RESULT_LIMIT
 ) -> DataFrame:
@@ -53,6 +56,7 @@ def answer_searches(
     return answered.select("request_id", F.inline(F.coalesce("answer", F.array())))
 
 
+@frees_scratch
 def count_search_results(requests: DataFrame, notes: DataFrame, limit: int = RESULT_LIMIT) -> DataFrame:
     """`request_id`, `outcome` (invalid, no_match, complete or truncated), `n_matches` and `n_shown`."""
     requests = _with_patterns(requests)
@@ -67,6 +71,7 @@ def count_search_results(requests: DataFrame, notes: DataFrame, limit: int = RES
     )
 
 
+@frees_scratch
 def suggest_supplier_terms(requests: DataFrame, notes: DataFrame) -> DataFrame:
     """A "did you mean" for each supplier term that finds nothing: `term`, `n_requests` and `suggestion`.
 
@@ -100,88 +105,84 @@ def _with_patterns(requests: DataFrame) -> DataFrame:
 
 
 def _matches(requests: DataFrame, notes: DataFrame, reduce: Reducer) -> DataFrame:
-    """Each distinct valid search with the reduced rows that it matches.
-
-    A search without a number term meets the notes reduced by supplier, any other those reduced by both texts.
-    """
-    texts = notes.selectExpr(
-        "lower(supplier_name) AS supplier", "lower(note_number) AS number", "note_id", "entered_at", "1L AS n_notes"
-    )
-    reduced = materialize(reduce(texts, _BOXES))
-    supplier_key, number_key = _key(F.lit("supplier"), "supplier"), _key(F.lit("number"), "number")
-    by_supplier = reduce(reduced, ["supplier"]).withColumns({"by_number": F.lit(False), "text_key": supplier_key})
-    by_both = spread(reduced).select(
-        "*",
-        F.lit(True).alias("by_number"),
-        F.explode(F.array_distinct(F.array(supplier_key, number_key))).alias("text_key"),
-    )
+    """Each distinct valid search with the reduced rows that it matches. Terms and texts travel as keys."""
     searches = requests.where("valid").select("search_key", "supplier_pattern", "number_pattern").distinct()
-    return (
-        by_both.unionByName(by_supplier, allowMissingColumns=True)
-        .join(_candidates(searches, reduced), ["by_number", "text_key"])
-        .where(_box_matches("supplier") & _box_matches("number"))
-    )
-
-
-def _box_matches(box: str) -> Column:
-    return (F.col(f"{box}_pattern") == "") | terms.matches(F.col(box), F.col(f"{box}_plain"), F.col(f"{box}_regex"))
-
-
-def _ready_to_match(searches: DataFrame) -> DataFrame:
-    for box in _BOXES:
-        plain = terms.plain_text(f"{box}_pattern")
-        regex = F.when(plain.isNull(), terms.pattern_regex(f"{box}_pattern"))
-        searches = searches.withColumns({f"{box}_plain": plain, f"{box}_regex": regex})
-    return searches.withColumn("by_number", F.col("number_pattern") != "")
-
-
-def _candidates(searches: DataFrame, reduced: DataFrame) -> DataFrame:
-    """Each search with the keys of the texts that hold its rarest piece."""
-    wanted = materialize(_wanted_pieces(searches))
-    texts = spread(materialize(reduced.unpivot([], _BOXES, "box", "text").groupBy("box", "text").count()))
+    texts = notes.withColumns({"supplier": F.lower("supplier_name"), "number": F.lower("note_number")})
+    texts = texts.selectExpr(*_BOXES, "note_id", "entered_at", "1L AS n_notes")
+    patterns = searches.toDF("search_key", *_BOXES).unpivot([], _BOXES, "box", "pattern").where("pattern != ''")
+    found = _matching_texts(patterns.distinct(), texts.unpivot([], _BOXES, "box", "text").where("text IS NOT NULL"))
+    suppliers, numbers = (found.where(F.col("box") == box).drop("box").toDF(f"{box}_term", box) for box in _BOXES)
+
+    # A blank term matches every note, even one whose text is null.
+    blank_supplier, blank_number = (_key(F.lit(box), F.lit("")) for box in _BOXES)
+    keyed = texts.withColumns({box: _key(F.lit(box), box) for box in _BOXES})
+    by_term = keyed.join(numbers, "number").unionByName(keyed.withColumn("number_term", blank_number)).drop("number")
+    groups = materialize(reduce(by_term, _GROUP))
+    overall = reduce(groups, ["number_term"])
+
+    term_keys = (_key(F.lit(box), f"{box}_pattern").alias(f"{box}_term") for box in _BOXES)
+    searches = searches.select("search_key", *term_keys)
+    without_supplier = searches.where(F.col("supplier_term") == blank_supplier).join(overall, "number_term")
+    with_supplier = _groups_of(searches, suppliers, groups.select(*_GROUP).distinct()).join(groups, _GROUP)
+    return with_supplier.unionByName(without_supplier, allowMissingColumns=True)
+
+
+def _groups_of(searches: DataFrame, suppliers: DataFrame, groups: DataFrame) -> DataFrame:
+    """The suppliers that match both terms of each search. Its rarer term lists them and the other tests them."""
+    sides = {"supplier_term": suppliers, "number_term": groups}
+    sizes = materialize(suppliers.union(groups).toDF("term", "supplier").groupBy("term").count())
+    for term in sides:
+        searches = searches.join(sizes.toDF(term, f"{term}_size"), term)
+    by_supplier = F.col("supplier_term_size") <= F.col("number_term_size")
+    listed = [
+        searches.where(chosen).join(sides[term], term).join(sides[other], [other, "supplier"], "left_semi")
+        for chosen, (term, other) in zip((by_supplier, ~by_supplier), permutations(sides))
+    ]
+    return listed[0].unionByName(listed[1]).drop("supplier_term_size", "number_term_size")
+
+
+def _matching_texts(patterns: DataFrame, texts: DataFrame) -> DataFrame:
+    """`box`, `term_key` and `text_key` for each `pattern` and each distinct `text` of its box that it matches."""
+    plain = terms.plain_text("pattern")
+    regex = F.when(plain.isNull(), terms.pattern_regex("pattern"))
+    patterns = materialize(patterns.withColumns({"term_key": _key("box", "pattern"), "plain": plain, "regex": regex}))
+    wanted = _wanted_pieces(patterns)
+    texts = spread(materialize(texts.groupBy("box", "text").count().withColumn("text_key", _key("box", "text"))))
     rarity = (
-        _held_pieces(texts.where(F.rand(0) * _RARITY_STEP < F.col("count")))
+        _held_pieces(texts.where(F.rand(0) * _RARITY_STEP < 1))
         .join(wanted, "piece", "left_semi")
         .groupBy("piece")
-        .agg(F.sum(F.greatest("count", F.lit(_RARITY_STEP))).alias("n_rows"))
+        .agg(F.count("*").alias("n_texts"))
     )
-    anchors = (
+    anchors = materialize(
         wanted.join(materialize(rarity), "piece", "left")
-        .groupBy("search_key")
-        .agg(F.min_by("piece", F.struct(F.coalesce("n_rows", F.lit(0)), -F.col("length"))).alias("piece"))
+        .groupBy("term_key")
+        .agg(F.min_by("piece", F.struct(F.coalesce("n_texts", F.lit(0)), -F.col("length"))).alias("piece"))
     )
-    anchored = materialize(_ready_to_match(searches).join(anchors, "search_key"))
-    return materialize(_held_pieces(texts).join(anchored, "piece").drop("piece", "count").distinct())
+    candidates = _held_pieces(texts).join(anchors, "piece").select("term_key", "text_key").distinct()
+    tried = candidates.join(texts, "text_key").join(patterns.drop("box"), "term_key")
+    matching = tried.where(terms.matches(F.col("text"), F.col("plain"), F.col("regex")))
+    return materialize(matching.select("box", "term_key", "text_key"))
 
 
 def _key(box: Column | str, text: Column | str) -> Column:
-    # A hash collision only adds a candidate, which the terms then turn down.
-    return F.xxhash64(box, text)
+    """128 bits that stand for a term or a text of one box; null for null."""
+    return F.unhex(F.md5(F.concat(box, F.lit(":"), text)))
 
 
-def _wanted_pieces(searches: DataFrame) -> DataFrame:
-    """The pieces that a match must hold. That includes the empty one, which anchors a search without literal text."""
-    runs = F.create_map(
-        F.lit("supplier"),
-        F.array_append(terms.literal_runs("supplier_pattern"), ""),
-        F.lit("number"),
-        terms.literal_runs("number_pattern"),
-    )
-    cut = (
-        searches.select("search_key", F.explode(runs).alias("box", "runs"))
-        .withColumn("text", F.explode("runs"))
-        .withColumn("length", F.greatest(*(F.when(F.length("text") >= n, n) for n in _PIECE_LENGTHS)))
-    )
-    return _pieces(cut, "search_key", "length")
+def _wanted_pieces(patterns: DataFrame) -> DataFrame:
+    """The pieces that a match must hold. That includes the empty one, which anchors a term without literal text."""
+    runs = patterns.withColumn("text", F.explode(F.array_append(terms.literal_runs("pattern"), "")))
+    length = F.greatest(*(F.when(F.length("text") >= n, n) for n in _PIECE_LENGTHS))
+    return _pieces(runs.withColumn("length", length), "term_key", "length")
 
 
 def _held_pieces(texts: DataFrame) -> DataFrame:
-    keyed = texts.withColumn("text_key", _key("box", "text")).fillna("", "text")
-    return _pieces(keyed.withColumn("length", F.explode(F.lit(_PIECE_LENGTHS))), "text_key", "count")
+    return _pieces(texts.withColumn("length", F.explode(F.lit(_PIECE_LENGTHS))), "text_key")
 
 
 def _pieces(rows: DataFrame, *keep: str) -> DataFrame:
-    """The key of every stretch of `length` characters in `text`."""
+    """The hash of every stretch of `length` characters in `text`. A collision only adds a candidate."""
     length = F.col("length")
     last_start = F.when(length == 0, 1).otherwise(F.length("text") - length + 1)
     return (
@@ -189,5 +190,5 @@ def _pieces(rows: DataFrame, *keep: str) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(_CHUNK))))
         .withColumn("text", F.substr("text", "start", length + _CHUNK - 1))
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select(*keep, _key("box", F.substr("text", "start", length)).alias("piece"))
+        .select(*keep, F.xxhash64("box", F.substr("text", "start", length)).alias("piece"))
     )

@@ -9,10 +9,12 @@ from docketry.functions.terms import contains_term
 from docketry.functions.text import fold, folded_words
 from docketry.operators.graph import connected_components
 from docketry.operators.typos import best_within_typos, typo_links, typo_pairs
-from docketry.sources.scratch import materialize
+from docketry.sources.scratch import frees_scratch, materialize
 
 # In a shorter name, two edits are more likely another supplier than a typo.
 MIN_TYPO_LENGTH = 8
+# A mere suggestion may go further: one edit from three letters, and two from six.
+LETTERS_PER_EDIT = 3
 
 
 def name_counts(notes: DataFrame, name: Column) -> DataFrame:
@@ -63,6 +65,7 @@ def similar_names(notes: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFr
     )
 
 
+@frees_scratch
 def cluster_names(notes: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFrame:
     """Each lower-cased supplier name with the cluster that chains of typos connect it to.
 
@@ -89,26 +92,24 @@ def notes_across_spellings(notes: DataFrame, clusters: DataFrame, term: str) ->
     return found.select(*notes.columns, "cluster_name", contains_term("supplier_name", term).alias("is_direct"))
 
 
-def most_used_lookalikes(names: DataFrame, by_words: bool = True) -> DataFrame:
+def most_used_lookalikes(names: DataFrame) -> DataFrame:
     """Add `lookalike` and `lookalike_notes` to distinct `name` values with their `n_notes`.
 
     Lookalikes are equal or up to two edits apart once case, accents and spacing
-    are folded away. With `by_words` it is also enough that one has all the words
+    are folded away. It is also enough that one has all the words
     of the other, as when a legal form is left out or a remark is pasted in. A
     name with no better lookalike gets itself.
     """
     ranked = names.select("name", "n_notes", standing().alias("rank"), folded_words("name").alias("words"))
     ranked = materialize(ranked.withColumn("fold", F.array_join("words", "")))
-    proposals = ranked.unionByName(_alike_in_letters(ranked))
-    if by_words:
-        proposals = proposals.unionByName(_alike_in_words(ranked))
+    proposals = ranked.unionByName(_alike_in_letters(ranked)).unionByName(_alike_in_words(ranked))
     best = proposals.groupBy("name", "n_notes").agg(F.min("rank").alias("rank"))
     return best.selectExpr("name", "n_notes", "rank.name AS lookalike", "-rank.fewer_notes AS lookalike_notes")
 
 
 def _alike_in_letters(ranked: DataFrame) -> DataFrame:
     folds = materialize(ranked.where("fold != ''").groupBy("fold").agg(F.min("rank").alias("rank")))
-    near = best_within_typos(long_enough(folds.toDF("name", "rank"))).toDF("fold", "rank")
+    near = best_within_typos(folds.toDF("name", "rank"), LETTERS_PER_EDIT).selectExpr("name AS fold", "rank")
     return ranked.drop("rank").join(folds.unionByName(near), "fold")
 
 
@@ -120,10 +121,16 @@ def _alike_in_words(ranked: DataFrame) -> DataFrame:
     return worded.join(leaders, "word").where(nested).withColumn("rank", F.col("leader.rank")).select(ranked.columns)
 
 
+@frees_scratch
 def closest_known(texts: DataFrame, known: DataFrame) -> DataFrame:
     """`name`, `lookalike` and `lookalike_notes` for the names in `texts` that are spelt nearly like a `known` one.
 
-    `known` has `name` and `n_notes`.
+    `known` has `name` and `n_notes`. Case, accents and spacing aside, the fewest edits win, and then the most notes.
     """
-    resembling = most_used_lookalikes(with_unused(known, texts), by_words=False).where("lookalike_notes > 0")
-    return materialize(resembling.join(texts.select("name").distinct(), "name").drop("n_notes"))
+    rank = F.when(F.col("n_notes") > 0, standing()).alias("rank")
+    names = materialize(with_unused(known, texts).select("name", rank, fold("name").alias("fold")).where("fold != ''"))
+    folds = materialize(names.groupBy("fold").agg(F.min("rank").alias("own_rank")))
+    near = best_within_typos(folds.toDF("name", "rank"), LETTERS_PER_EDIT).withColumnRenamed("name", "fold")
+    asked = names.drop("rank").join(texts, "name", "left_semi").join(folds, "fold").join(near, "fold", "left")
+    best = asked.select("name", F.coalesce("own_rank", "near_rank", "rank").alias("best")).where("best IS NOT NULL")
+    return materialize(best.selectExpr("name", "best.name AS lookalike", "-best.fewer_notes AS lookalike_notes"))

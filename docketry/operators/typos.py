@@ -18,10 +18,10 @@ The names are read several times, so pass a stored table rather than a costly pl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketry.sources.scratch import materialize
+from docketry.sources.scratch import frees_scratch, materialize
 from docketry.sources.tables import spread
 
 MAX_EDITS = 2
@@ -51,13 +51,23 @@ def typo_links(names: DataFrame) -> DataFrame:
     return shared.join(firsts, _STENCIL).selectExpr("a", "name AS b").where("a < b")
 
 
-def best_within_typos(names: DataFrame) -> DataFrame:
-    """For each distinct `name` that has a neighbour within two edits, the lowest `rank` of itself and those."""
-    shared = _shared_stencils(names)
-    best = materialize(shared.join(names, "name").groupBy(*_STENCIL).agg(F.min("rank").alias("rank")))
-    return shared.join(best, _STENCIL).groupBy("name").agg(F.min("rank").alias("rank"))
+def best_within_typos(names: DataFrame, letters_per_edit: int = 0) -> DataFrame:
+    """For each distinct `name` that has a neighbour within two edits, the lowest `rank` of itself and those.
+
+    `near_rank` is the same within one edit, and null ranks never win. A name only takes part in one edit for each
+    `letters_per_edit` letters that it has.
+    """
+    edits = F.when(F.col("single_gap"), 1).otherwise(MAX_EDITS)
+    shared = _shared_stencils(names).where(F.length("name") >= letters_per_edit * edits)
+
+    def lowest(near: str) -> list[Column]:
+        return [F.min("rank").alias("rank"), F.min(F.when(F.col("single_gap"), F.col(near))).alias("near_rank")]
+
+    best = materialize(shared.join(names, "name").groupBy(*_STENCIL).agg(*lowest("rank")))
+    return shared.join(best, _STENCIL).groupBy("name").agg(*lowest("near_rank"))
 
 
+@frees_scratch
 def _shared_stencils(names: DataFrame) -> DataFrame:
     """Each name with those of its stencils that another name has too.
 

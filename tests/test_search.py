@@ -154,3 +154,11 @@ def test_terms_that_find_nothing_get_a_suggestion(spark):
         ("nobody at all", 1, None),
         ("torlanquet", 2, "vorlanquet"),
     ]
+
+
+def test_short_terms_get_the_nearest_suggestion_and_nonsense_gets_none(spark):
+    names = ["Martin", "Martel", "Martel", "Fétèlax", "Bolt"]
+    notes = frame(spark, "notes", [(f"n{i}", "1", name) for i, name in enumerate(names)])
+    expected = {"martim": "martin", "ftéèlax": "fétèlax", "bokt": "bolt", "bxxt": None, "qzw": None, "xq": None}
+    requests = frame(spark, "search_requests", [(i, at(), term) for i, term in enumerate(expected)])
+    assert dict(rows_of(bulk_search.suggest_supplier_terms(requests, notes), "term", "suggestion")) == expected

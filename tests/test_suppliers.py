@@ -65,7 +65,8 @@ def test_each_name_learns_the_best_rank_among_its_neighbours(spark, tricky_names
     for a, b, _ in close_pairs(tricky_names):
         for name in (a, b):
             expected[name] = min(expected.get(name, ranks[name]), ranks[a], ranks[b])
-    assert dict(rows_of(best_within_typos(frame(spark, "name string, rank int", ranks.items())))) == expected
+    best = best_within_typos(frame(spark, "name string, rank int", ranks.items()))
+    assert dict(rows_of(best, "name", "rank")) == expected
 
 
 def test_similar_names_and_their_clusters(spark, data_root):
