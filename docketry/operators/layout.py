@@ -1,39 +1,67 @@
 """Where the tables, form fields and text blocks of a page lie, judged by its ink alone. No text is read.
 
-A page is reduced to a coarse grid, one bit mask per row of cells. Rows without a
-blank row between them form a block, and gutters that run through all of a
-block's rows divide it into columns. The page has to be upright and fill the photo.
+Rule lines are set aside first. The rest of the ink forms lines of print, which gutters divide into spans, all at the
+photo's own resolution. Lines make one block if rules enclose them together, or if they follow each other closely and
+their spans line up. The page has to be upright and fill the photo.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-# On an A4 page a cell is then about as high as a line of print. A row of cells has to fit in a bigint.
-_CELLS_ACROSS = 60
-_MIN_CELL_PIXELS = 8
 # Grey levels between ink and paper below which a page counts as blank.
 _MIN_CONTRAST = 48
-# The share of dark pixels from which a cell counts as inked.
-_MIN_INK = 0.1
+# As shares of the page's width: the least length of a rule across and down, the greatest thickness of a rule or of a
+# break within a line, and the gap that is a gutter however tall the line is.
+_RULE_ACROSS, _RULE_DOWN, _THIN, _SURE_GUTTER = 1 / 4, 1 / 8, 1 / 200, 1 / 50
+# In line heights: the least gutter, and the greatest gaps between lines of text and between rows of a table.
+_GUTTER, _TEXT_GAP, _ROW_GAP = 0.7, 1, 4
 
+# `frame` numbers the stretches of the page that rules run down; it is 0 outside them.
+_LINES = "array<struct<top int, bottom int, frame int, spans array<struct<left int, right int>>>>"
 
-def _ink_rows(pixels: bytes, width: int, height: int, cell: int) -> list[int]:
-    channels = np.frombuffer(pixels, np.uint8).reshape(height, width, -1)
-    grey = channels[:, :, :3].min(axis=2)
-    ink, paper = np.percentile(grey, [0.5, 90])
-    if paper - ink < _MIN_CONTRAST:
-        return []
-    dark = np.pad(grey < (ink + paper) / 2, ((0, -height % cell), (0, -width % cell)))
-    inked = dark.reshape(-1, cell, dark.shape[1] // cell, cell).mean(axis=(1, 3)) >= _MIN_INK
-    return (inked @ (1 << np.arange(inked.shape[1], dtype=np.int64))).tolist()
+
+def _runs(flags: np.ndarray, min_gap: float = 1) -> list[list[int]]:
+    """The start and end of each stretch of set flags, running across gaps of less than `min_gap`."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    gaps = edges[1:-1].reshape(-1, 2)
+    wide = gaps[gaps[:, 1] - gaps[:, 0] >= min_gap]
+    return np.concatenate([edges[:1], wide.ravel(), edges[-1:]]).reshape(-1, 2).tolist()
+
+
+def _stroke_lengths(ink: np.ndarray) -> np.ndarray:
+    """For each inked pixel, the length of the unbroken stretch of ink across that holds it."""
+    lengths = np.diff(np.flatnonzero(np.diff(ink, prepend=False, append=False)))[::2]
+    strokes = np.zeros(ink.shape, np.int32)
+    strokes[ink] = np.repeat(lengths, lengths)
+    return strokes
 
 
-def _bit_length(mask: Column) -> Column:
-    return F.length(F.bin(mask))
+def _lines(pixels: bytes, width: int, height: int) -> list[tuple]:
+    grey = np.frombuffer(pixels, np.uint8).reshape(height, width, -1)[:, :, :3].min(axis=2)
+    darkest, paper = np.percentile(grey, [0.1, 90])
+    if paper - darkest < _MIN_CONTRAST:
+        return []
+    ink, thin = grey < (darkest + paper) / 2, max(width * _THIN, 1)
+    across, down = _stroke_lengths(ink), _stroke_lengths(ink.T).T
+    long_across, long_down = across >= width * _RULE_ACROSS, down >= width * _RULE_DOWN
+    level = long_across & (_stroke_lengths(long_across.T).T <= thin)
+    upright = long_down & (_stroke_lengths(long_down) <= thin)
+
+    frames = np.zeros(height, int)
+    for number, (top, bottom) in enumerate(_runs(upright.any(axis=1)), 1):
+        # Two rules are a mere border; it takes a third to divide what lies between them.
+        frames[top:bottom] = number * (len(_runs(upright[top:bottom].any(axis=0))) > 2)
+    printed, lines = ink & ~level & ~upright, []
+    for top, bottom in _runs(printed.any(axis=1), 2 * thin):
+        spans = _runs(printed[top:bottom].any(axis=0), min(_GUTTER * (bottom - top), width * _SURE_GUTTER))
+        lines.append((top, bottom, frames[top], list(map(tuple, spans))))
+    return lines
 
 
 def find_blocks(images: DataFrame) -> DataFrame:
@@ -41,43 +69,43 @@ def find_blocks(images: DataFrame) -> DataFrame:
 
     A table has several rows in several columns, or one row of three or more. A
     form field is one row with a label and a value. All else is text. A page
-    without ink gives one row of kind blank.
+    without print gives one row of kind blank.
     """
-
-    @F.arrow_udf("array<bigint>")
-    def ink_rows(pixels: pa.Array, widths: pa.Array, heights: pa.Array, cells: pa.Array) -> pa.Array:
-        pages = zip(pixels, widths.to_pylist(), heights.to_pylist(), cells.to_pylist())
-        return pa.array([_ink_rows(page.as_py(), *size) for page, *size in pages], pa.list_(pa.int64()))
-
-    cell, mask = F.col("cell"), F.col("mask")
-    grids = images.withColumn("cell", F.greatest(F.ceil(F.col("width") / _CELLS_ACROSS), F.lit(_MIN_CELL_PIXELS)))
-    rows = grids.select(
-        "storage_path", "cell", "width", "height", F.posexplode_outer(ink_rows("pixels", "width", "height", "cell"))
-    ).withColumnsRenamed({"pos": "row", "col": "mask"})
-
-    downwards = Window.partitionBy("storage_path").orderBy("row")
-    opens_block = (mask != 0) & (F.lag(mask, default=0).over(downwards) == 0)
+    line_type = to_arrow_type(DataType.fromDDL(_LINES))
+
+    @F.arrow_udf(_LINES)
+    def lines_of(pixels: pa.Array, widths: pa.Array, heights: pa.Array) -> pa.Array:
+        pages = zip(pixels, widths.to_pylist(), heights.to_pylist())
+        return pa.array([_lines(page.as_py(), *size) for page, *size in pages], line_type)
+
+    lines = images.select("storage_path", F.explode_outer(lines_of("pixels", "width", "height")).alias("line"))
+    downwards = Window.partitionBy("storage_path").orderBy("line.top")
+    line, above = F.col("line"), F.col("above")
+    overlaps = F.zip_with("line.spans", "above.spans", lambda a, b: (a["left"] < b["right"]) & (b["left"] < a["right"]))
+    widest_gap = (line["bottom"] - line["top"]) * F.when(F.size(line["spans"]) > 1, _ROW_GAP).otherwise(_TEXT_GAP)
+    lines_up = F.forall(overlaps, lambda overlap: overlap) & (line["top"] - above["bottom"] <= widest_gap)
+    continues = lines_up | ((line["frame"] > 0) & (line["frame"] == above["frame"]))
     blocks = (
-        rows.withColumn("block_no", F.count_if(opens_block).over(downwards))
-        .where(~mask.eqNullSafe(0))
-        .groupBy("storage_path", "block_no", "cell", "width", "height")
-        .agg(F.min("row").alias("first_row"), F.count("row").alias("n_rows"), F.bit_or(mask).alias("mask"))
+        lines.withColumn("above", F.lag(line).over(downwards))
+        .withColumn("block_no", F.count_if(line.isNotNull() & ~continues.eqNullSafe(True)).over(downwards))
+        .groupBy("storage_path", "block_no")
+        .agg(
+            F.min(F.array_min("line.spans.left")).alias("left"),
+            F.min("line.top").alias("top"),
+            F.max(F.array_max("line.spans.right")).alias("right"),
+            F.max("line.bottom").alias("bottom"),
+            F.count(line).alias("n_rows"),
+            F.coalesce(F.max(F.array_size("line.spans")), F.lit(0)).alias("n_columns"),
+        )
     )
-    n_columns = F.coalesce(F.bit_count(mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))), F.lit(0))
+    n_columns = F.col("n_columns")
     kind = (
         F.when(n_columns == 0, "blank")
         .when(n_columns == 1, "text")
         .when((n_columns == 2) & (F.col("n_rows") == 1), "form_field")
         .otherwise("table")
     )
-    box = {
-        "left": (_bit_length(mask.bitwiseAND(-mask)) - 1) * cell,
-        "top": F.col("first_row") * cell,
-        "right": F.least(_bit_length(mask) * cell, "width"),
-        "bottom": F.least((F.col("first_row") + F.col("n_rows")) * cell, "height"),
-    }
-    edges = (F.when(mask.isNotNull(), edge).cast("int").alias(name) for name, edge in box.items())
-    return blocks.select("storage_path", "block_no", kind.alias("kind"), *edges, "n_rows", n_columns.alias("n_columns"))
+    return blocks.select("storage_path", "block_no", kind.alias("kind"), *blocks.columns[2:])
 
 
 def analyze_layout(files: DataFrame, images: DataFrame) -> DataFrame:

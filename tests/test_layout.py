@@ -33,10 +33,31 @@ def test_the_blocks_of_a_drawn_page_are_found(spark, tmp_path, zoom):
     found = analyze_layout(write_page_files(files, tmp_path), read_page_images(spark, tmp_path))
     in_order = rows_of(found.orderBy("storage_path", "block_no"), "kind", "n_columns", "left", "top", "right", "bottom")
     assert [(kind, n_columns, *(edge // zoom for edge in box if edge)) for kind, n_columns, *box in in_order] == [
-        ("text", 1, 100, 50, 500, 90),
+        ("text", 1, 100, 50, 499, 90),
         ("form_field", 2, 50, 120, 420, 130),
         ("table", 3, 50, 200, 550, 300),
         ("blank", 0),
         ("undecodable", 0),
         ("undecodable", 0),
     ]
+
+
+def test_ruled_spaced_and_tight_tables_are_each_one_table(spark, tmp_path):
+    ruled, spaced, tight = np.full((3, 1600, 1200), 220)
+    for top in range(200, 500, 60):
+        for left in (100, 400, 700):
+            ruled[top + 20 : top + 40, left + 20 : left + 200 : 2] = 20
+        spaced[top : top + 20, 100 : 100 + top : 2] = spaced[top : top + 20, 700:900:2] = 20
+        for left in range(100, 700, 150):
+            tight[top // 3 : top // 3 + 8, left : left + 143 : 2] = 20
+    ruled[330:360, 420:600] = ruled[340:360, 720:900] = 220
+    ruled[200:501:60, 100:1001] = ruled[200:501, 100:1001:300] = 20
+    pages = {"ruled": ruled, "spaced": spaced, "tight": tight}
+    files = frame(spark, "page_files", [(f"/pages/{name}", None, png(page)) for name, page in pages.items()])
+
+    found = analyze_layout(write_page_files(files, tmp_path), read_page_images(spark, tmp_path))
+    assert sorted(rows_of(found, "storage_path", "kind", "n_rows", "n_columns")) == [
+        ("/pages/ruled", "table", 5, 3),
+        ("/pages/spaced", "table", 5, 2),
+        ("/pages/tight", "table", 5, 4),
+    ]
