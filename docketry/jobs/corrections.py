@@ -20,7 +20,8 @@ MAX_BACKLOG = 30
 
 def rename_suppliers(requests: DataFrame, store: Store) -> None:
     """Publish a new version of the notes with the requests applied. The old version stays readable throughout."""
-    store.replace_notes(renames.rename_suppliers(store.notes(), requests))
+    with store.writing():
+        store.replace_notes(renames.rename_suppliers(store.notes(), requests))
 
 
 def stage_renames(requests: DataFrame, store: Store, batch: str) -> Folder:
@@ -34,13 +35,14 @@ def merge_renames(requests: DataFrame, store: Store, batch: str, max_backlog: in
 
     Readers see the whole batch or none of it. `batch` labels its rows in `name_changes`.
     """
-    staged = stage_renames(requests, store, batch)
-    if store.corrections.read(staged).isEmpty():
-        store.corrections.discard(lambda folder: folder == staged)
-        return
-    store.corrections.publish(staged)
-    if store.correction_backlog() >= max_backlog:
-        store.replace_notes(store.notes())
+    with store.writing():
+        staged = stage_renames(requests, store, batch)
+        if store.corrections.read(staged).isEmpty():
+            store.corrections.discard(lambda folder: folder == staged)
+            return
+        store.corrections.publish(staged)
+        if store.correction_backlog() >= max_backlog:
+            store.replace_notes(store.notes())
 
 
 def name_changes(store: Store) -> DataFrame:
@@ -50,8 +52,9 @@ def name_changes(store: Store) -> DataFrame:
 
 def merge_spellings(store: Store) -> DataFrame:
     """Give every note its supplier's commonest spelling, in a new version of the notes. Returns the changes."""
-    notes = store.notes()
-    changes = materialize(suppliers.spelling_changes(notes))
-    respelt = notes.join(changes, "note_id", "left")
-    store.replace_notes(respelt.withColumn("supplier_name", F.coalesce("new_name", "supplier_name")))
+    with store.writing():
+        notes = store.notes()
+        changes = materialize(suppliers.spelling_changes(notes))
+        respelt = notes.join(changes, "note_id", "left")
+        store.replace_notes(respelt.withColumn("supplier_name", F.coalesce("new_name", "supplier_name")))
     return changes

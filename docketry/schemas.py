@@ -31,3 +31,5 @@ STORED_NOTES = f"{NOTES}, submission_id string, last_seq bigint, entry_month str
 STORED_ATTACHMENTS = f"{ATTACHMENTS}, page_index int, check_warning string, entry_month string"
 RECEIPTS = "submission_id string, status string, note_id string"
 CORRECTIONS = "batch string, note_id string, seq bigint, old_name string, new_name string"
+WARNINGS = "submission_id string, page_no int, warning string"
+REPLACEMENTS = "note_id string, kept_id string"

@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -132,6 +133,11 @@ class VersionedTable(FolderSeries):
         """The rows of one version."""
         return super().read(*folders).drop("load")
 
+    def has_changed_since(self, rows: DataFrame) -> bool:
+        """Whether the rows read this table, but not all files of its current version."""
+        read = {file for file in rows.inputFiles() if f"{open_filesystem(self._uri)[1]}/" in unquote(file)}
+        return bool(read) and not read.issuperset(self.read_latest().inputFiles())
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to the current version, or start the first one."""
         latest = self.latest()

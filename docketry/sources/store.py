@@ -4,17 +4,24 @@
     attachments/  one folder per version of the table
     pages/        one file per photo
     receipts/     what became of each submission
+    warnings/     the photos of each submission that failed their check
     corrections/  one folder per batch of supplier corrections
+    replacements/ which note took the place of each merged one
 
-Any number of readers can run beside one writer. Old versions are left in place.
+Any number of readers can run beside one writer; jobs take turns through `Store.writing`.
+Old versions are left in place.
 """
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry import schemas
+from docketry.sources.claims import BusyError, sole_writer
 from docketry.sources.series import FolderSeries, VersionedTable
 from docketry.sources.storage import Location, qualify
 
@@ -23,15 +30,25 @@ UNSORTED = "unsorted"
 
 
 class Store:
-    """Reads and writes the tables below `root`. A root that does not exist yet is an empty store."""
+    """Reads and writes the tables below `root`. A root that does not exist yet is an empty store.
+
+    A job that finds another one writing waits for up to `patience`, and then raises `BusyError`.
+    """
 
-    def __init__(self, spark: SparkSession, root: Location):
+    def __init__(self, spark: SparkSession, root: Location, patience: timedelta = timedelta(0)):
         self.spark = spark
+        self._patience = patience
         self.root = qualify(spark, root)
         self.corrections = FolderSeries(spark, f"{self.root}/corrections", schemas.CORRECTIONS)
         self._notes = VersionedTable(spark, f"{self.root}/notes", schemas.STORED_NOTES, "entry_month")
         self._attachments = VersionedTable(spark, f"{self.root}/attachments", schemas.STORED_ATTACHMENTS, "entry_month")
         self._receipts = VersionedTable(spark, f"{self.root}/receipts", schemas.RECEIPTS)
+        self._warnings = VersionedTable(spark, f"{self.root}/warnings", schemas.WARNINGS)
+        self._replacements = VersionedTable(spark, f"{self.root}/replacements", schemas.REPLACEMENTS)
+
+    def writing(self) -> AbstractContextManager[None]:
+        """Be the store's only writer. Hold it from the first read that a change depends on to the last write."""
+        return sole_writer(self.root, self._patience)
 
     def notes(self) -> DataFrame:
         """The notes with every published correction applied.
@@ -61,6 +78,14 @@ class Store:
         """One row per submission that has been refused or stored completely."""
         return self._receipts.read_latest()
 
+    def receipts_with_warnings(self) -> DataFrame:
+        """The receipts, once for each failed photo with its `page_no` and `warning`, or else once with `page_no` 0."""
+        return self.receipts().join(self._warnings.read_latest(), "submission_id", "left").fillna(0, "page_no")
+
+    def replacements(self) -> DataFrame:
+        """The `note_id` of each note that was merged into another, and that one as `kept_id`."""
+        return self._replacements.read_latest()
+
     def has_receipts(self) -> bool:
         """Whether any ingest into this store has finished."""
         return self._receipts.latest() is not None
@@ -77,12 +102,22 @@ class Store:
         """Add receipts for submissions that have none yet."""
         self._receipts.append(receipts)
 
+    def append_warnings(self, warnings: DataFrame) -> None:
+        """Add the warnings that are not stored yet."""
+        _append_new(self._warnings, warnings, "submission_id", "page_no")
+
+    def append_replacements(self, replacements: DataFrame) -> None:
+        """Record replacements for the notes that have none yet."""
+        _append_new(self._replacements, replacements, "note_id")
+
     def replace_notes(self, notes: DataFrame) -> None:
         """Publish a new version, which takes the place of the old one and of all corrections so far."""
+        _require_current(self._notes, notes)
         self._notes.write(_with_month(notes), self.last_correction_step())
 
     def replace_attachments(self, attachments: DataFrame) -> None:
         """Publish a new version of the attachment rows."""
+        _require_current(self._attachments, attachments)
         self._attachments.write(_with_month(attachments), 0)
 
     def replace_receipts(self, receipts: DataFrame) -> None:
@@ -108,7 +143,12 @@ def _with_month(rows: DataFrame) -> DataFrame:
     return rows if "entry_month" in rows.columns else _unsorted(rows)
 
 
-def _append_new(table: VersionedTable, rows: DataFrame, key: str) -> None:
+def _require_current(table: VersionedTable, rewritten: DataFrame) -> None:
+    if table.has_changed_since(rewritten):
+        raise BusyError("the table has changed since it was read, so replacing it would lose rows; read it again")
+
+
+def _append_new(table: VersionedTable, rows: DataFrame, *key: str) -> None:
     # Narrowing the stored keys first means that a small load scans the table without shuffling it.
-    stored = table.read_latest().select(key).join(rows.select(key), key, "left_semi")
-    table.append(rows.join(stored, key, "left_anti"))
+    stored = table.read_latest().select(*key).join(rows.select(*key), list(key), "left_semi")
+    table.append(rows.join(stored, list(key), "left_anti"))
