@@ -79,3 +79,13 @@ def measure_jpeg(photo: bytes) -> dict[str, int]:
     if not jpeg_is_complete(photo):
         raise ValueError("the JPEG is cut short")
     return {"width": size[0], "height": size[1]}
+
+
+def require_whole_jpeg(photo: bytes) -> None:
+    """A quick checker for `check_pages` that only looks at both ends of the photo."""
+    if not photo:
+        raise ValueError("empty")
+    if not photo.startswith(JPEG_SIGNATURE):
+        raise ValueError("not a JPEG")
+    if not jpeg_is_complete(photo):
+        raise ValueError("cut short")

@@ -1,7 +1,7 @@
 """Storing notes, from submissions or from the click log.
 
 There is no transaction across tables and files. Instead the writes come in a
-fixed order (notes, page files, attachment rows, receipts), ids depend only on
+fixed order (notes, page files, attachment rows, warnings, receipts), ids depend only on
 the `submission_id`, and each write skips what is there. So an attachment row
 never precedes its note or file, and a rerun completes the same notes.
 """
@@ -14,11 +14,13 @@ from enum import Enum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField
 
 from docketry.operators import captures, submissions
 from docketry.operators.checks import Checker, check_pages
+from docketry.sources.origins import ORIGIN, fetch, with_origin
 from docketry.sources.page_folder import write_page_files
-from docketry.sources.scratch import materialize, scratch_scope
+from docketry.sources.scratch import materialize_and_count, scratch_scope
 from docketry.sources.store import Store
 from docketry.sources.tables import spread
 
@@ -44,12 +46,22 @@ def ingest_submissions(
     """Validate the submissions and store the accepted ones. `store.receipts()` then has the status of each.
 
     `today` dates undated forms and `now` is the time of entry; both default to
-    the clock. A photo that fails the `checker` is stored all the same, with the
-    warning on its attachment row.
+    the clock. Every photo is checked, those of refused forms too. One that fails
+    the `checker` is stored all the same, and its warning is on its attachment row
+    and in `store.receipts_with_warnings()`.
     """
-    with scratch_scope():
-        forms = materialize(submissions.review_submissions(rows, today))
-        pages = submissions.explode_pages(submissions.accepted(submissions.validate_submissions(spread(rows))))
+    with store.writing(), scratch_scope():
+        forms, n_forms = materialize_and_count(submissions.review_submissions(rows, today))
+        forms, n_new = _unfinished(forms, n_forms, store)
+        if not n_new:
+            return
+        if n_new == n_forms:
+            rows = spread(rows)
+        else:
+            # Joining the photos with the new forms would shuffle them all.
+            new = with_origin(rows, "pages").join(forms, "submission_id", "left_semi")
+            rows = fetch(new, rows.schema["pages"])
+        pages = submissions.explode_pages(submissions.validate_submissions(rows), "status")
         _store(forms, pages, store, now, checker, stop_after)
 
 
@@ -63,25 +75,40 @@ def ingest_captures(
 ) -> None:
     """Replay a click log and store each accepted save as a note with its draft's pages."""
     with scratch_scope():
-        store_saves(captures.assemble_drafts(events), events, store, today=today, now=now, checker=checker)
+        saved = captures.assemble_drafts(with_origin(events, "content"), carry=ORIGIN)
+        store_saves(saved, store, today=today, now=now, checker=checker)
 
 
 def store_saves(
     saved_pages: DataFrame,
-    photos: DataFrame,
     store: Store,
     *,
     today: date | None = None,
     now: datetime | None = None,
     checker: Checker | None = None,
 ) -> None:
-    """Store a result of `captures.saved_pages`. `photos` has the `content` by `session_id` and `seq`."""
-    with scratch_scope():
-        saved_pages = materialize(saved_pages.select(captures.save_submission_id(), "*"))
-        forms = submissions.normalize_submissions(saved_pages.where("page_index = 0"), today)
-        places = saved_pages.selectExpr("submission_id", "page_index", "session_id", "add_seq AS seq")
-        pages = spread(photos.select("session_id", "seq", "content")).join(places, ["session_id", "seq"])
-        _store(forms.withColumn("status", F.lit(submissions.OK)), pages, store, now, checker)
+    """Store a result of `captures.saved_pages` that carries the `ORIGIN` of each photo.
+
+    The task that writes a photo reads it from there, so none is shuffled.
+    """
+    with store.writing(), scratch_scope():
+        saved = saved_pages.select(captures.save_submission_id(), F.lit(submissions.OK).alias("status"), "*")
+        saved, n_new = _unfinished(*materialize_and_count(saved), store)
+        if n_new:
+            forms = submissions.normalize_submissions(saved.where("page_index = 0"), today)
+            places = saved.select("submission_id", "status", "page_index", *ORIGIN)
+            _store(forms, fetch(places, StructField("content", BinaryType())), store, now, checker)
+
+
+def _unfinished(rows: DataFrame, n_rows: int, store: Store) -> tuple[DataFrame, int]:
+    """The rows whose submission has no receipt yet, and their number."""
+    if n_rows and store.has_receipts():
+        # Narrowing the receipts first means that a small load scans them without shuffling them.
+        finished = store.receipts().select("submission_id").join(rows, "submission_id", "left_semi")
+        rows, n_rows = materialize_and_count(rows.join(finished, "submission_id", "left_anti"))
+    if not n_rows:
+        logger.info("nothing new for %s", store.root)
+    return rows, n_rows
 
 
 def _store(
@@ -92,26 +119,21 @@ def _store(
     checker: Checker | None,
     stop_after: Step | None = None,
 ) -> None:
-    """`forms` has one validated row per submission. `pages` has those of the accepted ones, and may repeat rows."""
-    if store.has_receipts():
-        finished = materialize(store.receipts().select("submission_id").join(forms, "submission_id", "left_semi"))
-        forms, pages = (rows.join(finished, "submission_id", "left_anti") for rows in (forms, pages))
-    if forms.isEmpty():
-        logger.info("nothing new for %s", store.root)
-        return
-
+    """`forms` has one validated row per submission. `pages` has their photos with the `status`, and may repeat rows."""
+    is_accepted = F.col("status") == submissions.OK
     notes = submissions.stamp_notes(forms, now)
     store.append_notes(submissions.accepted(notes))
     if stop_after is Step.NOTES:
         return
 
-    placed = submissions.assign_page_paths(pages).select("photo_id", "note_id", "storage_path", "page_index", "content")
-    written = write_page_files(check_pages(placed, checker), store.root, replace=False)
+    page = ["submission_id", "photo_id", "note_id", "storage_path", "page_index"]
+    placed = submissions.assign_page_paths(pages).withColumn("storage_path", F.when(is_accepted, F.col("storage_path")))
+    written = write_page_files(check_pages(placed.select(*page, "content"), checker), store.root, replace=False)
     if stop_after is Step.FILES:
         return
 
-    attachments = written.groupBy("photo_id", "note_id", "storage_path", "page_index").agg(
-        F.max("check_warning").alias("check_warning")
-    )
-    store.append_attachments(attachments)
-    store.append_receipts(notes.withColumn("note_id", F.when(F.col("status") == submissions.OK, F.col("note_id"))))
+    checked = written.groupBy(*page).agg(F.max("check_warning").alias("check_warning"))
+    store.append_attachments(checked.where("storage_path IS NOT NULL"))
+    failed = written.where("NOT check_ok").groupBy("submission_id", (F.col("page_index") + 1).alias("page_no"))
+    store.append_warnings(failed.agg(F.max("check_warning").alias("warning")))
+    store.append_receipts(notes.withColumn("note_id", F.when(is_accepted, F.col("note_id"))))

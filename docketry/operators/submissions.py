@@ -67,9 +67,9 @@ def stamp_notes(forms: DataFrame, now: datetime | None = None) -> DataFrame:
     return with_note_id(forms).withColumn("entered_at", F.lit(now) if now else F.current_timestamp())
 
 
-def explode_pages(submissions: DataFrame) -> DataFrame:
-    """`submission_id`, `page_index` from 0 and `content` for every photo, null ones included."""
-    return submissions.select("submission_id", F.posexplode("pages").alias("page_index", "content"))
+def explode_pages(submissions: DataFrame, *carry: str) -> DataFrame:
+    """`submission_id`, the `carry` columns, `page_index` from 0 and `content` for every photo, null ones included."""
+    return submissions.select("submission_id", *carry, F.posexplode("pages").alias("page_index", "content"))
 
 
 def assign_page_paths(pages: DataFrame, folder: str = PAGE_FOLDER) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.functions.photos import content_sha256, n_bytes, or_empty
+from docketry.functions.photos import content_sha256, n_bytes, or_empty, require_whole_jpeg
 from docketry.jobs import corrections, ingest
 from docketry.operators import submissions
 from docketry.operators.pages import with_page_count
@@ -102,6 +102,27 @@ def ingest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("submission_id", "status", "note_id", *_FORM, "entered_at", "n_pages", "n_bytes")
 
 
+def ingest_with_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest through a photo checker, and give each receipt with its warnings and its number of stored pages."""
+    store, rows = new_store(spark, data_dir), read_table(spark, data_dir, "submissions")
+    ingest.ingest_submissions(rows, store, today=RUN_DATE, checker=require_whole_jpeg)
+    receipts = store.receipts_with_warnings()
+    stored = with_page_count(submissions.accepted(receipts), store.attachments())
+    refused = receipts.where(F.col("status") != submissions.OK).withColumn("n_pages", F.lit(0))
+    return stored.unionByName(refused).select("submission_id", "page_no", "warning", "status", "n_pages")
+
+
+INGEST_WITH_WARNINGS_SQL = f"""
+SELECT submission_id, coalesce(page_index + 1, 0) AS page_no, warning, status, if(status = 'ok', n_pages, 0) AS n_pages
+FROM {FORMS_SQL}
+LEFT JOIN (SELECT submission_id, page_index,
+                  CASE WHEN octet_length(content) = 0 THEN 'empty'
+                       WHEN NOT starts_with(hex(content), 'FFD8FF') THEN 'not a JPEG'
+                       WHEN NOT regexp_matches(hex(content), 'FFD9(00)*$') THEN 'cut short' END AS warning
+           FROM {SUBMITTED_PAGES_SQL} WHERE warning IS NOT NULL) USING (submission_id)
+"""
+
+
 def _provenance() -> list[Column]:
     origin = F.when(F.col("submission_id").isNull(), "existing").otherwise("new")
     return [origin.alias("origin"), F.coalesce("submission_id", "note_id").alias("source_id")]

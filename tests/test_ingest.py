@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from docketry.functions.photos import require_whole_jpeg
 from docketry.jobs import ingest
 from docketry.plans import ingest as plans
 from docketry.plans.common import FORMS_SQL, SUBMITTED_PAGES_SQL
@@ -53,9 +54,12 @@ def test_accepted_submissions_are_stored_and_a_second_run_touches_nothing(spark,
     ]
     assert bag(store.attachments(), "check_warning") == {(None,): 2, ("no JPEG signature",): 2}
 
-    files = {path: path.stat().st_mtime_ns for path in folder_of(store).rglob("*")}
+    def times():
+        return {path: path.stat().st_mtime_ns for path in folder_of(store).rglob("*") if path.name != "_writers"}
+
+    before = times()
     ingest.ingest_submissions(frame(spark, "submissions", SUBMISSIONS), store)
-    assert {path: path.stat().st_mtime_ns for path in folder_of(store).rglob("*")} == files
+    assert times() == before
 
 
 def test_a_run_that_fails_at_any_write_is_completed_by_the_next(spark, store, monkeypatch):
@@ -82,7 +86,7 @@ def test_a_failing_checker_only_warns(spark, store):
 
     ingest.ingest_submissions(frame(spark, "submissions", SUBMISSIONS), store, checker=unreachable_service)
     assert_complete(store)
-    assert bag(store.attachments(), "check_warning") == {("ConnectionError: no route",): 4}
+    assert bag(store.attachments(), "check_warning") == {("no route",): 4}
 
 
 def test_a_longer_click_log_adds_only_its_new_saves(spark, store):
@@ -116,3 +120,18 @@ def test_the_ingest_report_on_the_sample_tables(spark, data_root):
                           CAST(sum(octet_length(content)) AS BIGINT) AS n_bytes
                    FROM {SUBMITTED_PAGES_SQL} WHERE status = 'ok' GROUP BY ALL) USING (submission_id)"""
     assert_equals_sql(report.drop("entered_at"), expected, data_dir)
+
+
+def test_receipts_name_the_failed_photos_of_accepted_and_refused_forms(spark, store):
+    # The damaged photos are made up for the test.
+    forms = [("good", "1", "Acme", None, [jpeg()]), ("mixed", "2", "Acme", None, [jpeg()[:-1], jpeg(), None])]
+    forms += [("refused", " ", "Acme", None, [b"junk"])] * 2
+    for load in (forms[1:], forms):
+        ingest.ingest_submissions(frame(spark, "submissions", load), store, checker=require_whole_jpeg)
+    assert sorted(rows_of(store.receipts_with_warnings(), "submission_id", "status", "page_no", "warning")) == [
+        ("good", "ok", 0, None),
+        ("mixed", "ok", 1, "cut short"),
+        ("mixed", "ok", 3, "empty"),
+        ("refused", "missing_fields", 1, "not a JPEG"),
+    ]
+    assert len(stored_pages(store)) == len(list((folder_of(store) / "pages").iterdir())) == 4
