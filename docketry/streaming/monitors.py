@@ -65,24 +65,33 @@ def read_standing_search(spark: SparkSession, folder: Location) -> DataFrame:
 
 
 def match_uploads(
-    notes: DataFrame, files: DataFrame, folder: Location, window: timedelta = UPLOAD_WINDOW, horizon: str | None = None
+    notes: DataFrame,
+    files: DataFrame,
+    folder: Location,
+    window: timedelta = UPLOAD_WINDOW,
+    horizon: str | None = None,
+    n_salts: int = 8,
 ) -> DataStreamWriter:
     """Tally, per note, the files that name it and were written from its entry until `window` later.
 
-    Either may arrive first. The join's state is keyed by note and time slot, so
-    a key only holds what one note received within one window. By default the
-    state is kept for good and nothing is too late; a `horizon` such as "7 days"
-    bounds it and drops what arrives later than that.
+    Either may arrive first. The join's state is keyed by note, time slot and one of
+    `n_salts` salts of the path, so a note with a flood of files is spread over that
+    many tasks; keep the number when resuming. By default the state is kept for good
+    and nothing is too late; a `horizon` such as "7 days" bounds it and drops what
+    arrives later than that.
     """
     entered = notes.where("entered_at IS NOT NULL").select("note_id", "entered_at")
-    landed = files.select(name_parts()["note_id"].alias("named_id"), "modified_at").where("named_id IS NOT NULL")
+    salt = F.pmod(F.hash("storage_path"), F.lit(n_salts)).alias("file_salt")
+    landed = files.select(name_parts()["note_id"].alias("named_id"), "modified_at", salt).where("named_id IS NOT NULL")
     if horizon:
         entered, landed = entered.withWatermark("entered_at", horizon), landed.withWatermark("modified_at", horizon)
     deadline = F.col("entered_at") + F.expr(f"INTERVAL {micros(window)} MICROSECONDS")
     slots = F.array(slot_start("entered_at", window), slot_start(deadline, window))
-    timely = entered.withColumn("slot", F.explode(slots)).join(
+    keyed = entered.withColumn("slot", F.explode(slots)).withColumn("salt", F.explode(F.lit(list(range(n_salts)))))
+    timely = keyed.join(
         landed.withColumn("file_slot", slot_start("modified_at", window)),
-        F.expr("note_id = named_id AND slot = file_slot") & F.col("modified_at").between(F.col("entered_at"), deadline),
+        F.expr("note_id = named_id AND slot = file_slot AND salt = file_salt")
+        & F.col("modified_at").between(F.col("entered_at"), deadline),
     )
     evidence = timely.select("note_id", "modified_at").unionByName(entered.select("note_id"), allowMissingColumns=True)
     tallies = table_of(notes.sparkSession, folder, "tallies", _TALLIES)
