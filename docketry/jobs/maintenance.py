@@ -5,35 +5,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketry.functions.paths import PAGE_FOLDER, file_name
 from docketry.functions.times import utc_month
+from docketry.operators import duplicates
 from docketry.operators.audit import review_unlisted_files
 from docketry.operators.pages import with_page_index
-from docketry.sources.scratch import materialize
+from docketry.sources.page_folder import dealt_out, list_page_files, load_page_files, try_page_files, write_page_files
+from docketry.sources.scratch import frees_scratch, materialize, materialize_and_count, scratch_scope
+from docketry.sources.storage import Location
 from docketry.sources.store import Store
+from docketry.sources.tables import spread
 
 UNKNOWN_MONTH = "unknown"
 
 
-def import_tables(store: Store, notes: DataFrame | None = None, attachments: DataFrame | None = None) -> None:
-    """Copy existing rows into the store, skipping ids it has. Attachment rows get their `page_index` on the way."""
-    if notes is not None:
-        store.append_notes(notes)
-    if attachments is not None:
-        store.append_attachments(with_page_index(attachments))
+def import_tables(
+    store: Store,
+    notes: DataFrame | None = None,
+    attachments: DataFrame | None = None,
+    page_files: DataFrame | None = None,
+) -> None:
+    """Copy existing rows and files into the store, skipping ids it has. Attachment rows get their `page_index`."""
+    with store.writing(), scratch_scope():
+        if notes is not None:
+            store.append_notes(notes)
+        if page_files is not None:
+            write_page_files(spread(page_files.select("storage_path", "content")), store.root)
+        if attachments is not None:
+            store.append_attachments(with_page_index(attachments))
 
 
+@frees_scratch
 def recover_unlisted_files(files: DataFrame, store: Store) -> DataFrame:
     """Add the attachment rows that saves did not get to write, and return the decision on each unlisted file.
 
     `files` has `storage_path` and `n_bytes`. No file and no existing row is touched.
     """
-    decisions = materialize(review_unlisted_files(store.notes(), store.attachments(), files))
-    recovered = decisions.where(F.col("outcome") == "attached")
-    if not recovered.isEmpty():
-        store.append_attachments(recovered)
+    with store.writing():
+        decisions = materialize(review_unlisted_files(store.notes(), store.attachments(), files))
+        recovered = decisions.where(F.col("outcome") == "attached")
+        if not recovered.isEmpty():
+            store.append_attachments(recovered)
     return decisions
 
 
+@frees_scratch
+def explain_unavailable_pages(attachments: DataFrame, root: Location) -> DataFrame:
+    """Try to read every listed photo, and give the attachment rows that yield no bytes.
+
+    `reason` is not_found, read_failed or empty, `detail` is the error's message, and `n_loaded` counts the rows of
+    the same note that did load. Each file is read once, however many rows list it.
+    """
+    attempts = try_page_files(dealt_out(attachments.select("storage_path").distinct()), root)
+    rows = attachments.select("photo_id", "note_id", "storage_path")
+    judged = materialize(rows.join(materialize(attempts.drop("content")), "storage_path"))
+    loaded = materialize(judged.groupBy("note_id").agg(F.count_if(F.col("reason").isNull()).alias("n_loaded")))
+    unavailable = judged.where("reason IS NOT NULL").join(loaded, "note_id")
+    return unavailable.select(*rows.columns, "reason", "detail", "n_loaded")
+
+
 def compact_store(store: Store) -> None:
     """Rewrite notes and attachment rows into one folder per entry month, in few, large files sorted by note.
 
@@ -41,13 +71,65 @@ def compact_store(store: Store) -> None:
     so a busy month is written by many tasks, and a lookup by id skips most
     files. Each table switches to its new version only once that is complete.
     """
-    notes = store.notes().withColumn("entry_month", F.coalesce(utc_month("entered_at"), F.lit(UNKNOWN_MONTH)))
-    store.replace_notes(notes.orderBy("entry_month", "note_id"))
-
-    months = store.notes().select("note_id", "entry_month")
-    attachments = store.attachments().drop("entry_month").join(months, "note_id", "left")
-    store.replace_attachments(
-        attachments.fillna(UNKNOWN_MONTH, "entry_month").orderBy("entry_month", "note_id", "photo_id")
-    )
-    if store.has_receipts():
-        store.replace_receipts(store.receipts().hint("rebalance"))
+    with store.writing():
+        notes = store.notes().withColumn("entry_month", F.coalesce(utc_month("entered_at"), F.lit(UNKNOWN_MONTH)))
+        store.replace_notes(notes.orderBy("entry_month", "note_id"))
+
+        months = store.notes().select("note_id", "entry_month")
+        attachments = store.attachments().drop("entry_month").join(months, "note_id", "left")
+        store.replace_attachments(
+            attachments.fillna(UNKNOWN_MONTH, "entry_month").orderBy("entry_month", "note_id", "photo_id")
+        )
+        if store.has_receipts():
+            store.replace_receipts(store.receipts().hint("rebalance"))
+
+
+def merge_duplicate_notes(store: Store, page_files: DataFrame | None = None) -> None:
+    """Keep one note of each of `duplicate_note_groups`, and give it those pages of the others that it lacks.
+
+    Photos are compared as they are in the store's folder, or in `page_files` if given. No file is touched.
+    The decisions go into `store.replacements()` first, so a run that follows a failed one carries out the same ones.
+    """
+    with store.writing(), scratch_scope():
+        notes, attachments = store.notes(), store.attachments()
+        if page_files is None:
+            page_files = load_page_files(dealt_out(attachments.select("storage_path").distinct()), store.root)
+        digests = materialize(duplicates.photo_digests(page_files))
+
+        def pending() -> tuple[DataFrame, int]:
+            return materialize_and_count(store.replacements().join(notes, "note_id", "left_semi"))
+
+        replaced, n_replaced = pending()
+        if not n_replaced:
+            groups = duplicates.notes_to_keep(notes, attachments, digests)
+            store.append_replacements(groups.where("note_id != kept_id"))
+            replaced, n_replaced = pending()
+        if n_replaced:
+            store.replace_attachments(duplicates.move_pages(attachments, replaced, digests))
+            store.replace_notes(notes.join(replaced, "note_id", "left_anti"))
+
+
+def relocate_page_folder(store: Store, new_folder: str = "/photos") -> None:
+    """Copy every file of the flat page folder to `<new_folder>/<month>/`, and then point the attachment rows there.
+
+    The month is that in which the first note that lists the file was entered. The old folder stays as it is, and a row
+    whose file is gone keeps its path. Files that were copied before are skipped, so a second run changes nothing.
+    """
+    if not new_folder.startswith("/") or new_folder.endswith("/"):
+        raise ValueError(f"the new folder must be given like /photos, not {new_folder!r}")
+    spark, old_path = store.spark, F.concat(F.lit(f"{PAGE_FOLDER}/"), file_name()).alias("storage_path")
+    with store.writing(), scratch_scope():
+        attachments = store.attachments()
+        listed = attachments.join(store.notes().select("note_id", "entered_at"), "note_id")
+        months = listed.groupBy("storage_path").agg(utc_month(F.min("entered_at")).alias("month"))
+        copied = list_page_files(spark, store.root, new_folder, depth=1)
+        waiting = list_page_files(spark, store.root).join(copied.select(old_path), "storage_path", "left_anti")
+        files = load_page_files(dealt_out(waiting.join(months, "storage_path", "left")), store.root)
+        new_path = F.concat_ws("/", F.lit(new_folder), F.coalesce("month", F.lit(UNKNOWN_MONTH)), file_name())
+        copies = files.where("content IS NOT NULL").select(new_path.alias("storage_path"), "content")
+        copied = copied.union(write_page_files(copies, store.root))
+
+        moves = materialize(copied.groupBy(old_path).agg(F.min("storage_path").alias("new_path")))
+        if not attachments.join(moves, "storage_path", "left_semi").isEmpty():
+            repointed = attachments.join(moves, "storage_path", "left")
+            store.replace_attachments(repointed.withColumn("storage_path", F.coalesce("new_path", "storage_path")))

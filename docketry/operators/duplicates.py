@@ -14,7 +14,7 @@ from docketry.operators.graph import connected_components
 from docketry.operators.pages import with_page_count
 from docketry.operators.running import lowest, with_preceding
 from docketry.operators.submissions import accepted, review_submissions
-from docketry.sources.scratch import materialize
+from docketry.sources.scratch import frees_scratch, materialize
 
 RETRY_WINDOW = timedelta(minutes=60)
 # A number or a photo on more notes than this is a placeholder, such as "?" or a black frame.
@@ -29,7 +29,8 @@ def _with_paper_key(rows: DataFrame) -> DataFrame:
     return rows.where("supplier_name IS NOT NULL AND note_number IS NOT NULL").withColumns(keys)
 
 
-def _digests(page_files: DataFrame) -> DataFrame:
+def photo_digests(page_files: DataFrame) -> DataFrame:
+    """`storage_path`, `content_sha256` and `n_bytes` of the files that are not empty."""
     return page_files.select("storage_path", content_sha256(), n_bytes()).where(F.col("n_bytes") > 0)
 
 
@@ -59,7 +60,7 @@ def submissions_already_stored(submissions: DataFrame, notes: DataFrame) -> Data
 
 def identical_page_files(page_files: DataFrame, attachments: DataFrame) -> DataFrame:
     """Photos that several files hold, with the notes that list them and the `spare_bytes` the copies take."""
-    digests = materialize(_digests(page_files))
+    digests = materialize(photo_digests(page_files))
     copies = materialize(
         digests.groupBy("content_sha256", "n_bytes")
         .agg(F.count("*").alias("n_files"), F.min("storage_path").alias("first_path"))
@@ -74,6 +75,7 @@ def identical_page_files(page_files: DataFrame, attachments: DataFrame) -> DataF
     return copies.join(listed, "content_sha256", "left").fillna(0, "n_notes").withColumn("spare_bytes", spare_bytes)
 
 
+@frees_scratch
 def superseded_notes(notes: DataFrame, attachments: DataFrame, window: timedelta = RETRY_WINDOW) -> DataFrame:
     """Notes that a failed save left incomplete, each with the retry that replaced it.
 
@@ -121,6 +123,7 @@ def _in_window_parts(notes: DataFrame, width: int) -> DataFrame:
     )
 
 
+@frees_scratch
 def duplicate_note_groups(
     notes: DataFrame, attachments: DataFrame, page_files: DataFrame, placeholder_notes: int = PLACEHOLDER_NOTES
 ) -> DataFrame:
@@ -130,9 +133,17 @@ def duplicate_note_groups(
     identical photo, through chains of any length. The note to keep has the most
     pages, then the latest entry.
     """
+    groups = notes_to_keep(notes, attachments, photo_digests(page_files), placeholder_notes)
+    return groups.selectExpr("note_id", "group_id", "group_size", "note_id = kept_id AS is_kept")
+
+
+def notes_to_keep(
+    notes: DataFrame, attachments: DataFrame, digests: DataFrame, placeholder_notes: int = PLACEHOLDER_NOTES
+) -> DataFrame:
+    """`duplicate_note_groups` from `photo_digests`, with the note to keep of each group as `kept_id`."""
     by_paper = _with_paper_key(notes).select("note_id", F.to_json(F.array(*_PAPER)).alias("mark"))
     by_photo = (
-        attachments.join(_digests(page_files), "storage_path")
+        attachments.join(digests, "storage_path")
         .join(notes, "note_id", "left_semi")
         .select("note_id", F.col("content_sha256").alias("mark"))
         .distinct()
@@ -147,8 +158,22 @@ def duplicate_note_groups(
     groups = members.groupBy("component").agg(
         F.min("note_id").alias("group_id"),
         F.count("*").alias("group_size"),
-        F.min_by("note_id", F.struct(-F.col("n_pages"), newest_first())).alias("kept"),
+        F.min_by("note_id", F.struct(-F.col("n_pages"), newest_first())).alias("kept_id"),
     )
-    return members.join(materialize(groups), "component").selectExpr(
-        "note_id", "group_id", "group_size", "note_id = kept AS is_kept"
+    return members.join(materialize(groups), "component").select("note_id", "group_id", "group_size", "kept_id")
+
+
+def move_pages(attachments: DataFrame, replaced: DataFrame, digests: DataFrame) -> DataFrame:
+    """The attachment rows, with those of each replaced `note_id` given to its `kept_id`.
+
+    Such a row is dropped if the kept note has the same photo already, or gets it from a row with a lower `photo_id`.
+    """
+    rows = materialize(
+        attachments.join(replaced, "note_id", "left")
+        .join(digests.select("storage_path", "content_sha256"), "storage_path", "left")
+        .withColumns({"moved": F.col("kept_id").isNotNull(), "note_id": F.coalesce("kept_id", "note_id")})
     )
+    photos = rows.where("content_sha256 IS NOT NULL").groupBy("note_id", "content_sha256")
+    firsts = photos.agg(F.min(F.struct("moved", "photo_id")).alias("first")).select("first.*")
+    new_photos = rows.where("moved").join(firsts.where("moved"), "photo_id", "left_semi")
+    return rows.where("NOT moved OR content_sha256 IS NULL").unionByName(new_photos).select(attachments.columns)

@@ -17,7 +17,7 @@ RUN_TIME = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 
 def new_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
-    """A store in a new scratch folder, holding a copy of the named tables (notes, attachments)."""
+    """A store in a new scratch folder, holding a copy of the named tables (notes, attachments, page_files)."""
     store = Store(spark, scratch_folder(spark, "store"))
     import_tables(store, **{table: read_table(spark, data_dir, table) for table in tables})
     return store

@@ -1,15 +1,20 @@
 """Properties of the physical plans that only matter on large data."""
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from docketry.jobs import ingest
+from docketry.operators import bulk_search
 from docketry.operators.duplicates import submissions_already_stored
 from docketry.operators.pages import fetch_pages
 from docketry.plans import find_plans
-from docketry.sources.tables import only_files_holding, read_rows
-from tests.support import at, frame, plan_of, rows_of, write_parquet
+from docketry.sources.tables import only_files_holding, read_rows, read_table
+from tests.support import at, bag, frame, plan_of, rows_of, write_parquet
+from tests.test_ingest import SUBMISSIONS, assert_complete
 
 
 @pytest.mark.parametrize(
@@ -67,3 +72,53 @@ def test_a_paper_that_a_third_of_the_submissions_repeat_is_split(hot_rows, setti
     submissions = papers.selectExpr("*", "id AS submission_id", "array(x'00') AS pages")
     notes = papers.selectExpr("*", "id AS note_id", "timestamp(NULL) AS entered_at")
     assert "skew=true" in plan_of(submissions_already_stored(submissions, notes))
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that is written as Parquet during the test."""
+    frames, parquet = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **kwargs):
+        frames.append(writer._df)
+        return parquet(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return frames
+
+
+def test_an_overlapping_load_and_a_click_log_shuffle_no_photo(spark, store, tmp_path, awkward_dir, settings, written):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ingest.ingest_submissions(frame(spark, "submissions", SUBMISSIONS[2:]), store)
+    written.clear()
+    write_parquet(tmp_path / "load.parquet", "submissions", SUBMISSIONS)
+    ingest.ingest_submissions(read_rows(spark, "submissions", tmp_path / "load.parquet"), store)
+    assert_complete(store)
+    ingest.ingest_captures(read_table(spark, awkward_dir, "capture_events"), store)
+
+    explain = spark._jvm.PythonSQLUtils.explainString
+    plans = "".join(explain(rows._jdf.queryExecution(), "formatted") for rows in written)
+    moved = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plans)
+    assert moved and not [columns for columns in moved if re.search(r"\b(content|pages)#", columns)]
+
+
+def test_bulk_search_grows_in_step_with_notes_and_searches(spark, written):
+    name = "".join(map(chr, range(0x4E00, 0x4E00 + 200)))
+
+    def intermediate_rows(n):
+        notes = frame(spark, "notes", [(f"n{i}", f"BL-{i}", name) for i in range(10 * n)])
+        requests = frame(spark, "search_requests", [(i, at(), name[i : i + 3], "bl-") for i in range(n)])
+        written.clear()
+        matches = bulk_search._matches(bulk_search._with_patterns(requests), notes, bulk_search._add_up)
+        assert bag(matches, "n_notes") == {(10 * n,): n}
+        return sum(rows.count() for rows in written)
+
+    assert intermediate_rows(100) <= 2.1 * intermediate_rows(50)
+
+
+@pytest.mark.parametrize(("name", "n_tables"), [("duplicate_note_groups", 2), ("answer_search_requests", 1)])
+def test_a_plan_leaves_only_the_scratch_tables_that_its_result_reads(spark, awkward_dir, name, n_tables):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert find_plans()[name](spark, awkward_dir).count()
+    assert len(set(shared.iterdir()) - before) == n_tables

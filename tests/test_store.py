@@ -1,15 +1,21 @@
+import os
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
 
-from docketry.jobs import corrections, maintenance
+from docketry.jobs import corrections, ingest, maintenance
+from docketry.sources.claims import BusyError
 from docketry.sources.scratch import materialize, scratch_scope
 from docketry.sources.series import FolderSeries
 from docketry.sources.storage import open_filesystem
+from docketry.sources.store import Store
 from docketry.sources.tables import read_table
 from tests.support import at, bag, frame, rows_of, write_parquet
+from tests.test_ingest import SUBMISSIONS, assert_complete, folder_of
 
 NOTES = [("n1", "1", "Acme", None, at()), ("n2", "2", "Acme", None, at()), ("n3", "3", None, None, None)]
 
@@ -117,3 +123,67 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
         assert len(set(shared.iterdir()) - before) == 1
     assert set(shared.iterdir()) == before
     assert lasting.count() == 3
+
+
+def test_an_ingest_cannot_slip_between_a_renames_read_and_its_publish(spark, filled, monkeypatch):
+    publish = Store.replace_notes
+
+    def ingest_then_publish(store, notes):
+        with pytest.raises(BusyError, match="another job is writing"):
+            ingest.ingest_submissions(frame(spark, "submissions", SUBMISSIONS), store)
+        publish(store, notes)
+
+    monkeypatch.setattr(Store, "replace_notes", ingest_then_publish)
+    corrections.rename_suppliers(frame(spark, "renames", [(1, "n1", "Bolt")]), filled)
+    assert names(filled)["n1"] == ["Bolt", 1] and not filled.has_receipts()
+
+
+def test_a_rewrite_from_a_stale_read_is_refused(spark, filled):
+    stale = filled.notes()
+    filled.append_notes(frame(spark, "notes", [("n4", "4", "Dyne")]))
+    with pytest.raises(BusyError, match="changed since"):
+        filled.replace_notes(stale)
+    assert "n4" in names(filled)
+
+
+def test_a_patient_job_waits_for_its_turn_but_not_for_a_dead_job(spark, store):
+    patient = Store(spark, store.root, patience=timedelta(minutes=1))
+    with ThreadPoolExecutor(1) as pool, store.writing():
+        abandoned = folder_of(store) / "_writers/abandoned"
+        abandoned.touch()
+        os.utime(abandoned, (1, 1))
+        waiting = pool.submit(ingest.ingest_submissions, frame(spark, "submissions", SUBMISSIONS), patient)
+        assert store.notes().isEmpty()
+    waiting.result()
+    assert_complete(store)
+
+
+def test_a_merge_of_duplicates_that_fails_halfway_is_finished_by_the_next(spark, store, monkeypatch):
+    photos = {"k1": b"A", "k2": b"B", "k3": b"C", "k4": b"C", "k5": b"D", "r1": b"A", "r2": b"E", "r3": b"E", "r4": b""}
+    maintenance.import_tables(
+        store,
+        frame(spark, "notes", [("k", "1", "Acme"), ("r", "2", "Acme"), ("other", "3", "Acme")]),
+        frame(spark, "attachments", [(name, name[0], f"/pages/{name}") for name in photos]),
+        frame(spark, "page_files", [(f"/pages/{name}", None, photo) for name, photo in photos.items()]),
+    )
+    with monkeypatch.context() as patched, pytest.raises(AttributeError):
+        patched.delattr(Store, "replace_notes")
+        maintenance.merge_duplicate_notes(store)
+    maintenance.merge_duplicate_notes(store)
+    assert sorted(names(store)) == ["k", "other"] and rows_of(store.replacements()) == [("r", "k")]
+    assert dict(rows_of(store.attachments(), "photo_id", "note_id")) == dict.fromkeys(photos.keys() - {"r1", "r3"}, "k")
+
+
+def test_relocating_the_page_folder_twice_changes_nothing_more(spark, filled):
+    pages = [("p1", "n1", "/pages/a b"), ("p2", "nobody", "/pages/a b"), ("p3", "n1", "/pages/gone")]
+    files = frame(spark, "page_files", [("/pages/a b", None, b"x"), ("/pages/.unlisted", None, b"")])
+    maintenance.import_tables(filled, attachments=frame(spark, "attachments", pages), page_files=files)
+    root, states = folder_of(filled), []
+    for _ in range(2):
+        maintenance.relocate_page_folder(filled)
+        files = filter(Path.is_file, root.rglob("*"))
+        states.append({str(path.relative_to(root)): path.stat().st_mtime_ns for path in files})
+    assert states[0] == states[1]
+    copies = {name for name in states[0] if name.startswith("photos")}
+    assert copies == {"photos/2025-03/a b", "photos/unknown/.unlisted"}
+    assert bag(filled.attachments(), "storage_path") == {("/photos/2025-03/a b",): 2, ("/pages/gone",): 1}
