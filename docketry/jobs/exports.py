@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +12,11 @@ from pyspark.sql import functions as F
 from docketry.functions.paths import stable_id
 from docketry.functions.photos import n_bytes
 from docketry.operators.pages import number_pages
-from docketry.operators.running import total, with_preceding
 from docketry.operators.search import list_notes
-from docketry.sources.archives import read_archives, write_archives
+from docketry.sources.archives import PART_BYTES, PARTS, read_archives, write_archives
 from docketry.sources.csv_files import read_csv, write_csv
-from docketry.sources.page_folder import load_page_files, measure_page_files
-from docketry.sources.scratch import materialize, scratch_scope
+from docketry.sources.page_folder import EMPTY, NOT_FOUND, READ_FAILED, dealt_out, try_page_files, try_sizes
+from docketry.sources.scratch import frees_scratch, materialize, materialize_and_count, scratch_scope
 from docketry.sources.series import FolderSeries
 from docketry.sources.storage import Location
 from docketry.sources.store import Store
@@ -30,11 +31,7 @@ _RESULT_COLUMNS = {
     "label": "string",
 }
 _DOSSIER = ["supplier_name", "received_year", "archive"]
-_DOSSIER_INDEX = "supplier_name string, received_year int, archive string, file_name string, n_entries bigint"
-
-VOLUME_BYTES = 2 * 2**30
-# An entry counts for at least this much, which bounds the directory that a volume's writer keeps in memory.
-_MIN_ENTRY_BYTES = 32 * 2**10
+_DOSSIER_INDEX = f"supplier_name string, received_year int, {PARTS}"
 
 
 def export_search_results(
@@ -62,61 +59,73 @@ def _dossier_index(spark: SparkSession, folder: Location) -> FolderSeries:
     return FolderSeries(spark, f"{os.fspath(folder)}/index", _DOSSIER_INDEX)
 
 
+@frees_scratch
 def export_dossiers(
-    notes: DataFrame, attachments: DataFrame, page_files: DataFrame, folder: Location, volume_bytes: int = VOLUME_BYTES
-) -> None:
-    """Write the available photos as one ZIP archive per supplier and reception year.
+    notes: DataFrame, attachments: DataFrame, page_files: DataFrame, folder: Location, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """Write the available photos as one ZIP archive per supplier and reception year, whatever its size.
 
-    Entries are named `<note_id>/<page_no>.jpg`; a page whose file is gone or
-    empty leaves a gap. A file can only be written by one task, so a dossier of
-    more than `volume_bytes` continues in `<name>.part2.zip` and so on, which are
-    written side by side. A table in `<folder>/index`, published last, says whose
-    files they are.
+    Entries are named `<note_id>/<page_no>.jpg`. Each task writes about `part_bytes` of an archive. A page that is
+    unavailable leaves a gap and is returned, with its `archive`, `entry_name`, `storage_path` and the `reason`.
+    A table in `<folder>/index`, published last, says whose files they are.
     """
-    with scratch_scope():
-        entries = _dossier_entries(notes, attachments, page_files.select("storage_path", n_bytes()), volume_bytes)
-        _publish_index(entries, write_archives(entries.join(page_files, "storage_path"), folder), folder)
+    photos = page_files.select("storage_path", "content")
+    sizes = photos.select("storage_path", n_bytes(), F.lit(None).cast("string").alias("reason"))
 
+    def load(entries: DataFrame, arrange: Callable) -> DataFrame:
+        return arrange(entries.join(photos, "storage_path", "left"))
 
-def export_store_dossiers(store: Store, folder: Location, volume_bytes: int = VOLUME_BYTES) -> None:
-    """`export_dossiers` from a store. The task that writes an archive reads its photos itself, so none is shuffled."""
-    with scratch_scope():
-        attachments = store.attachments()
-        sizes = measure_page_files(attachments.select("storage_path").distinct(), store.root)
-        entries = _dossier_entries(store.notes(), attachments, sizes, volume_bytes)
-        _publish_index(entries, write_archives(entries, folder, lambda rows: load_page_files(rows, store.root)), folder)
+    return _export(_dossier_pages(notes, attachments, sizes), folder, load, part_bytes)
+
+
+@frees_scratch
+def export_store_dossiers(store: Store, folder: Location, part_bytes: int = PART_BYTES) -> DataFrame:
+    """`export_dossiers` from a store. The task that writes an entry reads its photo itself, so none is shuffled."""
+    attachments = store.attachments()
+    sizes = materialize(try_sizes(dealt_out(attachments.select("storage_path").distinct()), store.root))
 
+    def load(entries: DataFrame, arrange: Callable) -> DataFrame:
+        return try_page_files(arrange(entries), store.root)
 
-def _dossier_entries(notes: DataFrame, attachments: DataFrame, sizes: DataFrame, volume_bytes: int) -> DataFrame:
-    """Which `storage_path` goes into which `file_name` under which `entry_name`."""
+    return _export(_dossier_pages(store.notes(), attachments, sizes), folder, load, part_bytes)
+
+
+def _dossier_pages(notes: DataFrame, attachments: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Which `storage_path` goes into which dossier under which `entry_name`, or the `reason` why it cannot."""
     dossiers = notes.select("note_id", "supplier_name", F.year("received_on").alias("received_year"))
-    pages = materialize(
+    entry_name = F.concat("note_id", F.lit("/"), "page_no", F.lit(".jpg")).alias("entry_name")
+    lacking = F.when(F.col("n_bytes").isNull(), NOT_FOUND).when(F.col("n_bytes") == 0, EMPTY)
+    return materialize(
         number_pages(attachments)
         .join(dossiers.withColumn("archive", _archive_name()), "note_id")
-        .join(sizes.where(F.col("n_bytes") > 0), "storage_path")
-        .select(*_DOSSIER, "note_id", "page_no", "storage_path", "n_bytes")
+        .join(sizes, "storage_path", "left")
+        .select(*_DOSSIER, entry_name, "storage_path", "n_bytes", F.coalesce("reason", lacking).alias("reason"))
     )
-    size = F.greatest("n_bytes", F.lit(_MIN_ENTRY_BYTES))
-    placed = with_preceding(pages, ["archive"], F.struct("note_id", "page_no"), offset=total(size))
-    volume = F.floor(F.col("offset") / volume_bytes) + 1
-    suffix = F.when(volume == 1, ".zip").otherwise(F.format_string(".part%d.zip", volume))
-    file_name = F.replace("archive", F.lit(".zip"), suffix).alias("file_name")
-    entry_name = F.concat("note_id", F.lit("/"), "page_no", F.lit(".jpg")).alias("entry_name")
-    return materialize(placed.select(*_DOSSIER, file_name, entry_name, "storage_path"))
 
 
-def _publish_index(entries: DataFrame, written: DataFrame, folder: Location) -> None:
-    owners = entries.select(*_DOSSIER, "file_name").distinct()
-    _dossier_index(entries.sparkSession, folder).write(owners.join(written, "file_name"), 0)
+def _export(pages: DataFrame, folder: Location, load: Callable, part_bytes: int) -> DataFrame:
+    """A photo that turns out to be unreadable has its archive planned and written again without it."""
+    left_out, waiting = pages.where("reason IS NOT NULL"), pages.where("reason IS NULL")
+    finished = []
+    while True:
+        entries = waiting.select("archive", "entry_name", "storage_path", "n_bytes")
+        parts = write_archives(entries, folder, load, part_bytes)
+        failed, n_failed = materialize_and_count(parts.select("archive", F.explode("failed").alias("entry_name")))
+        finished.append(parts.join(failed, "archive", "left_anti"))
+        if not n_failed:
+            break
+        unreadable = waiting.join(failed, "entry_name", "left_semi").withColumn("reason", F.lit(READ_FAILED))
+        left_out = left_out.unionByName(unreadable)
+        waiting = materialize(waiting.join(failed, "archive", "left_semi").join(failed, "entry_name", "left_anti"))
+    index = reduce(DataFrame.unionByName, finished).join(pages.select(*_DOSSIER).distinct(), "archive")
+    _dossier_index(pages.sparkSession, folder).write(index, 0)
+    return left_out.select("archive", "entry_name", "storage_path", "reason")
 
 
 def read_dossiers(spark: SparkSession, folder: Location, *load: Column | str) -> DataFrame:
     """Every entry that `export_dossiers` wrote, with its supplier, year and archive.
 
-    `load` replaces `content` by expressions over it, computed before any shuffle.
+    `load` replaces `content` by expressions over it.
     """
-    index = _dossier_index(spark, folder).read_latest()
-    entries = read_archives(index, folder).select("file_name", "entry_name", *(load or ["content"]))
-    return entries.join(index, "file_name").select(
-        "entry_name", "supplier_name", "received_year", "archive", *entries.columns[2:]
-    )
+    entries = read_archives(_dossier_index(spark, folder).read_latest(), folder)
+    return entries.select("entry_name", *_DOSSIER, *(load or ["content"]))

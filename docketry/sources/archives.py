@@ -1,55 +1,141 @@
-"""ZIP files, written and read entry by entry on the executors."""
+"""ZIP files of any size, each written and read by many tasks.
+
+Photos are compressed already and are stored as they are. Running totals of their sizes therefore give every entry's
+place in its archive, and each task writes a bounded part: consecutive entries and their stretch of the directory.
+"""
 
 from __future__ import annotations
 
-import io
-import zipfile
+import os
+import shutil
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from contextlib import AbstractContextManager
+from itertools import chain, groupby
 from operator import itemgetter
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from docketry.operators.running import total, with_preceding
+from docketry.sources import zip_records
+from docketry.sources.rows import Row, file_tasks, map_rows
+from docketry.sources.scratch import materialize, materialize_and_count
+from docketry.sources.storage import Location, StagingArea, open_filesystem, qualify, staging_area
 
-from docketry.sources.rows import Row, map_rows
-from docketry.sources.scratch import materialize
-from docketry.sources.storage import Location, open_filesystem, qualify, staging_area
+PART_BYTES = 256 * 2**20
+PARTS = "archive string, directory_start bigint, directory_end bigint"
+
+# Bounds the stretch of the directory that a task keeps in memory.
+_PART_ENTRIES = 16_384
 
 
 def write_archives(
-    entries: DataFrame, folder: Location, load: Callable[[DataFrame], DataFrame] = lambda entries: entries
+    entries: DataFrame, folder: Location, load: Callable[[DataFrame, Callable], DataFrame], part_bytes: int = PART_BYTES
 ) -> DataFrame:
-    """Write each row's `content` as `entry_name` into the ZIP file `file_name`. Returns `file_name` and `n_entries`.
+    """Write one file per `archive`, with an entry of `n_bytes` for each `entry_name`, and return its `PARTS`.
 
-    One task streams one file, so the caller has to bound the size of each.
-    `load` can add the `content` after the rows have been shuffled to their file.
-    Photos are compressed already and are stored as they are.
+    `load(rows, arrange)` has to add each row's `content`, before or after `arrange` sends the rows to their tasks.
+    Entries whose content is null or of another size are listed in their part's `failed`, and their archive is not made.
     """
+    planned, n_entries = materialize_and_count(_plan(entries, part_bytes))
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        by_part = rows.repartition(file_tasks(rows, n_entries), "archive", "part")
+        return by_part.sortWithinPartitions("archive", "offset")
+
     with staging_area(qualify(entries.sparkSession, folder)) as area:
+        in_place = _can_write_in_place(area.root_uri)
 
         def write(rows: Iterator[Row]) -> Iterator[Row]:
-            files = area.writer()
-            for name, members in groupby(rows, itemgetter("file_name")):
-                with files.create(f"/{name}") as file, zipfile.ZipFile(file, "w") as archive:
-                    for member in members:
-                        archive.writestr(zipfile.ZipInfo(member["entry_name"]), member["content"])
-                yield {"file_name": name, "n_entries": len(archive.infolist())}
+            for _, members in groupby(rows, itemgetter("archive", "part")):
+                yield _write_part(members, area, in_place)
+
+        parts = materialize(map_rows(load(planned, arrange), write, f"{PARTS}, start bigint, failed array<string>"))
+        _publish(parts, area, in_place)
+    return parts.drop("start")
+
+
+def _plan(entries: DataFrame, part_bytes: int) -> DataFrame:
+    """Add each entry's `part`, its `offset`, that of its record in the directory, and the archive's totals."""
+    name = F.octet_length("entry_name").cast("bigint")
+    sizes = {
+        "offset": zip_records.ENTRY_OVERHEAD + name + F.col("n_bytes"),
+        "directory_offset": zip_records.DIRECTORY_OVERHEAD + name,
+        "number": F.lit(1),
+    }
+    running = {column: total(size) for column, size in sizes.items()}
+    placed = with_preceding(entries, ["archive"], F.col("entry_name"), **running)
+    totals = entries.groupBy("archive").agg(*map(F.sum, sizes.values()))
+    totals = materialize(totals.toDF("archive", "data_bytes", "directory_bytes", "n_entries"))
+    part = F.expr(f"offset DIV {part_bytes} + number DIV {_PART_ENTRIES}")
+    return materialize(placed).join(totals, "archive").withColumn("part", part)
+
+
+def _can_write_in_place(uri: str) -> bool:
+    """Tasks can share a file in a mounted folder. Elsewhere they write pieces, which are then copied end to end."""
+    return uri.startswith("file:")
+
+
+def _open_at(area: StagingArea, archive: str, offset: int, in_place: bool) -> AbstractContextManager[BinaryIO]:
+    if not in_place:
+        return area.writer().create(f"/{area.name}/{archive}.{offset}")
+    _, path = open_filesystem(f"{area.root_uri}/{area.name}/{archive}")
+    file = os.fdopen(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb")
+    file.seek(offset)
+    return file
+
+
+def _write_part(members: Iterator[Row], area: StagingArea, in_place: bool) -> Row:
+    first, directory, failed = next(members), bytearray(), []
+    with _open_at(area, first["archive"], first["offset"], in_place) as file:
+        for member in chain([first], members):
+            if member["content"] is None or len(member["content"]) != member["n_bytes"]:
+                failed.append(member["entry_name"])
+            elif not failed:
+                entry, record = zip_records.entry_records(member["entry_name"], member["content"], member["offset"])
+                file.write(entry)
+                directory += record
+    start = first["data_bytes"] + first["directory_offset"]
+    end = start + len(directory)
+    with _open_at(area, first["archive"], start, in_place) as file:
+        file.write(directory)
+        if end == first["data_bytes"] + first["directory_bytes"]:
+            file.write(zip_records.end_records(first["n_entries"], first["data_bytes"], end))
+    return {**first, "start": first["offset"], "directory_start": start, "directory_end": end, "failed": failed}
+
+
+def _publish(parts: DataFrame, area: StagingArea, in_place: bool) -> None:
+    def publish(archives: Iterator[Row]) -> Iterator[Row]:
+        files, (filesystem, base) = area.writer(), open_filesystem(area.root_uri)
+        for row in archives:
+            staged, name = f"/{area.name}/{row['archive']}", f"/{row['archive']}"
+            if not in_place:
+                with files.create(name) as whole:
+                    for offset in row["pieces"]:
+                        with filesystem.open_input_stream(f"{base}{staged}.{offset}", compression=None) as piece:
+                            shutil.copyfileobj(piece, whole, 2**22)
+            elif files.size(staged) is not None:
+                # A task that runs again finds that it has moved some files already.
+                filesystem.move(base + staged, base + name)
+            yield row
 
-        ordered = load(entries.repartition("file_name").sortWithinPartitions("file_name", "entry_name"))
-        members = ordered.select("file_name", "entry_name", "content")
-        return materialize(map_rows(members, write, "file_name string, n_entries bigint"))
+    pieces = F.sort_array(F.flatten(F.collect_list(F.array("start", "directory_start")))).alias("pieces")
+    whole = parts.groupBy("archive").agg(pieces, F.bool_and(F.size("failed") == 0).alias("whole")).where("whole")
+    spread = whole.repartition(parts.sparkSession.sparkContext.defaultParallelism, "archive")
+    map_rows(spread, publish, "archive string").write.format("noop").mode("append").save()
 
 
-def read_archives(files: DataFrame, folder: Location) -> DataFrame:
-    """`file_name`, `entry_name` and `content` of every entry of the ZIP files named in `file_name`."""
-    folder_uri = qualify(files.sparkSession, folder)
+def read_archives(parts: DataFrame, folder: Location) -> DataFrame:
+    """Replace each row with the `PARTS` of `write_archives` by one per entry, with its `entry_name` and `content`."""
+    folder_uri = qualify(parts.sparkSession, folder)
 
     def read(rows: Iterator[Row]) -> Iterator[Row]:
         filesystem, base = open_filesystem(folder_uri)
         for row in rows:
-            with filesystem.open_input_file(f"{base}/{row['file_name']}") as file:
-                archive = zipfile.ZipFile(io.BufferedReader(file))
-                for entry in archive.infolist():
-                    yield {**row, "entry_name": entry.filename, "content": archive.read(entry)}
+            with filesystem.open_input_file(f"{base}/{row['archive']}") as file:
+                for name, content in zip_records.read_entries(file, row["directory_start"], row["directory_end"]):
+                    yield {**row, "entry_name": name, "content": content}
 
-    names = files.select("file_name").repartition(files.sparkSession.sparkContext.defaultParallelism)
-    return map_rows(names, read, "file_name string, entry_name string, content binary")
+    schema = parts.drop("directory_start", "directory_end").schema.add("entry_name", "string").add("content", "binary")
+    return map_rows(parts.repartition(parts.sparkSession.sparkContext.defaultParallelism), read, schema)

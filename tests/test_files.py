@@ -4,15 +4,19 @@ import zipfile
 from collections import Counter
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from docketry.functions.photos import measure_jpeg
-from docketry.jobs import exports
+from docketry.jobs import exports, maintenance
 from docketry.operators.checks import check_pages
 from docketry.plans.pages import check_pages_with_checker
-from docketry.sources import page_folder
+from docketry.sources import archives, page_folder
 from docketry.sources.csv_files import read_csv, write_csv
+from docketry.sources.origins import fetch, with_origin
 from tests.support import bag, duck, frame, jpeg, rows_of, segment
+from tests.test_ingest import folder_of
 
 FILES = "storage_path string, content binary"
 ODD_NAMES = ["a b (2).jpg", "a%20b.jpg", "a+b #?.jpg", "é[1]{a}*.jpg", "scan 10:42.jpg"]
@@ -30,6 +34,7 @@ def test_files_are_written_exactly_and_replace_what_is_there(spark, tmp_path):
     assert {file.name: file.read_bytes() for file in (root / "pages").iterdir()} == contents
     listed = page_folder.read_page_files(spark, root)
     assert bag(listed, "storage_path", "content") == Counter(rows[: len(ODD_NAMES)])
+    assert bag(page_folder.list_page_files(spark, root)) == Counter(row[:1] for row in rows)
 
     unavailable = [("/pages/gone.jpg", None), ("/pages", None), ("/../a root/pages/x.gz", None), (None, None)]
     wanted = frame(spark, FILES, rows + unavailable).drop("content")
@@ -93,8 +98,9 @@ def test_an_export_never_overwrites_a_folder(spark, tmp_path):
         write_csv(spark.range(1), tmp_path)
 
 
-@pytest.mark.parametrize(("volume_bytes", "n_files"), [(exports.VOLUME_BYTES, 5), (100_000, 10)])
-def test_dossiers_are_plain_zip_files(spark, tmp_path, volume_bytes, n_files):
+@pytest.mark.parametrize(("part_bytes", "in_place"), [(archives.PART_BYTES, True), (100_000, True), (100_000, False)])
+def test_dossiers_are_plain_zip_files(spark, tmp_path, monkeypatch, part_bytes, in_place):
+    monkeypatch.setattr(archives, "_can_write_in_place", lambda uri: in_place)
     owners = [("../../a/b", date(2025, 1, 1)), ("../../a/b", None), ("../../A/B", None)]
     owners += [("物" * 999, None), (None, None)]
     notes = [(f"n{i}", "1", *owner) for i, owner in enumerate(owners)]
@@ -102,12 +108,13 @@ def test_dossiers_are_plain_zip_files(spark, tmp_path, volume_bytes, n_files):
     photos = {i: bytes([i]) * 50_000 for i in (0, 2, 3)}
     files = [(f"/pages/x_{i}_y.jpg", None, photo) for i, photo in photos.items()]
     tables = frame(spark, "notes", notes), frame(spark, "attachments", pages), frame(spark, "page_files", files)
-    exports.export_dossiers(*tables, tmp_path, volume_bytes)
+    left_out = exports.export_dossiers(*tables, tmp_path, part_bytes)
+    assert sorted(rows_of(left_out, "entry_name", "reason")) == [(f"{note[0]}/2.jpg", "not_found") for note in notes]
 
     expected = {f"{note[0]}/{i + 1}.jpg": photo for note in notes for i, photo in photos.items()}
-    archives = [zipfile.ZipFile(path) for path in tmp_path.glob("*.zip")]
-    assert len(archives) == n_files
-    assert {name: archive.read(name) for archive in archives for name in archive.namelist()} == expected
+    written = [zipfile.ZipFile(path) for path in tmp_path.glob("*.zip")]
+    assert len(written) == 5
+    assert {name: archive.read(name) for archive in written for name in archive.namelist()} == expected
     read_back = exports.read_dossiers(spark, tmp_path)
     assert dict(rows_of(read_back, "entry_name", "content")) == expected
     assert len(bag(read_back, "archive")) == len(bag(read_back, "archive", "supplier_name", "received_year")) == 5
@@ -118,3 +125,55 @@ def test_a_notes_checksum_joins_its_files_in_capture_order(spark, tmp_path):
     written = page_folder.write_page_files(frame(spark, f"{FILES}, note_id string, page_index int", pages), tmp_path)
     checksum = hashlib.sha256(bytes([1, 2, 10])).hexdigest()
     assert rows_of(page_folder.checksum_notes(written, tmp_path)) == [("n", 3, checksum)]
+
+
+def test_a_dossier_of_66000_pages_is_one_archive(spark, tmp_path):
+    pages = spark.range(66_000).selectExpr("string(id) AS photo_id", "'n' AS note_id", "'/pages/a' AS storage_path")
+    files = frame(spark, "page_files", [("/pages/a", None, b"photo")])
+    exports.export_dossiers(frame(spark, "notes", [("n", "1", "Acme")]), pages, files, tmp_path)
+    (archive,) = map(zipfile.ZipFile, tmp_path.glob("*.zip"))
+    assert sorted(archive.namelist()) == sorted(f"n/{page_no}.jpg" for page_no in range(1, 66_001))
+    assert archive.testzip() is None
+
+
+@pytest.fixture
+def troubled(spark, store):
+    """A store whose one note has a good page, an empty one, a lost one and one that cannot be opened."""
+    pages = [(name, "n", f"/pages/{name}") for name in ("a-good", "b-empty", "c-lost", "d-refused")]
+    files = frame(spark, FILES, [("/pages/a-good", jpeg()), ("/pages/b-empty", b"")])
+    notes = frame(spark, "notes", [("n", "1", "Acme")])
+    maintenance.import_tables(store, notes, frame(spark, "attachments", pages), files)
+    (folder_of(store) / "pages/d-refused").symlink_to("d-refused")
+    return store
+
+
+def test_a_lost_file_is_told_from_a_failed_read(troubled):
+    explained = maintenance.explain_unavailable_pages(troubled.attachments(), troubled.root)
+    assert sorted(rows_of(explained.selectExpr("photo_id", "reason", "detail != '' AS said", "n_loaded"))) == [
+        ("b-empty", "empty", None, 1),
+        ("c-lost", "not_found", True, 1),
+        ("d-refused", "read_failed", True, 1),
+    ]
+
+
+def test_an_export_reports_the_pages_that_it_could_not_read(troubled, tmp_path, monkeypatch):
+    def claim_the_lost_file(rows, root):
+        return page_folder.try_sizes(rows, root).fillna(9, "n_bytes")
+
+    monkeypatch.setattr(exports, "try_sizes", claim_the_lost_file)
+    left_out = exports.export_store_dossiers(troubled, tmp_path / "out")
+    reasons = {"n/2.jpg": "empty", "n/3.jpg": "read_failed", "n/4.jpg": "read_failed"}
+    assert dict(rows_of(left_out, "entry_name", "reason")) == reasons
+    (archive,) = map(zipfile.ZipFile, tmp_path.glob("out/*.zip"))
+    assert {name: archive.read(name) for name in archive.namelist()} == {"n/1.jpg": jpeg()}
+
+
+def test_photos_are_fetched_from_any_row_group(spark, tmp_path):
+    path = tmp_path / "a 100% file.parquet"
+    pq.write_table(pa.table({"n": range(500), "content": [b"%d" % n for n in range(500)]}), path, row_group_size=70)
+    numbers = [0, 31, 32, 69, 70, 300, 499]
+    rows = spark.read.parquet(str(path)).where(f"n IN {tuple(numbers)}")
+    assert with_origin(rows, "content").inputFiles() == rows.inputFiles()
+    for source, suffix in ((rows, b""), (rows.selectExpr("n", "concat(content, x'21') AS content"), b"!")):
+        fetched = fetch(with_origin(source, "content"), rows.schema["content"])
+        assert sorted(rows_of(fetched)) == [(n, b"%d" % n + suffix) for n in numbers]
