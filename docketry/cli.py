@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from docketry.functions.photos import n_bytes
@@ -17,10 +19,11 @@ from docketry.operators.audit import audit_store
 from docketry.operators.search import RESULT_LIMIT, load_result_pages, search_notes, search_pages
 from docketry.plans import find_plans
 from docketry.session import build_session
-from docketry.sources.page_folder import load_page_files, page_file_sizes, stream_page_files, write_page_files
-from docketry.sources.scratch import scratch_scope
+from docketry.sources.claims import BusyError
+from docketry.sources.page_folder import page_file_sizes, stream_page_files, try_page_files
+from docketry.sources.scratch import materialize, scratch_scope
 from docketry.sources.store import Store
-from docketry.sources.tables import read_rows, spread, stream_rows
+from docketry.sources.tables import read_rows, stream_rows
 from docketry.streaming import clicks, monitors, store_feeds
 from docketry.streaming.batches import run_available
 from docketry.streaming.drafts import DraftTracker
@@ -29,32 +32,35 @@ Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 
+def _store(spark: SparkSession, args: Arguments) -> Store:
+    return Store(spark, args.store, patience=timedelta(minutes=args.wait_minutes))
+
+
 def _import(spark: SparkSession, args: Arguments) -> None:
     """Copy existing notes, page files and attachment rows into a store."""
-    store = Store(spark, args.store)
-    if args.notes:
-        maintenance.import_tables(store, notes=read_rows(spark, "notes", args.notes))
-    if args.page_files:
-        write_page_files(spread(read_rows(spark, "page_files", args.page_files)), store.root)
-    if args.attachments:
-        maintenance.import_tables(store, attachments=read_rows(spark, "attachments", args.attachments))
+    paths = {table: getattr(args, table) for table in ("notes", "attachments", "page_files")}
+    tables = {table: read_rows(spark, table, path) for table, path in paths.items() if path}
+    maintenance.import_tables(_store(spark, args), **tables)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Validate and store submissions, and give the status of each."""
-    store, rows = Store(spark, args.store), read_rows(spark, "submissions", args.submissions)
-    ingest.ingest_submissions(rows, store, today=args.today)
-    return store.receipts().join(rows.select("submission_id").distinct(), "submission_id")
+    """Validate and store submissions, and give the status of each with the warnings about its photos."""
+    store, rows = _store(spark, args), read_rows(spark, "submissions", args.submissions)
+    ingest.ingest_submissions(rows, store, today=args.today, checker=args.checker)
+    receipts = store.receipts_with_warnings().join(rows.select("submission_id"), "submission_id", "left_semi")
+    warnings = F.sort_array(F.collect_list(F.when(F.col("page_no") > 0, F.struct("page_no", "warning"))))
+    return receipts.groupBy("submission_id", "status", "note_id").agg(warnings.alias("warnings"))
 
 
 def _capture(spark: SparkSession, args: Arguments) -> None:
     """Store the accepted saves of a click log."""
-    ingest.ingest_captures(read_rows(spark, "capture_events", args.events), Store(spark, args.store), today=args.today)
+    events = read_rows(spark, "capture_events", args.events)
+    ingest.ingest_captures(events, _store(spark, args), today=args.today, checker=args.checker)
 
 
 def _rename(spark: SparkSession, args: Arguments) -> None:
     """Apply rename requests to the stored notes."""
-    store, requests = Store(spark, args.store), read_rows(spark, "renames", args.requests)
+    store, requests = _store(spark, args), read_rows(spark, "renames", args.requests)
     if args.batch:
         corrections.merge_renames(requests, store, args.batch)
     else:
@@ -63,63 +69,83 @@ def _rename(spark: SparkSession, args: Arguments) -> None:
 
 def _merge_spellings(spark: SparkSession, args: Arguments) -> DataFrame:
     """Give every note its supplier's commonest spelling, and list the changes."""
-    return corrections.merge_spellings(Store(spark, args.store))
+    return corrections.merge_spellings(_store(spark, args))
 
 
 def _search(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the newest notes that match the terms, with their pages."""
-    store = Store(spark, args.store)
+    store = _store(spark, args)
     hits = search_notes(store.notes(), store.attachments(), args.supplier, args.number, args.limit)
     return hits.select("hit_no", "note_id", "note_number", "supplier_name", "received_on", "n_pages", "paths")
 
 
 def _photos(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Load the photos of a search's results, and report those that are unavailable."""
-    store = Store(spark, args.store)
+    """Load the photos of a search's results, and tell why any is unavailable."""
+    store = _store(spark, args)
     wanted = search_pages(store.notes(), store.attachments(), args.supplier, args.number, args.limit)
-    files = load_page_files(wanted.select("storage_path").distinct(), store.root)
-    return load_result_pages(wanted, files, "content" if args.out else n_bytes())
+    files = materialize(try_page_files(wanted.select("storage_path").dropna().distinct(), store.root))
+    loaded = load_result_pages(wanted, files, "content" if args.out else n_bytes())
+    return loaded.join(files.drop("content"), "storage_path", "left").select(*loaded.columns, "reason", "detail")
+
+
+def _unavailable(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Try to read every stored photo, and tell why each that yields no bytes does not."""
+    store = _store(spark, args)
+    return maintenance.explain_unavailable_pages(store.attachments(), store.root)
 
 
 def _export_results(spark: SparkSession, args: Arguments) -> None:
     """Write all notes that match the terms as CSV files."""
-    store = Store(spark, args.store)
+    store = _store(spark, args)
     exports.export_search_results(store.notes(), store.attachments(), args.folder, args.supplier, args.number)
 
 
-def _export_dossiers(spark: SparkSession, args: Arguments) -> None:
-    """Write the photos as one ZIP archive per supplier and year."""
-    exports.export_store_dossiers(Store(spark, args.store), args.folder)
+def _export_dossiers(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the photos as one ZIP archive per supplier and year, and list the pages that had to be left out."""
+    return exports.export_store_dossiers(_store(spark, args), args.folder)
 
 
 def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the inconsistencies between notes, attachment rows and files."""
-    store = Store(spark, args.store)
+    store = _store(spark, args)
     return audit_store(store.notes(), store.attachments(), page_file_sizes(store.attachments(), store.root))
 
 
 def _recover(spark: SparkSession, args: Arguments) -> DataFrame:
     """Attach the files that a save wrote but never recorded."""
-    store = Store(spark, args.store)
+    store = _store(spark, args)
     return maintenance.recover_unlisted_files(page_file_sizes(store.attachments(), store.root), store)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the tables into a few files per entry month."""
-    maintenance.compact_store(Store(spark, args.store))
+    maintenance.compact_store(_store(spark, args))
+
+
+def _merge_duplicates(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep one note per paper without losing a photo, and list which note replaced which."""
+    store = _store(spark, args)
+    maintenance.merge_duplicate_notes(store)
+    return store.replacements()
+
+
+def _relocate(spark: SparkSession, args: Arguments) -> None:
+    """Copy the photos into one folder per entry month, and point the attachment rows there."""
+    maintenance.relocate_page_folder(_store(spark, args), args.to)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Feed a store from the Parquet files that land in an inbox."""
-    store, rows = Store(spark, args.store), stream_rows(spark, args.table, args.inbox)
+    store, rows = _store(spark, args), stream_rows(spark, args.table, args.inbox)
     if args.table == "submissions":
-        job = store_feeds.ingest_submission_stream(rows, store, args.progress)
+        job = store_feeds.ingest_submission_stream(rows, store, args.progress, checker=args.checker)
     elif args.table == "renames":
         job = store_feeds.merge_rename_stream(rows, store, args.progress)
     else:
         idle = timedelta(minutes=args.idle_minutes) if args.idle_minutes else None
         lateness = timedelta(hours=args.late_hours)
-        job = DraftTracker(spark, args.progress, store, idle_timeout=idle, lateness=lateness).follow(rows)
+        tracker = DraftTracker(spark, args.progress, store, idle_timeout=idle, lateness=lateness, checker=args.checker)
+        job = tracker.follow(rows, args.horizon)
     _start(job, args.every)
 
 
@@ -132,7 +158,12 @@ def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
         notes = stream_rows(spark, "notes", args.inbox)
         _start(monitors.keep_search_current(notes, args.progress, args.supplier, args.number), args.every)
         return monitors.read_standing_search(spark, args.progress)
-    _start(clicks.track_hourly_activity(stream_rows(spark, "capture_events", args.inbox), args.progress), args.every)
+    if args.what == "uploads":
+        notes, files = (stream_rows(spark, table, f"{args.inbox}/{table}") for table in ("notes", "page_files"))
+        _start(monitors.match_uploads(notes, files, args.progress, horizon=args.horizon), args.every)
+        return monitors.publish_upload_verdicts(spark, args.progress)
+    events = stream_rows(spark, "capture_events", args.inbox)
+    _start(clicks.track_hourly_activity(events, args.progress, args.horizon), args.every)
     return clicks.read_hourly_activity(spark, args.progress)
 
 
@@ -149,14 +180,17 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    store, terms, dated, result, ongoing = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    store, terms, dated, checked, result, ongoing = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     store.add_argument("--store", required=True, help="root folder of the store")
+    store.add_argument("--wait-minutes", type=float, default=30, help="how long to wait if another job is writing")
+    checked.add_argument("--checker", type=pkgutil.resolve_name, help="photo checker, as package.module:function")
     terms.add_argument("--supplier", default="", help="term to find in the supplier's name")
     terms.add_argument("--number", default="", help="term to find in the note's number")
     dated.add_argument("--today", type=date.fromisoformat, help="reception date for undated forms (default: today)")
     result.add_argument("--out", help="write the result to this new Parquet folder instead of showing its first rows")
     ongoing.add_argument("--progress", required=True, help="folder for the stream's checkpoint and tables")
     ongoing.add_argument("--every", help='run at an interval such as "1 minute" (default: catch up and stop)')
+    ongoing.add_argument("--horizon", help='forget clicks and uploads older than, say, "30 days" (default: never)')
 
     parser = argparse.ArgumentParser(prog="docketry", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -169,8 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     importing = command("import", _import, store)
     for table in ("notes", "page-files", "attachments"):
         importing.add_argument(f"--{table}", help="Parquet file or folder")
-    command("ingest", _ingest, store, dated, result).add_argument("submissions", help="Parquet file or folder")
-    command("capture", _capture, store, dated).add_argument("events", help="Parquet file or folder")
+    ingesting = command("ingest", _ingest, store, dated, checked, result)
+    ingesting.add_argument("submissions", help="Parquet file or folder")
+    command("capture", _capture, store, dated, checked).add_argument("events", help="Parquet file or folder")
     renaming = command("rename", _rename, store)
     renaming.add_argument("requests", help="Parquet file or folder")
     renaming.add_argument("--batch", help="merge as a batch with this label instead of rewriting the table")
@@ -178,20 +213,23 @@ def _parser() -> argparse.ArgumentParser:
     for name, run in (("search", _search), ("photos", _photos)):
         command(name, run, store, terms, result).add_argument("--limit", type=int, default=RESULT_LIMIT)
     command("export-results", _export_results, store, terms).add_argument("folder", help="new folder for the files")
-    command("export-dossiers", _export_dossiers, store).add_argument("folder", help="folder for the archives")
+    command("export-dossiers", _export_dossiers, store, result).add_argument("folder", help="folder for the archives")
     command("audit", _audit, store, result)
     command("recover", _recover, store, result)
+    command("unavailable", _unavailable, store, result)
     command("compact", _compact, store)
+    command("merge-duplicates", _merge_duplicates, store, result)
+    command("relocate", _relocate, store).add_argument("--to", default="/photos", help="new folder within the store")
 
-    streaming = command("stream", _stream, store, ongoing)
+    streaming = command("stream", _stream, store, checked, ongoing)
     streaming.add_argument("table", choices=["submissions", "capture_events", "renames"], help="what the files hold")
     streaming.add_argument("inbox", help="folder in which the files land")
     streaming.add_argument("--idle-minutes", type=float, help="let idle drafts expire (default: never)")
     streaming.add_argument("--late-hours", type=float, default=72, help="how long to wait for a silent session")
 
     watching = command("watch", _watch, ongoing, terms, result)
-    watching.add_argument("what", choices=["pages", "search", "activity"], help="photo checks, results or click counts")
-    watching.add_argument("inbox", help="folder in which notes or clicks land, or the one that holds `pages`")
+    watching.add_argument("what", choices=["pages", "search", "activity", "uploads"], help="which table to keep")
+    watching.add_argument("inbox", help="where rows land; for pages it holds `pages`, for uploads both tables")
 
     running = command("run", _run, result)
     running.add_argument("plan", choices=sorted(find_plans()), metavar="plan", help="one of: %(choices)s")
@@ -208,6 +246,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             result = args.run(spark or build_session(), args)
         except InvalidTermError as error:
             parser.error(str(error))
+        except BusyError as error:
+            parser.exit(1, f"{error}\n")
         if result is None:
             return
         if args.out:
