@@ -18,7 +18,8 @@ from tokenizers import Tokenizer
 from docketry.llm.batches import binary_column, cut_by_size, flat_bytes, offsets_of
 from docketry.sources.storage import Location
 
-_BYTES_PER_CALL = 2**14
+# The tokenizer is fastest on a few dozen words at a time.
+_BYTES_PER_CALL = 2**9
 
 
 class Vocabulary:
