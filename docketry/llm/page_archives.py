@@ -61,8 +61,8 @@ def list_archived_pages(spark: SparkSession, folder: Location) -> DataFrame:
     """
 
     def records(record_type: str, **options: bool) -> DataFrame:
-        found = read_warc(spark, folder, header_columns=_PAGE_ID_HEADER, **options)
-        return found.where(F.col("record_type") == record_type).withColumn("page_id", F.col("page_id").cast("long"))
+        found = read_warc(spark, folder, F.col("record_type") == record_type, header_columns=_PAGE_ID_HEADER, **options)
+        return found.withColumn("page_id", F.col("page_id").cast("long"))
 
     measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": base32_sha1(F.col("payload"))}
     measured = records("response").withColumns(measures)

@@ -4,6 +4,9 @@ A row is a record: the common headers as columns, all of them in the map `header
 as `payload`. If the block is an HTTP message, its head goes to `http_head` and the body, as sent, is the payload.
 Predicates on header columns are pushed down and decided before a block is read or inflated.
 
+Prefer `read_warc` to `spark.read.format("warc")`. Spark 4.1 keeps the predicates that it last pushed into a Python
+source with the loaded DataFrame, and applies them to every other query on that DataFrame as well.
+
 Options:
     header_columns   more columns from headers, such as `page_id=Page-Id,ip=WARC-IP-Address`
     payloads         `false` leaves out `http_head` and `payload`, so that no block is read at all
@@ -26,7 +29,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -60,12 +64,14 @@ _MIN_PARTITIONS = 64
 _BATCH_ROWS, _BATCH_BYTES = 4096, 8 * 2**20
 
 
-def read_warc(spark: SparkSession, location: Location, **options: Any) -> DataFrame:
-    """The records of one archive, or of the `.warc` and `.warc.gz` files below a folder.
+def read_warc(spark: SparkSession, location: Location, where: Column | str = "true", **options: Any) -> DataFrame:
+    """The records that meet `where`, from one archive or from the `.warc` and `.warc.gz` files below a folder.
 
-    Call it anew for each query: Spark keeps the predicates that it last pushed into a Python source with the DataFrame.
+    `where` is pushed down and later predicates are not, so the result can be used in any number of queries.
     """
-    return _registered(spark).read.format("warc").options(**options).load(qualify(spark, location))
+    records = _registered(spark).read.format("warc").options(**options).load(qualify(spark, location))
+    # The optimizer moves no predicate past one that it takes to be non-deterministic.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, folder: Location, **options: Any) -> None:

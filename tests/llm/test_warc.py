@@ -49,10 +49,17 @@ def test_the_payload_of_an_unwanted_record_is_never_inflated(spark, tmp_path):
     # The damage is made up for the test.
     damaged = MEMBERS[1][:9000] + bytes(len(MEMBERS[1]) - 9000)
     (tmp_path / "a.warc.gz").write_bytes(damaged + MEMBERS[3])
-    wanted = read_warc(spark, tmp_path).where("record_type = 'resource' AND target_uri IS NULL")
+    wanted = read_warc(spark, tmp_path, "record_type = 'resource' AND target_uri IS NULL")
     assert rows_of(wanted, "payload") == [(b"last",)]
 
 
+def test_one_read_serves_queries_with_different_predicates(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(PLAIN)
+    for records in (read_warc(spark, tmp_path), read_warc(spark, tmp_path, "content_length >= 0")):
+        metadata, resources = (records.where(f"record_type = '{kind}'") for kind in ("metadata", "resource"))
+        assert (metadata.union(resources).count(), records.count()) == (3, 4)
+
+
 def test_pushed_predicates_treat_null_as_sql_does(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(PLAIN)
     source, uri = WarcDataSource({"path": str(tmp_path)}), ("target_uri",)
@@ -78,7 +85,7 @@ def test_a_writer_starts_new_files_and_keeps_other_headers(spark, tmp_path):
     )
     write_warc(records, tmp_path, file_bytes=1)
     assert [path.suffixes for path in tmp_path.iterdir()] == [[".warc", ".gz"]] * 5
-    assert rows_of(read_warc(spark, tmp_path, header_columns="n=X-N").where("n > '3'"), "record_id") == [("4",)]
+    assert rows_of(read_warc(spark, tmp_path, "n > '3'", header_columns="n=X-N"), "record_id") == [("4",)]
 
 
 @pytest.mark.parametrize(("min_revisit_bytes", "originals"), [(0, {5: 3, 9: 3, 8: 7}), (1, {5: 3, 9: 3})])
