@@ -7,6 +7,9 @@ positions, out of the shuffle join that serves the other words.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,7 +23,7 @@ from docketry.sources.scratch import discard
 
 # White space and what follows it, up to the next white space or to punctuation after leading letters.
 # It also matches the empty string at the end, so that every text has a word.
-_WORD = r"(?U)\s*+(?:\p{L}++(?:(?=[!-/:-@])|\S*+)|\S*+)"
+_WORD = r"(?U)\s*(?:\p{L}+(?:(?=[!-/:-@])|\S*)|\S*)"
 _MAX_BROADCAST_WORD_BYTES = 32
 
 
@@ -52,7 +55,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int = 500_0
             yield pa.record_batch({"doc_id": batch["doc_id"].take(starts[:-1]), "ids": ids})
 
     once = F.when(F.col("position") == 0, F.col("rare_ids")).alias("rare_ids")
-    return positions.select("doc_id", "ids", once).mapInArrow(gather, "doc_id long, ids array<int>")
+    return _map_small_rows(positions.select("doc_id", "ids", once), gather, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -68,7 +71,28 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     tokens = encoded.select(F.col("doc_id").cast("long"), F.posexplode(marked).alias("position", "id"))
     tokens = tokens.where("doc_id IS NOT NULL AND (position = 0 OR id IS NOT NULL)")
     joined = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(table)), "id", "left")
-    return joined.select("doc_id", "id", "piece").mapInArrow(_join_pieces, "doc_id long, ids array<int>, text string")
+    schema = "doc_id long, ids array<int>, text string"
+    return _map_small_rows(joined.select("doc_id", "id", "piece"), _join_pieces, schema)
+
+
+def _map_small_rows(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow` in a copy of the session that cuts batches by their rows alone.
+
+    Spark otherwise measures the whole batch again after each row, which for rows of one word or token costs four
+    times as much as everything else. The caller's session keeps its settings.
+    """
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            copy.conf.set(key, value)
+    copy.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 2**31 - 1)
+    copy.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2**15)
+    rows.createGlobalTempView(view)
+    try:
+        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").mapInArrow(transform, schema)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def _join_pieces(batches: Batches) -> Batches:
