@@ -60,7 +60,7 @@ def ingest_submissions(
         else:
             # Joining the photos with the new forms would shuffle them all.
             new = with_origin(rows, "pages").join(forms, "submission_id", "left_semi")
-            rows = fetch(new, rows.schema["pages"])
+            rows = fetch(new, rows.schema["pages"], n_new)
         pages = submissions.explode_pages(submissions.validate_submissions(rows), "status")
         _store(forms, pages, store, now, checker, stop_after)
 
@@ -97,7 +97,7 @@ def store_saves(
         if n_new:
             forms = submissions.normalize_submissions(saved.where("page_index = 0"), today)
             places = saved.select("submission_id", "status", "page_index", *ORIGIN)
-            _store(forms, fetch(places, StructField("content", BinaryType())), store, now, checker)
+            _store(forms, fetch(places, StructField("content", BinaryType()), n_new), store, now, checker)
 
 
 def _unfinished(rows: DataFrame, n_rows: int, store: Store) -> tuple[DataFrame, int]:
