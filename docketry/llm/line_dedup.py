@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.corpus import spool, texts
+from docketry.llm.corpus import per_document, spool, texts
 from docketry.llm.edit_distance import banded_distance, character_sketch
 from docketry.llm.expressions import let
 from docketry.sources.scratch import discard
@@ -26,7 +26,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> Da
     A null or empty text is one blank line and comes back empty. See `corpus` for other odd input.
     """
     docs = texts(docs)
-    return docs.join(repeated_lines(docs, max_edits, min_length), "doc_id", "left").select(
+    return docs.join(per_document(repeated_lines(docs, max_edits, min_length)), "doc_id", "left").select(
         "doc_id",
         without_lines(F.col("text"), F.col("line_numbers")).alias("text"),
         F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
@@ -111,10 +111,11 @@ def _lines_sharing_segments(lines: DataFrame, max_edits: int) -> DataFrame:
     probes = probes.select("id", "key", (F.col("number") < len(own)).alias("is_own"))
     hits = probes.join(index, "key").where("NOT is_own OR n_owners > 1")
     ends = hits.selectExpr("key", "inline(array(struct(id, is_own), struct(owner AS id, true AS is_own)))")
-    keys = ends.groupBy("id").agg(F.collect_set(F.struct("key", "is_own")).alias("keys"))
-    sketch = character_sketch(F.col("line")).alias("sketch")
-    suspects = spool(lines.join(keys, "id").select("id", "line", "first", "keys", sketch))
+    keys = spool(ends.groupBy("id").agg(F.collect_set(F.struct("key", "is_own")).alias("keys")))
     discard(index)
+    sketch = character_sketch(F.col("line")).alias("sketch")
+    suspects = spool(lines.join(per_document(keys), "id").select("id", "line", "first", "keys", sketch))
+    discard(keys)
     return suspects
 
 
