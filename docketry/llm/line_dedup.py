@@ -96,15 +96,16 @@ def _probes(max_edits: int) -> tuple[list[Column], list[Column]]:
             # Some unchanged segment has at most `number` edits before it and the rest after it.
             after = max_edits - number
             for shift in range(max(-number, surplus - after), min(number, surplus + after) + 1):
-                key = F.expr(f"xxhash64({length}, {number}, substring(line, {start} + {shift + 1}, {stop} - {start}))")
-                (others if surplus or shift else own).append(key)
+                segment = f"substring(letters, 4 * ({start} + {shift}) + 1, 4 * ({stop} - {start}))"
+                (others if surplus or shift else own).append(F.expr(f"xxhash64({length}, {number}, {segment})"))
     return own, others
 
 
 def _lines_sharing_segments(lines: DataFrame, max_edits: int) -> DataFrame:
     """The lines that hit or are hit by another line, with their `sketch` and the `keys` in question. Makes no pairs."""
     own, others = _probes(max_edits)
-    measured = lines.withColumn("length", F.length("line"))
+    # With four bytes to a character, a substring is found without scanning up to it.
+    measured = lines.selectExpr("id", "length(line) AS length", "encode(line, 'UTF-32') AS letters")
     segments = measured.select("id", F.explode(F.array(*own)).alias("key"))
     index = spool(segments.groupBy("key").agg(F.min("id").alias("owner"), F.count("*").alias("n_owners")))
     probes = measured.select("id", F.posexplode(F.array(*own, *others)).alias("number", "key"))
