@@ -35,11 +35,11 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> Da
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
-    """For each row of `corpus.texts` that has any: `doc_id`, their `line_numbers` from 0, and how many are of each kind.
+    """For each row of `corpus.texts` that has any: `doc_id`, their `line_numbers` from 0, and a count of each kind.
 
-    Lines end at line feeds. One repeats if an equal line comes before it, in a smaller `doc_id` or higher up in the same
-    text, or if a line within `max_edits` character edits does and both have `min_length` characters. Lines are judged on
-    the input, so the earlier line need not stay itself. Blank lines never repeat.
+    Lines end at line feeds. One repeats if an equal line comes before it, in a smaller `doc_id` or higher up in the
+    same text, or if a line within `max_edits` character edits does and both have `min_length` characters. Lines are
+    judged on the input, so the earlier line need not stay itself. Blank lines never repeat.
     """
     if not 0 <= max_edits <= 30 or min_length <= max_edits:
         raise ValueError("max_edits must be from 0 to 30, and less than min_length")
