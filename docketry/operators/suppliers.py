@@ -96,9 +96,9 @@ def most_used_lookalikes(names: DataFrame) -> DataFrame:
     """Add `lookalike` and `lookalike_notes` to distinct `name` values with their `n_notes`.
 
     Lookalikes are equal or up to two edits apart once case, accents and spacing
-    are folded away. It is also enough that one has all the words
-    of the other, as when a legal form is left out or a remark is pasted in. A
-    name with no better lookalike gets itself.
+    are folded away. It is also enough that one has all the words of the other, as
+    when a legal form is left out or a remark is pasted in. A name with no better
+    lookalike gets itself.
     """
     ranked = names.select("name", "n_notes", standing().alias("rank"), folded_words("name").alias("words"))
     ranked = materialize(ranked.withColumn("fold", F.array_join("words", "")))

@@ -32,6 +32,7 @@ READ_FAILED = "read_failed"
 EMPTY = "empty"
 
 _IMPOSSIBLE_PATH = (errno.ENOTDIR, errno.ENAMETOOLONG)
+
 # Hadoop's usual local file system looks for a checksum file beside each file, and fails if the name has a colon.
 _IMAGE_OPTIONS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",

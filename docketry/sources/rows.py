@@ -25,7 +25,7 @@ def file_tasks(rows: DataFrame, n_rows: int) -> int:
 def map_rows(
     rows: DataFrame, transform: Callable[[Iterator[Row]], Iterator[Row]], schema: StructType | str
 ) -> DataFrame:
-    """Run a generator over each partition. Rows travel as Arrow batches, cut by the size of their `content`."""
+    """Run a generator over each partition. Rows travel as Arrow batches, cut by the size of their photos."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
@@ -33,7 +33,7 @@ def map_rows(
         pending, size = [], 0
         for row in transform(row for batch in batches for row in batch.to_pylist()):
             pending.append(row)
-            size += len(row.get("content") or b"")
+            size += sum(len(photo or b"") for photo in (row.get("content"), *(row.get("pages") or ())))
             if len(pending) >= _BATCH_ROWS or size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(pending, arrow_schema)
                 pending, size = [], 0
