@@ -3,6 +3,8 @@
 Spark splits the texts into words, each distinct word is encoded once, and its ids are joined back to every position
 that holds it. A fixed number of the commonest words is broadcast. That takes all hot keys, and nearly all
 positions, out of the shuffle join that serves the other words.
+
+The results of `encode` and `decode` belong to a copy of the caller's session, as do temporary views made of them.
 """
 
 from __future__ import annotations
