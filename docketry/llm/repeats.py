@@ -6,7 +6,7 @@ one anchor form a snippet. Snippets whose anchor occurs again are shuffled by it
 blocks of them with `bwt`. Hashes only decide what is compared; the comparison is on bytes.
 
 The snippets of a crowded anchor are salted into bounded groups. A window that is the first of its kind in its group
-then meets the winners of the other groups, of which there is one per group at most.
+is left open, and if its hash turns up again it meets the winners of the other groups, one per group at most.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from docketry.llm.batches import (
     whole_groups,
 )
 from docketry.llm.bwt import repeated_windows
-from docketry.llm.corpus import spool, texts
+from docketry.llm.corpus import per_document, spool, texts
 from docketry.llm.hashing import eight_bytes_at, mix
 from docketry.llm.shared_keys import shared_keys
 from docketry.sources.scratch import discard
@@ -44,6 +44,7 @@ _TEXT_BYTES_AT_ONCE = 2**19
 _WINDOWS_AT_ONCE = 2**14
 _BLOCK_BYTES = 2**17
 _LONGEST_SNIPPET = 1024
+_RUNS = "doc_id long, start int, stop int, open binary"
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 100, group_size: int = 512) -> DataFrame:
@@ -59,18 +60,19 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, group_size: int = 512
         raise ValueError("min_length must be at least 8")
     docs = texts(docs)
     anchors = spool(shared_keys(docs, partial(_anchor_keys, length=min_length)).where("length(keys) > 0"))
-    snippets = docs.join(anchors, "doc_id").mapInArrow(
+    snippets = docs.join(per_document(anchors), "doc_id").mapInArrow(
         partial(_cut_snippets, length=min_length, group_size=group_size),
         "group long, salted boolean, doc_id long, start int, snippet binary",
     )
     grouped = snippets.repartition("group").sortWithinPartitions("group")
-    runs = spool(grouped.mapInArrow(partial(_judge, length=min_length), "doc_id long, start int, stop int, open binary"))
+    judged = grouped.mapInArrow(partial(_judge, length=min_length), _RUNS)
+    runs = spool(judged.withColumn("run", F.when(F.col("open").isNotNull(), F.monotonically_increasing_id())))
     discard(anchors)
 
-    covered = runs.where("open IS NULL").drop("open").unionByName(_later_winners(runs, min_length))
+    covered = runs.where("open IS NULL").drop("open", "run").unionByName(_later_winners(runs, min_length))
     found = spool(covered.groupBy("doc_id").agg(*(F.collect_list(end).alias(end) for end in ("start", "stop"))))
     discard(runs)
-    return docs.join(found, "doc_id", "left").mapInArrow(
+    return docs.join(per_document(found), "doc_id", "left").mapInArrow(
         _cut_out, "doc_id long, n_bytes long, spans array<struct<start long, stop long>>, kept binary"
     )
 
@@ -176,7 +178,11 @@ def _judge_block(block: pa.RecordBatch, length: int) -> Batches:
 
 
 def _runs(
-    snippets: pa.RecordBatch, rows: np.ndarray, skips: np.ndarray | int, sizes: np.ndarray, content: pa.Array | None = None
+    snippets: pa.RecordBatch,
+    rows: np.ndarray,
+    skips: np.ndarray | int,
+    sizes: np.ndarray,
+    content: pa.Array | None = None,
 ) -> pa.RecordBatch:
     starts = snippets["start"].to_numpy()[rows] + skips
     ends = {"start": starts.astype(np.int32), "stop": (starts + sizes).astype(np.int32)}
@@ -186,11 +192,31 @@ def _runs(
 
 def _later_winners(runs: DataFrame, length: int) -> DataFrame:
     """The windows that came first in their salted group, but after an equal window of another group."""
-    skips = F.explode(F.sequence(F.lit(0), F.length("open") - length)).alias("skip")
-    windows = runs.where("open IS NOT NULL").select("*", skips)
-    windows = windows.selectExpr("doc_id", "start + skip AS start", f"substring(open, skip + 1, {length}) AS bytes")
-    ranked = windows.withColumn("rank", F.row_number().over(Window.partitionBy("bytes").orderBy("doc_id", "start")))
-    return ranked.where("rank > 1").select("doc_id", "start", (F.col("start") + length).alias("stop"))
+    open_runs = runs.where("open IS NOT NULL").withColumnRenamed("open", "text")
+    shared = shared_keys(open_runs.selectExpr("run AS doc_id", "text"), partial(_window_keys, length=length))
+    suspects = open_runs.join(shared.where("length(keys) > 0").selectExpr("doc_id AS run", "keys"), "run")
+    windows = suspects.mapInArrow(partial(_shared_windows, length=length), _RUNS)
+    ranked = windows.withColumn("rank", F.row_number().over(Window.partitionBy("open").orderBy("doc_id", "start")))
+    return ranked.where("rank > 1").select("doc_id", "start", "stop")
+
+
+def _window_keys(runs: pa.BinaryArray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(runs)
+    sizes = np.diff(offsets) - length + 1
+    starts, words = ranges(offsets[:-1], sizes), eight_bytes_at(data)
+    keys = np.zeros(len(starts), np.uint64)
+    for step in (*range(0, length - 8, 8), length - 8):
+        keys = mix(keys + words[starts + step])
+    return keys, sizes
+
+
+def _shared_windows(batches: Batches, length: int) -> Batches:
+    for chunk in text_chunks(batches, _BLOCK_BYTES):
+        (data, offsets), (keys, sizes) = flat_bytes(chunk["text"]), _window_keys(chunk["text"], length)
+        starts = ranges(offsets[:-1], sizes)[np.isin(keys, unpacked(chunk["keys"], np.uint64)[0])]
+        rows, sizes = np.searchsorted(offsets, starts, "right") - 1, np.full(len(starts), length)
+        content = binary_column(data[ranges(starts, sizes)], offsets_of(sizes))
+        yield _runs(chunk, rows, starts - offsets[rows], sizes, content)
 
 
 def _cut_out(batches: Batches) -> Batches:
