@@ -24,8 +24,8 @@ from docketry.llm.vocabulary import Encoder, Vocabulary
 from docketry.sources.scratch import discard
 
 # White space and what follows it, up to the next white space or to punctuation after leading letters.
-# It also matches the empty string at the end, so that every text has a word.
-_WORD = r"(?U)\s*(?:\p{L}+(?:(?=[!-/:-@])|\S*)|\S*)"
+# It also matches the empty string at the end, so that every text has a word. The first branch is a shortcut.
+_WORD = r" [a-z]+(?=[ .,])|(?U)\s*(?:\p{L}+(?:(?=[!-/:-@])|\S*)|\S*)"
 _MAX_BROADCAST_WORD_BYTES = 32
 
 
