@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.batches import Batches, binary_column, flat_bytes, list_column, run_offsets, whole_groups
+from docketry.llm.batches import Batches, binary_column, flat_bytes, list_column, offsets_of, unpacked, whole_groups
 from docketry.llm.corpus import spool, texts
 from docketry.llm.vocabulary import Encoder, Vocabulary
 from docketry.sources.scratch import discard
@@ -27,6 +27,7 @@ from docketry.sources.scratch import discard
 # It also matches the empty string at the end, so that every text has a word. The first branch is a shortcut.
 _WORD = r" [a-z]+(?=[ .,])|(?U)\s*(?:\p{L}+(?:(?=[!-/:-@])|\S*)|\S*)"
 _MAX_BROADCAST_WORD_BYTES = 32
+_KEYS_PER_ROW = 8
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int = 500_000) -> DataFrame:
@@ -43,21 +44,24 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int = 500_0
     rare = spool(rare_positions.join(table, "word").groupBy("doc_id").agg(in_order.alias("rare_ids")))
     discard(table)
 
-    words = docs.join(rare, "doc_id", "left").select("doc_id", "rare_ids", _words())
-    positions = words.join(F.broadcast(common), "word", "left")
+    rare_ids = F.coalesce("rare_ids", F.array())
+    words = docs.join(rare, "doc_id", "left").select("doc_id", _split().alias("keys"), rare_ids.alias("extra"))
+    # The largest number is no id. It holds the place of a rare word.
     id_type = vocabulary.id_type
+    gap = np.array(np.iinfo(id_type).max, id_type)
 
-    # A broadcast join keeps the order of its rows, so each document is put together as its words stream by.
-    def gather(batches: Batches) -> Batches:
-        for batch in whole_groups(batches, "doc_id"):
-            filled = pc.replace_with_mask(batch["ids"], batch["ids"].is_null(), batch["rare_ids"].flatten())
-            ids, offsets = flat_bytes(filled)
-            starts = run_offsets(batch["doc_id"].to_numpy())
-            ids = list_column(ids.view(id_type).astype(np.int32), offsets[starts] // id_type.itemsize)
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(starts[:-1]), "ids": ids})
+    def fill_gaps(batches: Batches) -> Batches:
+        for batch in _regrouped(batches):
+            ids, offsets = unpacked(batch["values"], id_type)
+            fillings, filling_offsets = unpacked(batch["extra"].flatten(), id_type)
+            sizes = np.ones(len(ids), np.int64)
+            sizes[ids == gap] = np.diff(filling_offsets)
+            ids = np.repeat(ids, sizes)
+            ids[ids == gap] = fillings
+            ids = list_column(ids.astype(np.int32), offsets_of(sizes)[offsets])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
-    once = F.when(F.col("position") == 0, F.col("rare_ids")).alias("rare_ids")
-    return _map_small_rows(positions.select("doc_id", "ids", once), gather, "doc_id long, ids array<int>")
+    return _map_small_rows(_look_up(words, common, gap.tobytes()), fill_gaps, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -68,20 +72,44 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     pieces = vocabulary.pieces()
     table = pa.table({"id": pa.array(pieces.keys(), pa.int32()), "piece": pa.array(pieces.values(), pa.binary())})
-    # A leading null marks where a row begins and gives a row without ids something to join.
-    marked = F.concat(F.array(F.lit(None).cast("int")), F.coalesce(F.col("ids").cast("array<int>"), F.array()))
-    tokens = encoded.select(F.col("doc_id").cast("long"), F.posexplode(marked).alias("position", "id"))
-    tokens = tokens.where("doc_id IS NOT NULL AND (position = 0 OR id IS NOT NULL)")
-    joined = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(table)), "id", "left")
-    schema = "doc_id long, ids array<int>, text string"
-    return _map_small_rows(joined.select("doc_id", "id", "piece"), _join_pieces, schema)
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
+    rows = encoded.select(F.col("doc_id").cast("long"), ids.alias("keys"), ids.alias("extra"))
+    joined = _look_up(rows.where("doc_id IS NOT NULL"), spool(encoded.sparkSession.createDataFrame(table)), b"")
+    return _map_small_rows(joined, _as_texts, "doc_id long, ids array<int>, text string")
+
+
+def _look_up(rows: DataFrame, table: DataFrame, missing: bytes) -> DataFrame:
+    """Join each row's array of `keys` with a broadcast table of a key and its bytes; unknown keys get `missing`.
+
+    A row costs far more than a probe, so the rows of the result hold the `values` of several keys end to end. Each
+    input row gives at least one, and only its first has the input's `extra`, which must not be null.
+    """
+    start, places = F.col("start"), range(_KEYS_PER_ROW)
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.size("keys"), F.lit(_KEYS_PER_ROW))).alias("start"))
+    keys = (F.get("keys", start + place).alias(f"key_{place}") for place in places)
+    rows = rows.select("doc_id", F.when(start == 0, F.col("extra")).alias("extra"), *keys)
+    values = []
+    for place in places:
+        key, value = f"key_{place}", f"value_{place}"
+        rows = rows.join(F.broadcast(table.toDF(key, value)), key, "left")
+        values.append(F.coalesce(value, F.nvl2(key, F.lit(missing), F.lit(b""))))
+    return rows.select("doc_id", "extra", F.concat(*values).alias("values"))
+
+
+def _regrouped(batches: Batches) -> Batches:
+    """The result of `_look_up` with one row per input row. Broadcast joins keep the order, so no shuffle is needed."""
+    for batch in whole_groups(batches, "doc_id"):
+        firsts = np.flatnonzero(batch["extra"].is_valid())
+        data, offsets = flat_bytes(batch["values"])
+        values = binary_column(data, offsets[np.append(firsts, len(batch))])
+        yield batch.select(["doc_id", "extra"]).take(firsts).append_column("values", values)
 
 
 def _map_small_rows(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` in a copy of the session that cuts batches by their rows alone.
 
-    Spark otherwise measures the whole batch again after each row, which for rows of one word or token costs four
-    times as much as everything else. The caller's session keeps its settings.
+    Spark otherwise measures the whole batch again after each row, which for rows of a few words or tokens costs
+    more than writing them. The caller's session keeps its settings.
     """
     spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
     copy = spark.newSession()
@@ -97,13 +125,10 @@ def _map_small_rows(rows: DataFrame, transform: Callable[[Batches], Batches], sc
         spark.catalog.dropGlobalTempView(view)
 
 
-def _join_pieces(batches: Batches) -> Batches:
-    for batch in whole_groups(batches, "doc_id"):
-        starts = np.append(pc.indices_nonzero(batch["id"].is_null()).to_numpy().astype(np.int64), len(batch))
-        data, offsets = flat_bytes(batch["piece"])
-        decoded = [text.decode(errors="replace") for text in binary_column(data, offsets[starts]).to_pylist()]
-        ids = list_column(batch["id"].drop_null(), starts - np.arange(len(starts)))
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(starts[:-1]), "ids": ids, "text": decoded})
+def _as_texts(batches: Batches) -> Batches:
+    for batch in _regrouped(batches):
+        decoded = [text.decode(errors="replace") for text in batch["values"].to_pylist()]
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["extra"], "text": decoded})
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -118,8 +143,12 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.select(_words()).groupBy("word").count().mapInArrow(add_ids, "word string, count long, ids binary")
 
 
+def _split() -> Column:
+    return F.regexp_extract_all("text", F.lit(_WORD), 0)
+
+
 def _words() -> Column:
-    return F.posexplode(F.regexp_extract_all("text", F.lit(_WORD), 0)).alias("position", "word")
+    return F.posexplode(_split()).alias("position", "word")
 
 
 def _commonest(table: DataFrame, limit: int) -> DataFrame:

@@ -34,7 +34,7 @@ class Vocabulary:
         pieces = self.pieces()
         self.piece_sizes = np.zeros(max(pieces) + 1, np.int32)
         self.piece_sizes[list(pieces)] = [len(piece) for piece in pieces.values()]
-        self.id_type = np.dtype("<u2" if max(pieces) < 2**16 else "<u4")
+        self.id_type = np.dtype("<u2" if max(pieces) < 2**16 - 1 else "<u4")
 
     def pieces(self) -> dict[int, bytes]:
         """The bytes that each id stands for."""

@@ -61,6 +61,13 @@ def test_any_ids_decode_as_the_tokenizer_decodes_them(spark, vocabulary, tokeniz
     assert by_id(bpe.decode(encoded, vocabulary), "text") == {-1: "", **expected}
 
 
+def test_rows_of_every_length_that_share_an_id_are_decoded_apart(spark, vocabulary, tokenizer):
+    rows = [list(range(64, 64 + length)) for length in range(26)]
+    encoded = spark.createDataFrame([(1, ids) for ids in rows], "doc_id long, ids array<int>").coalesce(1)
+    found = sorted((row.ids, row.text) for row in bpe.decode(encoded, vocabulary).collect())
+    assert found == [(ids, tokenizer.decode(ids)) for ids in rows]
+
+
 def test_encoding_distinct_words_in_a_task_equals_encoding_texts(vocabulary, tokenizer):
     texts = tricky_texts(5000)
     ids, offsets = Encoder(vocabulary).encode_texts(pa.array(texts))
