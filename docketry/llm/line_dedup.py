@@ -7,10 +7,15 @@ few substrings that could be such a segment. Candidates are verified with a band
 
 Lines that share a segment are not all paired. They are split further by pieces of a character sketch, one of which
 close lines must also share, and only pairs whose sketches are close come out of the join.
+
+One earlier line is enough to remove a line. So a crowded bucket offers its lines in passes, each a slice sixteen times
+as large as the one before, and a line that has found its match stops looking. A line that stays has met every slice.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +24,10 @@ from docketry.llm.edit_distance import banded_distance, character_sketch
 from docketry.llm.expressions import let
 from docketry.sources.scratch import discard
 
+_CROWDED_ABOVE = 16
+_FIRST_SLICE, _SLICE_GROWTH = 4, 16
+_LINES_PER_SALT = 4096
+
 
 def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
     """`doc_id`, the `text` without its `repeated_lines`, `n_lines` before, `n_exact_copies` and `n_near_copies`.
@@ -77,12 +86,22 @@ def without_lines(text: Column, line_numbers: Column) -> Column:
 def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     """The first `place` of each distinct line that is within `max_edits` of a line that comes before it."""
     suspects = _lines_sharing_segments(lines, max_edits)
-    pairs = spool(_candidate_pairs(suspects, max_edits))
-    sides = [suspects.selectExpr(f"id AS {side}", f"line AS line_{side}", f"first AS first_{side}") for side in "ab"]
-    with_lines = pairs.join(sides[0], "a").join(sides[1], "b")
-    close = with_lines.where(banded_distance(F.col("line_a"), F.col("line_b"), max_edits) <= max_edits)
-    later = spool(close.select(F.greatest("first_a", "first_b").alias("place")).distinct())
-    discard(suspects, pairs)
+    entries = _bucket_entries(suspects, max_edits)
+    crowded = spool(entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > _CROWDED_ABOVE))
+    largest = crowded.agg(F.max("size")).first()[0] or 1
+    entries = entries.join(crowded, "bucket", "left").fillna({"size": 1})
+
+    found, ranks = [], range(_FIRST_SLICE)
+    while ranks.start < largest:
+        looking = entries.where(F.col("size") > ranks.start)
+        if found:
+            looking = looking.join(reduce(DataFrame.union, found), "place", "left_anti")
+        pairs = spool(_candidate_pairs(looking, entries, ranks, max_edits))
+        found.append(spool(_verified(pairs, suspects, max_edits)))
+        discard(pairs)
+        ranks = range(ranks.stop, ranks.stop * _SLICE_GROWTH)
+    later = spool(reduce(DataFrame.union, found))
+    discard(suspects, crowded, *found)
     return later
 
 
@@ -115,21 +134,58 @@ def _lines_sharing_segments(lines: DataFrame, max_edits: int) -> DataFrame:
     keys = spool(ends.groupBy("id").agg(F.collect_set(F.struct("key", "is_own")).alias("keys")))
     discard(index)
     sketch = character_sketch(F.col("line")).alias("sketch")
-    suspects = spool(lines.join(per_document(keys), "id").select("id", "line", "first", "keys", sketch))
+    suspects = spool(lines.join(per_document(keys), "id").select("line", "first", "keys", sketch))
     discard(keys)
     return suspects
 
 
-def _candidate_pairs(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The ids `a` and `b` of lines that share a segment and whose sketches differ in 2 * max_edits bits at most."""
+def _piece_masks(max_edits: int) -> list[int]:
+    """The sketch's bits dealt into one piece more than `max_edits` edits can change."""
     n_pieces = 2 * max_edits + 1
-    masks = [sum(1 << bit for bit in range(piece, 63, n_pieces)) for piece in range(n_pieces)]
-    pieces = F.posexplode(F.array(*(F.col("sketch").bitwiseAND(mask) for mask in masks))).alias("piece_no", "piece")
-    probes = suspects.select("id", "sketch", F.inline("keys")).select("*", pieces)
-    index = probes.where("is_own").selectExpr("key", "piece_no", "piece", "id AS owner", "sketch AS owner_sketch")
+    return [sum(1 << bit for bit in range(piece, 63, n_pieces)) for piece in range(n_pieces)]
+
+
+def _bucket_entries(suspects: DataFrame, max_edits: int) -> DataFrame:
+    """A line's `place` and `sketch` in one `bucket` for each of its keys and each piece of its sketch."""
+    pieces = F.array(*(F.col("sketch").bitwiseAND(mask) for mask in _piece_masks(max_edits)))
+    keyed = suspects.selectExpr("first AS place", "sketch", "inline(keys)")
+    split = keyed.select("*", F.posexplode(pieces).alias("piece_no", "piece"))
+    return split.selectExpr("xxhash64(key, piece_no, piece) AS bucket", "piece_no", "is_own", "place", "sketch")
+
+
+def _candidate_pairs(looking: DataFrame, entries: DataFrame, ranks: range, max_edits: int) -> DataFrame:
+    """The places `a` of lines that are `looking` and `b` of earlier lines with a close sketch in a slice of a bucket.
 
-    changed = F.col("sketch").bitwiseXOR(F.col("owner_sketch"))
+    A hash ranks the lines of a bucket. The many lines that look at a small slice are salted, and so are the lines of
+    a large slice, so a crowded bucket is spread over tasks in every pass.
+    """
+    rank = F.floor(F.shiftrightunsigned(F.xxhash64("place"), 24) / 2**40 * F.col("size"))
+    n_looking_salts = F.ceil(F.col("size") / max(ranks.start, 1) / _LINES_PER_SALT)
+    n_offered_salts = F.ceil(F.least("size", F.lit(ranks.stop)) / _LINES_PER_SALT)
+
+    def salted(side: DataFrame, n_salts: Column, n_other_salts: Column) -> DataFrame:
+        other_salts = F.explode(F.sequence(F.lit(0), n_other_salts - 1)).alias("other_salt")
+        return side.select("*", F.pmod(F.xxhash64("place"), n_salts).alias("salt"), other_salts)
+
+    # At least one line of a pair has the key as its own segment.
+    looking = looking.selectExpr("*", "explode(IF(is_own, array(true, false), array(true))) AS meets_own")
+    looking = salted(looking, n_looking_salts, n_offered_salts).selectExpr(
+        "xxhash64(bucket, meets_own, salt, other_salt) AS cell", "place AS a", "sketch AS sketch_a", "piece_no"
+    )
+    offered = entries.where((F.col("size") > ranks.start) & rank.between(ranks.start, ranks.stop - 1))
+    offered = salted(offered, n_offered_salts, n_looking_salts).selectExpr(
+        "xxhash64(bucket, is_own, other_salt, salt) AS cell", "place AS b", "sketch AS sketch_b"
+    )
+
+    masks, changed = _piece_masks(max_edits), F.col("sketch_a").bitwiseXOR(F.col("sketch_b"))
     first_equal_piece = F.coalesce(*(F.when(changed.bitwiseAND(mask) == 0, no) for no, mask in enumerate(masks)))
-    pairs = probes.join(index, ["key", "piece_no", "piece"]).where("id < owner OR (id > owner AND NOT is_own)")
-    pairs = pairs.where((F.bit_count(changed) < n_pieces) & (F.col("piece_no") == first_equal_piece))
-    return pairs.selectExpr("least(id, owner) AS a", "greatest(id, owner) AS b").distinct()
+    are_close = (F.bit_count(changed) < len(masks)) & (F.col("piece_no") == first_equal_piece)
+    return looking.join(offered, "cell").where(are_close & (F.col("b") < F.col("a"))).select("a", "b").distinct()
+
+
+def _verified(pairs: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
+    """The `place` of each line `a` that is within `max_edits` of one of its lines `b`."""
+    sides = [suspects.selectExpr(f"first AS {side}", f"line AS line_{side}") for side in "ab"]
+    with_lines = pairs.join(sides[0], "a").join(sides[1], "b")
+    close = with_lines.where(banded_distance(F.col("line_a"), F.col("line_b"), max_edits) <= max_edits)
+    return close.select(F.col("a").alias("place")).distinct()

@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from docketry.llm import line_dedup
 from docketry.llm.edit_distance import banded_distance, character_sketch
 from docketry.llm.line_dedup import dedup_lines
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose
@@ -70,3 +71,16 @@ def test_lines_equal_brute_force(spark, max_edits, min_length):
     result = dedup_lines(documents(spark, texts), max_edits, min_length)
     found = by_id(result, "text", "n_lines", "n_exact_copies", "n_near_copies")
     assert found == brute_force(texts, max_edits, min_length)
+
+
+def test_crowded_and_salted_buckets_lose_no_match(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_CROWDED_ABOVE", 4)
+    monkeypatch.setattr(line_dedup, "_SLICE_GROWTH", 4)
+    monkeypatch.setattr(line_dedup, "_LINES_PER_SALT", 5)
+    rng = random.Random(0)
+    # The lines crowd the same buckets, but few have more than one match, and its length may differ.
+    texts = numbered([f"You are our visitor number {rng.randrange(10 ** rng.randint(5, 7))}" for _ in range(500)])
+    expected = brute_force(texts, 2, 20)
+    assert 50 < sum(n_near for *_, n_near in expected.values()) < 450
+    found = by_id(dedup_lines(documents(spark, texts)), "text", "n_lines", "n_exact_copies", "n_near_copies")
+    assert found == expected
