@@ -9,6 +9,10 @@
    cut into bounded blocks, and each pair of blocks is a unit of work of its own.
 5. Tasks emit no pairs, only each set's number of links and the smallest id that it reaches there.
 
+Counting links takes every pair of blocks; classes alone do not. There, each block first meets only the blocks beside
+it, which connects nearly all of a group of near copies. Then only the sets outside a neighbourhood's largest class are
+searched against all of it, since a link within a class changes nothing (Sutton, Ben-Nun and Barak, 2018).
+
 Shingles are compared as 64-bit hashes; two sets of 10,000 have a chance of 5e-12 to confuse a single one.
 """
 
@@ -36,7 +40,9 @@ from docketry.sources.scratch import discard
 _SHINGLES_PER_MEMBER = 2048
 
 
-def jaccard_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8, block_size: int = 512) -> DataFrame:
+def jaccard_classes(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_size: int = 512, count_links: bool = True
+) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` and `n_links` for each document.
 
     A document's set is its distinct shingles of `width` words, after lowering A-Z and splitting at ASCII white space;
@@ -44,6 +50,9 @@ def jaccard_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8, blo
     `n_links` counts the other documents that one links to, copies included, and `component_id` is the smallest id
     that links lead to, its own included. A null, empty or blank text has no shingles and no links. See `corpus` for
     other odd input. A task holds about twice `block_size` sets at a time; the result does not depend on it.
+
+    Without `count_links` there is no `n_links` and the classes are the same, but the work on a group of near copies
+    that link to each other grows with its size instead of its square.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
@@ -53,8 +62,8 @@ def jaccard_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8, blo
     groups = described.where("set_id IS NOT NULL").groupBy("set_id")
     sets = spool(groups.agg(F.min("doc_id").alias("node"), F.count("*").alias("n_copies"), *alike))
 
-    found = _search_neighbourhoods(sets.drop("set_id"), share, block_size)
-    components = connected_components(found.selectExpr("node AS a", "reaches AS b"))
+    found = _search_neighbourhoods(sets.drop("set_id"), share, block_size, count_links)
+    components = _components(found)
     smallest = spool(components.groupBy("component").agg(F.min("node").alias("smallest")))
     links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = spool(components.join(smallest, "component").join(links, "node"))
@@ -67,7 +76,12 @@ def jaccard_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8, blo
     # Documents without a set id would all meet in one task of the join.
     alone = described.where("set_id IS NULL")
     alone = alone.selectExpr("doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links")
-    return alone.unionByName(described.join(classes, "set_id").select(*alone.columns))
+    result = alone.unionByName(described.join(classes, "set_id").select(*alone.columns))
+    return result if count_links else result.drop("n_links")
+
+
+def _components(found: DataFrame) -> DataFrame:
+    return connected_components(found.selectExpr("node AS a", "reaches AS b"))
 
 
 def _prefix_size(n_shingles: str, shingles: str, share: Fraction) -> Column:
@@ -89,8 +103,11 @@ def _describe(shared: DataFrame, share: Fraction) -> DataFrame:
     )
 
 
-def _search_neighbourhoods(sets: DataFrame, share: Fraction, block_size: int) -> DataFrame:
-    """Rows of a `node`, some of its links as `n_links`, and a node that it `reaches`. Each link counts once per end."""
+def _search_neighbourhoods(sets: DataFrame, share: Fraction, block_size: int, count_links: bool) -> DataFrame:
+    """Rows of a `node`, some of its links as `n_links`, and a node that it `reaches`.
+
+    With `count_links` each link counts once per end. Without, links within a class may be passed over.
+    """
     places = F.explode(F.sequence(F.lit(0), _prefix_size("n_shingles", "shingles", share) - 1)).alias("place")
     weight = f"1 + n_shingles DIV {_SHINGLES_PER_MEMBER} AS weight"
     prefixes = sets.select("*", places).selectExpr("node", weight, "substring(shingles, 8 * place + 1, 8) AS shingle")
@@ -99,23 +116,54 @@ def _search_neighbourhoods(sets: DataFrame, share: Fraction, block_size: int) ->
     following = prefixes.join(leaders, "shingle").groupBy("node", "weight")
     members = spool(following.agg(F.collect_set("leader").alias("leaders")))
 
-    each_leader = F.explode("leaders").alias("leader")
+    seats = members.select("*", F.explode("leaders").alias("leader"))
     n_blocks = F.ceil(F.sum("weight") / block_size).alias("n_blocks")
-    large = spool(members.select(each_leader, "weight").groupBy("leader").agg(n_blocks).where("n_blocks > 1"))
-    placed = members.select("*", each_leader).join(large, "leader", "left").fillna({"n_blocks": 1})
-    placed = placed.selectExpr(
-        "node",
-        "leader",
-        "n_blocks",
-        "pmod(xxhash64(node), n_blocks) AS block",
-        "filter(leaders, other -> other < leader) AS earlier_leaders",
+    large = spool(seats.groupBy("leader").agg(n_blocks).where("n_blocks > 1"))
+    placed = seats.join(large, "leader", "left").fillna({"n_blocks": 1})
+    placed = placed.selectExpr("*", "pmod(xxhash64(node), n_blocks) AS block")
+    if count_links:
+        found = _search_blocks(placed, "sequence(0L, n_blocks - 1)", sets, share)
+    else:
+        found = _search_blocks(placed, "sequence(greatest(block - 1, 0), least(block + 1, n_blocks - 1))", sets, share)
+        if not (unfinished := large.where("n_blocks > 2")).isEmpty():
+            found = _add_stragglers(found, seats.join(unfinished, "leader", "left_semi"), sets, share, block_size)
+    discard(leaders, members, large)
+    return found
+
+
+def _add_stragglers(found: DataFrame, seats: DataFrame, sets: DataFrame, share: Fraction, block_size: int) -> DataFrame:
+    """`found`, and the links of every set that it leaves outside the largest class of one of these neighbourhoods."""
+    components = _components(found)
+    labelled = spool(seats.join(components, "node", "left"))
+    classes = labelled.groupBy("leader", "component").agg(F.sum("weight").alias("weight"))
+    weights = classes.groupBy("leader").agg(
+        F.sum("weight").alias("total"), F.expr("max(struct(nvl2(component, weight, 0) AS weight, component)) AS main")
     )
-    tiles = placed.join(sets, "node").selectExpr("*", "explode(sequence(0L, n_blocks - 1)) AS other_block")
+    # The stragglers fill the first blocks, and the largest class the others.
+    blocks = spool(
+        weights.where("total > main.weight").selectExpr(
+            "leader",
+            "main.component AS main",
+            f"ceil((total - main.weight) / {block_size}) AS n_open",
+            f"ceil(main.weight / {block_size}) AS n_settled",
+        )
+    )
+    block = "IF(component = main, n_open + pmod(xxhash64(node), n_settled), pmod(xxhash64(node), n_open)) AS block"
+    placed = labelled.join(blocks, "leader").selectExpr("*", block)
+    more = _search_blocks(placed, "sequence(0L, n_open - 1 + IF(block < n_open, n_settled, 0))", sets, share)
+    both = spool(found.union(more))
+    discard(found, components, labelled, blocks, more)
+    return both
+
+
+def _search_blocks(placed: DataFrame, other_blocks: str, sets: DataFrame, share: Fraction) -> DataFrame:
+    """Search each `block` of a neighbourhood against its `other_blocks`, which must name it in return."""
+    earlier_leaders = "filter(leaders, other -> other < leader) AS earlier_leaders"
+    placed = placed.selectExpr("node", "leader", "block", earlier_leaders, f"{other_blocks} AS other_blocks")
+    tiles = placed.join(sets, "node").withColumn("other_block", F.explode("other_blocks")).drop("other_blocks")
     tiles = tiles.selectExpr("*", "xxhash64(leader, least(block, other_block), greatest(block, other_block)) AS tile")
     ordered = tiles.repartition("tile").sortWithinPartitions("tile", "block", "n_shingles")
-    found = spool(ordered.mapInArrow(partial(_search_tiles, share=share), "node long, n_links long, reaches long"))
-    discard(leaders, members, large)
-    return found
+    return spool(ordered.mapInArrow(partial(_search_tiles, share=share), "node long, n_links long, reaches long"))
 
 
 def _search_tiles(batches: Batches, share: Fraction) -> Batches:

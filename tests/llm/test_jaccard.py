@@ -58,14 +58,13 @@ def test_hot_and_rare_keys_are_counted_exactly(spark):
     }
 
 
-@pytest.mark.parametrize(("width", "percent", "block_size"), [(3, 90, 7), (5, 80, 512), (1, 50, 20)])
-def test_classes_and_links_equal_brute_force(spark, width, percent, block_size):
+def copies_and_borderline_cases(width, percent):
     rng = random.Random(width)
     base, long, chain = prose(rng, 120), prose(rng, 9000), [prose(rng, 100)]
     for _ in range(25):
         chain.append(with_words_replaced(rng, chain[-1], 1))
     counted = [f"w{number}" for number in range(100 + width - 1)]
-    texts = numbered(
+    return numbered(
         [
             *ODD_TEXTS * 2,
             *chain,
@@ -76,10 +75,24 @@ def test_classes_and_links_equal_brute_force(spark, width, percent, block_size):
             *(long, with_words_replaced(rng, long, 20), "a b", "A  b", "a b c", "É b", "é b", "a\xa0b", "a\0 b"),
         ]
     )
+
+
+@pytest.mark.parametrize(("width", "percent", "block_size"), [(3, 90, 7), (5, 80, 512), (1, 50, 20)])
+def test_classes_and_links_equal_brute_force(spark, width, percent, block_size):
+    texts = copies_and_borderline_cases(width, percent)
     result = jaccard_classes(documents(spark, texts), width, percent / 100, block_size)
     assert by_id(result, "n_shingles", "component_id", "n_links") == brute_force(texts, width, percent)
 
 
+def test_classes_without_link_counts_equal_brute_force(spark):
+    texts = copies_and_borderline_cases(3, 90)
+    # With such small blocks, most links lie between blocks that are not beside each other.
+    result = jaccard_classes(documents(spark, texts), 3, 0.9, block_size=2, count_links=False)
+    assert result.columns == ["doc_id", "n_shingles", "component_id"]
+    expected = {doc_id: found[:2] for doc_id, found in brute_force(texts, 3, 90).items()}
+    assert by_id(result, "n_shingles", "component_id") == expected
+
+
 def test_the_sample_corpus_equals_brute_force(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
     found = by_id(queries.near_duplicate_classes(spark, sample_dir), "n_shingles", "component_id", "n_links")
