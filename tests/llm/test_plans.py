@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from docketry.llm import jaccard
 from docketry.llm.decontamination import flag_contamination
 from docketry.llm.line_dedup import dedup_lines
 from docketry.llm.pseudonyms import pseudonymize
@@ -44,5 +45,29 @@ def test_lines_that_only_share_a_segment_are_not_paired(spark, steps):
     rng = random.Random(0)
     opening = prose(rng, 40)
     dedup_lines(documents(spark, numbered([opening + prose(rng, 60)[:150] for _ in range(1000)])))
-    (n_pairs,) = [n_rows for _, columns, n_rows in steps if columns == ["a", "b"]]
-    assert n_pairs < 1000
+    n_pairs = [n_rows for _, columns, n_rows in steps if columns == ["a", "b"]]
+    assert n_pairs and sum(n_pairs) < 1000
+
+
+def test_a_crowd_of_near_copies_of_a_line_is_not_paired_in_full(spark, steps):
+    line = prose(random.Random(0), 30)[:30]
+    variants = [line[:place] + chr(0x400 + code) + line[place + 1 :] for place in range(30) for code in range(40)]
+    result = dedup_lines(documents(spark, numbered(variants)))
+    assert result.where("n_near_copies = 0").count() == 1
+    n_pairs = [n_rows for _, columns, n_rows in steps if columns == ["a", "b"]]
+    assert n_pairs and sum(n_pairs) < 40 * len(variants)
+
+
+def test_classes_search_each_near_copy_in_a_few_tiles_only(spark, monkeypatch):
+    n_searched, search_blocks = [], jaccard._search_blocks
+
+    def count(placed, other_blocks, *rest):
+        n_searched.append(placed.selectExpr(f"explode({other_blocks})").count())
+        return search_blocks(placed, other_blocks, *rest)
+
+    monkeypatch.setattr(jaccard, "_search_blocks", count)
+    base = prose(random.Random(0), 80)
+    texts = numbered([f"{base} {number}" for number in range(1000)])
+    classes = jaccard.jaccard_classes(documents(spark, texts), block_size=20, count_links=False)
+    assert classes.where(f"component_id = {min(texts)}").count() == len(texts)
+    assert 0 < sum(n_searched) <= 3 * len(texts)
