@@ -40,7 +40,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest `doc_id` of each group that a similarity of 0.8 on five-word shingles links."""
-    return _only(docs, jaccard_classes(docs, width=5, threshold=0.8).where("doc_id = component_id"))
+    classes = jaccard_classes(docs, width=5, threshold=0.8, count_links=False)
+    return _only(docs, classes.where("doc_id = component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
