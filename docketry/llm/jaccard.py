@@ -9,9 +9,9 @@
    cut into bounded blocks, and each pair of blocks is a unit of work of its own.
 5. Tasks emit no pairs, only each set's number of links and the smallest id that it reaches there.
 
-Counting links takes every pair of blocks; classes alone do not. There, each block first meets only the blocks beside
-it, which connects nearly all of a group of near copies. Then only the sets outside a neighbourhood's largest class are
-searched against all of it, since a link within a class changes nothing (Sutton, Ben-Nun and Barak, 2018).
+Counting links takes every pair of blocks; classes alone do not. There, each of many blocks first meets only those
+beside it, which connects nearly all of a group of near copies. Then only the sets outside the neighbourhood's largest
+class are searched against all of it, since a link within a class changes nothing (Sutton, Ben-Nun and Barak, 2018).
 
 Shingles are compared as 64-bit hashes; two sets of 10,000 have a chance of 5e-12 to confuse a single one.
 """
@@ -38,6 +38,8 @@ from docketry.sources.scratch import discard
 
 # A set counts as one more member of a block for each so many shingles.
 _SHINGLES_PER_MEMBER = 2048
+# Up to here, searching all pairs of a neighbourhood's blocks is cheaper than a second pass.
+_FEW_BLOCKS = 8
 
 
 def jaccard_classes(
@@ -121,12 +123,11 @@ def _search_neighbourhoods(sets: DataFrame, share: Fraction, block_size: int, co
     large = spool(seats.groupBy("leader").agg(n_blocks).where("n_blocks > 1"))
     placed = seats.join(large, "leader", "left").fillna({"n_blocks": 1})
     placed = placed.selectExpr("*", "pmod(xxhash64(node), n_blocks) AS block")
-    if count_links:
-        found = _search_blocks(placed, "sequence(0L, n_blocks - 1)", sets, share)
-    else:
-        found = _search_blocks(placed, "sequence(greatest(block - 1, 0), least(block + 1, n_blocks - 1))", sets, share)
-        if not (unfinished := large.where("n_blocks > 2")).isEmpty():
-            found = _add_stragglers(found, seats.join(unfinished, "leader", "left_semi"), sets, share, block_size)
+    in_full = "true" if count_links else f"n_blocks <= {_FEW_BLOCKS}"
+    beside = "sequence(greatest(block - 1, 0), least(block + 1, n_blocks - 1))"
+    found = _search_blocks(placed, f"IF({in_full}, sequence(0L, n_blocks - 1), {beside})", sets, share)
+    if not (unfinished := large.where(f"NOT ({in_full})")).isEmpty():
+        found = _add_stragglers(found, seats.join(unfinished, "leader", "left_semi"), sets, share, block_size)
     discard(leaders, members, large)
     return found
 
