@@ -7,6 +7,10 @@ their spans line up. The page has to be upright and fill the photo.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -21,47 +25,75 @@ _MIN_CONTRAST = 48
 _RULE_ACROSS, _RULE_DOWN, _THIN, _SURE_GUTTER = 1 / 4, 1 / 8, 1 / 200, 1 / 50
 # In line heights: the least gutter, and the greatest gaps between lines of text and between rows of a table.
 _GUTTER, _TEXT_GAP, _ROW_GAP = 0.7, 1, 4
+# Small pages are judged together, up to this many pixels at once, as a call costs more than their pixels do.
+_STACK_PIXELS = 2**19
 
 # `frame` numbers the stretches of the page that rules run down; it is 0 outside them.
 _LINES = "array<struct<top int, bottom int, frame int, spans array<struct<left int, right int>>>>"
 
 
-def _runs(flags: np.ndarray, min_gap: float = 1) -> list[list[int]]:
-    """The start and end of each stretch of set flags, running across gaps of less than `min_gap`."""
-    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
-    gaps = edges[1:-1].reshape(-1, 2)
-    wide = gaps[gaps[:, 1] - gaps[:, 0] >= min_gap]
-    return np.concatenate([edges[:1], wide.ravel(), edges[-1:]]).reshape(-1, 2).tolist()
+def _runs(flags: np.ndarray, min_gap: float | np.ndarray = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and end of each stretch of set flags, running across gaps of less than that row's `min_gap`."""
+    rows, edges = np.nonzero(np.diff(flags, prepend=False, append=False))
+    rows, starts, ends = rows[::2], edges[::2], edges[1::2]
+    is_wide = starts[1:] - ends[:-1] >= np.broadcast_to(min_gap, len(flags))[rows[1:]]
+    breaks = np.ones(len(rows) + 1, bool)
+    breaks[1:-1] = is_wide | (rows[1:] != rows[:-1])
+    return rows[breaks[:-1]], starts[breaks[:-1]], ends[breaks[1:]]
 
 
-def _stroke_lengths(ink: np.ndarray) -> np.ndarray:
-    """For each inked pixel, the length of the unbroken stretch of ink across that holds it."""
+def _strokes(ink: np.ndarray, shortest: float = 0, longest: float = np.inf) -> np.ndarray:
+    """The ink that lies in unbroken stretches across of such a length."""
     lengths = np.diff(np.flatnonzero(np.diff(ink, prepend=False, append=False)))[::2]
-    strokes = np.zeros(ink.shape, np.int32)
-    strokes[ink] = np.repeat(lengths, lengths)
+    strokes = np.zeros(ink.shape, bool)
+    strokes[ink] = np.repeat((shortest <= lengths) & (lengths <= longest), lengths)
     return strokes
 
 
-def _lines(pixels: bytes, width: int, height: int) -> list[tuple]:
-    grey = np.frombuffer(pixels, np.uint8).reshape(height, width, -1)[:, :, :3].min(axis=2)
-    darkest, paper = np.percentile(grey, [0.1, 90])
-    if paper - darkest < _MIN_CONTRAST:
-        return []
-    ink, thin = grey < (darkest + paper) / 2, max(width * _THIN, 1)
-    across, down = _stroke_lengths(ink), _stroke_lengths(ink.T).T
-    long_across, long_down = across >= width * _RULE_ACROSS, down >= width * _RULE_DOWN
-    level = long_across & (_stroke_lengths(long_across.T).T <= thin)
-    upright = long_down & (_stroke_lengths(long_down) <= thin)
-
-    frames = np.zeros(height, int)
-    for number, (top, bottom) in enumerate(_runs(upright.any(axis=1)), 1):
-        # Two rules are a mere border; it takes a third to divide what lies between them.
-        frames[top:bottom] = number * (len(_runs(upright[top:bottom].any(axis=0))) > 2)
-    printed, lines = ink & ~level & ~upright, []
-    for top, bottom in _runs(printed.any(axis=1), 2 * thin):
-        spans = _runs(printed[top:bottom].any(axis=0), min(_GUTTER * (bottom - top), width * _SURE_GUTTER))
-        lines.append((top, bottom, frames[top], list(map(tuple, spans))))
-    return lines
+def _bands(ink: np.ndarray, min_gap: float = 1) -> tuple[np.ndarray, ...]:
+    """The page, top and bottom of each band of inked rows, and for each the columns in which it has ink."""
+    _, height, width = ink.shape
+    pages, tops, bottoms = _runs(ink.any(axis=2), min_gap)
+    return pages, tops, bottoms, np.logical_or.reduceat(ink.reshape(-1, width), pages * height + tops)
+
+
+def _lists(owners: np.ndarray, n_owners: int, **fields: np.ndarray | pa.Array) -> pa.ListArray:
+    """One list of structs for each owner. The fields come in the order of their owners."""
+    offsets = pa.array(np.searchsorted(owners, np.arange(n_owners + 1)), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+
+
+def _lines(stack: np.ndarray) -> pa.ListArray:
+    """The `_LINES` of each page in an array of pages, rows, columns and channels."""
+    grey = reduce(np.minimum, np.moveaxis(stack, 3, 0)[:3])
+    n_pages, height, width = grey.shape
+    darkest, paper = np.percentile(grey.reshape(n_pages, -1), [0.1, 90], axis=1)
+    ink_below = np.where(paper - darkest < _MIN_CONTRAST, 0, np.ceil((darkest + paper) / 2)).astype(np.uint8)
+    ink, thin = grey < ink_below[:, None, None], max(width * _THIN, 1)
+    level = _strokes(_strokes(ink, width * _RULE_ACROSS).mT, longest=thin).mT
+    upright = _strokes(_strokes(ink.mT, width * _RULE_DOWN).mT, longest=thin)
+
+    frames = np.zeros((n_pages, height), int)
+    pages, tops, bottoms, columns = _bands(upright)
+    # Two rules are a mere border; it takes a third to divide what lies between them.
+    for band in np.flatnonzero(np.bincount(_runs(columns)[0]) > 2):
+        frames[pages[band], tops[band] : bottoms[band]] = band + 1
+    pages, tops, bottoms, columns = _bands(ink & ~level & ~upright, 2 * thin)
+    lines, lefts, rights = _runs(columns, np.minimum(_GUTTER * (bottoms - tops), width * _SURE_GUTTER))
+    spans = _lists(lines, len(tops), left=lefts, right=rights)
+    return _lists(pages, n_pages, top=tops, bottom=bottoms, frame=frames[pages, tops], spans=spans)
+
+
+def _stacks(pixels: pa.Array, widths: pa.Array, heights: pa.Array) -> Iterator[tuple[list[int], np.ndarray]]:
+    """The pages in stacks of one shape, each with the places of its pages."""
+    pages, by_shape = [np.frombuffer(page.as_buffer(), np.uint8) for page in pixels], defaultdict(list)
+    for place, (height, width) in enumerate(zip(heights.to_pylist(), widths.to_pylist())):
+        by_shape[height, width, len(pages[place])].append(place)
+    for (height, width, _), places in by_shape.items():
+        n_pages = max(_STACK_PIXELS // (height * width), 1)
+        for start in range(0, len(places), n_pages):
+            some = places[start : start + n_pages]
+            yield some, np.concatenate([pages[place] for place in some]).reshape(len(some), height, width, -1)
 
 
 def find_blocks(images: DataFrame) -> DataFrame:
@@ -75,8 +107,11 @@ def find_blocks(images: DataFrame) -> DataFrame:
 
     @F.arrow_udf(_LINES)
     def lines_of(pixels: pa.Array, widths: pa.Array, heights: pa.Array) -> pa.Array:
-        pages = zip(pixels, widths.to_pylist(), heights.to_pylist())
-        return pa.array([_lines(page.as_py(), *size) for page, *size in pages], line_type)
+        places, lines = [], [pa.array([], line_type)]
+        for some, stack in _stacks(pixels, widths, heights):
+            places += some
+            lines.append(_lines(stack).cast(line_type))
+        return pa.concat_arrays(lines).take(np.argsort(places))
 
     lines = images.select("storage_path", F.explode_outer(lines_of("pixels", "width", "height")).alias("line"))
     downwards = Window.partitionBy("storage_path").orderBy("line.top")

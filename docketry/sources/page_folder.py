@@ -21,10 +21,10 @@ from pyspark.sql.types import StructType
 
 from docketry.functions.paths import PAGE_FOLDER, file_name
 from docketry.functions.photos import or_empty
+from docketry.sources.images import decode_images
 from docketry.sources.rows import Row, file_tasks, map_rows
 from docketry.sources.scratch import materialize, materialize_and_count
-from docketry.sources.storage import Location, below, exists, open_filesystem, qualify, staging_area
-from docketry.sources.tables import no_rows
+from docketry.sources.storage import Location, below, open_filesystem, qualify, staging_area
 
 # Why a path yields no bytes.
 NOT_FOUND = "not_found"
@@ -33,12 +33,8 @@ EMPTY = "empty"
 
 _IMPOSSIBLE_PATH = (errno.ENOTDIR, errno.ENAMETOOLONG)
 
-# Hadoop's usual local file system looks for a checksum file beside each file, and fails if the name has a colon.
-_IMAGE_OPTIONS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
-    "ignoreMissingFiles": True,
-}
+# The names that Spark's file sources take for hidden files or unfinished copies.
+_HIDDEN_NAME = r"\A(\.|_[^=]*\z)|\._COPYING_\z"
 
 
 class _Folder:
@@ -244,18 +240,6 @@ def page_file_sizes(attachments: DataFrame, root: Location) -> DataFrame:
 
 
 def read_page_images(spark: SparkSession, root: Location) -> DataFrame:
-    """The files of `<root>/pages` that Spark can decode: `storage_path`, `width`, `height` and 8-bit `pixels`.
-
-    Unlike all else here, Spark's image source lists the folder in the application.
-    """
-    folder = qualify(spark, root) + PAGE_FOLDER
-    if not exists(folder):
-        return no_rows(spark, "storage_path string, width int, height int, pixels binary")
-    # The origin is a URI, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace(file_name("image.origin"), F.lit("+"), F.lit("%2B")))
-    return spark.read.load(folder, "image", dropInvalid=True, **_IMAGE_OPTIONS).select(
-        F.concat(F.lit(f"{PAGE_FOLDER}/"), name).alias("storage_path"),
-        "image.width",
-        "image.height",
-        F.col("image.data").alias("pixels"),
-    )
+    """The visible files of `<root>/pages` that can be decoded: `storage_path`, `width`, `height` and 8-bit `pixels`."""
+    visible = list_page_files(spark, root).where(~file_name().rlike(_HIDDEN_NAME))
+    return decode_images(load_page_files(visible, root))

@@ -4,7 +4,7 @@ import zlib
 import numpy as np
 import pytest
 
-from docketry.operators.layout import analyze_layout
+from docketry.operators.layout import analyze_layout, find_blocks
 from docketry.sources.page_folder import read_page_images, write_page_files
 from tests.support import frame, rows_of
 
@@ -61,3 +61,30 @@ def test_ruled_spaced_and_tight_tables_are_each_one_table(spark, tmp_path):
         ("/pages/spaced", "table", 5, 2),
         ("/pages/tight", "table", 5, 4),
     ]
+
+
+def test_photos_are_decoded_as_by_the_image_source_but_listed_by_tasks(spark, tmp_path):
+    # The photos, whole and damaged, are made up for the test.
+    rng = np.random.default_rng(1)
+    photos = {f"{n}.jpg": png(rng.integers(256, size=(3 + n, 9 - n))) for n in range(5)}
+    photos |= {".hidden.jpg": photos["0.jpg"], "_hidden.jpg": photos["0.jpg"], "cut.jpg": photos["0.jpg"][:50]}
+    write_page_files(frame(spark, "page_files", [(f"/pages/{name}", None, photos[name]) for name in photos]), tmp_path)
+
+    images = read_page_images(spark, tmp_path)
+    assert not [file for file in images.inputFiles() if "/pages/" in file]
+    source = spark.read.load(str(tmp_path / "pages"), "image", dropInvalid=True)
+    expected = rows_of(source, "image.origin", "image.width", "image.height", "image.data")
+    assert len(expected) == 5
+    assert sorted(rows_of(images)) == sorted((uri[uri.rindex("/pages/") :], *image) for uri, *image in expected)
+
+
+def test_pages_that_are_judged_together_keep_their_own_blocks(spark):
+    pages, expected = [], []
+    for n in range(30):
+        page, top = np.full((40 + n % 2, 100), 120 + 4 * n, np.uint8), n % 3 * 15
+        if n % 5:
+            page[top : top + 10, n : n + 20] = 4 * n
+        pages.append((f"{n:02}", 100, len(page), page.tobytes()))
+        expected.append((f"{n:02}", "text", n, top, top + 10) if n % 5 else (f"{n:02}", "blank", None, None, None))
+    images = frame(spark, "storage_path string, width int, height int, pixels binary", pages).coalesce(1)
+    assert sorted(rows_of(find_blocks(images), "storage_path", "kind", "left", "top", "bottom")) == expected
