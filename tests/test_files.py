@@ -1,4 +1,5 @@
 import hashlib
+import os
 import random
 import zipfile
 from collections import Counter
@@ -15,6 +16,8 @@ from docketry.plans.pages import check_pages_with_checker
 from docketry.sources import archives, page_folder
 from docketry.sources.csv_files import read_csv, write_csv
 from docketry.sources.origins import fetch, with_origin
+from docketry.sources.rows import file_tasks
+from docketry.sources.storage import staging_area
 from tests.support import bag, duck, frame, jpeg, rows_of, segment
 from tests.test_ingest import folder_of
 
@@ -177,3 +180,36 @@ def test_photos_are_fetched_from_any_row_group(spark, tmp_path):
     for source, suffix in ((rows, b""), (rows.selectExpr("n", "concat(content, x'21') AS content"), b"!")):
         fetched = fetch(with_origin(source, "content"), rows.schema["content"])
         assert sorted(rows_of(fetched)) == [(n, b"%d" % n + suffix) for n in numbers]
+
+
+def test_each_task_fetches_one_unbroken_range_of_photos(spark, tmp_path):
+    path = tmp_path / "photos.parquet"
+    pq.write_table(pa.table({"n": range(40_000), "content": [b"%d" % n for n in range(40_000)]}), path)
+    rows = spark.read.parquet(str(path))
+    fetched = fetch(with_origin(rows, "content"), rows.schema["content"]).selectExpr("*", "spark_partition_id()")
+    numbers, photos, tasks = zip(*sorted(rows_of(fetched)))
+    assert list(zip(numbers, photos)) == [(n, b"%d" % n) for n in range(40_000)]
+    assert list(tasks) == sorted(tasks) and len(set(tasks)) > 1
+
+
+def test_many_files_are_shared_by_whole_waves_of_large_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    n_tasks = [file_tasks(spark.range(0), n_files * cores) for n_files in (0, 1_000, 40_000, 1_010_000)]
+    assert n_tasks == [1, cores, cores, 21 * cores]
+
+
+@pytest.mark.parametrize("has_links", [True, False])
+def test_a_file_is_only_kept_if_asked_and_of_the_right_size(tmp_path, monkeypatch, has_links):
+    def refuse(*paths):
+        raise PermissionError("no links on this file system")
+
+    if not has_links:
+        monkeypatch.setattr(os, "link", refuse)
+    with staging_area(f"file:{tmp_path}") as area:
+        files = area.writer()
+        for name in "abc":
+            files.put(f"/{name}", b"old", replace=False)
+        files.put("/a", b"new", replace=False)
+        files.put("/b", b"longer", replace=False)
+        files.put("/c", b"new")
+    assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == {"a": b"old", "b": b"longer", "c": b"new"}
