@@ -25,7 +25,7 @@ from docketry.sources.scratch import materialize, scratch_scope
 from docketry.sources.store import Store
 from docketry.sources.tables import read_rows, stream_rows
 from docketry.streaming import clicks, monitors, store_feeds
-from docketry.streaming.batches import run_available
+from docketry.streaming.batches import run_available, start
 from docketry.streaming.drafts import DraftTracker
 
 Arguments = argparse.Namespace
@@ -169,7 +169,7 @@ def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _start(job: DataStreamWriter, every: str | None) -> None:
     if every:
-        job.trigger(processingTime=every).start().awaitTermination()
+        start(job.trigger(processingTime=every)).awaitTermination()
     else:
         run_available(job)
 

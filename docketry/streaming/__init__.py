@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 Each job takes streaming DataFrames and a `folder` on shared storage, in which it
-keeps its checkpoint and its tables, and returns a `DataStreamWriter`. Start that
-with the trigger you want; start it on the same folder to resume.
+keeps its checkpoint and its tables, and returns a `DataStreamWriter`. Give that the
+trigger you want and pass it to `batches.start`; start it on the same folder to resume.
 """
