@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from docketry import schemas
 from docketry.functions.paths import name_parts
-from docketry.functions.times import micros, slot_start
+from docketry.functions.times import micros
 from docketry.operators.checks import Checker, check_pages
 from docketry.operators.search import RESULT_LIMIT, filter_notes, latest_notes
 from docketry.sources.storage import Location, exists, qualify
@@ -74,7 +74,7 @@ def match_uploads(
 ) -> DataStreamWriter:
     """Tally, per note, the files that name it and were written from its entry until `window` later.
 
-    Either may arrive first. The join's state is keyed by note, time slot and one of
+    Either may arrive first. The join's state is keyed by note and one of
     `n_salts` salts of the path, so a note with a flood of files is spread over that
     many tasks; keep the number when resuming. By default the state is kept for good
     and nothing is too late; a `horizon` such as "7 days" bounds it and drops what
@@ -86,12 +86,9 @@ def match_uploads(
     if horizon:
         entered, landed = entered.withWatermark("entered_at", horizon), landed.withWatermark("modified_at", horizon)
     deadline = F.col("entered_at") + F.expr(f"INTERVAL {micros(window)} MICROSECONDS")
-    slots = F.array(slot_start("entered_at", window), slot_start(deadline, window))
-    keyed = entered.withColumn("slot", F.explode(slots)).withColumn("salt", F.explode(F.lit(list(range(n_salts)))))
-    timely = keyed.join(
-        landed.withColumn("file_slot", slot_start("modified_at", window)),
-        F.expr("note_id = named_id AND slot = file_slot AND salt = file_salt")
-        & F.col("modified_at").between(F.col("entered_at"), deadline),
+    timely = entered.withColumn("salt", F.explode(F.lit(list(range(n_salts))))).join(
+        landed,
+        F.expr("note_id = named_id AND salt = file_salt") & F.col("modified_at").between(F.col("entered_at"), deadline),
     )
     evidence = timely.select("note_id", "modified_at").unionByName(entered.select("note_id"), allowMissingColumns=True)
     tallies = table_of(notes.sparkSession, folder, "tallies", _TALLIES)
