@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from docketry.jobs import ingest
+from docketry.jobs import ingest, maintenance
 from docketry.operators import bulk_search
 from docketry.operators.duplicates import submissions_already_stored
 from docketry.operators.pages import fetch_pages
 from docketry.plans import find_plans
 from docketry.sources.tables import only_files_holding, read_rows, read_table
 from tests.support import at, bag, frame, plan_of, rows_of, write_parquet
-from tests.test_ingest import SUBMISSIONS, assert_complete
+from tests.test_ingest import SUBMISSIONS, assert_complete, folder_of
 
 
 @pytest.mark.parametrize(
@@ -122,3 +122,13 @@ def test_a_plan_leaves_only_the_scratch_tables_that_its_result_reads(spark, awkw
     before = set(shared.iterdir())
     assert find_plans()[name](spark, awkward_dir).count()
     assert len(set(shared.iterdir()) - before) == n_tables
+
+
+def test_relocating_deals_out_names_without_sorting_a_folder_in_one_task(spark, store, written):
+    files = frame(spark, "page_files", [(f"/pages/{n}.jpg", at(), b"x") for n in range(400)])
+    maintenance.import_tables(store, page_files=files)
+    written.clear()
+    maintenance.relocate_page_folder(store)
+    plans = "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in written)
+    assert "MapInArrow" in plans and "RoundRobinPartitioning" not in plans
+    assert len(list(folder_of(store).glob("photos/unknown/*"))) == 400
