@@ -10,6 +10,7 @@ import hashlib
 import os
 import posixpath
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from itertools import groupby
 from operator import itemgetter
 
@@ -33,6 +34,7 @@ EMPTY = "empty"
 
 _IMPOSSIBLE_PATH = (errno.ENOTDIR, errno.ENAMETOOLONG)
 
+_PHOTO_NAME = r"(?s)\A[^._].*\.jpg\z"
 # The names that Spark's file sources take for hidden files or unfinished copies.
 _HIDDEN_NAME = r"\A(\.|_[^=]*\z)|\._COPYING_\z"
 
@@ -213,8 +215,7 @@ def _entries(folders: DataFrame, root: Location) -> DataFrame:
 
 
 def _photos_among(files: DataFrame, root: Location) -> DataFrame:
-    named = files.where(file_name().rlike(r"(?s)\A[^._].*\.jpg\z"))
-    return measure_page_files(named, root).where("n_bytes > 0")
+    return measure_page_files(files.where(file_name().rlike(_PHOTO_NAME)), root).where("n_bytes > 0")
 
 
 def read_page_files(spark: SparkSession, root: Location) -> DataFrame:
@@ -222,7 +223,17 @@ def read_page_files(spark: SparkSession, root: Location) -> DataFrame:
 
     Empty files and names that start with a dot or an underscore are left out.
     """
-    return load_page_files(_photos_among(list_page_files(spark, root), root), root).where("content IS NOT NULL")
+
+    def load(folder: _Folder, storage_path: str) -> Row:
+        found = folder.describe(storage_path)
+        if found.get("n_bytes"):
+            with suppress(FileNotFoundError):
+                found["content"] = folder.read(storage_path)
+        return found
+
+    named = list_page_files(spark, root).where(file_name().rlike(_PHOTO_NAME))
+    files = _look_up(named, root, "modified_at timestamp, n_bytes bigint, content binary", load)
+    return files.where("content IS NOT NULL")
 
 
 def stream_page_files(spark: SparkSession, root: Location) -> DataFrame:

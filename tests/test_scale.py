@@ -12,6 +12,7 @@ from docketry.operators import bulk_search
 from docketry.operators.duplicates import submissions_already_stored
 from docketry.operators.pages import fetch_pages
 from docketry.plans import find_plans
+from docketry.sources.page_folder import read_page_files, write_page_files
 from docketry.sources.tables import only_files_holding, read_rows, read_table
 from tests.support import at, bag, frame, plan_of, rows_of, write_parquet
 from tests.test_ingest import SUBMISSIONS, assert_complete, folder_of
@@ -132,3 +133,10 @@ def test_relocating_deals_out_names_without_sorting_a_folder_in_one_task(spark,
     plans = "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in written)
     assert "MapInArrow" in plans and "RoundRobinPartitioning" not in plans
     assert len(list(folder_of(store).glob("photos/unknown/*"))) == 400
+
+
+def test_a_page_folder_is_measured_and_read_in_one_pass(spark, tmp_path):
+    write_page_files(frame(spark, "page_files", [("/pages/a.jpg", at(), b"xy"), ("/pages/b.jpg", at(), b"")]), tmp_path)
+    files = read_page_files(spark, tmp_path)
+    assert plan_of(files).count("MapInArrow") == 1
+    assert rows_of(files.where("modified_at IS NOT NULL").drop("modified_at")) == [("/pages/a.jpg", 2, b"xy")]
