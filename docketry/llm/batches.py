@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, pairwise
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -90,3 +91,25 @@ def whole_groups(batches: Batches, key: str, size: int = 2**21) -> Batches:
         held, last_key = held + (len(batch) - taken) * row_bytes, keys[-1]
     if pending:
         yield pa.concat_batches(pending)
+
+
+def input_first(transform: Callable[[Batches], Batches], memory: int = 2**26) -> Callable[[Batches], Batches]:
+    """A function for `mapInArrow` that holds back the results of `transform` until that has read its input.
+
+    Spark reads no results for as long as a worker's socket takes input. A worker that sends large results early
+    therefore lets the socket fill up both ways, and on some Linux kernels it then never moves again.
+    Results beyond `memory` bytes wait in a temporary file of the task.
+    """
+
+    def run(batches: Batches) -> Batches:
+        results = transform(batches)
+        if (first := next(results, None)) is None:
+            return
+        with SpooledTemporaryFile(memory) as held:
+            with pa.ipc.new_stream(held, first.schema) as writer:
+                for batch in chain([first], results):
+                    writer.write_batch(batch)
+            held.seek(0)
+            yield from pa.ipc.open_stream(held)
+
+    return run

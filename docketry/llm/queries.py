@@ -40,10 +40,11 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode all documents, and report digests of each one's ids and decoded text."""
     vocabulary = Vocabulary()
+    in_brackets = F.to_json("ids").cast("binary")
     return bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2(F.substring(in_brackets, 2, F.length(in_brackets) - 2), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
 

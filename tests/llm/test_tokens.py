@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from pathlib import Path
 
@@ -9,8 +10,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from docketry.llm import bpe, pfor, queries
+from docketry.llm.batches import input_first
 from docketry.llm.token_files import TokenFile, read_token_files, write_token_files
 from docketry.llm.vocabulary import Encoder, Vocabulary
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose
@@ -53,6 +56,13 @@ def test_words_that_are_not_broadcast_come_back_in_place(spark, corpus, vocabula
     assert before.items() <= spark.conf.getAll.items()
 
 
+def test_words_with_the_same_hash_keep_their_own_ids(spark, corpus, vocabulary, tokenizer, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda word: F.crc32(word) % 64)
+    texts = corpus[1]
+    found = by_id(bpe.encode(documents(spark, texts), vocabulary, broadcast_words=500), "ids")
+    assert found == {doc_id: ids_of(tokenizer, text) for doc_id, text in texts.items()}
+
+
 def test_round_trips_share_one_copy_of_the_session_that_follows_its_settings(spark, vocabulary, settings):
     docs = documents(spark, {1: "one text"})
     first = bpe.encode(docs, vocabulary)
@@ -64,6 +74,46 @@ def test_round_trips_share_one_copy_of_the_session_that_follows_its_settings(spa
     assert by_id(second, "text") == {1: "one text"}
 
 
+def test_no_step_of_a_round_trip_answers_while_its_input_is_unread(spark, vocabulary, tokenizer, settings, monkeypatch):
+    text = " ".join(map(str, range(12_000))) + " and so on" * 10_000
+    docs = documents(spark, dict.fromkeys(range(30), text)).coalesce(1)
+    map_in_arrow = type(docs).mapInArrow
+
+    def map_watched(rows, transform, schema):
+        def watched(batches):
+            unread = iter(batches)
+            for result in transform(unread):
+                if next(unread, None) is not None:
+                    raise AssertionError("a result was sent while input was still arriving")
+                yield result
+
+        return map_in_arrow(rows, watched, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", map_watched)
+    settings({"spark.sql.shuffle.partitions": "1"})
+    found = by_id(bpe.decode(bpe.encode(docs, vocabulary), vocabulary), "ids", "text")
+    assert found == dict.fromkeys(range(30), (ids_of(tokenizer, text), text))
+
+
+@pytest.mark.parametrize("memory", [1, 2**12, 2**26])
+@pytest.mark.parametrize("sizes", [[], [0], [3, 0, 5000, 1]])
+def test_results_that_are_held_back_come_whole_and_in_order(sizes, memory):
+    batches = [pa.record_batch({"number": np.arange(size)}) for size in sizes]
+    assert list(input_first(iter, memory)(iter(batches))) == batches
+
+
+def test_results_that_are_held_back_take_bounded_memory():
+    batches = iter([pa.record_batch({"number": np.arange(2**14)})] * 256)
+    tracemalloc.start()
+    try:
+        n_bytes = sum(batch.nbytes for batch in input_first(iter, 2**20)(batches))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_bytes == 2**25
+    assert peak < 2**22
+
+
 def test_any_ids_decode_as_the_tokenizer_decodes_them(spark, vocabulary, tokenizer):
     rng = random.Random(2)
     rows = [[], [50256], [127], [99_999, 64], *([rng.randrange(400) for _ in range(9)] for _ in range(200))]
